@@ -1,0 +1,148 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits an oversized partition on the side of a join whose rows are all kept,
+which for an annotation join is the index. It does so from exact sizes and at no extra cost. It
+cannot split the optional side of an outer join, or either side of a full one. For those, hot keys
+are found from a sample and salted: their rows are dealt into several shares, and the other side's
+rows of that key are repeated once per share. The result is exactly that of the plain join.
+
+Two Spark settings tune this:
+
+``spark.webgloss.skew.minBytes``
+    Inputs stored in fewer bytes than this fit one task however skewed, and aren't sampled.
+``spark.webgloss.skew.rowsPerTask``
+    The size of a share. Keys with more rows than this are hot.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from webgloss.functions.text import all_of
+from webgloss.operators.columns import column
+from webgloss.session import apply_defaults, materialise
+from webgloss.sources.storage import input_bytes
+
+MIN_BYTES = "spark.webgloss.skew.minBytes"
+ROWS_PER_TASK = "spark.webgloss.skew.rowsPerTask"
+_DEFAULTS = {MIN_BYTES: 128 * 2**20, ROWS_PER_TASK: 2_000_000}
+
+_SAMPLED_ROWS_PER_SHARE = 100
+# This bounds the broadcast. Keys beyond the hottest ones simply take the ordinary join.
+_MAX_HOT_KEYS = 10_000
+_HASHABLE = (T.StringType, T.NumericType, T.TimestampType, T.TimestampNTZType)
+
+# Where hot keys may be: on "both" sides, on the "left" only because the right side has few rows
+# per key, or on "neither" because a selective filter follows the join.
+Skew = Literal["both", "left", "neither"]
+
+
+def _setting(table: DataFrame, key: str) -> int:
+    return int(table.sparkSession.conf.get(key, None) or _DEFAULTS[key])
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether everything the table reads would fit one task."""
+    return input_bytes(table) < _setting(table, MIN_BYTES)
+
+
+def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for one task (``_hot0``, ...) and their number of ``_shares``.
+
+    The result is stored, so every task and every retry sees the same sample.
+    """
+    if table.isStreaming or is_small(table):
+        return None
+    rows_per_task = _setting(table, ROWS_PER_TASK)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SHARE / rows_per_task)
+    sample = table.select(*(column(key).alias(f"_hot{i}") for i, key in enumerate(keys)))
+    hottest = (
+        sample.sample(fraction=fraction, seed=0)
+        .groupBy(*sample.columns)
+        .agg(F.ceil(F.count("*") / (rows_per_task * fraction)).alias("_shares"))
+        .where(F.col("_shares") > 1)
+        .orderBy(F.desc("_shares"))
+        .limit(_MAX_HOT_KEYS)
+    )
+    stored = materialise(hottest, "hot-keys")
+    return None if stored.isEmpty() else stored
+
+
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    how: Literal["inner", "left", "right", "full"],
+    skew: Skew = "both",
+) -> DataFrame:
+    """Join two tables without a common column name on pairwise equal keys."""
+    apply_defaults(left.sparkSession)
+    matches = all_of(column(a) == column(b) for a, b in zip(left_keys, right_keys, strict=True))
+    if skew == "neither" or (is_small(left) and is_small(right)):
+        return left.join(right, matches, how)
+
+    names = left.columns + right.columns
+    hot_right = hot_keys(right, right_keys) if skew == "both" else None
+    hot_left = hot_keys(left, left_keys) if how in ("right", "full") else None
+    right = _with_own_shuffle(right, right_keys[0])
+
+    salts = []
+    if hot_right is not None:
+        right = _dealt(right, right_keys, hot_right, "_right_share")
+        left = _repeated(left, left_keys, hot_right, "_left_copy")
+        salts.append((F.col("_right_share"), F.col("_left_copy")))
+    if hot_left is not None:
+        left = _dealt(left, left_keys, hot_left, "_left_share")
+        right = _repeated(right, right_keys, hot_left, "_right_copy")
+        salts.append((F.col("_left_share"), F.col("_right_copy")))
+
+    same_share = all_of(share == F.coalesce(copy, F.lit(0)) for share, copy in salts)
+    # A hot key is known to have rows, so a copy that met an empty share is not an unmatched row.
+    genuine = all_of(copy.isNull() | share.isNotNull() for share, copy in salts)
+    return left.join(right, matches & same_share, how).where(genuine).select(*map(column, names))
+
+
+def _with_own_shuffle(table: DataFrame, key: str) -> DataFrame:
+    """Hide from the planner that the table may already be partitioned by the join key.
+
+    Adaptive execution only splits a join that reads both sides straight from a shuffle. Reusing
+    the partitioning of an earlier aggregation would leave the other side's hot key in one task.
+    """
+    return table.withColumn(key, F.greatest(column(key), column(key)))
+
+
+def _dealt(table: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+    """Give each row of a hot key one of its shares, and all other rows share 0.
+
+    The share depends on the row's values and on its partition, which spreads exact copies too.
+    Unlike a random number or a row number, both are the same when a task is run again. Null keys
+    are dealt like any other, since an outer join has to carry them along.
+    """
+    values = [column(f.name) for f in table.schema if isinstance(f.dataType, _HASHABLE)]
+    is_hot = all_of(column(key).eqNullSafe(_hot(i)) for i, key in enumerate(keys))
+    return (
+        table.withColumn(name, F.spark_partition_id())
+        .join(F.broadcast(hot), is_hot, "left")
+        .withColumn(name, F.coalesce(F.pmod(F.xxhash64(name, *values), "_shares"), F.lit(0)))
+        .drop(*hot.columns)
+    )
+
+
+def _repeated(table: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+    """Repeat each row of a hot key once per share, numbering the copies; other rows get null."""
+    is_hot = all_of(column(key) == _hot(i) for i, key in enumerate(keys))
+    return (
+        table.join(F.broadcast(hot), is_hot, "left")
+        .withColumn(name, F.explode_outer(F.sequence(F.lit(0), F.col("_shares") - 1)))
+        .drop(*hot.columns)
+    )
+
+
+def _hot(position: int) -> Column:
+    return F.col(f"_hot{position}")
