@@ -24,7 +24,8 @@ def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
         for name in SCHEMAS:
             table = Path(data_dir, f"{name}.parquet")
             if table.exists():
-                database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
+                files = table / "*.parquet" if table.is_dir() else table
+                database.read_parquet(str(files), union_by_name=True).create_view(name)
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -70,7 +70,7 @@ def directory(lines: DataFrame, languages: Mapping[str, str] | None = None) -> D
         .dropna()
         .distinct()
     )
-    listed = annotate(web_sites, paths, "category_id", required=True, skew="left")
+    listed = annotate(web_sites, paths, "category_id", required=True)
     entries = computed(listed.select("url", "category").distinct(), domain=keys.domain_as_written(url))
     is_plausible = (
         domain.contains(".")

@@ -20,6 +20,9 @@ _SCORE, _SUM = "decimal(24, 18)", "decimal(38, 18)"
 # A double is good for this many decimals. Noise beyond them must not decide how a half rounds.
 _SIGNIFICANT_DECIMALS = 15
 
+_SUMMED = ("pages", "scores", "score_sum", "languages", "language_sum", "language_excess")
+TOTALS = ("score_max", *_SUMMED)
+
 
 def page_totals(pages: DataFrame) -> DataFrame:
     """Each page that has a URL with a scheme, as the totals of just that page."""
@@ -38,30 +41,21 @@ def page_totals(pages: DataFrame) -> DataFrame:
     )
 
 
-def add_totals(totals: DataFrame) -> DataFrame:
-    """Add up totals into one row per domain."""
-    sums = (
-        (F.max if name == "score_max" else F.sum)(name).alias(name)
-        for name in totals.columns
-        if name != "domain"
-    )
-    return totals.groupBy("domain").agg(*sums)
-
-
-def scores_from_totals(totals: DataFrame) -> DataFrame:
-    """The annotation's columns from one row of totals per domain."""
+def scores_with_totals(totals: DataFrame) -> DataFrame:
+    """Add up totals into one row per keyable domain, and derive the annotation's columns."""
+    sums = (F.sum(name).alias(name) for name in _SUMMED)
+    added = totals.groupBy("domain").agg(F.max("score_max").alias("score_max"), *sums)
     language_mean = F.coalesce(
         _rounded_mean(F.col("language_excess") + F.zeroifnull("language_sum"), "languages", 3),
         _rounded_mean(F.col("language_sum"), "languages", 3),
     )
-    scores = totals.select(
-        "domain",
-        F.col("pages").cast("int").alias("quality_pages"),
-        _rounded_mean(F.col("score_sum").cast(_SUM), "scores", 2).alias("quality_avg_score"),
-        F.col("score_max").alias("quality_max_score"),
-        language_mean.alias("quality_avg_lang_score"),
-    )
-    return with_host_key(scores)
+    measures = {
+        "quality_pages": F.col("pages").cast("int"),
+        "quality_avg_score": _rounded_mean(F.col("score_sum").cast(_SUM), "scores", 2),
+        "quality_max_score": F.col("score_max"),
+        "quality_avg_lang_score": language_mean,
+    }
+    return with_host_key(added.withColumns(measures))
 
 
 def _rounded_mean(total: Column, count: str, decimals: int) -> Column:
@@ -74,7 +68,7 @@ def quality_scores(pages: DataFrame) -> DataFrame:
 
     Spellings of one host, such as with and without ``www.``, are separate rows that share a key.
     """
-    return scores_from_totals(add_totals(page_totals(pages)))
+    return scores_with_totals(page_totals(pages)).drop(*TOTALS)
 
 
 @job

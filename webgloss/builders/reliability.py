@@ -19,20 +19,25 @@ SEPARATOR = "; "
 _FACTS = ("wiki_page", "source", "status", "list_id")
 
 
-def _facts_per_host(pages: DataFrame) -> DataFrame:
-    """For each host, the distinct pages, names, statuses and lists in order of first appearance.
-
-    Repeats are merged before anything is gathered, so a host that a third of all entries name
-    costs no more than its distinct facts. Entries without a domain count for the empty host.
-    """
+def _host_entries(pages: DataFrame) -> DataFrame:
+    """Each entry once for each host that it names. Entries without a domain get the empty host."""
     entries = rated_entries.first_entries(rated_entries.all_entries(pages).drop("summary"))
-    per_domain = entries.withColumn("domain", F.explode_outer("domains")).select(
+    return entries.withColumn("domain", F.explode_outer("domains")).select(
         F.coalesce(keys.without_www(F.lower("domain")), F.lit("")).alias("host_name"),
         F.struct("page_ord", "entry_no").alias("position"),
         *_FACTS,
     )
+
+
+def _facts_per_host(pages: DataFrame) -> DataFrame:
+    """For each host, the distinct pages, names, statuses and lists in order of first appearance.
+
+    Repeats are merged before anything is gathered, so a host that a third of all entries name
+    costs no more than its distinct facts, all of which its output row has to hold.
+    """
     facts = (
-        per_domain.unpivot(["host_name", "position"], list(_FACTS), "kind", "fact")
+        _host_entries(pages)
+        .unpivot(["host_name", "position"], list(_FACTS), "kind", "fact")
         .where(F.col("fact").isNotNull())
         .groupBy("host_name", "kind", "fact")
         .agg(F.min("position").alias("position"))
@@ -45,25 +50,41 @@ def _facts_per_host(pages: DataFrame) -> DataFrame:
     return facts.groupBy("host_name").agg(*map(in_order, _FACTS))
 
 
-def _described(facts: DataFrame) -> DataFrame:
+def _host_columns() -> list[Column]:
     host = F.col("host_name")
-    statuses = F.sort_array(F.array_remove("status", rated_entries.UNKNOWN))
-    return facts.select(
+    return [
         F.coalesce(keys.host_key(host), F.lit("")).alias("surt_host_name"),
         host,
         F.when(host == "", "").otherwise(F.concat(F.lit("https://"), host)).alias("url"),
+    ]
+
+
+def _rating_columns() -> list[Column]:
+    flags = [F.array_contains("status", status).alias(f"wiki_{status}") for status in STATUSES]
+    return [*flags, F.sort_array("list_id").alias("wiki_lists")]
+
+
+def source_reliability(pages: DataFrame) -> DataFrame:
+    """One row per rated host: where and under which names it is listed, and a flag per status.
+
+    Conflicting ratings stand side by side.
+    """
+    statuses = F.sort_array(F.array_remove("status", rated_entries.UNKNOWN))
+    return _facts_per_host(pages).select(
+        *_host_columns(),
         F.array_join("wiki_page", SEPARATOR).alias("wiki_source"),
         F.array_join("source", SEPARATOR).alias("wiki_source_name"),
         F.array_join(statuses, SEPARATOR).alias("wiki_status"),
-        *(F.array_contains("status", status).alias(f"wiki_{status}") for status in STATUSES),
-        F.sort_array("list_id").alias("wiki_lists"),
+        *_rating_columns(),
         F.size("wiki_page").alias("citing_pages"),
     )
 
 
-def source_reliability(pages: DataFrame) -> DataFrame:
-    """One row per rated host with a flag per status. Conflicting ratings stand side by side."""
-    return _described(_facts_per_host(pages)).drop("citing_pages")
+def host_ratings(pages: DataFrame) -> DataFrame:
+    """The flags and lists of ``source_reliability`` alone, which need no ordering of names."""
+    sets = (F.collect_set(name).alias(name) for name in ("status", "list_id"))
+    per_host = _host_entries(pages).groupBy("host_name").agg(*sets)
+    return per_host.select(*_host_columns(), *_rating_columns())
 
 
 @job
@@ -76,7 +97,7 @@ def build_source_reliability(
     """Publish a host annotation of reliability ratings, stored with one more flag per list."""
     work = Workspace(spark, data_dir, output)
     pages = work.table("wiki_pages")
-    annotation = _described(_facts_per_host(pages))
+    annotation = source_reliability(pages)
     lists = distinct_labels(rated_entries.english_pages(pages), "list_id")
     counts = {
         "with_host": F.count_if(F.col("host_name") != ""),

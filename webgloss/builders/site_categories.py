@@ -36,7 +36,6 @@ def categorised_sites(articles: DataFrame, responses: DataFrame, topics: Sequenc
         articles.select(*_ARTICLE_TOPIC).distinct(),
         ["wiki", "title"],
         required=True,
-        skew="left",
     )
     sites = with_official_sites(subjects, responses).where(F.col("surt_host_name").isNotNull())
     hosts = sites.groupBy("surt_host_name").agg(

@@ -76,6 +76,8 @@ def guessed_domains(lines: DataFrame) -> DataFrame:
     readings = computed(expanded.where("rejected"), reading=reading).select(
         *line, F.explode(patterns.expansions(patterns.as_one_group(F.col("reading")))).alias("name")
     )
+    # A pattern for a whole TLD leaves only a suffix, which names nothing.
+    readings = readings.where(~F.col("name").rlike(r"^\.[^.]*\z"))
     name = F.btrim("name", F.lit("."))
     suffixes = F.lit(_commonest_suffixes(expanded)).cast("array<string>")
     completed = F.transform(suffixes, lambda suffix: F.concat(name, suffix))
@@ -93,7 +95,7 @@ def guessed_domains(lines: DataFrame) -> DataFrame:
         .groupBy(*line, "domain")
         .agg(F.max("method").alias("method"))
     )
-    checked = annotate(guesses, known.withColumn("known", F.lit(True)), "domain", skew="left")
+    checked = annotate(guesses, known.withColumn("known", F.lit(True)), "domain")
     return with_host_key(checked.fillna({"known": False})).select(
         *line, "domain", "surt_host_name", "method", "known"
     )

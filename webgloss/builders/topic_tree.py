@@ -82,7 +82,7 @@ class TopicTree:
     def translate(self, starts: DataFrame) -> DataFrame:
         """Pair English starts with the ``(wiki, category)`` of their equivalents."""
         links = wiki_responses.language_links(self.responses)
-        return annotate(starts, links, "en_title", required=True, skew="left")
+        return annotate(starts, links, "en_title", required=True)
 
     def translations(self) -> DataFrame:
         """The other-language equivalents of all starts, and whether each start is ``curated``."""
@@ -118,7 +118,7 @@ class TopicTree:
 
     def articles_in(self, categories: DataFrame) -> DataFrame:
         """Pair walked categories with the ``title`` of each article that they hold directly."""
-        return annotate(self._articles(), categories, NODE, required=True, skew="left")
+        return annotate(self._articles(), categories, NODE, required=True)
 
     def article_counts(self) -> DataFrame:
         return self._articles().groupBy(*NODE).agg(F.count_distinct("title").alias("articles"))
@@ -132,7 +132,7 @@ class TopicTree:
         starts = self.translate(starts) if translated else _in_english(starts)
         members = wiki_responses.category_members(self.responses.join(starts, NODE, "left_semi"))
         articles = members.where(F.col("ns") == ARTICLE)
-        return annotate(articles, starts, NODE, "topic", required=True, skew="left")
+        return annotate(articles, starts, NODE, "topic", required=True)
 
 
 def _in_english(starts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from webgloss.functions import html_tables
 from webgloss.functions.delimited import decimal_number, integer
 from webgloss.functions.json_bodies import parse_body
 from webgloss.functions.keys import without_outer_dots
-from webgloss.functions.text import UNICODE, remove, trim
+from webgloss.functions.text import UNICODE, let, remove, trim
 from webgloss.operators.columns import computed, with_host_key
 from webgloss.operators.ranking import keep_last
 from webgloss.workspace import Workspace, job
@@ -91,28 +91,25 @@ def ranking_profiles(documents: DataFrame) -> DataFrame:
         cells=F.transform(html_tables.decode_entities(cells), trim),
     )
 
-    def value_of(label: str) -> Column:
+    def value_of(label: Column) -> Column:
         # Labels and values alternate, and a repeated label's last value wins.
         values = F.filter("cells", lambda _, i: (i % 2 == 1) & (F.get("cells", i - 1) == label))
         return F.try_element_at(values, F.lit(-1))
 
-    def number_of(label: str) -> Column:
+    def number_of(label: Column) -> Column:
         return remove(F.regexp_extract(value_of(label), UNICODE + r"^\S*", 0), ",")
 
-    texts = pages.select(
+    rank_texts = F.transform(F.lit(list(RANK_LABELS)), number_of)
+    figures = pages.select(
         "document_id",
         "file_name",
-        F.lower(value_of(DOMAIN_LABEL)).alias("domain"),
-        *(number_of(label).alias(name) for label, name in RANK_LABELS.items()),
-        number_of(SCORE_LABEL).alias("ranking_score"),
-    )
-    latest = keep_last(texts, ["file_name"], ["document_id"]).where(F.col("domain") != "")
-    return latest.select(
-        "file_name",
-        "domain",
-        *(integer(F.col(name), signed=False).alias(name) for name in RANK_LABELS.values()),
-        decimal_number(F.col("ranking_score")).alias("ranking_score"),
+        F.lower(value_of(F.lit(DOMAIN_LABEL))).alias("domain"),
+        F.transform(rank_texts, lambda text: integer(text, signed=False)).alias("ranks"),
+        let(number_of(F.lit(SCORE_LABEL)), decimal_number).alias("ranking_score"),
     )
+    latest = keep_last(figures, ["file_name"], ["document_id"]).where(F.col("domain") != "")
+    ranks = (f"ranks[{i}] AS {name}" for i, name in enumerate(RANK_LABELS.values()))
+    return latest.selectExpr("file_name", "domain", *ranks, "ranking_score")
 
 
 def ranked_institutions(documents: DataFrame) -> DataFrame:

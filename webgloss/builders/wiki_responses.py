@@ -77,7 +77,7 @@ def entity_sites(responses: DataFrame) -> DataFrame:
 
 def with_official_sites(articles: DataFrame, responses: DataFrame) -> DataFrame:
     """Pair rows that have an ``entity`` with its websites, their domains and their host keys."""
-    sites = annotate(articles, entity_sites(responses), "entity", required=True, skew="left")
+    sites = annotate(articles, entity_sites(responses), "entity", required=True)
     host = F.col("host")
     return computed(
         sites.withColumn("host", keys.without_www(keys.host_name(keys.authority("url")))),

@@ -27,7 +27,7 @@ MIN_LONG_MENTION = 5
 
 # A search that fails at the start of a word fails inside it too. Skipping those attempts keeps
 # the search linear in the length of the word.
-_AT_WORD_START = r"(?i)(?:\G|(?<![a-z0-9]))"
+_AT_WORD_START = r"(?i)(?:\G|(?<![-a-z0-9]))-*+"
 
 
 def plain_text(markup: Text) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from webgloss.operators.columns import as_names, column, resolve_names, unique_names
-from webgloss.operators.skew import Skew, balanced_join
+from webgloss.operators.joins import Strategy, equi_join
 
 
 def annotate(
@@ -19,7 +19,7 @@ def annotate(
     annotation_on: str | Sequence[str] | None = None,
     prefix: str = "",
     required: bool = False,
-    skew: Skew = "both",
+    strategy: Strategy = "balanced",
 ) -> DataFrame:
     """Add columns of ``annotation`` to the rows of ``index`` with equal keys.
 
@@ -34,7 +34,7 @@ def annotate(
         annotation_on: the annotation's key columns, where their names differ; paired by position.
         prefix: put before each added name. A name that is still taken gets ``_1``, ``_2``, ...
         required: drop index rows without a match instead of giving them nulls.
-        skew: which sides can have hot keys; see :mod:`webgloss.operators.skew`.
+        strategy: how a large join is prepared; see :mod:`webgloss.operators.joins`.
     """
     index_keys = resolve_names(index, as_names(on), "the index")
     keys = resolve_names(annotation, as_names(annotation_on or on), "the annotation")
@@ -51,4 +51,4 @@ def annotate(
         *(column(old).alias(new) for old, new in zip(keys + payload, hidden_keys + added))
     )
     how = "inner" if required else "left"
-    return balanced_join(index, right, index_keys, hidden_keys, how, skew).drop(*hidden_keys)
+    return equi_join(index, right, index_keys, hidden_keys, how, strategy).drop(*hidden_keys)

@@ -16,7 +16,7 @@ def annotate_as_of(index: DataFrame, versions: DataFrame, on: str, at: str, sinc
     a window nor a grouping. Rows from before their key's first version drop out.
     """
     until = F.lead(since).over(Window.partitionBy(on).orderBy(since))
-    paired = annotate(index, versions.withColumn("_until", until), on, required=True, skew="left")
+    paired = annotate(index, versions.withColumn("_until", until), on, required=True)
     has_begun = F.col(since) <= F.col(at)
     has_not_ended = F.col("_until").isNull() | (F.col(at) < F.col("_until"))
     return paired.where(has_begun & has_not_ended).drop("_until")

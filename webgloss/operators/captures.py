@@ -33,4 +33,4 @@ def with_best_score(
     """Add each capture's highest score for a topic. Repeated score rows multiply nothing."""
     usable = scores.where(F.col(topic).isNotNull())
     best = usable.groupBy(*CAPTURE_KEY).agg(F.max(topic).alias(topic))
-    return annotate(captures, best, CAPTURE_KEY, required=required, skew="left")
+    return annotate(captures, best, CAPTURE_KEY, required=required)

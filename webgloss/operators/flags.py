@@ -47,4 +47,4 @@ def flags_per_host(annotations: Iterable[DataFrame]) -> DataFrame:
         (table.select("surt_host_name", *map(column, flag_names(table))) for table in annotations),
     )
     flags = (F.bool_or(column(name).eqNullSafe(True)).alias(name) for name in flag_names(stacked))
-    return stacked.where(F.col("surt_host_name") != "").groupBy("surt_host_name").agg(*flags)
+    return stacked.groupBy("surt_host_name").agg(*flags)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
 from webgloss.operators.ranking import keep_first
-from webgloss.session import materialise
+from webgloss.session import materialise, reusable
 
 NODE = ["wiki", "category"]
 
@@ -66,9 +66,10 @@ def _levels(
     starts: DataFrame, links: DataFrame, depths: range, merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """For each depth, the categories at the end of a path of exactly that length."""
-    frontiers = [merge(starts.select(*NODE, "label"))]
+    frontiers = [reusable(merge(starts.select(*NODE, "label")), "frontier")]
     for _ in depths[1:]:
-        followed = annotate(links, frontiers[-1], NODE, "label", required=True, skew="left")
-        frontiers.append(merge(followed.select("wiki", F.col("child").alias("category"), "label")))
+        followed = annotate(links, frontiers[-1], NODE, "label", required=True)
+        arrivals = followed.select("wiki", F.col("child").alias("category"), "label")
+        frontiers.append(reusable(merge(arrivals), "frontier"))
     levels = (level.withColumn("depth", F.lit(depth)) for depth, level in zip(depths, frontiers))
     return reduce(DataFrame.unionByName, levels)

@@ -124,12 +124,12 @@ def match_prefixes(index: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("_stem", _stem(host, F.col("_power")))
     )
     candidates = (
-        annotate(offers, lengths, "_stem", required=True, skew="left")
+        annotate(offers, lengths, "_stem", required=True)
         .withColumn("_length", F.explode("_lengths"))
         .where(F.col("_length") <= F.length(host))
         .select(F.left(host, F.col("_length")).alias("lookup_key"), *index.columns)
     )
-    return annotate(candidates, wanted, wanted.columns, required=True, skew="left")
+    return annotate(candidates, wanted, wanted.columns, required=True)
 
 
 def _longest_stem(text: Column) -> Column:

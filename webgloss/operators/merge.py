@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webgloss.operators.columns import as_names, resolve_names, unique_names
-from webgloss.operators.skew import balanced_join
+from webgloss.operators.joins import equi_join
 
 JOIN_TYPES = {"inner": "inner", "left": "left", "right": "right", "outer": "full"}
 MERGE_KINDS = (*JOIN_TYPES, "cross")
@@ -99,7 +99,7 @@ class _Part:
 
 def _match(merged: DataFrame, first: _Part, part: _Part, join_type: str) -> DataFrame:
     merged_keys, own_keys = first.internal(part.keys), part.internal(part.keys)
-    joined = balanced_join(merged, part.table, merged_keys, own_keys, join_type)
+    joined = equi_join(merged, part.table, merged_keys, own_keys, join_type)
     if join_type in ("inner", "left"):
         return joined
     return joined.withColumns({a: F.coalesce(a, b) for a, b in zip(merged_keys, own_keys)})
@@ -107,8 +107,9 @@ def _match(merged: DataFrame, first: _Part, part: _Part, join_type: str) -> Data
 
 def _repeat_for_each(table: DataFrame, short_list: DataFrame) -> DataFrame:
     """Expand every row by a size-checked list, without a join or a shuffle of the table."""
-    rows = F.collect_list(F.struct("*"))
-    too_long = F.raise_error(f"a cross merge takes lists of at most {MAX_CROSS_ROWS} rows")
-    checked = F.when(F.count("*") > MAX_CROSS_ROWS, too_long).otherwise(rows)
-    as_array = short_list.limit(MAX_CROSS_ROWS + 1).agg(checked.alias("rows")).scalar()
+    rows = short_list.limit(MAX_CROSS_ROWS + 1).toArrow()
+    if len(rows) > MAX_CROSS_ROWS:
+        raise ValueError(f"after its first input, a cross merge takes at most {MAX_CROSS_ROWS} rows")
+    checked = table.sparkSession.createDataFrame(rows, short_list.schema)
+    as_array = checked.agg(F.collect_list(F.struct("*"))).scalar()
     return table.withColumn("_rows", as_array).select(*table.columns, F.inline("_rows"))

@@ -66,6 +66,9 @@ def _keep_one(
     totals: dict[str, Column],
 ) -> DataFrame:
     # An aggregate rather than a window: each task sends one candidate per key into the shuffle.
-    kept = pick(F.struct(*map(column, table.columns)), F.struct(*order)).alias("_kept")
+    key_names = [key for key in keys if isinstance(key, str)]
+    others = F.struct(*(name for name in table.columns if name not in key_names))
     aggregates = [value.alias(name) for name, value in totals.items()]
-    return table.groupBy(*keys).agg(kept, *aggregates).select("_kept.*", *totals)
+    kept = table.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_kept"), *aggregates)
+    names = (name if name in key_names else f"_kept.{name}" for name in table.columns)
+    return kept.select(*names, *totals)

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import as_names, unique_names
-from webgloss.operators.skew import Skew
+from webgloss.operators.joins import Strategy
 from webgloss.plans.actions import run_action
 from webgloss.plans.specs import ActionSpec, JoinSpec, SpecError, TableSpec, load_spec
 from webgloss.session import run_together
-from webgloss.sources import manifests, remote, shards, sinks, storage
+from webgloss.sources import manifests, remote, shards, sinks, storage, upserts
 from webgloss.sources.formats import read_source, spark_path
 from webgloss.workspace import Workspace, job
 
@@ -39,6 +39,11 @@ def open_table(
 
     if spec.kind == "source":
         return read_source(spark, chosen(spec.locations), spec.file_format, spec.options)
+    if spec.kind == "latest":
+        folders = upserts.current_folders(spark, spark_path(location))
+        if not folders:
+            raise FileNotFoundError(f"{location} holds no finished snapshot")
+        return spark.read.parquet(storage.literal(folders[0]))
     if spec.kind == "local" and (spec.manifest is None or "*" in spec.manifest):
         found = shards.find_shards(spark, spark_path(spec.manifest or location))
         return shards.read_shards(spark, chosen(found))
@@ -54,7 +59,7 @@ def open_table(
 
 
 def join_all(
-    spark: SparkSession, index: TableSpec, joins: Iterable[JoinSpec], skew: Skew = "both"
+    spark: SparkSession, index: TableSpec, joins: Iterable[JoinSpec], strategy: Strategy = "balanced"
 ) -> DataFrame:
     """The index with every annotation joined on, in order."""
     joined = open_table(spark, index)
@@ -67,7 +72,7 @@ def join_all(
             annotation_on=join.annotation_keys,
             prefix=join.prefix,
             required=join.required,
-            skew=skew,
+            strategy=strategy,
         )
     return joined
 
@@ -95,8 +100,8 @@ def run_query(
     join_specs = [load_spec(spark, JoinSpec, path, base) for path in joins]
 
     # A host lookup reads a sliver of each annotation. Sampling them whole would cost far more.
-    skew = "neither" if action_spec.keys_arguments else "both"
-    joined = join_all(spark, index_spec, join_specs, skew)
+    strategy = "plain" if action_spec.keys_arguments else "balanced"
+    joined = join_all(spark, index_spec, join_specs, strategy)
     results = run_action(joined, action_spec, as_names(arguments))
     writes = [partial(_write_result, rows, argument, output) for argument, rows in results.items()]
     return reduce(DataFrame.union, run_together(spark, writes))

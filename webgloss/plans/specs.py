@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from webgloss.sources import storage
 
-LOCATION_KINDS = ("local", "s3_prefix", "web_prefix", "source")
+LOCATION_KINDS = ("local", "s3_prefix", "web_prefix", "source", "latest")
 JOIN_TYPES = ("INNER", "OUTER")
 
 Config = Mapping[str, Any]
@@ -29,8 +29,8 @@ class TableSpec:
 
     Attributes:
         kind: ``local`` (a file, folder or pattern on any file system), ``s3_prefix`` or
-            ``web_prefix`` (a prefix for the paths of a manifest), or ``source`` (files of any
-            format, named one by one).
+            ``web_prefix`` (a prefix for the paths of a manifest), ``source`` (files of any
+            format, named one by one) or ``latest`` (the newest snapshot of an upserted table).
         locations: the one location or prefix, or the URLs of a ``source``.
         manifest: a file of relative paths; with ``local``, it may be a wildcard pattern instead.
         grep: read only files whose path contains one of these.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import as_names, distinct_labels
-from webgloss.operators.skew import Skew
+from webgloss.operators.joins import Strategy
 from webgloss.session import run_together
 from webgloss.sources import storage
 from webgloss.sources.catalog import DEGREES, HOST_CRAWL_KEY, HOST_KEY, TOPIC_SCORES
@@ -26,11 +26,11 @@ log = logging.getLogger(__name__)
 
 
 def annotated_hosts(
-    index: DataFrame, degrees: DataFrame, scores: DataFrame, skew: Skew = "both"
+    index: DataFrame, degrees: DataFrame, scores: DataFrame, strategy: Strategy = "balanced"
 ) -> DataFrame:
     """Every host index row with its link degrees and topic scores."""
-    with_degrees = annotate(index, degrees, HOST_CRAWL_KEY, DEGREES, skew=skew)
-    return annotate(with_degrees, scores, HOST_CRAWL_KEY, TOPIC_SCORES, skew=skew)
+    with_degrees = annotate(index, degrees, HOST_CRAWL_KEY, DEGREES, strategy=strategy)
+    return annotate(with_degrees, scores, HOST_CRAWL_KEY, TOPIC_SCORES, strategy=strategy)
 
 
 def append_crawls(index: DataFrame, degrees: DataFrame, scores: DataFrame, path: str) -> DataFrame:
@@ -52,7 +52,7 @@ def append_crawls(index: DataFrame, degrees: DataFrame, scores: DataFrame, path:
     missing = {crawl: folder for crawl, folder in folders.items() if folder not in finished}
     run_together(spark, [partial(store, crawl, folder) for crawl, folder in missing.items()])
 
-    schema = annotated_hosts(*inputs, skew="neither").schema
+    schema = annotated_hosts(*inputs, strategy="plain").schema
     stored = (storage.join(path, folder) for folder in storage.finished_folders(spark, path))
     reader = spark.read.schema(schema).option("basePath", path)
     return reader.parquet(*map(storage.literal, stored)).select(schema.names)
@@ -78,15 +78,16 @@ def _latest_per_host(rows: DataFrame) -> DataFrame:
 def upsert_releases(degrees: DataFrame, releases: Sequence[str], path: str) -> DataFrame:
     """Upsert these crawls of the link degrees one by one, and return the stored table.
 
-    It has each host's latest degrees and first crawl, whatever the order of the releases. Only the
-    last upsert of a call rewrites the table; the earlier ones store just their own rows.
+    It has each host's latest degrees and first crawl, whatever the order of the releases. An upsert
+    stores just its own rows, and the table is rewritten once at the end.
     """
     rows = degrees.dropna(subset=HOST_KEY).select(
         *HOST_CRAWL_KEY, *DEGREES, F.col("crawl").alias("first_crawl")
     )
     table = UpsertTable(degrees.sparkSession, path, _latest_per_host)
-    for number, crawl in enumerate(releases, start=1):
-        table.upsert(rows.where(F.col("crawl") == crawl), snapshot=number == len(releases))
+    for crawl in releases:
+        table.upsert(rows.where(F.col("crawl") == crawl))
+    table.compact(rows.schema)
     return table.read(rows.schema)
 
 

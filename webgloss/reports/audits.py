@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from webgloss.builders.abuse import abuse_flags
 from webgloss.builders.directory import directory
 from webgloss.builders.quality import quality_scores
-from webgloss.builders.reliability import source_reliability
+from webgloss.builders.reliability import host_ratings
 from webgloss.builders.spam import spam_flags
 from webgloss.builders.tags import host_tags
 from webgloss.builders.universities import universities
@@ -100,7 +100,7 @@ def coverage(
         return F.struct(F.lit(name).alias("annotation"), *parts)
 
     per_crawl = (
-        annotate(sizes, covered, HOST_KEY, skew="neither")
+        annotate(sizes, covered, HOST_KEY)
         .groupBy("crawl")
         .agg(
             F.sum("hosts").alias("hosts"),
@@ -144,11 +144,16 @@ def flagged_hosts(work: Workspace) -> DataFrame:
             abuse_flags(lines),
             spam_flags(lines),
             universities(work.table("source_documents")).drop("is_university"),
-            source_reliability(work.table("wiki_pages")),
+            host_ratings(work.table("wiki_pages")),
         ]
     )
 
 
+def _real_hosts(work: Workspace) -> DataFrame:
+    """The flagged hosts without the empty key, under which sources without a domain are rated."""
+    return flagged_hosts(work).where(F.col("surt_host_name") != "")
+
+
 def overlaps(flags: DataFrame) -> DataFrame:
     """For every two flags of a table, the rows that have both and the rows that have either.
 
@@ -176,14 +181,14 @@ def overlaps(flags: DataFrame) -> DataFrame:
 @job
 def flag_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hosts that every two flags share. A flag paired with itself gives its coverage."""
-    return overlaps(flagged_hosts(Workspace(spark, data_dir)))
+    return overlaps(_real_hosts(Workspace(spark, data_dir)))
 
 
 @job
 def flag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hosts that each flag marks, and how many of them any crawl has visited."""
     work = Workspace(spark, data_dir)
-    flags = flagged_hosts(work)
+    flags = _real_hosts(work)
     crawled = work.table("host_index").select(*HOST_KEY, F.lit(1).alias("crawled")).distinct()
     counts = (
         F.struct(

@@ -63,7 +63,6 @@ def university_captures(spark: SparkSession, data_dir: str, output: str | None =
         annotation_on="domain",
         columns=["university_name", "country"],
         required=True,
-        skew="left",
     )
     return work.export("university_captures", rows)
 
@@ -80,8 +79,9 @@ def annotate_chain_captures(
     rows = fetched_pages(work.table("url_index")).select(*CAPTURE_KEY, "warc_filename")
     listed = directory(work.table("directory_lines"))
     rows = annotate(rows, listed, "url_surtkey", ["surt_host_name", "category"], required=True)
-    rows = annotate(rows, work.table("link_degrees"), HOST_CRAWL_KEY, "webgraph_indegree")
-    rows = annotate(rows, work.table("capture_scores"), CAPTURE_KEY, "topic_education")
+    degrees, scores = work.table("link_degrees"), work.table("capture_scores")
+    rows = annotate(rows, degrees, HOST_CRAWL_KEY, "webgraph_indegree", strategy="selective")
+    rows = annotate(rows, scores, CAPTURE_KEY, "topic_education", strategy="selective")
     return work.export("annotate_chain_captures", rows)
 
 
@@ -137,4 +137,5 @@ def annotated_host_languages(
     work = Workspace(spark, data_dir)
     high = work.table("capture_scores").where(F.col(topic) > above)
     languages = host_languages(fetched_pages(work.table("url_index")), high, topic)
-    return annotate(languages, work.table("host_index"), HOST_CRAWL_KEY, "hcrank10", skew="neither")
+    index = work.table("host_index")
+    return annotate(languages, index, HOST_CRAWL_KEY, "hcrank10", strategy="plain")

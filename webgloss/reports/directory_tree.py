@@ -18,7 +18,7 @@ def tree_counts(entries: DataFrame, crawled: DataFrame) -> DataFrame:
     the hosts of a top-level category.
     """
     marker = crawled.select(*HOST_KEY, F.lit(True).alias("crawled"))
-    marked = annotate(entries.select(*HOST_KEY, "category"), marker, HOST_KEY, skew="left")
+    marked = annotate(entries.select(*HOST_KEY, "category"), marker, HOST_KEY)
     segments = F.col("segments")
     return (
         marked.withColumn("segments", F.split("category", "/"))

@@ -27,7 +27,7 @@ def slice_sizes(captures: DataFrame, topics: DataFrame) -> DataFrame:
     """
     urls = captures.select(capture_host(), "crawl", F.xxhash64("url_surtkey").alias("url"))
     sketches = (
-        annotate(urls, topics, HOST_KEY, required=True, skew="left")
+        annotate(urls, topics, HOST_KEY, required=True)
         .withColumn("topic", F.explode("topics"))
         .groupBy("topic", "crawl")
         .agg(F.hll_sketch_agg("url", SKETCH_BITS).alias("sketch"))

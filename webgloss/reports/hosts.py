@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from webgloss.builders.abuse import abuse_flags
 from webgloss.builders.directory import directory
-from webgloss.builders.reliability import source_reliability
+from webgloss.builders.reliability import host_ratings
 from webgloss.builders.site_categories import curated_sites
 from webgloss.builders.source_lists import source_lists
 from webgloss.builders.spam import spam_flags
@@ -81,7 +81,7 @@ def prominent_spam_hosts(
     spam = spam_flags(work.table("list_lines")).where("wiki_spam")
     degrees = work.table("link_degrees").where(F.col("crawl") == crawl)
     spammers = annotate(prominent, spam, HOST_KEY, "wiki_spam", required=True)
-    rows = annotate(spammers, degrees, HOST_CRAWL_KEY, required=True)
+    rows = annotate(spammers, degrees, HOST_CRAWL_KEY, required=True, strategy="selective")
     columns = (*HOST_CRAWL_KEY, "wiki_spam", "hcrank10", *DEGREES)
     return work.export("prominent_spam_hosts", rows.select(*columns))
 
@@ -144,8 +144,7 @@ def cooking_hosts(
         entries = entries.where(F.col("category").startswith(path_prefix))
     if language:
         entries = entries.where(F.col("lang") == language)
-    crawled = crawled_hosts(work).select(*HOST_KEY).distinct()
-    rows = annotate(entries.distinct(), crawled, HOST_KEY, required=True, skew="left")
+    rows = marked_hosts(work, entries.distinct()).drop("crawl").distinct()
     return work.export("cooking_hosts", rows)
 
 
@@ -156,7 +155,7 @@ def preview_directory_hosts(
     """Show any few index rows with their directory category, to try the join before a full run."""
     work = Workspace(spark, data_dir, output)
     entries = directory(work.table("directory_lines"), work.settings.languages).drop("url_surtkey")
-    rows = annotate(crawled_hosts(work), entries, HOST_KEY, required=True, skew="neither")
+    rows = annotate(crawled_hosts(work), entries, HOST_KEY, required=True)
     return work.export("preview_directory_hosts", rows.limit(limit))
 
 
@@ -210,7 +209,7 @@ def regional_list_hosts(
 ) -> DataFrame:
     """Show how all the lists rate the crawled hosts that one chosen source list names."""
     work = Workspace(spark, data_dir, output)
-    ratings = source_reliability(work.table("wiki_pages"))
+    ratings = host_ratings(work.table("wiki_pages"))
     named = ratings.where(F.array_contains("wiki_lists", list_id)).select(
         *HOST_KEY, "url", "wiki_deprecated", "wiki_generally_unreliable", "wiki_generally_reliable"
     )

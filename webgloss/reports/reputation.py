@@ -35,7 +35,7 @@ def conflicts(index: DataFrame, flags: DataFrame) -> DataFrame:
     disputed = flags.select(*HOST_KEY, *verdicts).where(
         (F.size("vouched_by") > 0) & (F.size("warned_by") > 0)
     )
-    crawled = index.select(*HOST_CRAWL_KEY, "hcrank10").join(disputed, list(HOST_KEY))
+    crawled = annotate(index.select(*HOST_CRAWL_KEY, "hcrank10"), disputed, HOST_KEY, required=True)
     return keep_last(crawled, HOST_KEY, ["crawl"])
 
 
@@ -60,7 +60,7 @@ def nearest_listed_ancestor(index: DataFrame, listed: DataFrame) -> DataFrame:
         *HOST_CRAWL_KEY, ancestor.alias("listed_key"), "levels_up"
     )
     matches = annotate(
-        candidates, listed, "listed_key", annotation_on=HOST_KEY, required=True, skew="left"
+        candidates, listed, "listed_key", annotation_on=HOST_KEY, required=True
     )
     return keep_first(matches, HOST_CRAWL_KEY, ["levels_up"])
 

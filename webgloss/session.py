@@ -33,6 +33,16 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# The package's own settings, which are read from the session like any other.
+SMALL_BYTES = "spark.webgloss.smallBytes"
+ROWS_PER_TASK = "spark.webgloss.rowsPerTask"
+BROADCAST_BYTES = "spark.webgloss.broadcastBytes"
+THRESHOLDS = {
+    SMALL_BYTES: 128 * 2**20,  # inputs stored in fewer bytes fit one task, however skewed
+    ROWS_PER_TASK: 2_000_000,  # a join key with more rows is hot
+    BROADCAST_BYTES: 256 * 2**20,  # the most that a join broadcasts, uncompressed
+}
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Under ``spark-submit``, leave ``master`` out."""
@@ -49,6 +59,15 @@ def apply_defaults(spark: SparkSession, defaults: dict[str, str] = RUNTIME_DEFAU
             spark.conf.set(key, value)
 
 
+def threshold(spark: SparkSession, key: str) -> int:
+    return int(spark.conf.get(key, None) or THRESHOLDS[key])
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether everything that the table reads would fit one task."""
+    return storage.input_bytes(table) < threshold(table.sparkSession, SMALL_BYTES)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names."""
     context = spark.sparkContext
@@ -79,6 +98,11 @@ def materialise(table: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(storage.literal(path))
 
 
+def reusable(table: DataFrame, label: str) -> DataFrame:
+    """A result that will be read several times: stored, unless computing it again is cheaper."""
+    return table if is_small(table) else materialise(table, label)
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], width: int = 4
 ) -> list[Result]:

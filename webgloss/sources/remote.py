@@ -57,7 +57,7 @@ def read_parquet_urls(
 
     def fetch(assigned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for url in _own_urls(assigned, urls):
-            yield from _parquet_batches(url, arrow_schema)
+            yield from parquet_batches(url, arrow_schema)
 
     return _one_task_each(spark, urls).mapInArrow(fetch, schema)
 
@@ -95,7 +95,8 @@ def _folder_values(url: str) -> dict[str, str | None]:
     }
 
 
-def _parquet_batches(url: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def parquet_batches(url: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows of one file in the given schema. Columns it lacks come from its URL, or are null."""
     constants = _folder_values(url)
     with _open_seekable(url) as file:
         parquet = pq.ParquetFile(file)

@@ -29,6 +29,11 @@ CSV_WRITE_OPTIONS = CSV_DIALECT | {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+JSON_OPTIONS = {
+    "ignoreNullFields": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 # By default Spark reads "" as null too. With a null marker that text never holds (U+FFFF is not a
 # character), only the unquoted empty field is null.
 KEEP_EMPTY_TEXT = {"nullValue": "\uffff"}
@@ -137,8 +142,9 @@ def _line(fields: Sequence[str], sep: str) -> str:
 
 def write_json(table: DataFrame, path: str) -> DataFrame:
     """Write UTF-8 JSON with one object per line, and return the rows as read back."""
-    table.write.json(path, ignoreNullFields=False)
-    return table.sparkSession.read.schema(table.schema).json(storage.literal(path))
+    table.write.options(**JSON_OPTIONS).json(path)
+    reader = table.sparkSession.read.schema(table.schema).options(**JSON_OPTIONS)
+    return reader.json(storage.literal(path))
 
 
 def write_copy(table: DataFrame, path: str, text_format: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """File system access through Hadoop, so a path works wherever Spark itself can read it.
 
-PySpark has no public file API. This is the only module that reaches into the JVM.
+PySpark has no public API for files, or for what a DataFrame reads from them. This is the only
+module that reaches into the JVM.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ _GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 # The characters that Spark percent-escapes in the name of a partition folder.
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _HIDING_PREFIX = re.compile(r"^[._]")
+_PICKING_STEPS = ("Project", "Filter", "SubqueryAlias", "Union")
 
 
 def join(folder: str, *names: str) -> str:
@@ -117,3 +119,13 @@ def input_bytes(table: DataFrame) -> int:
     """The stored size of everything ``table`` reads; inputs of unknown size count as huge."""
     leaves = table._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def is_plain_scan(table: DataFrame) -> bool:
+    """Whether ``table`` only picks rows and columns of its inputs."""
+
+    def picks_only(plan) -> bool:
+        inputs = [plan.children().apply(i) for i in range(plan.children().size())]
+        return not inputs or (plan.nodeName() in _PICKING_STEPS and all(map(picks_only, inputs)))
+
+    return picks_only(table._jdf.queryExecution().analyzed())

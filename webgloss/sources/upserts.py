@@ -23,10 +23,10 @@ class UpsertTable:
     readable. Folders before the latest snapshot are never read again and can be expired.
 
     Attributes:
-        combine: reduces rows to one per key, in the same columns. It must not depend on how rows
+        combine: reduces rows to one per key, keeping their columns. It must not depend on how rows
             are grouped into upserts, as with sums, maxima or "the latest wins".
         snapshot_every: after how many upserts the table is rewritten. In between, an upsert costs
-            only as much as its own rows, and readers combine the changes with the snapshot.
+            only as much as its own rows, and ``read`` combines the changes with the snapshot.
     """
 
     spark: SparkSession
@@ -34,34 +34,49 @@ class UpsertTable:
     combine: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 10
 
-    def upsert(self, rows: DataFrame, version: int | None = None, snapshot: bool = False) -> None:
-        """Insert new keys and update known ones; with ``snapshot``, rewrite the table now.
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert new keys and update known ones.
 
         A ``version`` that the table has already reached is ignored, which makes replays harmless.
         """
-        current = self._current_folders()
-        reached = int(current[-1].split("-")[0]) if current else -1
+        current = current_folders(self.spark, self.path)
+        reached = _version(current[-1]) if current else -1
         version = reached + 1 if version is None else version
         if version <= reached:
             return
-        is_snapshot = snapshot or not current or len(current) >= self.snapshot_every
-        if is_snapshot and current:
-            rows = rows.unionByName(self._scan(current, rows.schema))
-        name = f"{version:012d}-{_SNAPSHOT if is_snapshot else _CHANGES}-{uuid.uuid4().hex}"
-        self.combine(rows).write.parquet(storage.join(self.path, name))
+        if not current:
+            self._write(rows, version, _SNAPSHOT)
+        elif len(current) < self.snapshot_every:
+            self._write(rows, version, _CHANGES)
+        else:
+            self._write(rows.unionByName(self._scan(current, rows.schema)), version, _SNAPSHOT)
+
+    def compact(self, schema: StructType | str) -> None:
+        """Fold any pending changes into a snapshot, which any Parquet reader can use as it is."""
+        current = current_folders(self.spark, self.path)
+        if len(current) > 1:
+            self._write(self._scan(current, schema), _version(current[-1]), _SNAPSHOT)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The table as of the last finished upsert; empty if there has been none."""
-        current = self._current_folders()
+        current = current_folders(self.spark, self.path)
         rows = self._scan(current, schema)
         return self.combine(rows) if len(current) > 1 else rows
 
-    def _current_folders(self) -> list[str]:
-        """The latest snapshot and the changes since."""
-        names = storage.finished_folders(self.spark, self.path)
-        snapshots = [i for i, name in enumerate(names) if name.split("-")[1] == _SNAPSHOT]
-        return names[snapshots[-1] :] if snapshots else []
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        self.combine(rows).write.parquet(storage.join(self.path, name))
+
+    def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(storage.literal, folders))
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The paths of an upserted table's latest snapshot and of the changes since."""
+    names = storage.finished_folders(spark, path)
+    snapshots = [i for i, name in enumerate(names) if f"-{_SNAPSHOT}-" in name]
+    return [storage.join(path, name) for name in names[snapshots[-1] :]] if snapshots else []
+
 
-    def _scan(self, names: list[str], schema: StructType | str) -> DataFrame:
-        paths = [storage.literal(storage.join(self.path, name)) for name in names]
-        return self.spark.read.schema(schema).parquet(*paths)
+def _version(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])

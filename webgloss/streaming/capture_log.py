@@ -52,7 +52,7 @@ class CaptureLog:
         """The distinct captures that aren't stored yet. ``span`` is their ``key_span``."""
         stored = self.read(_KEY_SCHEMA).where(span).withColumn("stored", F.lit(True))
         # An anti join would be planned before the distinct, and send all copies to one task.
-        checked = annotate(captures.distinct(), stored, CAPTURE_ID, "stored", skew="neither")
+        checked = annotate(captures.distinct(), stored, CAPTURE_ID, "stored", strategy="plain")
         return checked.where(F.col("stored").isNull()).drop("stored")
 
     def add(self, captures: DataFrame, first: Callable[[DataFrame], None] | None = None) -> None:

@@ -34,18 +34,19 @@ SCORED_CAPTURES = f"""url_surtkey string, crawl string, fetch_time timestamp_ntz
 DAILY_TOTALS = ("captures", "flagged_captures", "flagged_bytes")
 DAILY_SCHEMA = "crawl string, fetch_day date, " + ", ".join(f"{it} bigint" for it in DAILY_TOTALS)
 
-# The rows that wait for a partner outgrow any heap, so they are kept on disk, and each batch
-# checkpoints only its changes.
+# The rows that wait for a partner outgrow any heap, so they are kept on disk, in one store per
+# partition, and each batch checkpoints only its changes.
 JOIN_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
 def _with_listing(captures: DataFrame, listed: DataFrame) -> DataFrame:
-    return annotate(captures, listed, HOST_KEY, skew="left").fillna({"abuse_listed": False})
+    return annotate(captures, listed, HOST_KEY).fillna({"abuse_listed": False})
 
 
 def start_annotating(
@@ -61,7 +62,7 @@ def start_annotating(
     def process(batch: DataFrame, _: int) -> None:
         span = key_span(batch)
         ranks = host_index.where(span)
-        ranked = annotate(log.unseen(batch, span), ranks, HOST_CRAWL_KEY, "hcrank10", skew="left")
+        ranked = annotate(log.unseen(batch, span), ranks, HOST_CRAWL_KEY, "hcrank10")
         log.add(_with_listing(ranked, listed))
 
     captures = url_index.select(*CAPTURE_ID, *CAPTURE_KEY, capture_host())

@@ -26,7 +26,8 @@ def start_upserting(
 
 def _catch_up(rows: DataFrame, table: UpsertTable) -> DataFrame:
     start_upserting(rows, table, f"{table.path}.checkpoint").awaitTermination()
-    return table.read(rows.schema)
+    table.compact(rows.schema)
+    return table.read(table.combine(rows).schema)
 
 
 @job
@@ -35,12 +36,12 @@ def stream_quality_scores(
 ) -> DataFrame:
     """Keep the page-quality annotation current while rated pages arrive.
 
-    Each domain's exact sums and counts are stored, so its means are always over all pages so far.
+    Each domain's exact sums and counts are stored too, so its means are over all pages so far.
     """
     work = Workspace(spark, data_dir, output)
     pages = quality.page_totals(work.stream("scored_pages", files_per_batch))
-    table = UpsertTable(spark, work.path("quality_totals"), quality.add_totals)
-    return quality.scores_from_totals(_catch_up(pages, table))
+    table = UpsertTable(spark, work.path("quality_scores"), quality.scores_with_totals)
+    return _catch_up(pages, table).drop(*quality.TOTALS)
 
 
 def _any_flag(rows: DataFrame) -> DataFrame:
