@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan
 from webgloss import MergeInput, annotate, merge, session
+from webgloss.operators.annotate import annotate_few
 from webgloss.operators.as_of import annotate_as_of
 from webgloss.operators.joins import equi_join
 
@@ -133,7 +134,7 @@ def test_a_hot_annotation_key_is_spread_over_tasks(spark, stored, settings, as_i
     values = {session.ROWS_PER_TASK: 200, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(values):
         annotation = stored(skewed_keys(spark, 30_000))
-        assert largest_task_share(annotate(index, annotation, "key", strategy="plain")) > 0.33
+        assert largest_task_share(annotate(index, annotation, "key", prepare=False)) > 0.33
         assert largest_task_share(annotate(index, annotation, "key")) < 0.2
 
 
@@ -159,11 +160,11 @@ def test_only_a_measured_annotation_is_broadcast(spark, stored, settings, as_if_
     assert "BroadcastHashJoin" not in executed_plan(annotate(index, stored(bulky.toDF("key", "note")), "key"))
 
 
-def test_a_selective_join_does_not_shuffle_the_large_annotation(spark, stored, settings):
+def test_annotating_a_few_rows_does_not_shuffle_the_large_annotation(spark, stored, settings):
     annotation = stored(skewed_keys(spark, 30_000))
     wanted = spark.range(4, 7, numPartitions=1).toDF("key").distinct()
     with settings({session.SMALL_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        joined = annotate(wanted, annotation, "key", strategy="selective")
+        joined = annotate_few(wanted, annotation, ["key"])
         assert "SortMergeJoin" not in executed_plan(joined)
         assert_rows(joined, wanted.join(annotation, "key", "left"))
 

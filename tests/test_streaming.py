@@ -11,6 +11,7 @@ from webgloss.cli import all_jobs
 from webgloss.sources import storage
 from webgloss.sources.upserts import UpsertTable
 from webgloss.statements import statement
+from webgloss.streaming.matching import BatchFolders
 
 STATIC_TABLES = ("host_index", "list_lines")
 PARTS = 3
@@ -36,12 +37,12 @@ class Arrivals:
             for part in parts:
                 write_table(self._data, table, rows[part::PARTS], f"part-{part}")
 
-    def run(self, **options):
+    def run(self):
         job = all_jobs()[self._name]
-        return job(self._spark, str(self._data), str(self.output), files_per_batch=1, **options)
+        return job(self._spark, str(self._data), str(self.output), files_per_batch=1)
 
-    def check(self, **options):
-        assert_matches_sql(self.run(**options), self._data, statement(self._name))
+    def check(self):
+        assert_matches_sql(self.run(), self._data, statement(self._name))
 
 
 def stop_after(monkeypatch, owner, name, calls):
@@ -58,19 +59,21 @@ def stop_after(monkeypatch, owner, name, calls):
 
 
 @pytest.mark.parametrize(
-    ("name", "table", "owner", "step", "calls"),
+    ("name", "streamed", "owner", "step", "calls"),
     [
-        ("stream_quality_scores", "scored_pages", UpsertTable, "upsert", 1),
-        ("stream_abuse_flags", "list_lines", UpsertTable, "upsert", 1),
-        ("stream_annotate_captures", "url_index", storage, "move", 2),
-        ("stream_flagged_daily", "url_index", storage, "move", 2),
-        ("stream_flagged_daily", "url_index", UpsertTable, "upsert", 1),
+        ("stream_quality_scores", ["scored_pages"], UpsertTable, "upsert", 1),
+        ("stream_abuse_flags", ["list_lines"], UpsertTable, "upsert", 1),
+        ("stream_annotate_captures", ["url_index"], storage, "move", 2),
+        ("stream_flagged_daily", ["url_index"], storage, "move", 2),
+        ("stream_flagged_daily", ["url_index"], UpsertTable, "upsert", 1),
+        ("stream_match_capture_scores", ["url_index", "capture_scores"], BatchFolders, "append", 1),
+        ("stream_match_capture_scores", ["url_index", "capture_scores"], BatchFolders, "append", 3),
     ],
 )
 def test_a_stop_within_a_batch_loses_and_doubles_nothing(
-    spark, tiny, tmp_path, monkeypatch, name, table, owner, step, calls
+    spark, tiny, tmp_path, monkeypatch, name, streamed, owner, step, calls
 ):
-    arrivals = Arrivals(spark, tiny, tmp_path, name, [table])
+    arrivals = Arrivals(spark, tiny, tmp_path, name, streamed)
     arrivals.deliver(0)
     arrivals.check()
 
@@ -79,16 +82,3 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
         stop_after(patch, owner, step, calls)
         arrivals.run()
     arrivals.check()
-
-
-def test_captures_and_scores_match_whichever_comes_first(spark, tiny, tmp_path):
-    streamed = ["url_index", "capture_scores"]
-    arrivals = Arrivals(spark, tiny, tmp_path, "stream_match_capture_scores", streamed)
-    arrivals.deliver(0)
-    arrivals.check(shares=3)
-
-    # Without the record that it was finished, the last batch is replayed.
-    for record in (arrivals.output / "scored_captures.checkpoint" / "commits").iterdir():
-        record.unlink()
-    arrivals.deliver(1, 2)
-    arrivals.check(shares=3)

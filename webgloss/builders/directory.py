@@ -60,37 +60,49 @@ def language_of(path: Column, languages: Mapping[str, str]) -> Column:
     return F.when(is_international, code).otherwise(DEFAULT_LANGUAGE)
 
 
-def directory(lines: DataFrame, languages: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per listed web URL and category. Sites in unknown categories drop out."""
-    url, domain = F.col("url"), F.col("domain")
-    web_sites = sites(lines).where(url.rlike("^https?://")).select("url", "category_id")
+def _listed_urls(lines: DataFrame) -> DataFrame:
+    """The ``(url, category)`` of each site line with a web URL and a known category."""
+    web_sites = sites(lines).where(F.col("url").rlike("^https?://")).select("url", "category_id")
     paths = (
         _typed_rows(lines, CATEGORY_FILES, CATEGORY_LAYOUT)
         .select("category_id", F.col("category_path").alias("category"))
         .dropna()
         .distinct()
     )
-    listed = annotate(web_sites, paths, "category_id", required=True)
-    entries = computed(listed.select("url", "category").distinct(), domain=keys.domain_as_written(url))
+    return annotate(web_sites, paths, "category_id", required=True).drop("category_id")
+
+
+def _with_valid_host(listed: DataFrame) -> DataFrame:
+    domain = F.col("domain")
     is_plausible = (
         domain.contains(".")
         & F.length(domain).between(*DOMAIN_LENGTHS)
         & ~domain.contains("..")
         & ~domain.contains("@")
     )
-    return with_host_key(entries.where(is_plausible)).select(
+    return with_host_key(computed(listed, domain=keys.domain_as_written("url")).where(is_plausible))
+
+
+def directory(lines: DataFrame, languages: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per listed web URL and category. Sites in unknown categories drop out."""
+    return _with_valid_host(_listed_urls(lines).distinct()).select(
         "surt_host_name",
-        keys.url_key(url).alias("url_surtkey"),
-        domain,
+        keys.url_key("url", host=F.col("surt_host_name")).alias("url_surtkey"),
+        "domain",
         language_of(F.col("category"), languages or {}).alias("lang"),
         "category",
     )
 
 
-def host_topics(annotation: DataFrame) -> DataFrame:
-    """Each listed host with its ``topics``: the distinct top-level categories it is listed under."""
+def host_listings(lines: DataFrame) -> DataFrame:
+    """The host keys and categories of ``directory``, for uses in which repeats don't matter."""
+    return _with_valid_host(_listed_urls(lines)).select("surt_host_name", "category")
+
+
+def host_topics(listings: DataFrame) -> DataFrame:
+    """Each listed host with its ``topics``: the top-level categories that it is listed under."""
     topic = F.substring_index("category", "/", 1)
-    return annotation.groupBy("surt_host_name").agg(F.collect_set(topic).alias("topics"))
+    return listings.groupBy("surt_host_name").agg(F.collect_set(topic).alias("topics"))
 
 
 def with_unmapped_language(table: DataFrame) -> DataFrame:

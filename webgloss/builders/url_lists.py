@@ -18,10 +18,7 @@ def with_url_keys(table: DataFrame, url: str = "url") -> DataFrame:
     host = F.col("surt_host_name")
     keyed = computed(table, surt_host_name=keys.host_key(keys.authority(url)))
     return keyed.where(host.isNotNull()).withColumns(
-        {
-            "url_surtkey": F.concat(host, F.lit(")"), keys.path_and_query(url)),
-            "url_host_tld": keys.tld_of_host_key(host),
-        }
+        {"url_surtkey": keys.url_key(url, host), "url_host_tld": keys.tld_of_host_key(host)}
     )
 
 

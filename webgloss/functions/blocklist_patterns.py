@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webgloss.functions.text import Text, let, remove
+from webgloss.functions.text import Text, let, occurrences, remove
 
 _LITERAL = r"[\p{L}\p{N}_-]|\\[-.]"
 _FLAT_GROUP = rf"\((?:\?:)?+(?:{_LITERAL}|\|)*+\)"
@@ -50,7 +50,7 @@ def expansions(pattern: Column) -> Column:
 
 def _open_all_groups(text: Column) -> Column:
     return F.aggregate(
-        F.array_repeat(F.lit(0), _occurrences(text, ")")),
+        F.array_repeat(F.lit(0), occurrences(text, ")")),
         F.array(text),
         lambda so_far, _: F.array_distinct(F.flatten(F.transform(so_far, _open_first_group))),
     )
@@ -64,10 +64,6 @@ def _open_first_group(text: Column) -> Column:
     return F.transform(F.split(alternatives, r"\|"), lambda choice: F.concat(before, choice, after))
 
 
-def _occurrences(text: Column, character: str) -> Column:
-    return F.length(text) - F.length(remove(text, character))
-
-
 def shortest_reading(pattern: Column) -> Column:
     """An open-ended pattern with wildcards, repetition and paths cut down to the minimum."""
     for found, replacement in _SHORTEST_READING:
@@ -77,6 +73,6 @@ def shortest_reading(pattern: Column) -> Column:
 
 def as_one_group(pattern: Column) -> Column:
     """The pattern in a form that ``expansions`` takes, with unclosed groups closed; else null."""
-    unclosed = _occurrences(pattern, "(") - _occurrences(pattern, ")")
+    unclosed = occurrences(pattern, "(") - occurrences(pattern, ")")
     group = F.concat(F.lit("("), pattern, F.repeat(F.lit(")"), unclosed + 1))
     return F.when(pattern.rlike(_NESTED) & (unclosed >= 0), group)

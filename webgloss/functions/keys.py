@@ -66,9 +66,10 @@ def path_and_query(url: Text) -> Column:
     return F.concat(F.lit("/"), F.regexp_extract(url, _SCHEME + r"[^/?#]*+/?+([^#]*+)", 1))
 
 
-def url_key(url: Text) -> Column:
-    """The URL key; null where the URL's authority has no host key."""
-    return F.concat(host_key(authority(url)), F.lit(")"), path_and_query(url))
+def url_key(url: Text, host: Column | None = None) -> Column:
+    """The URL key, or null without a host key. Pass ``host`` if that key is at hand already."""
+    host = host_key(authority(url)) if host is None else host
+    return F.concat(host, F.lit(")"), path_and_query(url))
 
 
 def host_key_of_url_key(key: Text) -> Column:

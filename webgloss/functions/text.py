@@ -38,6 +38,16 @@ def remove(text: Text, part: str) -> Column:
     return F.replace(text, F.lit(part), F.lit(""))
 
 
+def occurrences(text: Text, character: str) -> Column:
+    """How often an ASCII character occurs."""
+    return F.octet_length(text) - F.octet_length(remove(text, character))
+
+
+def first_parts(text: Text, separator: str, count: Column) -> Column:
+    """The text up to its ``count``-th separator. ``substring_index`` takes only a fixed count."""
+    return F.call_function("substring_index", text, F.lit(separator), count)
+
+
 def all_matches(text: Text, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 

@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from webgloss.builders.abuse import listed_hosts
 from webgloss.functions.keys import tld_of_host_key
-from webgloss.models.training import is_held_out, train_classifier, usable
+from webgloss.models.training import in_steps, is_held_out, train_classifier, usable
 from webgloss.session import materialise
 from webgloss.sources.catalog import DEGREES, HOST_KEY
 from webgloss.workspace import Workspace, job
 
 UNINFORMED_RISK = 0.5
+# Ranks and the logarithms of link degrees are rounded to multiples of this.
+STEP = 0.5
 
 
 def host_features(index: DataFrame, degrees: DataFrame) -> DataFrame:
     """One row per crawled host: the shape of its name, its ranks and its link degrees."""
-    key, rank = F.col("surt_host_name"), usable("hcrank10")
-    ranks = index.groupBy(key).agg(
-        F.count("*").alias("crawls"), F.avg(rank).alias("mean_rank"), F.max(rank).alias("best_rank")
-    )
-    links = degrees.groupBy(key).agg(*(F.avg(F.log1p(usable(it))).alias(it) for it in DEGREES))
+    key = F.col("surt_host_name")
+    mean_rank = in_steps(F.avg(usable("hcrank10")), STEP).alias("mean_rank")
+    ranks = index.groupBy(key).agg(mean_rank, F.floor(F.log2(F.count("*"))).alias("longevity"))
+    log_degrees = (in_steps(F.avg(F.log1p(usable(it))), STEP).alias(it) for it in DEGREES)
+    links = degrees.groupBy(key).agg(*log_degrees)
     is_address = key.rlike(r"^[0-9,:]+\z")
     return ranks.join(links, list(HOST_KEY), "left").withColumns(
         {
@@ -31,7 +33,6 @@ def host_features(index: DataFrame, degrees: DataFrame) -> DataFrame:
             "unlinked": F.col("webgraph_indegree").isNull(),
             "tld": F.when(is_address, "address").otherwise(tld_of_host_key(key)),
             "labels": F.size(F.split(key, ",")),
-            "name_length": F.log1p(F.length(key)),
             "has_digit": key.rlike("[0-9]"),
             "has_hyphen": key.contains("-"),
         }

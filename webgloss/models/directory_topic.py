@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webgloss.builders.directory import INTERNATIONAL_TOPIC, directory, host_topics
-from webgloss.models.training import is_held_out, train_classifier, usable
+from webgloss.builders.directory import INTERNATIONAL_TOPIC, host_listings, host_topics
+from webgloss.models.training import in_steps, is_held_out, train_classifier, usable
 from webgloss.session import materialise
 from webgloss.sources.catalog import HOST_KEY, TOPIC_SCORES
 from webgloss.workspace import Workspace, job
@@ -14,6 +14,7 @@ from webgloss.workspace import Workspace, job
 # The directory topics that the four topic scores can tell apart, and one for all the rest.
 OTHER = "Other"
 LABELS = ("Computers", "Science", "Education", "Health", OTHER)
+SCORE_STEP = 0.05
 
 
 def topic_labels(entries: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def topic_labels(entries: DataFrame) -> DataFrame:
 def predicted_topics(scores: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
     """Each scored host's ``predicted`` label, from its mean scores over all crawls."""
     features, classes = [*TOPIC_SCORES, "in_corpus"], F.lit(list(LABELS))
-    means = (F.avg(usable(name)).alias(name) for name in features)
+    means = (in_steps(F.avg(usable(name)), SCORE_STEP).alias(name) for name in features)
     per_host = scores.dropna(subset=HOST_KEY).groupBy(*HOST_KEY).agg(*means)
     labelled = per_host.join(labels, list(HOST_KEY), "left").withColumns(
         {"target": F.array_position(classes, F.col("label")) - 1, "held_out": is_held_out()}
@@ -48,7 +49,7 @@ def predict_directory_topic(
 ) -> DataFrame:
     """Publish a likely directory topic for every scored host, with the model and its accuracy."""
     work = Workspace(spark, data_dir, output)
-    labels = topic_labels(directory(work.table("directory_lines")))
+    labels = topic_labels(host_listings(work.table("directory_lines")))
     topics = predicted_topics(work.table("topic_scores"), labels, work.path("directory_topic.model"))
     is_right = F.when(F.col("held_out"), (F.col("predicted") == F.col("label")).cast("double"))
     return work.publish(

@@ -24,18 +24,29 @@ def usable(name: str) -> Column:
     return F.when(F.abs(F.col(name).cast("double")) < _LARGEST_FEATURE, F.col(name).cast("double"))
 
 
+def in_steps(value: Column, step: float) -> Column:
+    """A measure rounded to a multiple of ``step``, so that similar hosts get equal features."""
+    return F.rint(value / step) * step
+
+
 def train_classifier(hosts: DataFrame, features: Sequence[str], path: str) -> PipelineModel | None:
     """Learn the class number ``target`` from the hosts that have one and are not held out.
 
-    Text features are taken as categories, and null features as absent. The model is saved at
-    ``path`` and returned as loaded from there, so what scores the hosts is what was published.
-    With fewer than two classes there is nothing to learn, and no model.
+    Hosts with equal features become one weighted example, so the optimiser's many passes cost
+    about the same for a billion hosts as for a million. Text features are taken as categories, and
+    null features as absent.
+
+    The model is saved at ``path`` and returned as loaded from there, so what scores the hosts is
+    what was published. With fewer than two classes there is nothing to learn, and no model.
     """
-    examples = hosts.where(~F.col("held_out") & F.col("target").isNotNull()).select("target", *features)
+    known = hosts.where(~F.col("held_out") & F.col("target").isNotNull())
+    examples = materialise(known.groupBy("target", *features).count(), "examples")
     lowest, highest = examples.agg(F.min("target"), F.max("target")).first()
     if lowest == highest:
         return None
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    classifier = LogisticRegression(labelCol="target", regParam=0.001, maxIter=30, tol=1e-4)
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
+    classifier = LogisticRegression(
+        labelCol="target", weightCol="count", regParam=0.001, maxIter=30, tol=1e-4
+    )
     Pipeline(stages=[hasher, classifier]).fit(examples).save(path)
     return PipelineModel.load(path)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from webgloss.operators.columns import as_names, column, resolve_names, unique_names
-from webgloss.operators.joins import Strategy, equi_join
+from webgloss.operators.joins import equi_join, thinned_for
+from webgloss.session import reusable
 
 
 def annotate(
@@ -19,7 +20,7 @@ def annotate(
     annotation_on: str | Sequence[str] | None = None,
     prefix: str = "",
     required: bool = False,
-    strategy: Strategy = "balanced",
+    prepare: bool = True,
 ) -> DataFrame:
     """Add columns of ``annotation`` to the rows of ``index`` with equal keys.
 
@@ -34,7 +35,8 @@ def annotate(
         annotation_on: the annotation's key columns, where their names differ; paired by position.
         prefix: put before each added name. A name that is still taken gets ``_1``, ``_2``, ...
         required: drop index rows without a match instead of giving them nulls.
-        strategy: how a large join is prepared; see :mod:`webgloss.operators.joins`.
+        prepare: measure the annotation of a large join first; see :mod:`webgloss.operators.joins`.
+            Turn this off where a filter after the join will read just a sliver of it.
     """
     index_keys = resolve_names(index, as_names(on), "the index")
     keys = resolve_names(annotation, as_names(annotation_on or on), "the annotation")
@@ -51,4 +53,15 @@ def annotate(
         *(column(old).alias(new) for old, new in zip(keys + payload, hidden_keys + added))
     )
     how = "inner" if required else "left"
-    return equi_join(index, right, index_keys, hidden_keys, how, strategy).drop(*hidden_keys)
+    return equi_join(index, right, index_keys, hidden_keys, how, prepare).drop(*hidden_keys)
+
+
+def annotate_few(
+    rows: DataFrame, annotation: DataFrame, on: Sequence[str], *, required: bool = False
+) -> DataFrame:
+    """``annotate`` for rows that are probably few, such as the hits of a lookup.
+
+    If they are, the annotation is only scanned for their keys instead of being shuffled whole.
+    """
+    rows = reusable(rows, "few-rows")
+    return annotate(rows, thinned_for(annotation, rows, on), on, required=required)

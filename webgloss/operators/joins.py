@@ -3,8 +3,8 @@
 Small inputs take Spark's join as it is. For large ones, the right side is looked at first, which
 costs little next to moving the left side:
 
-1. If it is computed rather than read, it is stored. Its size is then known instead of guessed, and
-   it reaches the join by a shuffle of its own, without which Spark won't split a skewed partition.
+1. If it is filtered or computed, it is stored. Its size is then known instead of guessed, and it
+   reaches the join by a shuffle of its own, without which Spark won't split a skewed partition.
 2. If it has hot keys, they are salted. Adaptive execution splits hot keys on the side whose rows
    are all kept, but not on the optional side of an outer join, nor on either side of a full one.
 3. Otherwise, if it measures small enough, it is broadcast and the left side isn't shuffled at all.
@@ -17,20 +17,17 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from webgloss.operators.columns import column
 from webgloss.operators.salting import Side, hot_keys, salted_join
 from webgloss.session import BROADCAST_BYTES, apply_defaults, is_small, materialise, threshold
-from webgloss.sources.storage import input_bytes, is_plain_scan
-
-# "balanced" is described above. "selective" is for a left side that is likely to be short, such as
-# the result of a lookup: if it is, its keys thin out the right side while that is scanned. "plain"
-# prepares nothing, so the plan stays lazy and filters that follow the join reach both scans.
-Strategy = Literal["balanced", "selective", "plain"]
+from webgloss.sources.storage import input_bytes, is_whole_scan
 
 # A broadcast has to spare the shuffle of this many times its own size to be worth it.
-_BROADCAST_GAIN = 10
+_BROADCAST_GAIN = 5
 _BYTES_PER_VALUE = 16
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def equi_join(
@@ -39,32 +36,42 @@ def equi_join(
     left_keys: Sequence[str],
     right_keys: Sequence[str],
     how: Literal["inner", "left", "right", "full"],
-    strategy: Strategy = "balanced",
+    prepare: bool = True,
 ) -> DataFrame:
     """Join two tables without a common column name on pairwise equal keys."""
     apply_defaults(left.sparkSession)
     is_stream = left.isStreaming or right.isStreaming
-    if strategy == "plain" or is_stream or (is_small(left) and is_small(right)):
+    if not prepare or is_stream or (is_small(left) and is_small(right)):
         return salted_join(Side(left, left_keys), Side(right, right_keys), how)
 
-    keeps_right = how in ("right", "full")
-    if keeps_right or strategy == "selective":
-        left = _stored(left)
-    if strategy == "selective" and not keeps_right:
-        wanted = left.select(*map(column, left_keys))
-        if _is_worth_broadcasting(wanted, right):
-            right = salted_join(Side(right, right_keys), Side(F.broadcast(wanted), left_keys), "semi")
-
     right = _stored(right)
-    left_hot = hot_keys(left, left_keys) if keeps_right else None
-    right_hot = hot_keys(right, right_keys, with_nulls=keeps_right)
-    if right_hot is None and not keeps_right and _is_worth_broadcasting(right, left):
-        right = F.broadcast(right)
+    if how in ("right", "full"):
+        left = _stored(left)
+        left_hot, right_hot = hot_keys(left, left_keys), hot_keys(right, right_keys)
+    else:
+        # Null keys on the right are dropped before the shuffle, so they can't be hot.
+        keyed = right.select(*map(column, right_keys)).dropna()
+        left_hot, right_hot = None, hot_keys(keyed, right_keys)
+        if right_hot is None and _is_worth_broadcasting(right, left):
+            right = F.broadcast(right)
     return salted_join(Side(left, left_keys, left_hot), Side(right, right_keys, right_hot), how)
 
 
+def thinned_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table about to be joined onto ``wanted``, less the rows that can't match.
+
+    If ``wanted`` is short, as after a lookup, its keys filter the table during the scan, and the
+    table is never shuffled. Otherwise the table is returned whole. ``wanted`` is read here too, so
+    it should be stored.
+    """
+    wanted_keys = wanted.select(*keys)
+    if is_small(table) or not _is_worth_broadcasting(wanted_keys, table):
+        return table
+    return table.join(F.broadcast(wanted_keys), list(keys), "left_semi")
+
+
 def _stored(table: DataFrame) -> DataFrame:
-    return table if is_plain_scan(table) else materialise(table, "join-input")
+    return table if is_whole_scan(table) else materialise(table, "join-input")
 
 
 def _is_worth_broadcasting(table: DataFrame, other: DataFrame) -> bool:
@@ -72,9 +79,11 @@ def _is_worth_broadcasting(table: DataFrame, other: DataFrame) -> bool:
 
     Files can compress without bound, so their size only rules a table out. Its rows are measured.
     """
-    limit = min(threshold(table.sparkSession, BROADCAST_BYTES), input_bytes(other) / _BROADCAST_GAIN)
+    allowed = threshold(table.sparkSession, BROADCAST_BYTES)
+    limit = min(allowed, input_bytes(other) / _BROADCAST_GAIN)
     if input_bytes(table) > limit:
         return False
-    text = F.concat_ws("", *(column(name).cast("string") for name in table.columns))
+    varying = [it.name for it in table.schema if not isinstance(it.dataType, _FIXED_WIDTH)]
+    text = F.concat_ws("", *(column(name).cast("string") for name in varying))
     row_bytes = F.octet_length(text) + _BYTES_PER_VALUE * len(table.columns)
     return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit

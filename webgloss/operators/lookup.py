@@ -10,38 +10,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.functions import keys
-from webgloss.functions.text import any_of, labels_where, trim_end
+from webgloss.functions.text import any_of, labels_where, let, trim_end
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import as_names
 
 log = logging.getLogger(__name__)
 
 
-def normalise_terms(terms: DataFrame) -> DataFrame:
-    """Add ``lookup_key``, ``tld`` and ``problem`` to a table with a ``term`` column.
+def normalised(term: Column) -> Column:
+    """A search term as a struct of ``lookup_key``, ``tld`` and ``problem``.
 
     A term without ``.`` and ``/`` is a host key already; anything else is a domain or URL.
     ``*.kalo.test``, ``test,kalo,*`` and a bare TLD stand for everything below, so their key ends
     in a comma. A bad term has no key, and the problem ``invalid`` or ``has_path``.
     """
-    term = F.col("term")
     is_key = ~term.rlike("[./]")
-
     given = F.regexp_replace(term, r",\*\z", ",")
     given_key = F.when(~given.rlike(r"\*|,,|^\z"), _comma_after(given, ~term.contains(",")))
 
     authority = keys.authority(term)
     host_key = keys.host_key(F.regexp_replace(authority, r"^\*\.", ""))
     url_key = _comma_after(host_key, authority.startswith("*."))
-
-    key = F.col("lookup_key")
     has_path = ~is_key & (keys.path_and_query(term) != "/")
-    return (
-        terms.withColumn("lookup_key", F.when(is_key, given_key).otherwise(url_key))
-        .withColumn("problem", F.when(key.isNull(), "invalid").when(has_path, "has_path"))
-        .withColumn("lookup_key", F.when(F.col("problem").isNull(), key))
-        .select(*terms.columns, key, keys.tld_of_host_key(key).alias("tld"), "problem")
-    )
+
+    def verdict(key: Column) -> Column:
+        usable = F.when(~has_path, key)
+        return F.struct(
+            usable.alias("lookup_key"),
+            keys.tld_of_host_key(usable).alias("tld"),
+            F.when(key.isNull(), "invalid").when(has_path, "has_path").alias("problem"),
+        )
+
+    return let(F.when(is_key, given_key).otherwise(url_key), verdict)
+
+
+def normalise_terms(terms: DataFrame) -> DataFrame:
+    """Add ``lookup_key``, ``tld`` and ``problem`` to a table with a ``term`` column."""
+    return terms.select("*", F.inline(F.array(normalised(F.col("term")))))
 
 
 def _comma_after(key: Column, condition: Column) -> Column:
@@ -53,7 +58,7 @@ def argument_keys(spark: SparkSession, arguments: str | Sequence[str]) -> list[s
     if not arguments:
         raise ValueError("this lookup needs at least one argument")
     terms = spark.createDataFrame(pa.table({"term": as_names(arguments)}))
-    rows = normalise_terms(terms.select(trim_end("term").alias("term"))).collect()
+    rows = terms.withColumn("it", normalised(trim_end("term"))).select("term", "it.*").collect()
     for row in rows:
         if row.problem:
             log.warning("skipping the argument %r: %s", row.term, row.problem)

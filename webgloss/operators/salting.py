@@ -31,11 +31,10 @@ class Side(NamedTuple):
     hot: DataFrame | None = None
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str], with_nulls: bool = True) -> DataFrame | None:
+def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task (``_hot0``, ...) and their number of ``_shares``.
 
     They are estimated from a sample and stored, so every task and every retry sees the same ones.
-    Null keys matter only on a side whose unmatched rows are kept; elsewhere Spark drops them early.
     """
     if is_small(table):
         return None
@@ -43,8 +42,7 @@ def hot_keys(table: DataFrame, keys: Sequence[str], with_nulls: bool = True) ->
     fraction = min(1.0, _SAMPLED_ROWS_PER_SHARE / rows_per_task)
     named = table.select(*(column(key).alias(f"_hot{i}") for i, key in enumerate(keys)))
     hottest = (
-        (named if with_nulls else named.dropna())
-        .sample(fraction=fraction, seed=0)
+        named.sample(fraction=fraction, seed=0)
         .groupBy(*named.columns)
         .agg(F.ceil(F.count("*") / (rows_per_task * fraction)).alias("_shares"))
         .where(F.col("_shares") > 1)

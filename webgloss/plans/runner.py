@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import as_names, unique_names
-from webgloss.operators.joins import Strategy
 from webgloss.plans.actions import run_action
 from webgloss.plans.specs import ActionSpec, JoinSpec, SpecError, TableSpec, load_spec
 from webgloss.session import run_together
@@ -59,7 +58,7 @@ def open_table(
 
 
 def join_all(
-    spark: SparkSession, index: TableSpec, joins: Iterable[JoinSpec], strategy: Strategy = "balanced"
+    spark: SparkSession, index: TableSpec, joins: Iterable[JoinSpec], prepare: bool = True
 ) -> DataFrame:
     """The index with every annotation joined on, in order."""
     joined = open_table(spark, index)
@@ -72,7 +71,7 @@ def join_all(
             annotation_on=join.annotation_keys,
             prefix=join.prefix,
             required=join.required,
-            strategy=strategy,
+            prepare=prepare,
         )
     return joined
 
@@ -100,8 +99,7 @@ def run_query(
     join_specs = [load_spec(spark, JoinSpec, path, base) for path in joins]
 
     # A host lookup reads a sliver of each annotation. Sampling them whole would cost far more.
-    strategy = "plain" if action_spec.keys_arguments else "balanced"
-    joined = join_all(spark, index_spec, join_specs, strategy)
+    joined = join_all(spark, index_spec, join_specs, prepare=not action_spec.keys_arguments)
     results = run_action(joined, action_spec, as_names(arguments))
     writes = [partial(_write_result, rows, argument, output) for argument, rows in results.items()]
     return reduce(DataFrame.union, run_together(spark, writes))

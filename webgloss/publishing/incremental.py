@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import as_names, distinct_labels
-from webgloss.operators.joins import Strategy
 from webgloss.session import run_together
 from webgloss.sources import storage
 from webgloss.sources.catalog import DEGREES, HOST_CRAWL_KEY, HOST_KEY, TOPIC_SCORES
@@ -26,11 +25,11 @@ log = logging.getLogger(__name__)
 
 
 def annotated_hosts(
-    index: DataFrame, degrees: DataFrame, scores: DataFrame, strategy: Strategy = "balanced"
+    index: DataFrame, degrees: DataFrame, scores: DataFrame, prepare: bool = True
 ) -> DataFrame:
     """Every host index row with its link degrees and topic scores."""
-    with_degrees = annotate(index, degrees, HOST_CRAWL_KEY, DEGREES, strategy=strategy)
-    return annotate(with_degrees, scores, HOST_CRAWL_KEY, TOPIC_SCORES, strategy=strategy)
+    with_degrees = annotate(index, degrees, HOST_CRAWL_KEY, DEGREES, prepare=prepare)
+    return annotate(with_degrees, scores, HOST_CRAWL_KEY, TOPIC_SCORES, prepare=prepare)
 
 
 def append_crawls(index: DataFrame, degrees: DataFrame, scores: DataFrame, path: str) -> DataFrame:
@@ -52,7 +51,7 @@ def append_crawls(index: DataFrame, degrees: DataFrame, scores: DataFrame, path:
     missing = {crawl: folder for crawl, folder in folders.items() if folder not in finished}
     run_together(spark, [partial(store, crawl, folder) for crawl, folder in missing.items()])
 
-    schema = annotated_hosts(*inputs, strategy="plain").schema
+    schema = annotated_hosts(*inputs, prepare=False).schema
     stored = (storage.join(path, folder) for folder in storage.finished_folders(spark, path))
     reader = spark.read.schema(schema).option("basePath", path)
     return reader.parquet(*map(storage.literal, stored)).select(schema.names)

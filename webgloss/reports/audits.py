@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.builders.abuse import abuse_flags
-from webgloss.builders.directory import directory
+from webgloss.builders.directory import host_listings
 from webgloss.builders.quality import quality_scores
 from webgloss.builders.reliability import host_ratings
 from webgloss.builders.spam import spam_flags
@@ -126,7 +126,7 @@ def annotation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     lines, documents = work.table("list_lines"), work.table("source_documents")
     annotations = {
-        "directory": directory(work.table("directory_lines")),
+        "directory": host_listings(work.table("directory_lines")),
         "quality_scores": quality_scores(work.table("scored_pages")),
         "host_tags": host_tags(documents),
         "abuse_flags": abuse_flags(lines),

@@ -17,7 +17,9 @@ from webgloss.operators.captures import (
     fetched_pages,
     with_best_score,
 )
+from webgloss.operators.joins import thinned_for
 from webgloss.operators.ranges import merge_ranges
+from webgloss.session import reusable
 from webgloss.sources.catalog import CAPTURE_KEY, HOST_CRAWL_KEY, TOPIC_SCORES
 from webgloss.workspace import Workspace, job
 
@@ -79,9 +81,11 @@ def annotate_chain_captures(
     rows = fetched_pages(work.table("url_index")).select(*CAPTURE_KEY, "warc_filename")
     listed = directory(work.table("directory_lines"))
     rows = annotate(rows, listed, "url_surtkey", ["surt_host_name", "category"], required=True)
-    degrees, scores = work.table("link_degrees"), work.table("capture_scores")
-    rows = annotate(rows, degrees, HOST_CRAWL_KEY, "webgraph_indegree", strategy="selective")
-    rows = annotate(rows, scores, CAPTURE_KEY, "topic_education", strategy="selective")
+    rows = reusable(rows, "listed-captures")
+    degrees = thinned_for(work.table("link_degrees"), rows, HOST_CRAWL_KEY)
+    scores = thinned_for(work.table("capture_scores"), rows, CAPTURE_KEY)
+    rows = annotate(rows, degrees, HOST_CRAWL_KEY, "webgraph_indegree")
+    rows = annotate(rows, scores, CAPTURE_KEY, "topic_education")
     return work.export("annotate_chain_captures", rows)
 
 
@@ -137,5 +141,5 @@ def annotated_host_languages(
     work = Workspace(spark, data_dir)
     high = work.table("capture_scores").where(F.col(topic) > above)
     languages = host_languages(fetched_pages(work.table("url_index")), high, topic)
-    index = work.table("host_index")
-    return annotate(languages, index, HOST_CRAWL_KEY, "hcrank10", strategy="plain")
+    # Both sides have one row per host and crawl, so there is nothing to prepare for.
+    return annotate(languages, work.table("host_index"), HOST_CRAWL_KEY, "hcrank10", prepare=False)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.builders.directory import directory
+from webgloss.functions.text import first_parts, occurrences
 from webgloss.operators.annotate import annotate
 from webgloss.sources.catalog import HOST_KEY
 from webgloss.workspace import Workspace, job
@@ -19,11 +20,10 @@ def tree_counts(entries: DataFrame, crawled: DataFrame) -> DataFrame:
     """
     marker = crawled.select(*HOST_KEY, F.lit(True).alias("crawled"))
     marked = annotate(entries.select(*HOST_KEY, "category"), marker, HOST_KEY)
-    segments = F.col("segments")
+    depths = F.sequence(F.lit(1), occurrences("category", "/") + 1)
     return (
-        marked.withColumn("segments", F.split("category", "/"))
-        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(segments))))
-        .withColumn("category", F.array_join(F.slice(segments, 1, F.col("depth")), "/"))
+        marked.withColumn("depth", F.explode(depths))
+        .withColumn("category", first_parts("category", "/", F.col("depth")))
         .groupBy("category", "depth", *HOST_KEY, "crawled")
         .count()
         .groupBy("category", "depth")

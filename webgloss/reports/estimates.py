@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webgloss.builders.directory import directory, host_topics
+from webgloss.builders.directory import host_listings, host_topics
 from webgloss.operators.annotate import annotate
 from webgloss.operators.captures import capture_host, fetched_pages
 from webgloss.sources.catalog import HOST_KEY, TOPIC_SCORES
@@ -43,7 +43,7 @@ def slice_sizes(captures: DataFrame, topics: DataFrame) -> DataFrame:
 def approx_slice_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct URLs each directory topic selects, per crawl and overall."""
     work = Workspace(spark, data_dir)
-    topics = host_topics(directory(work.table("directory_lines")))
+    topics = host_topics(host_listings(work.table("directory_lines")))
     return slice_sizes(fetched_pages(work.table("url_index")), topics)
 
 

@@ -21,7 +21,7 @@ from webgloss.builders.tags import host_tags
 from webgloss.builders.topic_tree import TopicTree
 from webgloss.builders.universities import universities
 from webgloss.functions.text import contains_any, labels_where
-from webgloss.operators.annotate import annotate
+from webgloss.operators.annotate import annotate, annotate_few
 from webgloss.operators.captures import HIGH_SCORE
 from webgloss.operators.columns import as_names
 from webgloss.sources.catalog import DEGREES, HOST_CRAWL_KEY, HOST_KEY, TOPIC_SCORES
@@ -81,7 +81,7 @@ def prominent_spam_hosts(
     spam = spam_flags(work.table("list_lines")).where("wiki_spam")
     degrees = work.table("link_degrees").where(F.col("crawl") == crawl)
     spammers = annotate(prominent, spam, HOST_KEY, "wiki_spam", required=True)
-    rows = annotate(spammers, degrees, HOST_CRAWL_KEY, required=True, strategy="selective")
+    rows = annotate_few(spammers, degrees, HOST_CRAWL_KEY, required=True)
     columns = (*HOST_CRAWL_KEY, "wiki_spam", "hcrank10", *DEGREES)
     return work.export("prominent_spam_hosts", rows.select(*columns))
 

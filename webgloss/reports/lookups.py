@@ -12,7 +12,7 @@ from webgloss.builders.quality import quality_scores
 from webgloss.builders.universities import universities
 from webgloss.functions.text import any_of, trim_end
 from webgloss.operators import lookup
-from webgloss.operators.annotate import annotate
+from webgloss.operators.annotate import annotate, annotate_few
 from webgloss.operators.columns import computed
 from webgloss.operators.ranking import ascending, top_rows_per_key
 from webgloss.sources.catalog import DEGREES, HOST_CRAWL_KEY, HOST_KEY
@@ -142,7 +142,7 @@ def best_hosts_per_prefix(
     order = [F.desc("hcrank10"), *ascending(*HOST_CRAWL_KEY)]
     matches = lookup.match_prefixes(index.select(*HOST_CRAWL_KEY, "url_host_tld", "hcrank10"), terms)
     best = top_rows_per_key(matches, "lookup_key", limit, order).drop("place")
-    with_degrees = annotate(best, degrees, HOST_CRAWL_KEY, DEGREES, strategy="selective")
+    with_degrees = annotate_few(best, degrees, HOST_CRAWL_KEY)
     ranked = top_rows_per_key(with_degrees, "lookup_key", limit, order + ascending(*DEGREES))
     return ranked.select("lookup_key", "place", *LINK_HISTORY)
 
@@ -166,7 +166,7 @@ def batch_host_lookup(spark: SparkSession, data_dir: str, output: str | None = N
     """Look up a long list of hosts in one pass, giving each term its rank and link history."""
     work, name = Workspace(spark, data_dir, output), "batch_host_lookup"
     found = lookup.match_hosts(work.table("host_index"), _good_terms(work, name))
-    rows = annotate(found, work.table("link_degrees"), HOST_CRAWL_KEY, strategy="selective")
+    rows = annotate_few(found, work.table("link_degrees"), HOST_CRAWL_KEY)
     return work.export(name, rows.select("line_id", *LINK_HISTORY))
 
 

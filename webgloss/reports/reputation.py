@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.builders.abuse import FEED_OF_FLAG, listings
-from webgloss.functions.text import any_of, labels_where
+from webgloss.functions.text import any_of, first_parts, labels_where, occurrences
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import with_host_key
 from webgloss.operators.ranking import keep_first, keep_last
@@ -52,10 +52,10 @@ def nearest_listed_ancestor(index: DataFrame, listed: DataFrame) -> DataFrame:
     ``listed`` has one row per host key. The search stops at the registered domain, so a listed
     public suffix covers nothing. Each row offers its few ancestors to an equi-join.
     """
-    labels = F.size(F.split("surt_host_name", ","))
-    spare_labels = labels - F.array_size(F.split("url_host_registered_domain", r"\."))
+    commas = occurrences("surt_host_name", ",")
+    spare_labels = commas - occurrences("url_host_registered_domain", ".")
     levels = F.sequence(F.lit(0), F.greatest(spare_labels, F.lit(0)))
-    ancestor = F.array_join(F.slice(F.split("surt_host_name", ","), 1, labels - F.col("levels_up")), ",")
+    ancestor = first_parts("surt_host_name", ",", commas + 1 - F.col("levels_up"))
     candidates = index.select(*HOST_CRAWL_KEY, F.explode(levels).alias("levels_up")).select(
         *HOST_CRAWL_KEY, ancestor.alias("listed_key"), "levels_up"
     )

@@ -18,7 +18,7 @@ _GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 # The characters that Spark percent-escapes in the name of a partition folder.
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _HIDING_PREFIX = re.compile(r"^[._]")
-_PICKING_STEPS = ("Project", "Filter", "SubqueryAlias", "Union")
+_KEEP_ALL_ROWS = ("Project", "SubqueryAlias", "Union")
 
 
 def join(folder: str, *names: str) -> str:
@@ -121,11 +121,11 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def is_plain_scan(table: DataFrame) -> bool:
-    """Whether ``table`` only picks rows and columns of its inputs."""
+def is_whole_scan(table: DataFrame) -> bool:
+    """Whether ``table`` has exactly the rows of its inputs, so that ``input_bytes`` sizes it."""
 
-    def picks_only(plan) -> bool:
+    def keeps_all_rows(plan) -> bool:
         inputs = [plan.children().apply(i) for i in range(plan.children().size())]
-        return not inputs or (plan.nodeName() in _PICKING_STEPS and all(map(picks_only, inputs)))
+        return not inputs or (plan.nodeName() in _KEEP_ALL_ROWS and all(map(keeps_all_rows, inputs)))
 
-    return picks_only(table._jdf.queryExecution().analyzed())
+    return keeps_all_rows(table._jdf.queryExecution().analyzed())

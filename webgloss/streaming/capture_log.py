@@ -14,29 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webgloss.functions.text import any_of
 from webgloss.operators.annotate import annotate
-from webgloss.operators.columns import MAX_LABELS, collect_bounded
-from webgloss.sources import sinks, storage
+from webgloss.sources import storage
 from webgloss.sources.catalog import CAPTURE_ID
 
 _KEY_SCHEMA = "warc_filename string, warc_record_offset bigint, surt_host_name string, crawl string"
 
 
-def key_span(captures: DataFrame) -> Column:
-    """A condition for the crawls, and the range of hosts in each, that these captures lie in.
-
-    Index files are in key order, so a batch spans a narrow range. With this condition a scan of a
-    large table skips all other folders and row groups.
-    """
-    host = F.col("surt_host_name")
-    spans = captures.groupBy("crawl").agg(F.min(host), F.max(host))
-    return any_of(
-        (F.col("crawl") == crawl) & host.between(lowest, highest)
-        for crawl, lowest, highest in collect_bounded(spans, MAX_LABELS, "crawls")
-    )
-
-
 @dataclass(frozen=True)
 class CaptureLog:
     """Captures with their ``surt_host_name``, in one folder per crawl under ``path``."""
@@ -52,15 +36,15 @@ class CaptureLog:
         """The distinct captures that aren't stored yet. ``span`` is their ``key_span``."""
         stored = self.read(_KEY_SCHEMA).where(span).withColumn("stored", F.lit(True))
         # An anti join would be planned before the distinct, and send all copies to one task.
-        checked = annotate(captures.distinct(), stored, CAPTURE_ID, "stored", strategy="plain")
+        checked = annotate(captures.distinct(), stored, CAPTURE_ID, "stored")
         return checked.where(F.col("stored").isNull()).drop("stored")
 
     def add(self, captures: DataFrame, first: Callable[[DataFrame], None] | None = None) -> None:
         """Write captures out of sight, hand them to ``first``, and only then add their files."""
         staging = storage.join(self.path, f"_staging-{uuid.uuid4().hex}")
-        staged = sinks.write_parquet(captures, staging, partition_by=["crawl"]).table
+        captures.write.partitionBy("crawl").parquet(staging)
         storage.remove_on_exit(self.spark, staging)
         if first:
-            first(staged)
+            first(self.spark.read.schema(captures.schema).parquet(storage.literal(staging)))
         for file in storage.glob(self.spark, storage.join(storage.literal(staging), "*/*.parquet")):
             storage.move(self.spark, file, storage.join(self.path, *file.split("/")[-2:]))

@@ -1,4 +1,4 @@
-"""Annotating, counting and matching captures while the files of the URL index arrive."""
+"""Annotating and counting captures while the files of the URL index arrive."""
 
 from __future__ import annotations
 
@@ -9,41 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from webgloss.builders.abuse import listed_hosts
 from webgloss.operators.annotate import annotate
 from webgloss.operators.captures import capture_host
-from webgloss.session import apply_defaults, materialise
-from webgloss.sources import storage
-from webgloss.sources.catalog import (
-    CAPTURE_ID,
-    CAPTURE_KEY,
-    HOST_CRAWL_KEY,
-    HOST_KEY,
-    TOPIC_FIELDS,
-    TOPIC_SCORES,
-)
+from webgloss.session import materialise
+from webgloss.sources.catalog import CAPTURE_ID, CAPTURE_KEY, HOST_CRAWL_KEY, HOST_KEY
 from webgloss.sources.upserts import UpsertTable
-from webgloss.streaming.capture_log import CaptureLog, key_span
-from webgloss.streaming.running import start
+from webgloss.streaming.capture_log import CaptureLog
+from webgloss.streaming.running import key_span, start
 from webgloss.workspace import Workspace, job
 
 ANNOTATED_CAPTURES = """warc_filename string, warc_record_offset bigint, url_surtkey string,
     crawl string, fetch_time timestamp_ntz, surt_host_name string, hcrank10 double,
     abuse_listed boolean"""
 
-SCORED_CAPTURES = f"""url_surtkey string, crawl string, fetch_time timestamp_ntz,
-    warc_filename string, warc_record_offset bigint, {TOPIC_FIELDS}"""
-
 DAILY_TOTALS = ("captures", "flagged_captures", "flagged_bytes")
 DAILY_SCHEMA = "crawl string, fetch_day date, " + ", ".join(f"{it} bigint" for it in DAILY_TOTALS)
 
-# The rows that wait for a partner outgrow any heap, so they are kept on disk, in one store per
-# partition, and each batch checkpoints only its changes.
-JOIN_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
 
 def _with_listing(captures: DataFrame, listed: DataFrame) -> DataFrame:
     return annotate(captures, listed, HOST_KEY).fillna({"abuse_listed": False})
@@ -60,7 +39,7 @@ def start_annotating(
     """Store each capture of a stream once, with its host's rank and whether the host is listed."""
 
     def process(batch: DataFrame, _: int) -> None:
-        span = key_span(batch)
+        span = key_span(batch, "surt_host_name")
         ranks = host_index.where(span)
         ranked = annotate(log.unseen(batch, span), ranks, HOST_CRAWL_KEY, "hcrank10")
         log.add(_with_listing(ranked, listed))
@@ -125,7 +104,7 @@ def start_counting(
         # The totals commit before the captures are marked as counted. After a stop in between,
         # the replay finds its batch number in the totals and only finishes the marking.
         counted.add(
-            counted.unseen(batch, key_span(batch)),
+            counted.unseen(batch, key_span(batch, "surt_host_name")),
             first=lambda new: totals.upsert(_day_totals(new, listed), batch_id),
         )
 
@@ -148,48 +127,3 @@ def stream_flagged_daily(
         work.path("flagged_daily.checkpoint"),
     ).awaitTermination()
     return totals.read(DAILY_SCHEMA)
-
-
-def start_matching(
-    url_index: DataFrame,
-    scores: DataFrame,
-    path: str,
-    checkpoint: str,
-    interval: str | None = None,
-    shares: int = 1,
-) -> StreamingQuery:
-    """Append every pair of a capture and its scores to ``path``, whichever of them comes first.
-
-    There is no watermark, since no pair may be lost for being late. The key is one URL in one
-    second, so only a flood of repeated index rows can make it hot. Against that, ``shares`` deals
-    the rows of the index files over so many partitions, at the price of as many copies of each
-    score. It must stay the same for the life of the checkpoint.
-    """
-    apply_defaults(url_index.sparkSession, JOIN_STATE_DEFAULTS)
-    share = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(shares))
-    captures = url_index.select(*CAPTURE_KEY, *CAPTURE_ID, share.cast("int").alias("share"))
-    every_share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
-    copies = scores.select(*CAPTURE_KEY, *TOPIC_SCORES, every_share)
-    pairs = captures.join(copies, [*CAPTURE_KEY, "share"]).drop("share")
-    return start(pairs.writeStream.format("parquet").option("path", path), checkpoint, interval)
-
-
-@job
-def stream_match_capture_scores(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    shares: int = 1,
-) -> DataFrame:
-    """Match captures with their topic scores when both arrive as streams, in either order."""
-    work = Workspace(spark, data_dir, output)
-    path = work.path("scored_captures.parquet")
-    start_matching(
-        work.stream("url_index", files_per_batch),
-        work.stream("capture_scores", files_per_batch),
-        path,
-        work.path("scored_captures.checkpoint"),
-        shares=shares,
-    ).awaitTermination()
-    return spark.read.schema(SCORED_CAPTURES).parquet(storage.literal(path))

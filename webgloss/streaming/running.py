@@ -1,11 +1,29 @@
-"""Starting a streaming query with its checkpoint and trigger."""
+"""What the streaming jobs share: starting a query, and narrowing stored tables to a batch."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from webgloss.functions.text import any_of
+from webgloss.operators.columns import MAX_LABELS, collect_bounded
+
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Run every ``interval``, such as ``"5 minutes"``; without one, stop once caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def key_span(batch: DataFrame, key: str) -> Column:
+    """A condition for the crawls of a batch, and for the range of ``key`` that it has in each.
+
+    Index files are in key order, so a batch spans a narrow range. With this condition, the scan of
+    a large stored table skips all the other files.
+    """
+    spans = batch.groupBy("crawl").agg(F.min(key), F.max(key))
+    return any_of(
+        (F.col("crawl") == crawl) & F.col(key).between(lowest, highest)
+        for crawl, lowest, highest in collect_bounded(spans, MAX_LABELS, "crawls")
+    )
