@@ -50,10 +50,11 @@ def stop_after(monkeypatch, owner, name, calls):
     original, done = getattr(owner, name), []
 
     def failing(*arguments, **options):
-        original(*arguments, **options)
+        result = original(*arguments, **options)
         done.append(name)
         if len(done) == calls:
             raise InterruptedError("stopped for the test")
+        return result
 
     monkeypatch.setattr(owner, name, failing)
 
