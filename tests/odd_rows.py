@@ -97,7 +97,9 @@ ODD_ROWS = {
     ),
     "list_lines": _numbered(
         [
-            *_list_file("popularity", '+1,"odd.test"', "0,odd.test", ",odd.test", "2,", "1.5,a", " "),
+            *_list_file(
+                "popularity", '+1,"odd.test"', "0,odd.test", ",odd.test", "2,", "1.5,a", " "
+            ),
             *_list_file("gov_registry", "head", 'odd.test,"","A ""B"", C", ,', "odd.test,,,,,"),
             *_list_file("malware_urls", '"#1",,https://no.test', ",,HTTP://u@Odd.Test.:81/?a", "1"),
             *_list_file("phishing_urls", "1,https://head.test", "2,odd.test", "3,http:///x"),
@@ -106,12 +108,18 @@ ODD_ROWS = {
             *_list_file("shortener_patterns", r"(?:WWW\.)?odd\.test#x", r"(a|b)(c|d)\-é\.test"),
             *_list_file("lookup_terms", "odd.test\xa0", "*.odd.test:8080", "odd.test?", "*", ","),
             *_list_file("lookup_terms", " odd.test", "test,od", "Test", "/", "odd.test#a", "test/"),
-            *_list_file("index_manifest", "CRAWL-2024/crawl=file", "a/xcrawl=1/crawl=CRAWL-2025/b "),
+            *_list_file(
+                "index_manifest", "CRAWL-2024/crawl=file", "a/xcrawl=1/crawl=CRAWL-2025/b "
+            ),
         ]
     ),
     "source_documents": _numbered(
         [
-            ("tag_dump", "a", '{"": {"urls": ["x://WWW.www.odd.test/a\\t\\"b\\", ", null]}, "/": {}}'),
+            (
+                "tag_dump",
+                "a",
+                '{"": {"urls": ["x://WWW.www.odd.test/a\\t\\"b\\", ", null]}, "/": {}}',
+            ),
             ("tag_dump", "b", '{"news": {"urls": ["https://odd.test", "https://www..odd.test"]}}'),
             ("tag_dump", "c", '{"cut": {"urls": ["https://cut.test"]}'),
             ("tag_dump", "d", '{"tail": {"urls": ["https://tail.test"]}} and more'),
@@ -132,7 +140,8 @@ ODD_ROWS = {
                 "en",
                 "pageprops",
                 None,
-                '{"query":{"pages":{"1":{"title":"Odd","pageprops":{"wikibase_item":"X"}},"2":{}}}}',
+                '{"query":{"pages":{"1":{"title":"Odd",'
+                '"pageprops":{"wikibase_item":"X"}},"2":{}}}}',
             ),
             (
                 None,
@@ -147,9 +156,19 @@ ODD_ROWS = {
     "wiki_pages": _numbered(
         [
             ("en", "rsp", "Odd", '{|\n|- class="x s-d s-b" id="Odd_One"\n| x\n| WWW.Odd.test\n|}'),
-            ("en", "rsp_x", "Odd", "\n|-\n| ODD ONE\n|| {{rspstatus|GR}} odd.test\n|-\n| {{RSPSTATUS|x}}"),
+            (
+                "en",
+                "rsp_x",
+                "Odd",
+                "\n|-\n| ODD ONE\n|| {{rspstatus|GR}} odd.test\n|-\n| {{RSPSTATUS|x}}",
+            ),
             ("en", None, "Odd", "*\n\n Odd\xa0one — not reliable www.com\n** x\n*Ab\r\n"),
-            ("en", "regional", "Odd", "{|\n|-\n|!! Odd || unusable odd.test\n|-\n! !a || b\n|}\n* Lost"),
+            (
+                "en",
+                "regional",
+                "Odd",
+                "{|\n|-\n|!! Odd || unusable odd.test\n|-\n! !a || b\n|}\n* Lost",
+            ),
             ("qaa", None, "Odd", "== ==\nodd.test\n=== Odd a.test ===\n\nwww.www.ab.test ODD.test"),
             ("qab", None, "Odd", "{{Source ODS|nom= |Utilisations domaine| WWW.odd.test// }}"),
             ("qab", None, "Odd", "{{Source ODS|nom=Cut off Utilisations domaine|odd.test"),

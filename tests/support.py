@@ -63,7 +63,9 @@ def write_table(data_dir: Path, name: str, rows: Iterable[tuple], part: str = "p
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    table = pa.Table.from_pylist(
+        [dict(zip(schema.names, row, strict=True)) for row in rows], schema
+    )
     pq.write_table(table, folder / f"{part}.parquet")
 
 

@@ -10,7 +10,9 @@ from webgloss.builders import spam
 
 def list_lines(frame, **lists):
     lines = [(name, line) for name, content in lists.items() for line in content]
-    return frame([(i, name, "file", i + 2, line) for i, (name, line) in enumerate(lines)], "list_lines")
+    return frame(
+        [(i, name, "file", i + 2, line) for i, (name, line) in enumerate(lines)], "list_lines"
+    )
 
 
 def test_expansion_is_exactly_what_the_pattern_matches(frame):
@@ -24,9 +26,18 @@ def test_expansion_is_exactly_what_the_pattern_matches(frame):
 
 
 def test_open_and_broken_patterns_are_rejected(frame):
-    patterns = [r"a.*\.test", r"a[0-9]+\.test", r"((a|b)|c)\.test", r"a\.(test", r"a|b\.test", "kalo"]
+    patterns = [
+        r"a.*\.test",
+        r"a[0-9]+\.test",
+        r"((a|b)|c)\.test",
+        r"a\.(test",
+        r"a|b\.test",
+        "kalo",
+    ]
     expanded = spam.expanded_patterns(list_lines(frame, spam_patterns=patterns))
-    assert_rows(expanded.select("pattern", "domains", "rejected"), [(it, [], True) for it in patterns])
+    assert_rows(
+        expanded.select("pattern", "domains", "rejected"), [(it, [], True) for it in patterns]
+    )
 
 
 def test_guesses(frame):
@@ -49,7 +60,11 @@ def test_guesses(frame):
     )
     guesses = spam.guessed_domains(lines).collect()
     assert {it: {row.domain for row in guesses if row.pattern == it} for it in expected} == expected
-    assert {row.domain for row in guesses if row.known} == {"count247.test", "bare.co.zz", "wild.test"}
+    assert {row.domain for row in guesses if row.known} == {
+        "count247.test",
+        "bare.co.zz",
+        "wild.test",
+    }
 
     flagged = {row.domain for row in spam.spam_flags(lines, with_guesses=True).collect()}
     assert flagged == {"exact.test", "exact.xa"}.union(*expected.values())

@@ -27,19 +27,29 @@ def test_means_are_rounded_exactly_with_halves_away_from_zero(frame):
     rows += pages("b.test", [-1] + [0] * 7, [0.9375 + 2**-24, 0.9375 - 2**-24] + [None] * 6)
     rows += pages("c.test", [None], [None])
     scores = quality.quality_scores(frame(rows, "scored_pages").repartition(5))
-    figures = {row.domain: (row.quality_avg_score, row.quality_avg_lang_score) for row in scores.collect()}
+    figures = {
+        row.domain: (row.quality_avg_score, row.quality_avg_lang_score) for row in scores.collect()
+    }
     assert figures["a.test"] == pytest.approx((0.29, 0.813))
     assert figures["b.test"] == pytest.approx((-0.13, 0.938))
     assert figures["c.test"] == (None, None)
 
 
 def test_an_absent_feed_is_returned_as_false_but_not_stored(spark, tmp_path):
-    lines = [(1, "ddos_domains", "a", 1, "kalo.test"), (2, "malware_urls", "b", 1, "# nothing today")]
+    lines = [
+        (1, "ddos_domains", "a", 1, "kalo.test"),
+        (2, "malware_urls", "b", 1, "# nothing today"),
+    ]
     write_table(tmp_path, "list_lines", lines)
     rows = abuse.build_abuse_flags(spark, str(tmp_path), str(tmp_path / "out"))
     assert_rows(rows, [("test,kalo", "kalo.test", False, True, False, False, False, False)])
     stored = spark.read.parquet(str(tmp_path / "out" / "abuse_flags.parquet"))
-    assert stored.columns == ["surt_host_name", "domain", "abuse_ddos_domains", "abuse_malware_urls"]
+    assert stored.columns == [
+        "surt_host_name",
+        "domain",
+        "abuse_ddos_domains",
+        "abuse_malware_urls",
+    ]
 
 
 def test_builders_refuse_to_publish_without_any_source(spark, empty, tmp_path):
@@ -52,7 +62,9 @@ def test_builders_refuse_to_publish_without_any_source(spark, empty, tmp_path):
 def test_universities_without_the_ranking_keep_its_columns(spark, tiny):
     rows = universities.build_universities(spark, tiny, with_ranking=False).collect()
     assert len(rows) == len(run_sql(tiny, statement("extract_institutions"))[1])
-    assert {(row.in_ranking, row.world_rank, row.ranking_score) for row in rows} == {(False, None, None)}
+    assert {(row.in_ranking, row.world_rank, row.ranking_score) for row in rows} == {
+        (False, None, None)
+    }
 
 
 def test_source_lists_for_one_language(spark, tiny):
@@ -67,7 +79,8 @@ def test_the_skip_list_can_be_ignored(spark, tiny):
 
 
 def test_the_directory_can_be_searched_by_path_and_language(spark, untidy):
-    sql = f"""SELECT DISTINCT surt_host_name, domain, lang, category FROM ({statement("directory_hosts")})
+    sql = f"""SELECT DISTINCT surt_host_name, domain, lang, category
+        FROM ({statement("directory_hosts")})
         WHERE starts_with(category, 'World/Velmic') AND lang = 'qaa'"""
     rows = cooking_hosts(spark, untidy, words=(), path_prefix="World/Velmic", language="qaa")
     assert rows.count() > 0

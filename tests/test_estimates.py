@@ -34,12 +34,15 @@ def test_slice_sizes_of_the_samples(runs, untidy):
 
 def test_crawl_overlap_of_the_samples(runs, untidy):
     _, exact = run_sql(untidy, statement("exact_crawl_overlap"))
-    expected = [(a, b, close(m), close(n), pytest.approx(j, abs=0.03)) for a, b, m, n, j in sorted(exact)]
+    expected = [
+        (a, b, close(m), close(n), pytest.approx(j, abs=0.03)) for a, b, m, n, j in sorted(exact)
+    ]
     assert sorted(map(tuple, runs["approx_crawl_overlap"].rows)) == expected
 
 
 def test_score_thresholds_of_the_samples(runs, untidy):
-    sql = "SELECT crawl, name[7:], list(value) FROM (UNPIVOT capture_scores ON COLUMNS('topic_')) GROUP BY ALL"
+    sql = """SELECT crawl, name[7:], list(value)
+        FROM (UNPIVOT capture_scores ON COLUMNS('topic_')) GROUP BY ALL"""
     scores = {(crawl, topic): values for crawl, topic, values in run_sql(untidy, sql)[1]}
     rows = runs["approx_score_thresholds"].rows
     assert sorted((row.crawl, row.topic) for row in rows) == sorted(scores)
@@ -70,7 +73,9 @@ def test_overlap_beyond_the_size_of_a_sketch(many_urls):
 
 def test_slice_sizes_beyond_the_size_of_a_sketch(frame, many_urls):
     topics = [("test,host0", ["Even", "Any"]), ("test,host1", ["Any"]), ("test,unseen", ["None"])]
-    sizes = estimates.slice_sizes(many_urls, frame(topics, "surt_host_name string, topics array<string>"))
+    sizes = estimates.slice_sizes(
+        many_urls, frame(topics, "surt_host_name string, topics array<string>")
+    )
     overall = {row.topic: row.urls for row in sizes.collect() if row.crawl == "ALL"}
     assert overall == {"Even": close(150_001), "Any": close(300_001)}
 

@@ -19,7 +19,9 @@ def add_up(rows):
 
 
 def test_only_new_and_half_written_crawls_are_processed(spark, tiny, tmp_path):
-    index, *annotations = (read_table(spark, tiny, it) for it in ("host_index", "link_degrees", "topic_scores"))
+    index, *annotations = (
+        read_table(spark, tiny, it) for it in ("host_index", "link_degrees", "topic_scores")
+    )
 
     def files():
         return {file: file.stat().st_mtime_ns for file in tmp_path.glob("crawl=*/*")}
@@ -59,7 +61,9 @@ def test_upserts_store_changes_between_snapshots(spark, frame, tmp_path):
 def test_a_failed_upsert_leaves_the_previous_table(spark, frame, tmp_path):
     table = UpsertTable(spark, str(tmp_path), add_up, snapshot_every=1)
     table.upsert(frame([("a", 1)], SCHEMA))
-    failing = spark.range(1).select(F.lit("a").alias("key"), F.raise_error("stop").cast("bigint").alias("total"))
+    failing = spark.range(1).select(
+        F.lit("a").alias("key"), F.raise_error("stop").cast("bigint").alias("total")
+    )
     with pytest.raises(Exception, match="stop"):
         table.upsert(failing)
     uncommitted = tmp_path / "000000000001-snapshot-stopped"

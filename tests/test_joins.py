@@ -10,6 +10,7 @@ from webgloss import MergeInput, annotate, merge, session
 from webgloss.operators.annotate import annotate_few
 from webgloss.operators.as_of import annotate_as_of
 from webgloss.operators.joins import equi_join
+from webgloss.operators.measuring import measure
 
 
 @pytest.fixture
@@ -56,11 +57,18 @@ def test_an_outer_merge_combines_keys_that_the_first_input_lacks(frame):
     inputs = [
         frame([("a", 1), (None, 2)], "key string, value int"),
         frame([("b", 3), (None, 4)], "key string, value int"),
-        MergeInput(frame([(5, "b", 0)], "value int, key string, extra int"), "c_", exclude=["extra"]),
+        MergeInput(
+            frame([(5, "b", 0)], "value int, key string, extra int"), "c_", exclude=["extra"]
+        ),
     ]
     merged = merge(inputs, "key", "outer")
     assert merged.columns == ["key", "value", "value_1", "c_value"]
-    expected = [("a", 1, None, None), ("b", None, 3, 5), (None, 2, None, None), (None, None, 4, None)]
+    expected = [
+        ("a", 1, None, None),
+        ("b", None, 3, 5),
+        (None, 2, None, None),
+        (None, None, 4, None),
+    ]
     assert_rows(merged, expected)
 
 
@@ -121,7 +129,9 @@ def test_salting_changes_no_join(frame, as_if_large, how):
 
 def skewed_keys(spark, rows):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    return spark.range(rows, numPartitions=8).select(key, F.md5(F.col("id").cast("string")).alias("text"))
+    return spark.range(rows, numPartitions=8).select(
+        key, F.md5(F.col("id").cast("string")).alias("text")
+    )
 
 
 def largest_task_share(table):
@@ -153,11 +163,44 @@ def test_a_hot_index_key_is_split_even_against_an_aggregate(spark, stored, setti
 
 def test_only_a_measured_annotation_is_broadcast(spark, stored, settings, as_if_large):
     index = stored(skewed_keys(spark, 30_000))
-    short = spark.range(10, numPartitions=1).select(F.col("id").alias("key"), F.lit("x").alias("note"))
+    short = spark.range(10, numPartitions=1).select(
+        F.col("id").alias("key"), F.lit("x").alias("note")
+    )
     assert "BroadcastHashJoin" in executed_plan(annotate(index, stored(short), "key"))
     # These rows compress to a small file, but are too large once read.
     bulky = spark.range(500, numPartitions=1).select(F.col("id").alias("key"), F.lit("x" * 400))
-    assert "BroadcastHashJoin" not in executed_plan(annotate(index, stored(bulky.toDF("key", "note")), "key"))
+    joined = annotate(index, stored(bulky.toDF("key", "note")), "key")
+    assert "BroadcastHashJoin" not in executed_plan(joined)
+
+
+def test_measuring_gives_the_exact_size_and_the_hot_keys(spark, settings):
+    with settings({session.ROWS_PER_TASK: 2000}):
+        size = measure(skewed_keys(spark, 30_000), ["key"])
+        assert measure(skewed_keys(spark, 0), ["key"]) == (0, 0, None)
+    assert (size.rows, size.bytes) == (30_000, 30_000 * (16 + 16 + 32))
+    ((key, shares),) = size.hot_keys.collect()
+    assert tuple(key) == (0,) and 4 <= shares <= 7
+
+
+@pytest.mark.parametrize("key_type", ["timestamp", "timestamp_ntz", "date"])
+def test_a_point_in_time_can_be_a_hot_key(spark, as_if_large, key_type):
+    key = F.lit("2024-03-31 02:30:00.000001").cast(key_type).alias("key")
+    annotation = spark.range(20).select(key, "id")
+    joined = annotate(spark.range(1).select(key), annotation, "key")
+    assert "_right_share" in executed_plan(joined)
+    assert_rows(joined, annotation)
+
+
+@pytest.mark.parametrize(("key_type", "is_filtered"), [("bigint", True), ("int", False)])
+def test_a_bulky_annotation_filters_the_index_by_its_keys(
+    spark, stored, as_if_large, key_type, is_filtered
+):
+    index = stored(skewed_keys(spark, 30_000))
+    key, note = F.col("id").cast(key_type).alias("key"), F.lit("x" * 400).alias("note")
+    bulky = stored(spark.range(1, 500, numPartitions=1).select(key, note))
+    joined = annotate(index, bulky, "key", required=True)
+    assert ("LeftSemi" in executed_plan(joined)) == is_filtered
+    assert_rows(joined, index.join(bulky, "key"))
 
 
 def test_annotating_a_few_rows_does_not_shuffle_the_large_annotation(spark, stored, settings):
@@ -170,7 +213,11 @@ def test_annotating_a_few_rows_does_not_shuffle_the_large_annotation(spark, stor
 
 
 def test_a_value_holds_until_it_is_replaced(frame):
-    index = frame([("a", at) for at in "12345"] + [("b", "3"), (None, "3")], "key string, at string")
-    versions = frame([("a", "2", 20), ("a", "4", 40), ("b", "9", 90)], "key string, since string, v int")
+    index = frame(
+        [("a", at) for at in "12345"] + [("b", "3"), (None, "3")], "key string, at string"
+    )
+    versions = frame(
+        [("a", "2", 20), ("a", "4", 40), ("b", "9", 90)], "key string, since string, v int"
+    )
     rows = annotate_as_of(index, versions, "key", "at", "since").select("at", "v")
     assert_rows(rows, [("2", 20), ("3", 20), ("4", 40), ("5", 40)])

@@ -106,7 +106,10 @@ def test_url_keys_agree_with_a_step_by_step_version(url_keys):
 def test_parts_of_keys(frame):
     table = frame([("test,kalo,blog)/a)b,c",)], "key string")
     host = keys.host_key_of_url_key(F.col("key"))
-    assert tuple(table.select(host, keys.tld_of_host_key(host)).first()) == ("test,kalo,blog", "test")
+    assert tuple(table.select(host, keys.tld_of_host_key(host)).first()) == (
+        "test,kalo,blog",
+        "test",
+    )
 
 
 def test_canonical_keys(canonical_keys):

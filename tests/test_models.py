@@ -21,12 +21,15 @@ def test_abuse_risk_separates_held_out_hosts(spark, samples, tmp_path):
     data = str(samples / "sf0.1")
     rows = abuse_risk.predict_abusive_hosts(spark, data, str(tmp_path)).collect()
     listed = f"SELECT surt_host_name FROM ({statement('build_abuse_flags')})"
-    _, hosts = run_sql(data, f"SELECT DISTINCT surt_host_name, surt_host_name IN ({listed}) FROM host_index")
+    _, hosts = run_sql(
+        data, f"SELECT DISTINCT surt_host_name, surt_host_name IN ({listed}) FROM host_index"
+    )
     assert_rows([row[:3] for row in rows], [(*host, is_held_out(host[0])) for host in hosts])
 
     bad = [row.risk for row in rows if row.held_out and row.listed]
     good = sorted(row.risk for row in rows if row.held_out and not row.listed)
-    area = sum(bisect_left(good, it) + bisect_right(good, it) for it in bad) / (2 * len(bad) * len(good))
+    outranked = sum((bisect_left(good, it) + bisect_right(good, it)) / 2 for it in bad)
+    area = outranked / (len(bad) * len(good))
     assert area >= 0.75
     assert report(tmp_path, "abuse_risk")["held_out_auc"] == pytest.approx(area, abs=0.005)
     assert (tmp_path / "abuse_risk.model").is_dir()
@@ -35,7 +38,8 @@ def test_abuse_risk_separates_held_out_hosts(spark, samples, tmp_path):
 def test_directory_topics_beat_the_commonest_label(spark, samples, tmp_path):
     data = str(samples / "sf0.1")
     rows = directory_topic.predict_directory_topic(spark, data, str(tmp_path)).collect()
-    assert [(len(rows),)] == run_sql(data, "SELECT count(DISTINCT surt_host_name) FROM topic_scores")[1]
+    _, hosts = run_sql(data, "SELECT count(DISTINCT surt_host_name) FROM topic_scores")
+    assert [(len(rows),)] == hosts
 
     tested = [row for row in rows if row.held_out and row.label]
     accuracy = sum(row.predicted == row.label for row in tested) / len(tested)
@@ -53,12 +57,16 @@ def test_risks_ignore_held_out_labels_and_survive_odd_rows(frame, tmp_path):
     features = abuse_risk.host_features(frame(index, "host_index"), frame(degrees, "link_degrees"))
 
     def risks(name, listed):
-        table = frame([(key, True) for key in listed], "surt_host_name string, abuse_listed boolean")
+        table = frame(
+            [(key, True) for key in listed], "surt_host_name string, abuse_listed boolean"
+        )
         scored = abuse_risk.abuse_risks(features, table, str(tmp_path / name))
         return dict(scored.select("surt_host_name", "risk").collect())
 
     honest = risks("honest", [key for key, rank in ranks.items() if rank < 3])
-    flipped = risks("flipped", [key for key, rank in ranks.items() if (rank < 3) != is_held_out(key)])
+    flipped = risks(
+        "flipped", [key for key, rank in ranks.items() if (rank < 3) != is_held_out(key)]
+    )
     assert len(honest) == len(index) and all(0 <= risk <= 1 for risk in honest.values())
     assert flipped == honest
     assert len(set(risks("one-class", filter(is_held_out, ranks)).values())) == 1
@@ -80,12 +88,20 @@ def test_a_host_is_labelled_by_its_only_subject(frame):
 
 def test_topics_ignore_held_out_labels_and_survive_odd_rows(frame, tmp_path):
     truth = {f"test,host{n}": ("Science", "Health")[n % 2] for n in range(100)}
-    scores = [(key, 0.1, float(it == "Science"), 0.1, float(it == "Health"), True, "a") for key, it in truth.items()]
-    scores += [("blank", None, math.nan, None, None, None, "a"), (None, 1.0, 1.0, 1.0, 1.0, True, "a")]
+    scores = [
+        (key, 0.1, float(it == "Science"), 0.1, float(it == "Health"), True, "a")
+        for key, it in truth.items()
+    ]
+    scores += [
+        ("blank", None, math.nan, None, None, None, "a"),
+        (None, 1.0, 1.0, 1.0, 1.0, True, "a"),
+    ]
 
     def predictions(name, labels):
         table = frame(labels.items(), "surt_host_name string, label string")
-        topics = directory_topic.predicted_topics(frame(scores, "topic_scores"), table, str(tmp_path / name))
+        topics = directory_topic.predicted_topics(
+            frame(scores, "topic_scores"), table, str(tmp_path / name)
+        )
         return dict(topics.select("surt_host_name", "predicted").collect())
 
     misleading = {key: "Computers" if is_held_out(key) else label for key, label in truth.items()}

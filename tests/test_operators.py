@@ -82,11 +82,10 @@ def test_prefix_matching_needs_no_comparison_of_all_pairs(frame):
 def test_top_rows_per_key(spark, count):
     table = spark.range(4000, numPartitions=5).withColumn("key", F.col("id") % 3 == 0)
     best = top_rows_per_key(table, "key", count, [F.desc("id")])
-    expected = [
-        (number, key, place)
-        for key in (True, False)
-        for place, number in enumerate([n for n in range(3999, -1, -1) if (n % 3 == 0) == key][:count], 1)
-    ]
+    expected = []
+    for key in (True, False):
+        numbers = [number for number in range(3999, -1, -1) if (number % 3 == 0) == key]
+        expected += [(number, key, place) for place, number in enumerate(numbers[:count], 1)]
     assert_rows(best, expected)
     assert "Partial" in executed_plan(best) or "_share" in executed_plan(best)
 
@@ -103,17 +102,26 @@ def test_ties_and_nulls_have_a_fixed_order(frame):
 
 
 def test_first_and_last_rows_are_kept_whole(frame):
-    table = frame([("a", 1, None), ("a", 2, "x"), (None, 4, None), (None, 3, "y")], "k string, n int, v string")
+    table = frame(
+        [("a", 1, None), ("a", 2, "x"), (None, 4, None), (None, 3, "y")],
+        "k string, n int, v string",
+    )
     assert_rows(keep_first(table, ["k"], ["n"]), [("a", 1, None), (None, 3, "y")])
-    assert_rows(keep_last(table, ["k"], ["n"], rows=F.count("*")), [("a", 2, "x", 2), (None, 4, None, 2)])
+    assert_rows(
+        keep_last(table, ["k"], ["n"], rows=F.count("*")), [("a", 2, "x", 2), (None, 4, None, 2)]
+    )
 
 
 @pytest.fixture(scope="module")
 def walks(frame):
     """A random graph with cycles and a long chain, and every ``(wiki, category, label, depth)``."""
     rng = random.Random(7)
-    links = [(rng.choice("xy"), f"c{rng.randrange(60)}", f"c{rng.randrange(60)}") for _ in range(170)]
-    links += [("x", "c0", "d0"), ("x", "c0", "c0")] + [("x", f"d{n}", f"d{n + 1}") for n in range(12)]
+    links = [
+        (rng.choice("xy"), f"c{rng.randrange(60)}", f"c{rng.randrange(60)}") for _ in range(170)
+    ]
+    links += [("x", "c0", "d0"), ("x", "c0", "c0")] + [
+        ("x", f"d{n}", f"d{n + 1}") for n in range(12)
+    ]
     starts = [(wiki, f"c{n}", label) for wiki in "xy" for n, label in enumerate("dbcab")]
     starts += [("x", "c0", "c"), ("x", "isolated", "e")]
 
@@ -162,7 +170,9 @@ def test_merged_ranges_cover_exactly_the_same_bytes(frame, block_bits):
     ]
     expected = []
     for file in "ab":
-        covered = {byte for name, start, end in ranges if name == file for byte in range(start, end)}
+        covered = {
+            byte for name, start, end in ranges if name == file for byte in range(start, end)
+        }
         starts = sorted(byte for byte in covered if byte - 1 not in covered)
         ends = sorted(byte + 1 for byte in covered if byte + 1 not in covered)
         for start, end in zip(starts, ends):

@@ -1,5 +1,6 @@
 """Writing tables, and the scratch folder."""
 
+import shutil
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -8,17 +9,35 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, csv_rows, stored_column
-from webgloss.session import scratch_root
+from webgloss.session import REGROUP_BYTES, scratch_root
 from webgloss.sources import sinks
 
-AWKWARD_TEXTS = [None, "", " a ", "a,b", '"', 'a""b', "a\nb", "a\r\nb", "\r", "a\\", "\t", "#", "é😀"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " a ",
+    "a,b",
+    '"',
+    'a""b',
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "a\\",
+    "\t",
+    "#",
+    "é😀",
+]
 
 
 @pytest.mark.parametrize("text_format", sinks.TEXT_FORMATS)
 def test_text_formats_keep_every_value(frame, tmp_path, text_format):
     moment = datetime(2024, 2, 29, 23, 59, 59, 123456)
     rows = [(text, 0.1 + 0.2, True, moment) for text in AWKWARD_TEXTS]
-    rows += [(None, None, None, None), ("x", float("nan"), False, None), ("y", float("-inf"), None, None)]
+    rows += [
+        (None, None, None, None),
+        ("x", float("nan"), False, None),
+        ("y", float("-inf"), None, None),
+    ]
     table = frame(rows, "text string, number double, flag boolean, moment timestamp_ntz")
     read_back = sinks.write_copy(table, str(tmp_path / "copy"), text_format)
     assert read_back.inputFiles()
@@ -26,7 +45,9 @@ def test_text_formats_keep_every_value(frame, tmp_path, text_format):
 
 
 def test_csv_is_standard_and_shows_lists_as_text(frame, tmp_path):
-    table = frame([(text, ["a", "b c"]) for text in AWKWARD_TEXTS], "text string, tags array<string>")
+    table = frame(
+        [(text, ["a", "b c"]) for text in AWKWARD_TEXTS], "text string, tags array<string>"
+    )
     assert_rows(sinks.write_csv(table, str(tmp_path / "out")), table)
     expected = [(text or "", "[a, b c]") for text in AWKWARD_TEXTS]
     assert_rows([row.values() for row in csv_rows(tmp_path / "out")], expected)
@@ -50,6 +71,25 @@ def test_a_sorted_write_cuts_through_a_hot_key(spark, settings, tmp_path):
     assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 2000
 
 
+def test_only_large_inputs_are_regrouped_by_folder(spark, settings, tmp_path):
+    table = spark.range(100, numPartitions=10).withColumn("crawl", F.col("id") % 2)
+    sinks.write_parquet(table, str(tmp_path / "direct"), partition_by=["crawl"])
+    with settings({REGROUP_BYTES: 0}):
+        sinks.write_parquet(table, str(tmp_path / "regrouped"), partition_by=["crawl"])
+    assert len(list(tmp_path.glob("direct/*/*.parquet"))) == 20
+    assert len(list(tmp_path.glob("regrouped/*/*.parquet"))) == 2
+
+
+def test_an_append_does_not_adopt_the_files_of_a_killed_write(spark, tmp_path):
+    rows = spark.range(3, numPartitions=1)
+    sinks.append_parquet(rows, str(tmp_path))
+    finished_task = tmp_path / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    shutil.copy(next(tmp_path.glob("*.parquet")), finished_task / "part-left-over.parquet")
+    sinks.append_parquet(rows, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 6
+
+
 def test_an_empty_table_can_be_written_and_read_back(frame, tmp_path):
     empty = frame([], "crawl string, a int, b int")
     stored, figures = sinks.write_parquet(empty, str(tmp_path / "p"), partition_by=["crawl"])

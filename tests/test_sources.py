@@ -15,11 +15,16 @@ from tests.support import assert_rows, executed_plan
 from webgloss.builders import abuse, directory
 from webgloss.plans.runner import open_table
 from webgloss.plans.specs import TableSpec
+from webgloss.session import is_small
 from webgloss.sources import downloads, remote
 from webgloss.sources.formats import detect_format, read_source, spark_path
 from webgloss.sources.shards import read_by_name
 
-PARTS = ["crawl=A/subset=warc/0.parquet", "crawl=A/subset=robots/1.parquet", "crawl=B/subset=warc/2.parquet"]
+PARTS = [
+    "crawl=A/subset=warc/0.parquet",
+    "crawl=A/subset=robots/1.parquet",
+    "crawl=B/subset=warc/2.parquet",
+]
 ROWS = [(0, "A", "warc"), (1, "A", "robots"), (2, "B", "warc")]
 
 
@@ -44,7 +49,9 @@ def index(tmp_path):
 @pytest.fixture
 def table(spark, tmp_path):
     def open_spec(limits=None, **location):
-        return open_table(spark, TableSpec.parse({"table": location, "limits": limits}, str(tmp_path)))
+        return open_table(
+            spark, TableSpec.parse({"table": location, "limits": limits}, str(tmp_path))
+        )
 
     return open_spec
 
@@ -126,7 +133,9 @@ def test_csv_with_a_header_or_with_declared_columns(table, tmp_path):
 def test_malformed_records_fail_the_read_unless_ignored(spark, tmp_path):
     (tmp_path / "a.tsv").write_text("rank\tdomain\n1\ta.test\nmany\tb.test\n")
     urls, options = [str(tmp_path / "a.tsv")], {"columns": {"rank": "BIGINT", "domain": "TEXT"}}
-    assert_rows(read_source(spark, urls, options=options | {"ignore_errors": True}), [(1, "a.test")])
+    assert_rows(
+        read_source(spark, urls, options=options | {"ignore_errors": True}), [(1, "a.test")]
+    )
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_source(spark, urls, options=options).collect()
 
@@ -155,6 +164,10 @@ def test_files_are_fetched_by_url(table, index):
         assert_rows(table(web_prefix=index.as_uri() + slash, paths="paths.txt"), ROWS)
 
 
+def test_a_table_behind_urls_is_not_taken_to_be_as_small_as_they_are(table, index):
+    assert not is_small(table(web_prefix=index.as_uri(), paths="paths.txt"))
+
+
 def test_a_missing_url_fails_the_read(table, index, tmp_path):
     (tmp_path / "more.txt").write_text(f"{PARTS[0]}\ncrawl=Z/subset=warc/missing.parquet\n")
     with pytest.raises(PythonException, match="missing.parquet"):
@@ -192,8 +205,13 @@ def test_text_files_are_copied_from_urls_one_part_each(spark, tmp_path):
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):
     (tmp_path / "long list.txt").write_text("".join(f"{n}.test\n" for n in range(1, 3001)))
-    (tmp_path / "feed.csv.bz2").write_bytes(bz2.compress(b"id,http://head.test\n1,http://7.test/\n"))
-    lists = {"ddos_domains": str(tmp_path / "long*"), "phishing_urls": str(tmp_path / "feed.csv.bz2")}
+    (tmp_path / "feed.csv.bz2").write_bytes(
+        bz2.compress(b"id,http://head.test\n1,http://7.test/\n")
+    )
+    lists = {
+        "ddos_domains": str(tmp_path / "long*"),
+        "phishing_urls": str(tmp_path / "feed.csv.bz2"),
+    }
     with settings({"spark.sql.files.maxPartitionBytes": 4000}):
         lines = downloads.read_list_lines(spark, lists)
         numbered = lines.where("file_name = 'long list.txt'").select("line_no", "line")

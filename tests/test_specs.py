@@ -1,9 +1,8 @@
-"""Queries from YAML specs, and the command line."""
+"""Queries from YAML specs."""
 
 import pytest
 
-from tests.support import assert_rows, csv_rows, executed_plan, report, run_sql
-from webgloss import cli
+from tests.support import assert_matches_sql, csv_rows, executed_plan
 from webgloss.plans.actions import run_action
 from webgloss.plans.runner import EXAMPLES, join_all, run_free_form_action, run_query
 from webgloss.plans.specs import ActionSpec, JoinSpec, SpecError, TableSpec, load_spec
@@ -54,7 +53,8 @@ def test_bad_join_specs_are_refused(change, message):
 def test_join_specs():
     spec = JoinSpec.parse(JOIN | {"limits": None}, "/specs")
     assert (spec.table.locations, spec.required) == (["/specs/a"], False)
-    spec = JoinSpec.parse(JOIN | {"join_type": "Inner", "join_columns": {"left": "a", "right": "b"}}, "")
+    change = {"join_type": "Inner", "join_columns": {"left": "a", "right": "b"}}
+    spec = JoinSpec.parse(JOIN | change, "")
     assert (spec.index_keys, spec.annotation_keys, spec.required) == (["a"], ["b"], True)
 
 
@@ -67,7 +67,8 @@ def test_an_argument_is_only_ever_a_value(act):
 
 
 def test_arguments_by_position_and_as_numbers(act):
-    assert act("2", "3.5", where="n BETWEEN {arg1} AND {arg2} AND n <> {argv}") == {"2": [3], "3.5": [2, 3]}
+    found = act("2", "3.5", where="n BETWEEN {arg1} AND {arg2} AND n <> {argv}")
+    assert found == {"2": [3], "3.5": [2, 3]}
 
 
 def test_arguments_as_host_keys(act):
@@ -100,9 +101,31 @@ def test_common_shorthands_for_flags_and_lists(act):
     assert act(columns="'spam = 1'", where="n = 1") == {None: ["spam = 1"]}
 
 
+def test_a_column_may_stand_in_double_quotes(act):
+    assert act(columns='"N"', where='"url_host_tld" = "test" AND n < 2') == {None: [1]}
+
+
+def test_an_ascending_order_ends_with_the_nulls(act):
+    assert act(sql=SELECT + " ORDER BY spam asc, n") == {None: [2, 1, 3, 4]}
+    assert act(sql=SELECT + " ORDER BY spam ASC NULLS FIRST, n") == {None: [3, 4, 2, 1]}
+
+
+def test_an_action_can_limit_every_table_to_some_crawls(spark, tiny, as_if_large):
+    index = load_spec(spark, TableSpec, EXAMPLES / "index_hosts.yaml", tiny)
+    join = load_spec(spark, JoinSpec, EXAMPLES / "join_link_degrees.yaml", tiny)
+    action = ActionSpec.parse({"sql": SELECT, "limits": {"crawls": ["CRAWL-2020-05", "{argv}"]}})
+    crawls = action.crawls_for(["CRAWL-2023-23"])
+    assert crawls == ["CRAWL-2020-05", "CRAWL-2023-23"]
+    sql = f"""SELECT * FROM host_index LEFT JOIN link_degrees USING (surt_host_name, crawl)
+        WHERE crawl IN {tuple(crawls)}"""
+    assert_matches_sql(join_all(spark, index, [join], crawls), tiny, sql)
+
+
 def test_any_spark_sql_works_and_leaves_no_view_behind(spark, act):
     sql = """-- the last row of each TLD
-        WITH ranked AS (SELECT *, rank() OVER (PARTITION BY url_host_tld ORDER BY n DESC) r FROM joined)
+        WITH ranked AS (
+            SELECT *, rank() OVER (PARTITION BY url_host_tld ORDER BY n DESC) r FROM joined
+        )
         SELECT {columns} FROM ranked WHERE r = 1 AND {where} ORDER BY 1"""
     assert act(sql=sql, columns="n, n", where="surt_host_name RLIKE '^.{2,}$'") == {None: [3, 4]}
     assert not [it for it in spark.sql("SHOW VIEWS").collect() if it.viewName.startswith("joined")]
@@ -120,61 +143,14 @@ def test_an_action_decides_what_every_table_reads(spark, tiny, settings):
 
 
 def test_the_example_lookups_write_a_sorted_csv_per_argument(spark, tiny, tmp_path):
-    specs = {"index": "index_hosts.yaml", "joins": ["join_link_degrees.yaml"]}
-    run_free_form_action(
-        spark, tiny, str(tmp_path), **specs, action="action_host_history.yaml", arguments=["quillnest.example"]
-    )
+    def run(action, argument):
+        specs = ("index_hosts.yaml", ["join_link_degrees.yaml"], action)
+        run_free_form_action(spark, tiny, str(tmp_path), *specs, [argument])
+
+    run("action_host_history.yaml", "quillnest.example")
     crawls = [row["crawl"] for row in csv_rows(tmp_path / "example,quillnest.csv")]
     assert len(crawls) > 1 and crawls == sorted(crawls)
 
-    run_free_form_action(
-        spark, tiny, str(tmp_path), **specs, action="action_best_hosts_below.yaml", arguments=["example"]
-    )
+    run("action_best_hosts_below.yaml", "example")
     ranks = [float(row["hcrank10"]) for row in csv_rows(tmp_path / "example,.csv")]
     assert len(ranks) == 20 and ranks == sorted(ranks, reverse=True)
-
-
-def test_an_argument_cannot_name_a_file_elsewhere(tiny, tmp_path):
-    specs = ["--index", f"{EXAMPLES}/index_hosts.yaml", "--action", f"{EXAMPLES}/action_one_crawl.yaml"]
-    assert cli.main(["query", *specs, "--base", tiny, "--output", str(tmp_path / "out"), "../up"]) == 0
-    assert [it.name for it in tmp_path.glob("*/*")] == ["%2E.%2Fup.csv"]
-
-
-def test_merging_from_the_command_line(spark, tiny, tmp_path, capsys):
-    command = ["merge", "--input", f"{tiny}/link_degrees.parquet", "prefix=ld_", "exclude=webgraph_outdegree"]
-    command += ["--input", f"{tiny}/topic_scores.parquet", "--keys", "surt_host_name,crawl"]
-    assert cli.main([*command, "--how", "left", "--output", str(tmp_path / "out")]) == 0
-    sql = "SELECT webgraph_indegree FROM link_degrees LEFT JOIN topic_scores USING (surt_host_name, crawl)"
-    _, expected = run_sql(tiny, sql)
-    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("ld_webgraph_indegree"), expected)
-    assert f"{len(expected)} rows, 8 columns" in capsys.readouterr().out
-
-
-def test_from_downloads_to_an_annotation_on_the_command_line(spark, tmp_path):
-    (tmp_path / "ddos.txt").write_text("# made up for the test\nKalo.test\n")
-    data, output = str(tmp_path / "data"), tmp_path / "out"
-    assert cli.main(["ingest", "--data", data, "--list", f"ddos_domains={tmp_path}/ddos.txt"]) == 0
-    command = ["run", "build_abuse_flags", "--data", data, "--output", str(output)]
-    assert cli.main([*command, "--set", "copies=tsv", "--set", "allow_empty=false"]) == 0
-    expected = {"surt_host_name": "test,kalo", "domain": "kalo.test", "abuse_ddos_domains": "true"}
-    assert csv_rows(output / "abuse_flags.tsv", "\t") == [expected]
-
-
-def test_a_job_that_only_returns_rows_is_stored_by_the_command_line(spark, tiny, tmp_path):
-    command = ["run", "prune_manifest", "--data", tiny, "--output", str(tmp_path), "--set", "count=2"]
-    assert cli.main(command) == 0
-    assert report(tmp_path, "prune_manifest") == {"rows": 2}
-
-
-def test_mistakes_on_the_command_line_get_one_line(spark, tiny, tmp_path, capsys):
-    folders = ["--data", tiny, "--output", str(tmp_path)]
-    assert cli.main(["run", "no_such_job", *folders]) == 2
-    assert cli.main(["run", "medical_hosts", *folders, "--set", "colour=red"]) == 2
-    assert cli.main(["build", *folders, "no_such_annotation"]) == 2
-    assert len(capsys.readouterr().err.splitlines()) == 3
-
-
-def test_every_job_is_listed_with_its_purpose(capsys):
-    assert cli.main(["jobs"]) == 0
-    listed = [line for line in capsys.readouterr().out.splitlines() if not line.startswith(" ")]
-    assert len(listed) == len(cli.all_jobs()) and all(line.endswith(".") for line in listed)

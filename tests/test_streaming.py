@@ -8,10 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, write_table
 from webgloss.cli import all_jobs
-from webgloss.sources import storage
+from webgloss.sources import sinks
 from webgloss.sources.upserts import UpsertTable
 from webgloss.statements import statement
-from webgloss.streaming.matching import BatchFolders
+from webgloss.streaming.batches import BatchFolders
 
 STATIC_TABLES = ("host_index", "list_lines")
 PARTS = 3
@@ -24,7 +24,8 @@ class Arrivals:
         self._spark, self._data, self._name = spark, folder / "data", name
         self.output, self._rows = folder / "out", {}
         for number, table in enumerate((*streamed, *STATIC_TABLES)):
-            rows = [tuple(it.values()) for it in pq.read_table(f"{samples}/{table}.parquet").to_pylist()]
+            records = pq.read_table(f"{samples}/{table}.parquet").to_pylist()
+            rows = [tuple(record.values()) for record in records]
             if table in streamed:
                 rows += rows[:200]
                 random.Random(number).shuffle(rows)
@@ -45,8 +46,8 @@ class Arrivals:
         assert_matches_sql(self.run(), self._data, statement(self._name))
 
 
-def stop_after(monkeypatch, owner, name, calls):
-    """Make a function fail once it has done its work so many times, like a crash just then."""
+def run_until(arrivals, owner, name, calls):
+    """Run the job, and let it crash just after a function has done its work so many times."""
     original, done = getattr(owner, name), []
 
     def failing(*arguments, **options):
@@ -56,7 +57,10 @@ def stop_after(monkeypatch, owner, name, calls):
             raise InterruptedError("stopped for the test")
         return result
 
-    monkeypatch.setattr(owner, name, failing)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, failing)
+        with pytest.raises(StreamingQueryException, match="stopped for"):
+            arrivals.run()
 
 
 @pytest.mark.parametrize(
@@ -64,22 +68,39 @@ def stop_after(monkeypatch, owner, name, calls):
     [
         ("stream_quality_scores", ["scored_pages"], UpsertTable, "upsert", 1),
         ("stream_abuse_flags", ["list_lines"], UpsertTable, "upsert", 1),
-        ("stream_annotate_captures", ["url_index"], storage, "move", 2),
-        ("stream_flagged_daily", ["url_index"], storage, "move", 2),
+        ("stream_annotate_captures", ["url_index"], sinks, "append_parquet", 1),
+        ("stream_flagged_daily", ["url_index"], BatchFolders, "append", 1),
         ("stream_flagged_daily", ["url_index"], UpsertTable, "upsert", 1),
         ("stream_match_capture_scores", ["url_index", "capture_scores"], BatchFolders, "append", 1),
         ("stream_match_capture_scores", ["url_index", "capture_scores"], BatchFolders, "append", 3),
     ],
 )
 def test_a_stop_within_a_batch_loses_and_doubles_nothing(
-    spark, tiny, tmp_path, monkeypatch, name, streamed, owner, step, calls
+    spark, tiny, tmp_path, name, streamed, owner, step, calls
 ):
     arrivals = Arrivals(spark, tiny, tmp_path, name, streamed)
     arrivals.deliver(0)
     arrivals.check()
 
     arrivals.deliver(1, 2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for"):
-        stop_after(patch, owner, step, calls)
-        arrivals.run()
+    run_until(arrivals, owner, step, calls)
+    arrivals.check()
+
+
+@pytest.mark.parametrize(
+    ("name", "owner", "step"),
+    [
+        ("stream_annotate_captures", sinks, "append_parquet"),
+        ("stream_flagged_daily", BatchFolders, "append"),
+    ],
+)
+def test_a_half_committed_batch_is_completed(spark, tiny, tmp_path, name, owner, step):
+    arrivals = Arrivals(spark, tiny, tmp_path, name, ["url_index"])
+    arrivals.deliver(0)
+    run_until(arrivals, owner, step, 1)
+    # A commit moves its files into place one by one, and writes its marker last.
+    files = sorted(arrivals.output.rglob("part-*.parquet"))
+    assert len(files) > 2
+    for file in [*files[2:], *arrivals.output.rglob("_SUCCESS")]:
+        file.unlink()
     arrivals.check()

@@ -20,7 +20,9 @@ def evaluate(frame, texts, expression):
 def test_csv_fields_undo_what_a_csv_writer_does(frame):
     rng, records = random.Random(2), {}
     for _ in range(1000):
-        fields = ["".join(rng.choices('a ,"\\é', k=rng.randint(0, 4))) for _ in range(rng.randint(2, 5))]
+        fields = [
+            "".join(rng.choices('a ,"\\é', k=rng.randint(0, 4))) for _ in range(rng.randint(2, 5))
+        ]
         line = io.StringIO()
         quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(line, quoting=quoting).writerow(fields)
@@ -44,12 +46,14 @@ def test_a_json_body_is_read_whole_or_not_at_all(frame):
     readable = {'{"a": [1, null], "other": {"x": []}}': [1, None], ' {"a": []}\n': []}
     unreadable = ['{"a": [1]', '{"a": [1]} x', '{"a": [1]}}', '[{"a": [1]}]', "{'a': [1]}"]
     cases = readable | dict.fromkeys([*unreadable, '{"a": [1, {}]}', "", None])
-    assert evaluate(frame, cases, lambda text: parse_body(text, "struct<a: array<int>>")["a"]) == cases
+    shape = "struct<a: array<int>>"
+    assert evaluate(frame, cases, lambda text: parse_body(text, shape)["a"]) == cases
 
 
 def test_ranking_links(frame):
     page = """<a href="2025/outside.php">Outside</a>
-        <TD class=n><A title='a > b href="2025/no.php"' HREF = '2025/a&amp;b.php'>&Eacute;cole</A></TD>
+        <TD class=n><A title='a > b href="2025/no.php"'
+            HREF = '2025/a&amp;b.php'>&Eacute;cole</A></TD>
         <td><a data-href="2025/no.php" href=2025/bare.php><b>&nbsp;Bold </b> rest</a>
             <a href="2025/empty.php"><img src="x"></a> <a name="x">No target</a>
             <a href="2024/old.php">Old</a> <a href="&#50;025/coded.php">O&#39;Neil</a></td>
@@ -57,7 +61,9 @@ def test_ranking_links(frame):
         <script>"<td><a href='2025/script.php'>Script</a></td>"</script>
         <td><abbr href="2025/abbr.php">Not a link</abbr></td>
         <td><a href="2025/open.php">Cut off</a>"""
-    documents = frame([(1, "ranking_list", "a", page), (2, "ranking_list", "b", None)], "source_documents")
+    documents = frame(
+        [(1, "ranking_list", "a", page), (2, "ranking_list", "b", None)], "source_documents"
+    )
     expected = [
         (1, 1, "École", "2025/a&b.php"),
         (1, 2, "Bold", "2025/bare.php"),
@@ -68,7 +74,9 @@ def test_ranking_links(frame):
 
 def test_ranking_profiles(frame):
     def page(*rows):
-        return "".join("<TR>" + "".join(f"<td>{cell}</td>\n" for cell in row) + "</TR>" for row in rows)
+        return "".join(
+            "<TR>" + "".join(f"<td>{cell}</td>\n" for cell in row) + "</TR>" for row in rows
+        )
 
     current = page(
         ("<b> Domain </b>", "&nbsp;Kalo.<i>TEST</i>"),

@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_rows, write_table
 from webgloss.builders import rated_entries, reliability, source_lists
 from webgloss.cli import all_jobs
+from webgloss.functions.name_lists import join_new_names
 from webgloss.functions.wikitext import long_mentions, plain_text, short_mentions
 from webgloss.statements import statement
 
@@ -97,6 +98,30 @@ def test_a_name_within_an_earlier_one_adds_nothing(frame):
 
     text = listing("Kalo Courier", "a.test") + listing("Kalo", "a.test")
     text += listing("Kalo", "b.test") + listing("Kalo Courier", "b.test")
-    hosts = source_lists.source_lists(frame([(1, "qab", None, "P", text)], "wiki_pages"), EXTRACTORS)
+    pages = frame([(1, "qab", None, "P", text)], "wiki_pages")
+    hosts = source_lists.source_lists(pages, EXTRACTORS)
     expected = [("a.test", "Kalo Courier"), ("b.test", "Kalo; Kalo Courier")]
     assert_rows(hosts.select("domain", "source_name"), expected)
+
+
+def test_names_are_joined_as_by_searching_the_text_for_each(frame):
+    rng = random.Random(11)
+
+    def name():
+        return "".join(rng.choices("ab; é😀ル\0", k=rng.randint(0, 4)))
+
+    def by_searching(text, *later):
+        for it in later:
+            text = text if it in text else f"{text}; {it}"
+        return text
+
+    lists = [[name() for _ in range(rng.randint(1, 20))] for _ in range(5000)]
+    table = frame([(names,) for names in lists], "names array<string>")
+    joined = table.select("names", join_new_names("names", "; "))
+    assert_rows(joined, [(names, by_searching(*names)) for names in lists])
+
+
+def test_one_host_can_have_very_many_names(frame):
+    kept = [f"Name {number}." for number in range(150_000)]
+    table = frame([([*kept, "7.; Name 8", "Name 149"],)], "names array<string>")
+    assert table.select(join_new_names("names", "; ")).first()[0] == "; ".join(kept)

@@ -6,8 +6,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import csv_rows, report, run_sql, stored_column
-from webgloss.plans.runner import EXAMPLES, run_query
+from tests.support import assert_rows, csv_rows, report, run_sql, stored_column
+from webgloss.plans.runner import EXAMPLES, open_table, run_query
+from webgloss.plans.specs import TableSpec
 from webgloss.statements import statement
 
 
@@ -176,6 +177,16 @@ def test_capture_tables_are_stored_by_crawl(runs):
     assert keys and keys == sorted(keys)
 
 
+def test_a_partitioned_table_can_be_read_through_its_manifest(spark, runs):
+    run = runs["publish_joined_url_index"]
+    config = {
+        "table": {"local": "joined_url_index.parquet", "paths": "joined_url_index.paths.gz"},
+        "limits": {"grep": "subset=robotstxt"},
+    }
+    rows = open_table(spark, TableSpec.parse(config, str(run.output))).select(run.columns)
+    assert_rows(rows, [row for row in run.rows if row.subset == "robotstxt"])
+
+
 def test_merges_report_rows_and_columns(runs):
     run = runs["merge_across_crawls"]
     figures = report(run.output, "quality_scores_per_crawl")

@@ -1,4 +1,4 @@
-"""Build annotations about hosts and URLs, join them onto a web crawl's index, and query the result."""
+"""Build annotations about hosts and URLs, join them onto a web crawl's index, and query it."""
 
 from webgloss.operators.annotate import annotate
 from webgloss.operators.merge import MergeInput, merge

@@ -11,7 +11,7 @@ from webgloss.functions import keys
 from webgloss.functions.delimited import csv_fields
 from webgloss.functions.text import trim
 from webgloss.operators.columns import computed, distinct_labels, with_host_key
-from webgloss.operators.flags import pivot_flags, true_counts
+from webgloss.operators.flags import pivot_flags
 from webgloss.workspace import Workspace, job
 
 URL_FEEDS = ("malware_urls", "phishing_urls")
@@ -51,13 +51,15 @@ def abuse_flags(lines: DataFrame) -> DataFrame:
 
 
 def listed_hosts(lines: DataFrame) -> DataFrame:
-    """The distinct host keys on any feed, with ``abuse_listed`` true. Joining it multiplies nothing."""
+    """Each host key on any feed once, with ``abuse_listed`` true."""
     host_keys = with_host_key(listings(lines)).select("surt_host_name").distinct()
     return host_keys.withColumn("abuse_listed", F.lit(True))
 
 
 @job
-def extract_feed_domains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extract_feed_domains(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Extract the distinct hosts that each abuse feed lists."""
     work = Workspace(spark, data_dir, output)
     return work.publish(
@@ -87,9 +89,6 @@ def build_abuse_flags(
         raise ValueError(f"none of the abuse feeds is present: {', '.join(FEEDS)}")
     absent = [flag for flag, feed in FEED_OF_FLAG.items() if feed not in present]
 
-    flags = abuse_flags(lines).drop(*absent)
-    stored = work.publish(
-        "abuse_flags", flags, sort_by=["surt_host_name"], counts=true_counts(flags), copies=copies
-    )
+    stored = work.publish_annotation("abuse_flags", abuse_flags(lines).drop(*absent), copies=copies)
     filled = stored.withColumns(dict.fromkeys(absent, F.lit(False)))
     return filled.select("surt_host_name", "domain", *FEED_OF_FLAG)

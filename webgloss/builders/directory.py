@@ -11,7 +11,8 @@ from webgloss.functions import keys
 from webgloss.functions.delimited import Layout, has_bad_number, typed_columns
 from webgloss.functions.text import look_up
 from webgloss.operators.annotate import annotate
-from webgloss.operators.columns import computed, distinct_labels, with_host_key
+from webgloss.operators.columns import computed, with_host_key
+from webgloss.operators.ranking import top_rows
 from webgloss.workspace import Workspace, job
 
 SITE_FILES, CATEGORY_FILES = "-c.tsv", "-s.tsv"
@@ -30,6 +31,7 @@ INTERNATIONAL_TOPIC = "World"
 DEFAULT_LANGUAGE = "en"
 MAX_LANGUAGE_CODE = 4
 DOMAIN_LENGTHS = (4, 253)
+REPORTED_LANGUAGES = 1000
 
 
 def _typed_rows(lines: DataFrame, suffix: str, layout: Layout) -> DataFrame:
@@ -137,19 +139,21 @@ def audit_unmapped_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_directory(
     spark: SparkSession, data_dir: str, output: str | None = None, copies: Sequence[str] = ()
 ) -> DataFrame:
-    """Publish the directory as an annotation that joins onto either index."""
+    """Publish the directory as an annotation that joins onto either index.
+
+    The report names the commonest unmapped languages; ``audit_unmapped_languages`` lists them all.
+    """
 
     def describe(stored: DataFrame) -> dict:
+        unmapped = with_unmapped_language(stored).groupBy("lang").count()
+        commonest = top_rows(unmapped, REPORTED_LANGUAGES, F.desc("count")).collect()
         return {
             "domains": stored.select("domain").distinct().count(),
-            "unmapped_languages": distinct_labels(with_unmapped_language(stored), "lang"),
+            "unmapped_languages": sorted(row.lang for row in commonest),
         }
 
     work = Workspace(spark, data_dir, output)
-    return work.publish(
-        "directory",
-        directory(work.table("directory_lines"), work.settings.languages),
-        sort_by=["surt_host_name", "url_surtkey"],
-        copies=copies,
-        describe=describe,
+    annotation = directory(work.table("directory_lines"), work.settings.languages)
+    return work.publish_annotation(
+        "directory", annotation, url_key="url_surtkey", copies=copies, describe=describe
     )

@@ -44,7 +44,7 @@ BUILDERS: dict[str, Job] = {
 
 
 def profile_host_keys(annotations: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per annotation: its rows, its distinct and repeated host keys, and its keyless rows."""
+    """Per annotation: its rows, its distinct and repeated host keys, and its keyless rows."""
     spark = next(iter(annotations.values())).sparkSession
     host, rows = F.col("surt_host_name"), F.col("rows")
     # A placeholder that counts for nothing gives an empty annotation its row of zeros.
@@ -70,7 +70,7 @@ def profile_host_keys(annotations: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _ensure_built(work: Workspace, name: str) -> DataFrame:
-    """Build one annotation in its own folder unless it is complete, and give its stored host keys."""
+    """Build one annotation in its own folder unless it is complete, and give its host keys."""
     spark, folder = work.spark, work.path(name)
     marker = storage.join(folder, storage.SUCCESS_MARKER)
     if storage.exists(spark, marker):
@@ -95,7 +95,7 @@ def build_all_annotations(
     names = list(dict.fromkeys(as_names(annotations))) or list(BUILDERS)
     unknown = [name for name in names if name not in BUILDERS]
     if unknown:
-        raise ValueError(f"unknown annotation {', '.join(unknown)}; choose from {', '.join(BUILDERS)}")
+        raise ValueError(f"unknown annotation {unknown[0]}; choose from {', '.join(BUILDERS)}")
     work = Workspace(spark, data_dir, output)
     log.info("building %s in %s", ", ".join(names), work.output)
     stored = run_together(spark, [partial(_ensure_built, work, name) for name in names])

@@ -77,10 +77,9 @@ def build_quality_scores(
 ) -> DataFrame:
     """Publish a host annotation of how many rated pages each domain has, and how good they are."""
     work = Workspace(spark, data_dir, output)
-    return work.publish(
+    return work.publish_annotation(
         "quality_scores",
         quality_scores(work.table("scored_pages")),
-        sort_by=["surt_host_name"],
         counts={"domains": F.count("*"), "pages": F.coalesce(F.sum("quality_pages"), F.lit(0))},
         copies=copies,
     )

@@ -165,9 +165,8 @@ def _entry_rows(pages: DataFrame, entries: Column) -> DataFrame:
 def all_entries(pages: DataFrame) -> DataFrame:
     """Every English page's entries: coded rows on rated lists, else table rows, else bullets."""
     text = F.col("wikitext")
-    uncoded = let(
-        table_entries(text), lambda rows: F.when(F.size(rows) > 0, rows).otherwise(bullet_entries(text))
-    )
+    bullets = bullet_entries(text)
+    uncoded = let(table_entries(text), lambda it: F.when(F.size(it) > 0, it).otherwise(bullets))
     return _entry_rows(pages, F.when(_is_rated_list(), coded_entries(text)).otherwise(uncoded))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from webgloss.builders import rated_entries
 from webgloss.functions import keys
 from webgloss.operators.columns import distinct_labels
-from webgloss.operators.flags import true_counts, with_label_flags
+from webgloss.operators.flags import with_label_flags
 from webgloss.workspace import Workspace, job
 
 STATUSES = tuple(rated_entries.STATUS_OF_CODE.values())
@@ -104,11 +104,10 @@ def build_source_reliability(
         "without_host": F.count_if(F.col("host_name") == ""),
         "cited_by_several_pages": F.count_if(F.col("citing_pages") > 1),
     }
-    stored = work.publish(
+    stored = work.publish_annotation(
         "source_reliability",
         with_label_flags(annotation, "wiki_lists", lists, "wiki_list_"),
-        sort_by=["surt_host_name"],
-        counts=counts | true_counts(annotation),
+        counts=counts,
         omit=["citing_pages"],
         copies=copies,
     )

@@ -12,31 +12,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webgloss.builders.topic_tree import TopicTree
+from webgloss.builders.topic_tree import TopicTree, article_topics
 from webgloss.builders.wiki_responses import article_entities, with_official_sites
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import distinct_labels
-from webgloss.operators.flags import true_counts, with_label_flags
+from webgloss.operators.flags import with_label_flags
 from webgloss.session import materialise
 from webgloss.workspace import Workspace, job
 
 FLAG_PREFIX = "wiki_cat_"
 SEPARATOR = ";"
 
-_ARTICLE_TOPIC = ("wiki", "title", "topic")
 
-
-def categorised_sites(articles: DataFrame, responses: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """One row per host that ``(wiki, title, topic)`` rows lead to, with a flag for each of ``topics``.
+def categorised_sites(
+    articles: DataFrame, responses: DataFrame, topics: Sequence[str]
+) -> DataFrame:
+    """One row per host that ``(wiki, title, topic)`` rows lead to, with a flag per topic.
 
     The host's smallest article stands for it, so the order of the answers doesn't matter.
     """
-    subjects = annotate(
-        article_entities(responses),
-        articles.select(*_ARTICLE_TOPIC).distinct(),
-        ["wiki", "title"],
-        required=True,
-    )
+    subjects = annotate(article_entities(responses), articles, ["wiki", "title"], required=True)
     sites = with_official_sites(subjects, responses).where(F.col("surt_host_name").isNotNull())
     hosts = sites.groupBy("surt_host_name").agg(
         F.min(F.struct("wiki", "title", "claim_pos", "url", "domain")).alias("first"),
@@ -56,6 +51,7 @@ def categorised_sites(articles: DataFrame, responses: DataFrame, topics: Sequenc
 
 def curated_sites(tree: TopicTree, international: bool) -> DataFrame:
     """The hosts of the curated categories' direct articles, in English or in all other wikis."""
+    tree = tree if international else tree.english_part()
     articles = tree.curated_articles(translated=international)
     sites = categorised_sites(articles, tree.responses, sorted(tree.curated))
     return sites if international else sites.drop("wiki_langs")
@@ -66,14 +62,8 @@ def _publish(work: Workspace, name: str, sites: DataFrame, copies: Sequence[str]
         found = stored.select(F.explode(F.split("wiki_langs", SEPARATOR)).alias("wiki"))
         return {"languages": distinct_labels(found, "wiki")}
 
-    return work.publish(
-        name,
-        sites,
-        sort_by=["surt_host_name"],
-        counts=true_counts(sites),
-        describe=languages if "wiki_langs" in sites.columns else None,
-        copies=copies,
-    )
+    describe = languages if "wiki_langs" in sites.columns else None
+    return work.publish_annotation(name, sites, describe=describe, copies=copies)
 
 
 def _without_flags(sites: DataFrame) -> DataFrame:
@@ -113,9 +103,9 @@ def build_site_categories_deep(
     The stored table also has a flag for each topic that has articles.
     """
     work = Workspace(spark, data_dir, output)
-    tree = TopicTree.of(work, use_skip_list)
-    articles = tree.articles_in(tree.english_categories_with_curated()).select(*_ARTICLE_TOPIC)
-    articles = materialise(articles, "topic-articles")
+    tree = TopicTree.of(work, use_skip_list).english_part()
+    reached = tree.articles_in(tree.english_categories_with_curated())
+    articles = materialise(article_topics(reached), "topic-articles")
     sites = categorised_sites(articles, tree.responses, distinct_labels(articles, "topic"))
     return _without_flags(_publish(work, "site_categories_deep", sites.drop("wiki_langs"), copies))
 
@@ -135,6 +125,6 @@ def build_site_categories_intl_deep(
     work = Workspace(spark, data_dir, output)
     tree = TopicTree.of(work, use_skip_list)
     topics = distinct_labels(tree.curated_starts().union(tree.branches()), "topic")
-    articles = tree.articles_in(tree.translated_categories())
+    articles = article_topics(tree.articles_in(tree.translated_categories()))
     sites = categorised_sites(articles, tree.responses, topics)
     return _without_flags(_publish(work, "site_categories_intl_deep", sites, copies))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.functions.keys import without_www
+from webgloss.functions.name_lists import join_new_names
 from webgloss.functions.text import UNICODE, all_matches, first_match, let, pieces_after, trim
 from webgloss.functions.wikitext import long_mentions
 from webgloss.operators.columns import distinct_labels, with_host_key
@@ -45,10 +46,12 @@ def _listed_under(name: Column, domains: Column) -> Column:
 def template_sources(wikitext: Column, domain_pattern: str = TEMPLATE_DOMAIN) -> Column:
     """Every domain in every source template of a page, under the template's name."""
 
+    def tidy(domain: Column) -> Column:
+        return F.rtrim(trim(F.lower(domain)), F.lit("/"))
+
     def read_template(entry: Column) -> Column:
         name = F.coalesce(trim(first_match(entry, TEMPLATE_NAME)), F.lit(UNNAMED_TEMPLATE))
-        found = all_matches(entry, domain_pattern)
-        return _listed_under(name, F.transform(found, lambda it: F.rtrim(trim(F.lower(it)), F.lit("/"))))
+        return _listed_under(name, F.transform(all_matches(entry, domain_pattern), tidy))
 
     return F.flatten(F.transform(pieces_after(wikitext, TEMPLATE_START), read_template))
 
@@ -61,22 +64,26 @@ def section_sources(wikitext: Column) -> Column:
         return _listed_under(name, long_mentions(body))
 
     headings = F.array_prepend(all_matches(wikitext, HEADING), "")
-    return _first_mentions(F.flatten(F.zip_with(headings, F.split(wikitext, HEADING), read_section)))
+    sections = F.zip_with(headings, F.split(wikitext, HEADING), read_section)
+    return _first_mentions(F.flatten(sections))
 
 
 def _first_mentions(mentions: Column) -> Column:
-    """The first mention of each domain, in their order. Sorting keeps long pages from going quadratic."""
-    numbered = F.transform(
-        mentions,
-        lambda it, i: F.struct(it["domain"].alias("domain"), i.alias("position"), it.alias("mention")),
-    )
+    """The first mention of each domain, in their order.
+
+    Sorting by domain finds them without comparing every mention of a long page with every other.
+    """
+
+    def numbered(mention: Column, position: Column) -> Column:
+        domain = mention["domain"].alias("domain")
+        return F.struct(domain, position.alias("position"), mention.alias("mention"))
 
     def heads_of_runs(by_domain: Column) -> Column:
         return F.filter(
             by_domain, lambda it, i: ~it["domain"].eqNullSafe(F.get(by_domain, i - 1)["domain"])
         )
 
-    firsts = let(F.sort_array(numbered), heads_of_runs)
+    firsts = let(F.sort_array(F.transform(mentions, numbered)), heads_of_runs)
     return F.array_sort(firsts, lambda a, b: a["position"] - b["position"])["mention"]
 
 
@@ -99,27 +106,25 @@ def listed_sources(pages: DataFrame, extractors: Mapping[str, str], layout: str)
     )
 
 
+def _keyed_entries(pages: DataFrame, extractors: Mapping[str, str]) -> DataFrame:
+    entries = reduce(DataFrame.union, (listed_sources(pages, extractors, it) for it in EXTRACTORS))
+    return with_host_key(entries)
+
+
 def source_lists(pages: DataFrame, extractors: Mapping[str, str]) -> DataFrame:
     """One row per host and language: its first listing, and all the names it is listed under.
 
     A later name is added only if it isn't part of the text so far. A repeated name never is, so
     only the first use of each name is gathered.
     """
-    entries = reduce(DataFrame.union, (listed_sources(pages, extractors, it) for it in EXTRACTORS))
     group, order = ["surt_host_name", "wiki_lang"], ["page_ord", "entry_no"]
-    first_uses = keep_first(with_host_key(entries), [*group, "source_name"], order)
+    first_uses = keep_first(_keyed_entries(pages, extractors), [*group, "source_name"], order)
     hosts = first_uses.groupBy(*group).agg(
         F.min_by(F.struct("domain", "wiki_page"), F.struct(*order)).alias("first"),
         F.sort_array(F.collect_list(F.struct(*order, "source_name")))["source_name"].alias("names"),
     )
-
-    def add_name(text: Column, name: Column) -> Column:
-        return F.when(text.contains(name), text).otherwise(F.concat_ws(SEPARATOR, text, name))
-
-    names = F.aggregate("names", F.lit(None).cast("string"), add_name)
-    return hosts.select(
-        "surt_host_name", "first.domain", "wiki_lang", "first.wiki_page", names.alias("source_name")
-    )
+    names = join_new_names("names", SEPARATOR).alias("source_name")
+    return hosts.select("surt_host_name", "first.domain", "wiki_lang", "first.wiki_page", names)
 
 
 def _extract(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
@@ -144,8 +149,8 @@ def extract_section_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hosts that each language's source lists name."""
     work = Workspace(spark, data_dir)
-    annotation = source_lists(work.table("wiki_pages"), work.settings.extractors)
-    return annotation.groupBy("wiki_lang").agg(F.count("*").alias("hosts"))
+    entries = _keyed_entries(work.table("wiki_pages"), work.settings.extractors)
+    return entries.groupBy("wiki_lang").agg(F.count_distinct("surt_host_name").alias("hosts"))
 
 
 @job
@@ -163,7 +168,7 @@ def build_source_lists_intl(
         pages = pages.where(F.col("wiki_lang") == language)
     languages = distinct_labels(pages, "wiki_lang")
     built = [it for it in languages if extractors.get(it) in EXTRACTORS]
-    return work.publish(
+    return work.publish_annotation(
         "source_lists_intl",
         source_lists(pages, extractors),
         sort_by=["wiki_lang", "surt_host_name"],

@@ -13,8 +13,9 @@ from webgloss.functions.keys import has_host_key
 from webgloss.functions.text import trim
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import computed, with_host_key
-from webgloss.operators.flags import pivot_flags, true_counts
+from webgloss.operators.flags import pivot_flags
 from webgloss.operators.ranking import top_rows
+from webgloss.session import reusable
 from webgloss.workspace import Workspace, job
 
 LIST_OF_FLAG = {"wiki_spam": "spam_patterns", "wiki_shortener": "shortener_patterns"}
@@ -37,9 +38,8 @@ def expanded_patterns(lines: DataFrame) -> DataFrame:
     uncommented = computed(own, pattern=trim(F.substring_index("line", "#", 1)))
     bare = patterns.without_word_boundaries("pattern")
     matched = F.when(patterns.is_finite(bare), patterns.expansions(bare)).otherwise(F.array())
-    expanded = computed(
-        uncommented.where(F.col("pattern") != ""), domains=F.sort_array(F.filter(matched, _is_domain))
-    )
+    domains = F.sort_array(F.filter(matched, _is_domain))
+    expanded = computed(uncommented.where(F.col("pattern") != ""), domains=domains)
     return expanded.select(
         "line_id", "list_name", "pattern", "domains", (F.size("domains") == 0).alias("rejected")
     )
@@ -53,7 +53,8 @@ def known_domains(lines: DataFrame) -> DataFrame:
     """The distinct domains that the rankings, registries and abuse feeds show to exist."""
     ranked = external_lists.checked_records(lines).select(F.lower(trim("domain")).alias("domain"))
     named = ranked.union(abuse.listings(lines).select("domain"))
-    return computed(named.distinct(), valid=_is_domain(F.col("domain"))).where("valid").drop("valid")
+    checked = computed(named.distinct(), valid=_is_domain(F.col("domain")))
+    return checked.where("valid").drop("valid")
 
 
 def guessed_domains(lines: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def guessed_domains(lines: DataFrame) -> DataFrame:
 
     ``known`` tells whether another list has the domain, which makes a guess far more credible.
     """
-    expanded, known = expanded_patterns(lines), known_domains(lines)
+    expanded = reusable(expanded_patterns(lines), "expanded-patterns")
+    known = reusable(known_domains(lines), "known-domains")
     reading = patterns.shortest_reading(patterns.without_word_boundaries("pattern"))
     line = ["line_id", "list_name", "pattern"]
     readings = computed(expanded.where("rejected"), reading=reading).select(
@@ -162,6 +164,4 @@ def build_spam_flags(
     work = Workspace(spark, data_dir, output)
     expand_blocklist_patterns(spark, data_dir, work.output)
     flags = spam_flags(work.table("list_lines"), with_guesses)
-    return work.publish(
-        "spam_flags", flags, sort_by=["surt_host_name"], counts=true_counts(flags), copies=copies
-    )
+    return work.publish_annotation("spam_flags", flags, copies=copies)

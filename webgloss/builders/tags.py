@@ -69,10 +69,10 @@ def build_url_tags(
     work = Workspace(spark, data_dir, output)
     documents = work.table("source_documents")
     wildcards = tagged_urls(documents).where(_is_wildcard())
-    return work.publish(
+    return work.publish_annotation(
         "url_tags",
         url_tags(documents),
-        sort_by=["surt_host_name", "surt_url_key"],
+        url_key="surt_url_key",
         copies=copies,
         describe=lambda _: {"wildcard_urls_skipped": wildcards.count()},
     )
@@ -92,4 +92,4 @@ def build_host_tags(
         annotation = host_tags_from_urls(build_url_tags(spark, data_dir, work.output, copies))
     else:
         annotation = host_tags(work.table("source_documents"))
-    return work.publish("host_tags", annotation, sort_by=["surt_host_name"], copies=copies)
+    return work.publish_annotation("host_tags", annotation, copies=copies)

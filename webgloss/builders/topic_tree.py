@@ -8,7 +8,7 @@ into the other wikis.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ from webgloss.functions.text import remove
 from webgloss.operators import graph
 from webgloss.operators.annotate import annotate
 from webgloss.operators.graph import NODE
-from webgloss.session import materialise
+from webgloss.session import materialise, reusable
 from webgloss.workspace import Workspace, job
 
 ROOT_CATEGORY = "Category:Websites by topic"
@@ -53,6 +53,11 @@ class TopicTree:
         skipped = work.settings.skipped if use_skip_list else ()
         return cls(work.table("wiki_responses"), work.settings.curated, skipped)
 
+    def english_part(self) -> TopicTree:
+        """The tree without the answers of the other wikis, which then needn't be parsed."""
+        is_needed = (F.col("wiki") == ENGLISH) | (F.col("request") == "entities")
+        return replace(self, responses=self.responses.where(is_needed))
+
     @cached_property
     def _members(self) -> DataFrame:
         """A walk reads the members once per level, so their JSON is parsed once and stored."""
@@ -64,7 +69,7 @@ class TopicTree:
     def _links(self, skipped: Collection[str]) -> DataFrame:
         is_skipped = (F.col("wiki") == ENGLISH) & F.col("title").isin(*skipped)
         links = self._members.where((F.col("ns") == SUBCATEGORY) & ~is_skipped)
-        return links.select(*NODE, F.col("title").alias("child"))
+        return reusable(links.select(*NODE, F.col("title").alias("child")), "category-links")
 
     def curated_starts(self) -> DataFrame:
         """The ``(topic, en_title)`` of the curated categories."""
@@ -129,10 +134,15 @@ class TopicTree:
         No walk is needed, so only the answers about these few categories are parsed.
         """
         starts = self.curated_starts()
-        starts = self.translate(starts) if translated else _in_english(starts)
+        starts = reusable(self.translate(starts), "starts") if translated else _in_english(starts)
         members = wiki_responses.category_members(self.responses.join(starts, NODE, "left_semi"))
         articles = members.where(F.col("ns") == ARTICLE)
-        return annotate(articles, starts, NODE, "topic", required=True)
+        return article_topics(annotate(articles, starts, NODE, "topic", required=True))
+
+
+def article_topics(articles: DataFrame) -> DataFrame:
+    """Each article's topics once, however many of its categories have them."""
+    return articles.select("wiki", "title", "topic").distinct()
 
 
 def _in_english(starts: DataFrame) -> DataFrame:
@@ -142,10 +152,9 @@ def _in_english(starts: DataFrame) -> DataFrame:
 @job
 def walk_topic_tree(spark: SparkSession, data_dir: str, use_skip_list: bool = True) -> DataFrame:
     """Walk the English topic tree four levels deep, and give every category reached one topic."""
-    tree = TopicTree.of(Workspace(spark, data_dir), use_skip_list)
-    counts = tree.article_counts().where(F.col("wiki") == ENGLISH)
-    counted = tree.english_categories().join(counts, NODE, "left").fillna({"articles": 0})
-    return counted.select("category", "topic", "depth", "articles")
+    tree = TopicTree.of(Workspace(spark, data_dir), use_skip_list).english_part()
+    counted = tree.english_categories().join(tree.article_counts(), NODE, "left")
+    return counted.select("category", "topic", "depth", F.zeroifnull("articles").alias("articles"))
 
 
 @job

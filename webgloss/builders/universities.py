@@ -173,12 +173,5 @@ def build_universities(
     if not allow_empty and _claims(documents).isEmpty() and annotation.isEmpty():
         raise ValueError("neither the registry nor the ranking names a domain")
 
-    in_registry, in_ranking = F.col("in_registry"), F.col("in_ranking")
-    counts = {
-        "in_registry": F.count_if(in_registry),
-        "in_ranking": F.count_if(in_ranking),
-        "in_both": F.count_if(in_registry & in_ranking),
-    }
-    return work.publish(
-        "universities", annotation, sort_by=["surt_host_name"], counts=counts, copies=copies
-    )
+    counts = {"in_both": F.count_if(F.col("in_registry") & F.col("in_ranking"))}
+    return work.publish_annotation("universities", annotation, counts=counts, copies=copies)

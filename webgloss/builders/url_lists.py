@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from webgloss.builders import directory
 from webgloss.functions import canonical, keys
 from webgloss.operators.columns import computed
-from webgloss.plans.specs import join_spec_text
-from webgloss.sources import storage
 from webgloss.workspace import Workspace, job
 
 
@@ -48,14 +46,10 @@ def canonicalise_untidy_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def publish_url_annotation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Package a list of page URLs as a keyed, sorted annotation, with a join spec for each index."""
+def publish_url_annotation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Package a list of page URLs as a keyed, sorted annotation with a join spec for each index."""
     work = Workspace(spark, data_dir, output)
-    name = "url_annotation"
-    stored = work.publish(
-        name, with_url_keys(work.table("pages")), sort_by=["surt_host_name", "url_surtkey"]
-    )
-    for level, key in (("url", "url_surtkey"), ("host", "surt_host_name")):
-        spec = join_spec_text(f"{name}.parquet", [key], ["page_id", "url"])
-        storage.write_text(spark, work.path(f"join_{name}_by_{level}.yaml"), spec)
-    return stored
+    annotation = with_url_keys(work.table("pages"))
+    return work.publish_annotation("url_annotation", annotation, url_key="url_surtkey")

@@ -48,15 +48,16 @@ def language_links(responses: DataFrame) -> DataFrame:
     """The distinct other-language ``(wiki, category)`` of each English category, ``en_title``."""
     answers, body = _answers(responses.where(F.col("wiki") == ENGLISH), "langlinks")
     pages = answers.select("category", F.explode(body["query"]["pages"]).alias("id", "page"))
-    links = pages.select("category", F.inline("page.langlinks")).toDF("en_title", "wiki", "category")
-    return links.dropna().distinct()
+    links = pages.select("category", F.inline("page.langlinks"))
+    return links.toDF("en_title", "wiki", "category").dropna().distinct()
 
 
 def article_entities(responses: DataFrame) -> DataFrame:
     """The distinct ``(wiki, title, entity)`` of the articles that are about an entity."""
     answers, body = _answers(responses, "pageprops")
     pages = answers.select("wiki", F.explode(body["query"]["pages"]).alias("id", "page"))
-    named = pages.select("wiki", "page.title", F.col("page.pageprops.wikibase_item").alias("entity"))
+    entity = F.col("page.pageprops.wikibase_item").alias("entity")
+    named = pages.select("wiki", "page.title", entity)
     return named.dropna().where(F.col("entity") != "").distinct()
 
 
@@ -77,7 +78,8 @@ def entity_sites(responses: DataFrame) -> DataFrame:
 
 def with_official_sites(articles: DataFrame, responses: DataFrame) -> DataFrame:
     """Pair rows that have an ``entity`` with its websites, their domains and their host keys."""
-    sites = annotate(articles, entity_sites(responses), "entity", required=True)
+    paired = annotate(entity_sites(responses), articles, "entity", required=True)
+    sites = paired.select(*articles.columns, "claim_pos", "url")
     host = F.col("host")
     return computed(
         sites.withColumn("host", keys.without_www(keys.host_name(keys.authority("url")))),

@@ -9,6 +9,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -81,9 +82,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_query(
-        spark, args.index, args.join, args.action, args.arguments, output=args.output, base=args.base
-    )
+    specs = (args.index, args.join, args.action)
+    run_query(spark, *specs, args.arguments, output=args.output, base=args.base)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,11 +93,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = [_merge_input(spark, location, *settings) for location, *settings in args.input]
-    merged = merge(inputs, _names(args.keys), args.how)
     if args.inspect:
-        merged.printSchema()
+        without_rows = [replace(item, table=item.table.limit(0)) for item in inputs]
+        merge(without_rows, _names(args.keys), args.how).printSchema()
         return
-    stored, figures = sinks.write_parquet(merged, args.output, partition_by=_names(args.partition_by))
+    merged, folders = merge(inputs, _names(args.keys), args.how), _names(args.partition_by)
+    stored, figures = sinks.write_parquet(merged, args.output, partition_by=folders)
     print(f"wrote {args.output}: {figures['rows']} rows, {len(stored.columns)} columns")
 
 
@@ -112,17 +113,18 @@ def _merge_input(spark: SparkSession, location: str, *settings: str) -> MergeInp
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    readers = {
-        "directory_lines": (downloads.read_directory_lines, args.directory),
-        "list_lines": (downloads.read_list_lines, dict(args.list)),
-        "source_documents": (downloads.read_source_documents, dict(args.documents)),
-    }
-    if not any(source for _, source in readers.values()):
-        raise ValueError("name something to ingest: --directory, --list or --documents")
-    for name, (read, source) in readers.items():
-        if source:
-            path = catalog.table_path(args.data, name)
-            print(f"wrote {path}: {sinks.write_parquet(read(spark, source), path).figures['rows']} rows")
+    tables = {name: downloads.read_records(spark, name, location) for name, location in args.table}
+    if args.directory:
+        tables["directory_lines"] = downloads.read_directory_lines(spark, args.directory)
+    if args.list:
+        tables["list_lines"] = downloads.read_list_lines(spark, dict(args.list))
+    if args.documents:
+        tables["source_documents"] = downloads.read_source_documents(spark, dict(args.documents))
+    if not tables:
+        raise ValueError("name something to ingest: --directory, --list, --documents or --table")
+    for name, rows in tables.items():
+        path = catalog.table_path(args.data, name)
+        print(f"wrote {path}: {sinks.write_parquet(rows, path).figures['rows']} rows")
 
 
 def _names(text: str | None) -> list[str]:
@@ -136,25 +138,21 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="webgloss", description=webgloss.__doc__)
-    pairs = {"type": _pair, "action": "append", "default": []}
-    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    parser.add_argument("--conf", **pairs, metavar="KEY=VALUE", help="a Spark setting")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _add_pairs(parser: argparse.ArgumentParser, flag: str, form: str, purpose: str) -> None:
+    parser.add_argument(flag, type=_pair, action="append", default=[], metavar=form, help=purpose)
 
-    command = commands.add_parser("query", help="run index, join and action specs, and write CSV")
-    command.set_defaults(handler=_query)
-    command.add_argument("--index", required=True, help="YAML spec of the index")
-    command.add_argument("--join", action="append", default=[], help="YAML spec of a join, in order")
-    command.add_argument("--action", required=True, help="YAML spec of the query")
-    command.add_argument("--base", help="where relative paths start (default: each spec's folder)")
-    command.add_argument("--output", required=True, help="folder for one CSV per argument")
-    command.add_argument("arguments", nargs="*", help="the action runs once for each")
-
-    command = commands.add_parser("merge", help="merge Parquet annotations into one")
-    command.set_defaults(handler=_merge)
-    command.add_argument(
+
+def _query_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--index", required=True, help="YAML spec of the index")
+    parser.add_argument("--join", action="append", default=[], help="YAML spec of a join, in order")
+    parser.add_argument("--action", required=True, help="YAML spec of the query")
+    parser.add_argument("--base", help="where relative paths start (default: each spec's folder)")
+    parser.add_argument("--output", required=True, help="folder for one CSV per argument")
+    parser.add_argument("arguments", nargs="*", help="the action runs once for each")
+
+
+def _merge_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
         "--input",
         nargs="+",
         action="append",
@@ -162,34 +160,51 @@ def _parser() -> argparse.ArgumentParser:
         metavar="ITEM",
         help="a file, folder or pattern, then any of prefix=P keys=A,B exclude=C,D",
     )
-    command.add_argument("--keys", help="comma-separated keys of the inputs that name none")
-    command.add_argument("--how", choices=MERGE_KINDS, default="inner")
-    command.add_argument("--partition-by", help="comma-separated columns that become folders")
-    target = command.add_mutually_exclusive_group(required=True)
+    parser.add_argument("--keys", help="comma-separated keys of the inputs that name none")
+    parser.add_argument("--how", choices=MERGE_KINDS, default="inner")
+    parser.add_argument("--partition-by", help="comma-separated columns that become folders")
+    target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", help="the Parquet folder to create")
     target.add_argument("--inspect", action="store_true", help="only show the resulting columns")
 
-    command = commands.add_parser("ingest", help="turn downloaded files into input tables")
-    command.set_defaults(handler=_ingest)
-    command.add_argument("--data", required=True, help="folder in which to create the tables")
-    command.add_argument("--directory", help="location of the web directory's TSV files")
-    command.add_argument("--list", **pairs, metavar="NAME=LOCATION", help="the files of one list")
-    command.add_argument("--documents", **pairs, metavar="KIND=FOLDER", help="documents of one kind")
-
-    command = commands.add_parser("build", help="build annotations; run it again to resume")
-    command.set_defaults(handler=_build)
-    command.add_argument("--data", required=True, help="folder of the input tables")
-    command.add_argument("--output", required=True, help="folder for one subfolder per annotation")
-    command.add_argument("annotations", nargs="*", help=f"default: {', '.join(BUILDERS)}")
-
-    command = commands.add_parser("run", help="run one job")
-    command.set_defaults(handler=_run)
-    command.add_argument("job")
-    command.add_argument("--data", required=True, help="folder of the input tables")
-    command.add_argument("--output", required=True, help="folder for the job's results")
-    command.add_argument("--set", **pairs, metavar="OPTION=VALUE", help="repeat it to give a list")
-    command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print some rows")
 
+def _ingest_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder in which to create the tables")
+    parser.add_argument("--directory", help="location of the web directory's TSV files")
+    _add_pairs(parser, "--list", "NAME=LOCATION", "the files of one list")
+    _add_pairs(parser, "--documents", "KIND=FOLDER", "the documents of one kind")
+    _add_pairs(parser, "--table", "NAME=LOCATION", "JSON or CSV files with a table's columns")
+
+
+def _build_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for one subfolder per annotation")
+    parser.add_argument("annotations", nargs="*", help=f"default: {', '.join(BUILDERS)}")
+
+
+def _run_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("job")
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for the job's results")
+    _add_pairs(parser, "--set", "OPTION=VALUE", "an option of the job; repeat it to give a list")
+    parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print some rows")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="webgloss", description=webgloss.__doc__)
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    _add_pairs(parser, "--conf", "KEY=VALUE", "a Spark setting")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, handler, add_options, purpose in (
+        ("query", _query, _query_options, "run index, join and action specs, and write CSV"),
+        ("merge", _merge, _merge_options, "merge Parquet annotations into one"),
+        ("ingest", _ingest, _ingest_options, "turn downloaded files into input tables"),
+        ("build", _build, _build_options, "build annotations; run it again to resume"),
+        ("run", _run, _run_options, "run one job"),
+    ):
+        command = commands.add_parser(name, help=purpose)
+        command.set_defaults(handler=handler)
+        add_options(command)
     commands.add_parser("jobs", help="list the jobs and their options")
     return parser
 

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webgloss.functions.text import Text, first_match
+from webgloss.functions.text import Text, first_match, up_to
 
-_SCHEME = r"(?s)^(?:.*?://)?+"
 _LABEL = r"[a-z0-9_\-\x{80}-\x{10FFFF}]++"
 _KEYABLE_HOST = (
     r"(?s)^(?:.*@)?+\.*+"  # user and leading dots
@@ -23,14 +22,19 @@ _KEYABLE_HOST = (
 _UNUSUAL_PORT = r":(?!80\z|443\z)[0-9]++\z"
 
 
+def _after_scheme(url: Text) -> Column:
+    """What follows the first ``://``; null if there is none."""
+    return F.when(F.contains(url, F.lit("://")), F.substr(url, F.instr(url, "://") + 3))
+
+
 def authority(url: Text) -> Column:
-    """What follows ``://`` (or the start, without a scheme) up to the next ``/``, ``?`` or ``#``."""
-    return F.regexp_extract(url, _SCHEME + r"([^/?#]*+)", 1)
+    """What follows ``://``, or else the start, up to the next ``/``, ``?`` or ``#``."""
+    return up_to(F.coalesce(_after_scheme(url), url), "/?#")
 
 
 def domain_as_written(url: Text) -> Column:
     """The text between ``://`` and the next ``/``, unchanged; null without a scheme."""
-    return first_match(url, r"(?s)^.*?://([^/]*+)")
+    return up_to(_after_scheme(url), "/")
 
 
 def host_name(authority: Text) -> Column:
@@ -57,13 +61,14 @@ def host_key(authority: Text) -> Column:
     ``-`` or ``_``.
     """
     labels = F.split(first_match(F.lower(authority), _KEYABLE_HOST), r"\.")
-    port = F.regexp_extract(authority, _UNUSUAL_PORT, 0)
+    has_colon = F.contains(authority, F.lit(":"))
+    port = F.when(has_colon, F.regexp_extract(authority, _UNUSUAL_PORT, 0)).otherwise("")
     return F.concat(F.array_join(F.reverse(labels), ","), port)
 
 
 def path_and_query(url: Text) -> Column:
     """The path (``/`` if empty) and query as written, without the fragment."""
-    return F.concat(F.lit("/"), F.regexp_extract(url, _SCHEME + r"[^/?#]*+/?+([^#]*+)", 1))
+    return F.regexp_replace(up_to(F.coalesce(_after_scheme(url), url), "#"), r"^[^/?]*+/?+", "/")
 
 
 def url_key(url: Text, host: Column | None = None) -> Column:

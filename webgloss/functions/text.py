@@ -43,6 +43,11 @@ def occurrences(text: Text, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(remove(text, character))
 
 
+def up_to(text: Text, stops: str) -> Column:
+    """The text before the first of these characters, or all of it."""
+    return reduce(lambda head, stop: F.substring_index(head, stop, 1), stops, text)
+
+
 def first_parts(text: Text, separator: str, count: Column) -> Column:
     """The text up to its ``count``-th separator. ``substring_index`` takes only a fixed count."""
     return F.call_function("substring_index", text, F.lit(separator), count)

@@ -59,15 +59,20 @@ def held_out_auc(risks: DataFrame) -> float | None:
     tested = risks.where("held_out").select("risk", F.col("listed").cast("double"))
     if tested.select("listed").distinct().count() < 2:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="listed").evaluate(tested)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="listed")
+    return evaluator.evaluate(tested)
 
 
 @job
-def predict_abusive_hosts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_abusive_hosts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish an abuse risk for every crawled host, with the model and its held-out quality."""
     work = Workspace(spark, data_dir, output)
     features = host_features(work.table("host_index"), work.table("link_degrees"))
-    risks = abuse_risks(features, listed_hosts(work.table("list_lines")), work.path("abuse_risk.model"))
-    return work.publish(
-        "abuse_risk", risks, sort_by=HOST_KEY, describe=lambda it: {"held_out_auc": held_out_auc(it)}
+    listed = listed_hosts(work.table("list_lines"))
+    return work.publish_annotation(
+        "abuse_risk",
+        abuse_risks(features, listed, work.path("abuse_risk.model")),
+        describe=lambda stored: {"held_out_auc": held_out_auc(stored)},
     )

@@ -50,8 +50,9 @@ def predict_directory_topic(
     """Publish a likely directory topic for every scored host, with the model and its accuracy."""
     work = Workspace(spark, data_dir, output)
     labels = topic_labels(host_listings(work.table("directory_lines")))
-    topics = predicted_topics(work.table("topic_scores"), labels, work.path("directory_topic.model"))
     is_right = F.when(F.col("held_out"), (F.col("predicted") == F.col("label")).cast("double"))
-    return work.publish(
-        "directory_topic", topics, sort_by=HOST_KEY, counts={"held_out_accuracy": F.avg(is_right)}
+    return work.publish_annotation(
+        "directory_topic",
+        predicted_topics(work.table("topic_scores"), labels, work.path("directory_topic.model")),
+        counts={"held_out_accuracy": F.avg(is_right)},
     )

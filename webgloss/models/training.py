@@ -17,7 +17,7 @@ _LARGEST_FEATURE = 1e12
 
 
 def is_held_out() -> Column:
-    """Whether a host is among the 3 in 16 that are kept for testing. It depends on the key alone."""
+    """Whether a host is among the 3 in 16 that are kept for testing, by its key alone."""
     return F.substring(F.md5("surt_host_name"), 1, 1).isin("0", "1", "2")
 
 

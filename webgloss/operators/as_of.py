@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from webgloss.operators.annotate import annotate
 
 
-def annotate_as_of(index: DataFrame, versions: DataFrame, on: str, at: str, since: str) -> DataFrame:
+def annotate_as_of(
+    index: DataFrame, versions: DataFrame, on: str, at: str, since: str
+) -> DataFrame:
     """Add to each index row its key's version with the greatest ``since`` at or before ``at``.
 
     ``versions`` has one row per key and ``since``, and a key has few versions, such as one per

@@ -14,9 +14,14 @@ from webgloss.functions.keys import host_key
 MAX_LABELS = 5_000
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL spells it. It may hold spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, which may hold spaces, dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def as_names(names: str | Iterable[str]) -> list[str]:
@@ -65,7 +70,7 @@ def with_host_key(table: DataFrame, domain: str = "domain") -> DataFrame:
 
 
 def collect_bounded(table: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a table that is small by nature, and fail rather than fetch more than ``limit`` rows."""
+    """Fetch a table that is small by nature, and fail if it has more than ``limit`` rows."""
     rows = table.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}, but found more")

@@ -1,13 +1,15 @@
 """The equi-join behind ``annotate`` and ``merge``, prepared for a huge and skewed left side.
 
-Small inputs take Spark's join as it is. For large ones, the right side is looked at first, which
+Small inputs take Spark's join as it is. For large ones, the right side is measured first, which
 costs little next to moving the left side:
 
-1. If it is filtered or computed, it is stored. Its size is then known instead of guessed, and it
-   reaches the join by a shuffle of its own, without which Spark won't split a skewed partition.
-2. If it has hot keys, they are salted. Adaptive execution splits hot keys on the side whose rows
+1. If it is computed rather than just read, it is stored. It then reaches the join by a shuffle of
+   its own, without which Spark won't split a skewed partition of the left side.
+2. If it is small enough, it is broadcast, and the left side isn't shuffled at all.
+3. Otherwise, if the hashes of its keys are small enough, they are broadcast, and an inner join
+   shuffles only those rows of the left side that can match.
+4. If it has hot keys, they are salted. Adaptive execution splits hot keys on the side whose rows
    are all kept, but not on the optional side of an outer join, nor on either side of a full one.
-3. Otherwise, if it measures small enough, it is broadcast and the left side isn't shuffled at all.
 """
 
 from __future__ import annotations
@@ -17,17 +19,16 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from webgloss.functions.text import all_of
 from webgloss.operators.columns import column
-from webgloss.operators.salting import Side, hot_keys, salted_join
+from webgloss.operators.measuring import BYTES_PER_VALUE, measure
+from webgloss.operators.salting import Side, salted_join
 from webgloss.session import BROADCAST_BYTES, apply_defaults, is_small, materialise, threshold
-from webgloss.sources.storage import input_bytes, is_whole_scan
+from webgloss.sources.storage import input_bytes, is_plain_scan
 
 # A broadcast has to spare the shuffle of this many times its own size to be worth it.
 _BROADCAST_GAIN = 10
-_BYTES_PER_VALUE = 16
-_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def equi_join(
@@ -43,18 +44,16 @@ def equi_join(
     is_stream = left.isStreaming or right.isStreaming
     if not prepare or is_stream or (is_small(left) and is_small(right)):
         return salted_join(Side(left, left_keys), Side(right, right_keys), how)
-
-    right = _stored(right)
     if how in ("right", "full"):
-        left = _stored(left)
-        left_hot, right_hot = hot_keys(left, left_keys), hot_keys(right, right_keys)
-    else:
-        # Null keys on the right are dropped before the shuffle, so they can't be hot.
-        keyed = right.select(*map(column, right_keys)).dropna()
-        left_hot, right_hot = None, hot_keys(keyed, right_keys)
-        if right_hot is None and _is_worth_broadcasting(right, left):
-            right = F.broadcast(right)
-    return salted_join(Side(left, left_keys, left_hot), Side(right, right_keys, right_hot), how)
+        return salted_join(_with_hot_keys(left, left_keys), _with_hot_keys(right, right_keys), how)
+
+    right = _stored(right.where(all_of(column(key).isNotNull() for key in right_keys)))
+    size, limit = measure(right, right_keys), _broadcast_limit(left)
+    if size.hot_keys is None and size.bytes <= limit:
+        right = F.broadcast(right)
+    elif how == "inner" and size.rows * BYTES_PER_VALUE <= limit:
+        left = _possible_matches(left, left_keys, right, right_keys)
+    return salted_join(Side(left, left_keys), Side(right, right_keys, size.hot_keys), how)
 
 
 def thinned_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,26 +63,34 @@ def thinned_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     table is never shuffled. Otherwise the table is returned whole. ``wanted`` is read here too, so
     it should be stored.
     """
-    wanted_keys = wanted.select(*keys)
-    if is_small(table) or not _is_worth_broadcasting(wanted_keys, table):
+    if is_small(table) or wanted.count() * BYTES_PER_VALUE > _broadcast_limit(table):
         return table
-    return table.join(F.broadcast(wanted_keys), list(keys), "left_semi")
+    return _possible_matches(table, keys, wanted, keys)
 
 
 def _stored(table: DataFrame) -> DataFrame:
-    return table if is_whole_scan(table) else materialise(table, "join-input")
+    return table if is_plain_scan(table) else materialise(table, "join-input")
 
 
-def _is_worth_broadcasting(table: DataFrame, other: DataFrame) -> bool:
-    """Whether the table is within the broadcast limit, and far smaller than the other one.
+def _with_hot_keys(table: DataFrame, keys: Sequence[str]) -> Side:
+    table = _stored(table)
+    return Side(table, keys, measure(table, keys).hot_keys)
 
-    Files can compress without bound, so their size only rules a table out. Its rows are measured.
-    """
-    allowed = threshold(table.sparkSession, BROADCAST_BYTES)
-    limit = min(allowed, input_bytes(other) / _BROADCAST_GAIN)
-    if input_bytes(table) > limit:
-        return False
-    varying = [it.name for it in table.schema if not isinstance(it.dataType, _FIXED_WIDTH)]
-    text = F.concat_ws("", *(column(name).cast("string") for name in varying))
-    row_bytes = F.octet_length(text) + _BYTES_PER_VALUE * len(table.columns)
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+
+def _broadcast_limit(spared: DataFrame) -> float:
+    """The most bytes that may be broadcast in order not to shuffle this table."""
+    allowed = threshold(spared.sparkSession, BROADCAST_BYTES)
+    return min(allowed, input_bytes(spared) / _BROADCAST_GAIN)
+
+
+def _possible_matches(
+    table: DataFrame, keys: Sequence[str], short: DataFrame, short_keys: Sequence[str]
+) -> DataFrame:
+    """The rows whose keys hash like those of a row of ``short``, whose length has been checked."""
+    pairs = zip(keys, short_keys, strict=True)
+    if any(table.schema[a].dataType != short.schema[b].dataType for a, b in pairs):
+        # Equal values of different types have different hashes.
+        return table
+    hashes = short.select(F.xxhash64(*map(column, short_keys)).alias("_key_hash"))
+    is_known = F.xxhash64(*map(column, keys)) == F.col("_key_hash")
+    return table.join(F.broadcast(hashes), is_known, "left_semi")

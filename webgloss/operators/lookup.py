@@ -82,7 +82,11 @@ def key_matches(key: str, *, prefix: bool, whole_labels: bool = False) -> Column
 
 
 def find_hosts(
-    index: DataFrame, lookup_keys: Sequence[str], *, prefix: bool = False, whole_labels: bool = False
+    index: DataFrame,
+    lookup_keys: Sequence[str],
+    *,
+    prefix: bool = False,
+    whole_labels: bool = False,
 ) -> DataFrame:
     """The index rows of a few keys, led by ``lookup_key``; once for each key that finds them.
 
@@ -110,7 +114,7 @@ def match_hosts(index: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def match_prefixes(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pair index rows with every distinct ``lookup_key``, of any number, that their host starts with.
+    """Pair index rows with every distinct ``lookup_key`` that their host starts with.
 
     A ``startswith`` join would compare all pairs, so this takes two equi-joins. A key's stem is
     its longest prefix whose length is a power of two. Each host first offers its own few stems,

@@ -109,7 +109,7 @@ def _repeat_for_each(table: DataFrame, short_list: DataFrame) -> DataFrame:
     """Expand every row by a size-checked list, without a join or a shuffle of the table."""
     rows = short_list.limit(MAX_CROSS_ROWS + 1).toArrow()
     if len(rows) > MAX_CROSS_ROWS:
-        raise ValueError(f"after its first input, a cross merge takes at most {MAX_CROSS_ROWS} rows")
+        raise ValueError(f"a list in a cross merge may have at most {MAX_CROSS_ROWS} rows")
     checked = table.sparkSession.createDataFrame(rows, short_list.schema)
     as_array = checked.agg(F.collect_list(F.struct("*"))).scalar()
     return table.withColumn("_rows", as_array).select(*table.columns, F.inline("_rows"))

@@ -15,44 +15,18 @@ from pyspark.sql import types as T
 
 from webgloss.functions.text import all_of
 from webgloss.operators.columns import column
-from webgloss.session import ROWS_PER_TASK, is_small, materialise, threshold
 
-_SAMPLED_ROWS_PER_SHARE = 100
-# This bounds the broadcast of hot keys. Any beyond the hottest simply take the ordinary join.
-_MAX_HOT_KEYS = 10_000
 _HASHABLE = (T.StringType, T.NumericType, T.TimestampType, T.TimestampNTZType)
 
 
 class Side(NamedTuple):
-    """One table of a join, its key columns, and its ``hot_keys`` if it has any."""
+    """One table of a join, its key columns, and its measured hot keys if it has any."""
 
     table: DataFrame
     keys: Sequence[str]
     hot: DataFrame | None = None
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task (``_hot0``, ...) and their number of ``_shares``.
-
-    They are estimated from a sample and stored, so every task and every retry sees the same ones.
-    """
-    if is_small(table):
-        return None
-    rows_per_task = threshold(table.sparkSession, ROWS_PER_TASK)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SHARE / rows_per_task)
-    named = table.select(*(column(key).alias(f"_hot{i}") for i, key in enumerate(keys)))
-    hottest = (
-        named.sample(fraction=fraction, seed=0)
-        .groupBy(*named.columns)
-        .agg(F.ceil(F.count("*") / (rows_per_task * fraction)).alias("_shares"))
-        .where(F.col("_shares") > 1)
-        .orderBy(F.desc("_shares"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    stored = materialise(hottest, "hot-keys")
-    return None if stored.isEmpty() else stored
-
-
 def salted_join(left_side: Side, right_side: Side, how: str) -> DataFrame:
     """Join on pairwise equal keys. Without hot keys on either side, this is the plain join."""
     (left, left_keys, left_hot), (right, right_keys, right_hot) = left_side, right_side
@@ -106,4 +80,4 @@ def _repeated(table: DataFrame, keys: Sequence[str], hot: DataFrame, name: str)
 
 
 def _hot(position: int) -> Column:
-    return F.col(f"_hot{position}")
+    return F.col(f"_hot.key{position}")

@@ -19,32 +19,27 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from webgloss.operators.columns import unique_names
 from webgloss.operators.lookup import argument_keys
+from webgloss.plans.shorthands import expand_shorthands
 from webgloss.plans.specs import ActionSpec, SpecError
 
 _PLACEHOLDER = re.compile(r"\{(argv|and_tld|arg[0-9]+)\}")
 _QUOTED_OR_PLACEHOLDER = re.compile(
     rf"(?P<like>\b(?i:I?LIKE)\s+)?'(?P<text>(?:[^'\\]|\\.|'')*)'|{_PLACEHOLDER.pattern}", re.DOTALL
 )
+_NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 _TRAILING_LIMIT = re.compile(r"\s+LIMIT\s+[0-9]+\Z", re.IGNORECASE)
 _LEADING_WITH = re.compile(r"(?:\s|--.*\n)*WITH(?:\s+RECURSIVE)?\s", re.IGNORECASE)
-_SHORTHAND = re.compile(
-    r"'(?:[^'\\]|\\.)*'|\b(?P<flag>\w+)(?P<is>\s*(?:=|!=|<>)\s*)(?P<bit>[01])\b(?!\.)"
-    r"|\blen\(\s*(?P<list>\w+)\s*\)|\b(?P<has>list_contains)\(",
-    re.IGNORECASE,
-)
 
 
 def run_action(
     joined: DataFrame, action: ActionSpec, arguments: Sequence[str] = ()
 ) -> dict[str | None, DataFrame]:
     """The action's lazy result for each distinct argument, or for ``None`` if there is none."""
+    action.check_arguments(arguments)
     if not arguments:
-        if action.needs_argument:
-            raise SpecError("this action needs at least one argument")
         return {None: _query(joined, action, {})}
     by_position = {f"arg{number}": text for number, text in enumerate(arguments, start=1)}
     if action.keys_arguments:
@@ -97,7 +92,7 @@ def bind_placeholders(
     def bind(match: re.Match) -> str:
         if match["text"] is not None:
             # Splitting leaves the placeholders' names at the odd positions.
-            pieces = _PLACEHOLDER.split(re.sub(r"''|\\(['\\])", lambda m: m[1] or "'", match["text"]))
+            pieces = _PLACEHOLDER.split(_unquoted(match["text"]))
             if len(pieces) == 1:
                 return match[0]
             escape = _escape_like if match["like"] else str
@@ -105,7 +100,7 @@ def bind_placeholders(
             return (match["like"] or "") + parameter("".join(pieces))
         if match[0] != "{and_tld}":
             value = value_of(match[0][1:-1])
-            return parameter(Decimal(value) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value) else value)
+            return parameter(Decimal(value) if _NUMBER.fullmatch(value) else value)
         if with_tld:
             return f" AND url_host_tld = {parameter(value_of('argv').partition(',')[0])}"
         return ""
@@ -113,23 +108,10 @@ def bind_placeholders(
     return _QUOTED_OR_PLACEHOLDER.sub(bind, condition), parameters
 
 
-def _escape_like(text: str) -> str:
-    return re.sub(r"[\\%_]", r"\\\g<0>", text)
+def _unquoted(literal: str) -> str:
+    """The text that the inside of a quoted SQL literal stands for."""
+    return re.sub(r"''|\\(['\\])", lambda match: match[1] or "'", literal)
 
 
-def expand_shorthands(sql: str, schema: T.StructType) -> str:
-    """Accept three common spellings that Spark SQL refuses.
-
-    These are ``flag = 1`` for a boolean column, and ``len(tags)`` and ``list_contains(tags, tag)``
-    for a list column.
-    """
-    types = {field.name.lower(): field.dataType for field in schema}
-
-    def expand(match: re.Match) -> str:
-        if match["flag"] and isinstance(types.get(match["flag"].lower()), T.BooleanType):
-            return match["flag"] + match["is"] + ("true" if match["bit"] == "1" else "false")
-        if match["list"] and isinstance(types.get(match["list"].lower()), T.ArrayType):
-            return f"array_size({match['list']})"
-        return "array_contains(" if match["has"] else match[0]
-
-    return _SHORTHAND.sub(expand, sql)
+def _escape_like(text: str) -> str:
+    return re.sub(r"[\\%_]", r"\\\g<0>", text)

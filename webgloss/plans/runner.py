@@ -1,7 +1,8 @@
 """From specs to results: open the tables, chain the joins, run the action and write CSV.
 
-Everything up to the write is one lazy plan, so the action's filters and column list decide which
-partitions, row groups and columns of every table are read.
+The index is read by one lazy plan, so the action's filters and column list decide which of its
+partitions, row groups and columns are touched. A large annotation is measured before it is joined,
+unless the action is a host lookup.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
-from webgloss.operators.columns import as_names, unique_names
+from webgloss.operators.columns import as_names, column, unique_names
 from webgloss.plans.actions import run_action
 from webgloss.plans.specs import ActionSpec, JoinSpec, SpecError, TableSpec, load_spec
 from webgloss.session import run_together
@@ -50,7 +51,8 @@ def open_table(
     manifest = manifests.read_manifest(spark, spark_path(spec.manifest))
     paths = manifests.chosen_files(manifest, spec.grep, spec.count)
     if spec.kind == "web_prefix":
-        return remote.read_parquet_urls(spark, [remote.file_url(location, p) for p in paths], columns)
+        urls = [remote.file_url(location, path) for path in paths]
+        return remote.read_parquet_urls(spark, urls, columns)
     prefix = spark_path(location)
     keeps_absolute = spec.kind == "local"
     files = (p if keeps_absolute and p.startswith("/") else storage.join(prefix, p) for p in paths)
@@ -58,14 +60,24 @@ def open_table(
 
 
 def join_all(
-    spark: SparkSession, index: TableSpec, joins: Iterable[JoinSpec], prepare: bool = True
+    spark: SparkSession,
+    index: TableSpec,
+    joins: Iterable[JoinSpec],
+    crawls: Sequence[str] = (),
+    prepare: bool = True,
 ) -> DataFrame:
-    """The index with every annotation joined on, in order."""
-    joined = open_table(spark, index)
+    """The index with every annotation joined on, in order; with ``crawls``, just those."""
+
+    def within_crawls(table: DataFrame, crawl_key: str | None) -> DataFrame:
+        return table.where(column(crawl_key).isin(*crawls)) if crawls and crawl_key else table
+
+    joined = within_crawls(open_table(spark, index), "crawl")
     for join in joins:
+        annotation = open_table(spark, join.table, [*join.annotation_keys, *join.columns])
+        own_key = dict(zip(join.index_keys, join.annotation_keys, strict=True))
         joined = annotate(
             joined,
-            open_table(spark, join.table, [*join.annotation_keys, *join.columns]),
+            within_crawls(annotation, own_key.get("crawl")),
             join.index_keys,
             join.columns,
             annotation_on=join.annotation_keys,
@@ -97,10 +109,13 @@ def run_query(
     action_spec = load_spec(spark, ActionSpec, action)
     index_spec = load_spec(spark, TableSpec, index, base)
     join_specs = [load_spec(spark, JoinSpec, path, base) for path in joins]
+    arguments = as_names(arguments)
+    action_spec.check_arguments(arguments)
 
-    # A host lookup reads a sliver of each annotation. Sampling them whole would cost far more.
-    joined = join_all(spark, index_spec, join_specs, prepare=not action_spec.keys_arguments)
-    results = run_action(joined, action_spec, as_names(arguments))
+    # A host lookup reads a sliver of each annotation. Measuring them whole would cost far more.
+    prepare = not action_spec.keys_arguments
+    joined = join_all(spark, index_spec, join_specs, action_spec.crawls_for(arguments), prepare)
+    results = run_action(joined, action_spec, arguments)
     writes = [partial(_write_result, rows, argument, output) for argument, rows in results.items()]
     return reduce(DataFrame.union, run_together(spark, writes))
 

@@ -95,8 +95,8 @@ class JoinSpec:
         join_type = str(config.get("join_type") or "OUTER").upper()
         if join_type not in JOIN_TYPES:
             raise SpecError(f"join_type must be INNER or OUTER, not {config['join_type']!r}")
-        prefix = str(config.get("prefix") or "")
-        return cls(TableSpec.parse(config, base), left, right, columns, prefix, join_type == "INNER")
+        table, prefix = TableSpec.parse(config, base), str(config.get("prefix") or "")
+        return cls(table, left, right, columns, prefix, required=join_type == "INNER")
 
 
 @dataclass(frozen=True)
@@ -107,6 +107,7 @@ class ActionSpec:
         sql: Spark SQL with the placeholders ``{columns}`` and ``{where}``.
         where: may use ``{argv}``, ``{and_tld}`` and ``{arg1}``, ``{arg2}``, ...
         row_limit: the most rows per argument; it replaces a ``LIMIT`` that ends the query.
+        crawls: the only crawls to read from any table; ``{argv}`` stands for all the arguments.
         needs_argument: whether running it without an argument is an error.
         keys_arguments: whether each argument is turned into a host key first.
     """
@@ -115,6 +116,7 @@ class ActionSpec:
     columns: str = "*"
     where: str = "true"
     row_limit: int | None = None
+    crawls: Sequence[str] = ()
     needs_argument: bool = False
     keys_arguments: bool = False
 
@@ -122,15 +124,25 @@ class ActionSpec:
     def parse(cls, config: Config, base: str = "") -> ActionSpec:
         if not isinstance(config.get("sql"), str):
             raise SpecError("an action needs sql, the query to run")
+        limits = _section(config, "limits")
         return cls(
             sql=config["sql"],
             columns=", ".join(_texts(config.get("columns"))) or "*",
             where=str(config.get("where", "true")),
-            row_limit=_count(_section(config, "limits")) or None,
+            row_limit=_count(limits) or None,
+            crawls=_texts(limits.get("crawls")),
             needs_argument="argv" in config,
             keys_arguments=bool(_section(config, "argv").get("surt_host_name")),
         )
 
+    def check_arguments(self, arguments: Sequence[str]) -> None:
+        if self.needs_argument and not arguments:
+            raise SpecError("this action needs at least one argument")
+
+    def crawls_for(self, arguments: Sequence[str]) -> list[str]:
+        """The crawls that a run with these arguments is limited to; none means no limit."""
+        return [crawl for it in self.crawls for crawl in (arguments if it == "{argv}" else [it])]
+
 
 def load_spec(spark: SparkSession, spec_type: type, path: str, base: str | None = None):
     """Read a spec. Its relative paths start at ``base``, by default the folder of the spec."""
@@ -151,9 +163,13 @@ def load_spec(spark: SparkSession, spec_type: type, path: str, base: str | None
         raise SpecError(f"{path}: {error}") from None
 
 
-def join_spec_text(location: str, keys: Sequence[str], columns: Sequence[str]) -> str:
+def join_spec_text(location: str, index_key: str, own_key: str, columns: Sequence[str]) -> str:
     """The join spec to hand out with an annotation that lies at ``location``."""
-    spec = {"table": {"local": location}, "join_columns": [*keys], "right_columns": [*columns]}
+    spec = {
+        "table": {"local": location},
+        "join_columns": {"left": index_key, "right": own_key},
+        "right_columns": list(columns),
+    }
     return yaml.safe_dump(spec, sort_keys=False, allow_unicode=True)
 
 

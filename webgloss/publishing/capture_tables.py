@@ -17,19 +17,21 @@ from webgloss.operators.captures import (
     with_best_score,
 )
 from webgloss.operators.columns import computed
-from webgloss.sources.catalog import CAPTURE_KEY, HOST_CRAWL_KEY
+from webgloss.sources.catalog import CAPTURE_KEY, HOST_CRAWL_KEY, REGISTERED_DOMAIN
 from webgloss.workspace import Workspace, job
 
-REGISTERED_DOMAIN = "url_host_registered_domain"
-
 
 def joined_url_index(
     url_index: DataFrame, ranks: DataFrame, degrees: DataFrame, scores: DataFrame
 ) -> DataFrame:
-    """Every index row with its domain's rank, its host's in-links and its own science score."""
-    rows = annotate(url_index, ranks, REGISTERED_DOMAIN, "popularity_rank")
+    """Every index row with its domain's rank, its host's in-links and its own science score.
+
+    The finest key goes first, so the rows that a repeated host or domain adds are moved the least.
+    """
+    rows = annotate(url_index, scores, CAPTURE_KEY, "topic_science")
     rows = annotate(rows.select("*", capture_host()), degrees, HOST_CRAWL_KEY, "webgraph_indegree")
-    return annotate(rows.drop("surt_host_name"), scores, CAPTURE_KEY, "topic_science")
+    rows = annotate(rows, ranks, REGISTERED_DOMAIN, "popularity_rank")
+    return rows.select(*url_index.columns, "popularity_rank", "webgraph_indegree", "topic_science")
 
 
 @job
@@ -52,8 +54,8 @@ def dated_scores(captures: DataFrame, pages: DataFrame) -> DataFrame:
 
     Of several scores for one URL in one dump, the highest counts.
     """
-    rated = pages.select("metadata.url", F.col("metadata.dump").alias("score_dump"), "score").dropna()
-    keyed = computed(rated, url_surtkey=url_key("url")).dropna()
+    rated = pages.select("metadata.url", F.col("metadata.dump").alias("score_dump"), "score")
+    keyed = computed(rated.dropna(), url_surtkey=url_key("url")).dropna()
     versions = keyed.groupBy("url_surtkey", "score_dump").agg(F.max("score").alias("score"))
     scored = annotate_as_of(captures, versions, on="url_surtkey", at="crawl", since="score_dump")
     return distinct_captures(scored, *CAPTURE_KEY, "score_dump", "score")
@@ -69,10 +71,10 @@ def date_url_scores(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def domain_scores(captures: DataFrame, scores: DataFrame, topic: str, above: float) -> DataFrame:
     """Per registered domain and crawl: its distinct captures, and how they score for a topic."""
-    score = f"topic_{topic}"
+    score, group = f"topic_{topic}", (REGISTERED_DOMAIN, "crawl")
     named = captures.where(F.col(REGISTERED_DOMAIN).isNotNull())
-    scored = distinct_captures(with_best_score(named, scores, score), REGISTERED_DOMAIN, "crawl", score)
-    return scored.groupBy(REGISTERED_DOMAIN, "crawl").agg(
+    scored = distinct_captures(with_best_score(named, scores, score), *group, score)
+    return scored.groupBy(*group).agg(
         F.count("*").alias("captures"),
         F.count(score).alias("scored_captures"),
         F.count_if(F.col(score) > above).alias("high_captures"),

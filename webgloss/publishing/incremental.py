@@ -71,7 +71,8 @@ def _latest_per_host(rows: DataFrame) -> DataFrame:
     """The newest crawl wins, and within it the most in-links and then the most out-links."""
     latest = F.max(F.struct("crawl", "webgraph_indegree", "webgraph_outdegree")).alias("latest")
     per_host = rows.groupBy(*HOST_KEY).agg(latest, F.min("first_crawl").alias("first_crawl"))
-    return per_host.select(*HOST_KEY, *(f"latest.{it}" for it in ("crawl", *DEGREES)), "first_crawl")
+    values = (f"latest.{name}" for name in ("crawl", *DEGREES))
+    return per_host.select(*HOST_KEY, *values, "first_crawl")
 
 
 def upsert_releases(degrees: DataFrame, releases: Sequence[str], path: str) -> DataFrame:

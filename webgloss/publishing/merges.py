@@ -54,7 +54,7 @@ def merge_annotations_right(
 def merge_annotations_outer(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge in-links and three topic scores, each under a prefix, without losing a row of either."""
+    """Merge in-links and three topic scores, each under a prefix, without losing a row."""
     work = Workspace(spark, data_dir, output)
     inputs = [
         MergeInput(_published(work, "link_degrees"), "ld_", exclude=["webgraph_outdegree"]),
@@ -79,7 +79,7 @@ def merge_mixed_keys(spark: SparkSession, data_dir: str, output: str | None = No
 def merge_three_annotations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge quality scores, abuse flags and spam flags, keeping every host that any of them knows."""
+    """Merge quality scores, abuse flags and spam flags, keeping the hosts of all three."""
     work = Workspace(spark, data_dir, output)
     lines = work.table("list_lines")
     inputs = [quality_scores(work.table("scored_pages")), abuse_flags(lines), spam_flags(lines)]

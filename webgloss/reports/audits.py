@@ -44,10 +44,8 @@ def key_audit(annotation: DataFrame, index: DataFrame, keys: Sequence[str]) -> D
         is_partly_null = F.count(values).between(1, F.count("*") - 1)
         return is_partly_null | ~F.min(values).eqNullSafe(F.max(values))
 
-    per_key = annotation.groupBy(*keys).agg(
-        F.count("*").alias("rows"),
-        any_of(varies(column(it)) for it in annotation.columns if it not in keys).alias("conflicts"),
-    )
+    differ = any_of(varies(column(name)) for name in annotation.columns if name not in keys)
+    per_key = annotation.groupBy(*keys).agg(F.count("*").alias("rows"), differ.alias("conflicts"))
     in_index = index.groupBy(*keys).agg(F.count("*").alias("index_rows"))
     has_key = all_of(F.col(key).isNotNull() for key in keys)
     return (
@@ -137,7 +135,7 @@ def annotation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_hosts(work: Workspace) -> DataFrame:
-    """One row per host with every flag of the abuse, spam, university and reliability annotations."""
+    """One row per host with all its abuse, spam, university and reliability flags."""
     lines = work.table("list_lines")
     return flags_per_host(
         [
@@ -167,13 +165,18 @@ def overlaps(flags: DataFrame) -> DataFrame:
     pairs = [list(pair) for pair in combinations_with_replacement(range(len(names)), 2)]
     first, second = F.col("pair")[0], F.col("pair")[1]
     has_first, has_second = F.get("held", first), F.get("held", second)
+    flag_a, flag_b = F.get(F.lit(names), first), F.get(F.lit(names), second)
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
         combinations.union(nothing)
         .withColumn("pair", F.explode(F.lit(pairs)))
-        .groupBy(F.get(F.lit(names), first).alias("flag_a"), F.get(F.lit(names), second).alias("flag_b"))
+        .groupBy(flag_a.alias("flag_a"), flag_b.alias("flag_b"))
         .agg(
-            F.sum(F.when(has_first & has_second, F.col("count")).otherwise(0)).alias("hosts_both"),
-            F.sum(F.when(has_first | has_second, F.col("count")).otherwise(0)).alias("hosts_either"),
+            rows_where(has_first & has_second).alias("hosts_both"),
+            rows_where(has_first | has_second).alias("hosts_either"),
         )
     )
 

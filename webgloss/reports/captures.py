@@ -116,7 +116,7 @@ def capture_byte_ranges(
 
 
 def host_languages(captures: DataFrame, selecting_scores: DataFrame, topic: str) -> DataFrame:
-    """Per host, crawl and main language with a selected capture: how many there are, of how many."""
+    """Per host, crawl and main language with selected captures: how many, and of how many."""
     main_language = empty_to_null(F.substring_index("content_languages", ",", 1))
     marked = distinct_captures(
         with_best_score(captures, selecting_scores, topic),

@@ -37,8 +37,9 @@ def tree_counts(entries: DataFrame, crawled: DataFrame) -> DataFrame:
 
 @job
 def directory_tree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the listed hosts, and those in the latest crawl, at every level of the category tree."""
+    """Count the listed hosts, and those in the latest crawl, at every level of the tree."""
     work = Workspace(spark, data_dir)
     index = work.table("host_index")
     latest = index.agg(F.max("crawl")).first()[0]
-    return tree_counts(directory(work.table("directory_lines")), index.where(F.col("crawl") == latest))
+    crawled = index.where(F.col("crawl") == latest)
+    return tree_counts(directory(work.table("directory_lines")), crawled)

@@ -1,4 +1,4 @@
-"""Sizing up the index before extracting anything: each answer takes one pass and a small shuffle."""
+"""Sizing up the index before extracting anything, each time in one pass and a small shuffle."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from webgloss.builders.directory import host_listings, host_topics
 from webgloss.operators.annotate import annotate
 from webgloss.operators.captures import capture_host, fetched_pages
-from webgloss.sources.catalog import HOST_KEY, TOPIC_SCORES
+from webgloss.sources.catalog import HOST_KEY, REGISTERED_DOMAIN, TOPIC_SCORES
 from webgloss.workspace import Workspace, job
 
 # A sketch has 2**14 entries, which gives distinct counts a standard error below 1%.
@@ -66,12 +66,13 @@ def score_thresholds(scores: DataFrame) -> DataFrame:
         value = F.col("quantiles")[position]
         return F.when(value == infinity, F.col("largest")).otherwise(value)
 
+    thresholds = (quantile(position).alias(name) for position, name in enumerate(QUANTILES))
     return (
         scores.groupBy("crawl")
         .agg(F.array(*map(summary, TOPIC_SCORES)).alias("summaries"))
         .select("crawl", F.inline("summaries"))
         .where(F.col("scores") > 0)
-        .select("crawl", "topic", "scores", *(quantile(i).alias(p) for i, p in enumerate(QUANTILES)))
+        .select("crawl", "topic", "scores", *thresholds)
     )
 
 
@@ -87,9 +88,8 @@ def heavy_domains(url_index: DataFrame, one_in: int) -> DataFrame:
     The index is stored in key order, so a domain's rows collapse to a few partial counts before
     the shuffle. That makes exact counts as cheap as a sketch would be.
     """
-    domain = "url_host_registered_domain"
-    named = url_index.where(F.col(domain).isNotNull() & F.col("crawl").isNotNull())
-    counts = named.groupBy("crawl", domain).agg(F.count("*").alias("domain_rows"))
+    named = url_index.where(F.col(REGISTERED_DOMAIN).isNotNull() & F.col("crawl").isNotNull())
+    counts = named.groupBy("crawl", REGISTERED_DOMAIN).agg(F.count("*").alias("domain_rows"))
     totals = counts.groupBy("crawl").agg(F.sum("domain_rows").alias("crawl_rows"))
     # With one entry per crawl this map is tiny, whereas a join would crowd the counts by crawl.
     total_of = totals.agg(F.map_from_entries(F.collect_list(F.struct("crawl", "crawl_rows"))))
@@ -104,7 +104,7 @@ def approx_heavy_domains(spark: SparkSession, data_dir: str, one_in: int = 200)
 
 
 def crawl_overlap(captures: DataFrame) -> DataFrame:
-    """For every two crawls, their estimated distinct URLs and the Jaccard share they have in common.
+    """For every two crawls, their estimated distinct URLs and their Jaccard similarity.
 
     The index is reduced to one theta sketch of fixed size per crawl. Only these are compared.
     """
@@ -132,5 +132,5 @@ def crawl_overlap(captures: DataFrame) -> DataFrame:
 
 @job
 def approx_crawl_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many URLs any two crawls share, and so how long a URL annotation stays useful."""
+    """Estimate how many URLs any two crawls share, and so how long a URL annotation lasts."""
     return crawl_overlap(fetched_pages(Workspace(spark, data_dir).table("url_index")))

@@ -75,7 +75,7 @@ def prominent_spam_hosts(
     crawl: str = "CRAWL-2024-33",
     rank_above: float = 5,
 ) -> DataFrame:
-    """Find the well-ranked hosts of one crawl that are on the spam list, with their link degrees."""
+    """Find the well-ranked hosts of one crawl on the spam list, with their link degrees."""
     work = Workspace(spark, data_dir, output)
     prominent = crawled_hosts(work, crawl).where(F.col("hcrank10") > rank_above)
     spam = spam_flags(work.table("list_lines")).where("wiki_spam")
@@ -114,7 +114,8 @@ def abusive_hosts(
         )
         for threat in THREATS
     )
-    threats = abuse_flags(work.table("list_lines")).select(*HOST_KEY, F.inline(F.array(*per_threat)))
+    flags = abuse_flags(work.table("list_lines"))
+    threats = flags.select(*HOST_KEY, F.inline(F.array(*per_threat)))
     listed = threats.where(F.col("on_url_feed") | F.col("on_domain_list"))
     rows = marked_hosts(work, listed, crawl).select(
         "threat", *HOST_CRAWL_KEY, "on_url_feed", "on_domain_list"

@@ -140,7 +140,8 @@ def best_hosts_per_prefix(
     index is cut to the limit first, and only those few rows are joined.
     """
     order = [F.desc("hcrank10"), *ascending(*HOST_CRAWL_KEY)]
-    matches = lookup.match_prefixes(index.select(*HOST_CRAWL_KEY, "url_host_tld", "hcrank10"), terms)
+    hosts = index.select(*HOST_CRAWL_KEY, "url_host_tld", "hcrank10")
+    matches = lookup.match_prefixes(hosts, terms)
     best = top_rows_per_key(matches, "lookup_key", limit, order).drop("place")
     with_degrees = annotate_few(best, degrees, HOST_CRAWL_KEY)
     ranked = top_rows_per_key(with_degrees, "lookup_key", limit, order + ascending(*DEGREES))

@@ -1,4 +1,4 @@
-"""Top-k reports on crawled hosts. Ties go by the other columns, so every run gives the same rows."""
+"""Top-k reports on crawled hosts. Ties go by the other columns, so all runs agree."""
 
 from __future__ import annotations
 
@@ -12,11 +12,9 @@ from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import column
 from webgloss.operators.ranking import top_rows
 from webgloss.reports.hosts import DEFAULT_CRAWL, crawled_hosts, marked_hosts
-from webgloss.sources.catalog import HOST_CRAWL_KEY, HOST_KEY
+from webgloss.sources.catalog import HOST_CRAWL_KEY, HOST_KEY, REGISTERED_DOMAIN
 from webgloss.workspace import Workspace, job
 
-REGISTERED_DOMAIN = "url_host_registered_domain"
-
 # What each optional list adds to the stack, and under which name.
 STACKED_COLUMNS = {
     "backlinks": {
@@ -49,7 +47,8 @@ def top_educational_hosts(
     work = Workspace(spark, data_dir, output)
     scores = quality_scores(work.table("scored_pages")).drop("domain")
     scored = marked_hosts(work, scores.where(F.col("quality_avg_score").isNotNull()))
-    return work.export("top_educational_hosts", top_rows(scored, limit, F.desc("quality_avg_score")))
+    best = top_rows(scored, limit, F.desc("quality_avg_score"))
+    return work.export("top_educational_hosts", best)
 
 
 @job

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.builders.abuse import FEED_OF_FLAG, listings
@@ -26,15 +28,16 @@ WARNING = {
 }
 
 
+def _verdicts(rules: Mapping[str, Sequence[str]]) -> Column:
+    return labels_where({verdict: any_of(map(F.col, flags)) for verdict, flags in rules.items()})
+
+
 def conflicts(index: DataFrame, flags: DataFrame) -> DataFrame:
     """The hosts that are both vouched for and warned against, as of their latest crawl."""
-    verdicts = (
-        labels_where({verdict: any_of(map(F.col, names)) for verdict, names in kind.items()}).alias(name)
-        for name, kind in (("vouched_by", VOUCHING), ("warned_by", WARNING))
-    )
-    disputed = flags.select(*HOST_KEY, *verdicts).where(
-        (F.size("vouched_by") > 0) & (F.size("warned_by") > 0)
+    verdicts = flags.select(
+        *HOST_KEY, _verdicts(VOUCHING).alias("vouched_by"), _verdicts(WARNING).alias("warned_by")
     )
+    disputed = verdicts.where((F.size("vouched_by") > 0) & (F.size("warned_by") > 0))
     crawled = annotate(index.select(*HOST_CRAWL_KEY, "hcrank10"), disputed, HOST_KEY, required=True)
     return keep_last(crawled, HOST_KEY, ["crawl"])
 
@@ -59,9 +62,7 @@ def nearest_listed_ancestor(index: DataFrame, listed: DataFrame) -> DataFrame:
     candidates = index.select(*HOST_CRAWL_KEY, F.explode(levels).alias("levels_up")).select(
         *HOST_CRAWL_KEY, ancestor.alias("listed_key"), "levels_up"
     )
-    matches = annotate(
-        candidates, listed, "listed_key", annotation_on=HOST_KEY, required=True
-    )
+    matches = annotate(candidates, listed, "listed_key", annotation_on=HOST_KEY, required=True)
     return keep_first(matches, HOST_CRAWL_KEY, ["levels_up"])
 
 

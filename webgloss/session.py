@@ -25,10 +25,21 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
 }
 
-# Settings that only take effect when the application starts. Beyond 2,000 shuffle partitions
-# Spark reports average block sizes, which hides skew unless outliers are recorded exactly.
+# One machine works on little data, where a partition holds up its stage long before it reaches
+# those sizes. Partitions that measure this small can also be joined by hashing, without a sort.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32MB",
+}
+
+# Settings that only take effect when the application starts.
 STARTUP_DEFAULTS = {
+    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "3",
+    # These two slow down the planning of every query, and serve interactive, shared sessions.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -37,10 +48,12 @@ STARTUP_DEFAULTS = {
 SMALL_BYTES = "spark.webgloss.smallBytes"
 ROWS_PER_TASK = "spark.webgloss.rowsPerTask"
 BROADCAST_BYTES = "spark.webgloss.broadcastBytes"
+REGROUP_BYTES = "spark.webgloss.regroupBytes"
 THRESHOLDS = {
-    SMALL_BYTES: 128 * 2**20,  # inputs stored in fewer bytes fit one task, however skewed
-    ROWS_PER_TASK: 2_000_000,  # a join key with more rows is hot
-    BROADCAST_BYTES: 256 * 2**20,  # the most that a join broadcasts, uncompressed
+    SMALL_BYTES: 16 * 2**20,  # inputs stored in fewer bytes fit one task, however skewed
+    ROWS_PER_TASK: 200_000,  # a join key with more rows is hot
+    BROADCAST_BYTES: 128 * 2**20,  # the most that a join broadcasts, uncompressed
+    REGROUP_BYTES: 8 * 2**30,  # the rows from larger inputs are gathered by folder before a write
 }
 
 
@@ -52,8 +65,14 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: dict[str, str] = RUNTIME_DEFAULTS) -> None:
+def is_single_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def apply_defaults(spark: SparkSession) -> None:
     """Fill in the settings that the session's owner has left open."""
+    defaults = RUNTIME_DEFAULTS | (SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else {})
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -74,7 +93,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="webgloss-"))
     return context.getCheckpointDir()

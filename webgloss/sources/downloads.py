@@ -10,9 +10,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from webgloss.session import materialise
-from webgloss.sources import storage
+from webgloss.sources import catalog, storage
+from webgloss.sources.formats import detect_format, read_source
 
 
 def read_directory_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -87,6 +89,22 @@ def read_source_documents(spark: SparkSession, folders: Mapping[str, str]) -> Da
     return numbered.select("document_id", "doc_kind", "file_name", "body")
 
 
+def read_records(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Any input table from files that have its columns already, such as saved API answers.
+
+    The location's suffix tells the format. JSON members go by name, and CSV fields by position.
+    """
+    if name not in catalog.SCHEMAS:
+        raise ValueError(f"unknown table {name}; choose from {', '.join(catalog.SCHEMAS)}")
+    schema, file_format = StructType.fromDDL(catalog.SCHEMAS[name]), detect_format(location)
+    options = {}
+    if file_format != "parquet":
+        options["columns"] = {field.name: field.dataType.simpleString() for field in schema}
+    if file_format in ("csv", "tsv"):
+        options["multiline"] = True
+    return read_source(spark, [location], options=options).to(schema)
+
+
 def _unescaped(uri: Column | str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 

@@ -8,9 +8,9 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from webgloss.functions.text import trim
+from webgloss.operators.columns import quoted
 from webgloss.session import scratch_folder
 from webgloss.sources import remote, storage
 from webgloss.sources.shards import find_shards, read_shards
@@ -58,7 +58,7 @@ SPARK_TYPES = {
 
 
 def detect_format(url: str) -> str:
-    """The format that a name's suffix stands for, whatever its case, compression or query string."""
+    """The format of a name's suffix, whatever its case, compression or query string."""
     match = _SUFFIX.search(url)
     return FORMAT_OF_SUFFIX[match[1].lower()] if match else "parquet"
 
@@ -124,13 +124,12 @@ def _download(spark: SparkSession, urls: Sequence[str], encoding: str) -> str:
 
 
 def _text_reader(spark: SparkSession, options: Mapping[str, Any]) -> DataFrameReader:
-    reader = spark.read.option("mode", "DROPMALFORMED" if options.get("ignore_errors") else "FAILFAST")
+    mode = "DROPMALFORMED" if options.get("ignore_errors") else "FAILFAST"
+    reader = spark.read.option("mode", mode)
     if "columns" not in options:
         return reader
-    fields = (
-        f"`{str(name).replace('`', '``')}` {_spark_type(sql_type)}"
-        for name, sql_type in options["columns"].items()
-    )
+    columns = options["columns"].items()
+    fields = (f"{quoted(str(name))} {_spark_type(sql_type)}" for name, sql_type in columns)
     return reader.schema(", ".join(fields))
 
 

@@ -37,8 +37,10 @@ def as_manifest(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
 
-def prune(manifest: DataFrame, grep: str | Sequence[str] = (), count: int | None = None) -> DataFrame:
-    """Keep the paths that contain any text of ``grep``, then the first ``count`` in sorted order."""
+def prune(
+    manifest: DataFrame, grep: str | Sequence[str] = (), count: int | None = None
+) -> DataFrame:
+    """Keep the paths that contain any text of ``grep``, then the first ``count`` by name."""
     if grep:
         manifest = manifest.where(contains_any(F.col("file_path"), as_names(grep)))
     return manifest if count is None else manifest.orderBy("file_path").limit(count)

@@ -48,7 +48,8 @@ def read_parquet_urls(
     with _open_seekable(urls[0]) as file:
         stored = pq.read_schema(file)
     in_folders = [name for name in _folder_values(urls[0]) if name not in stored.names]
-    fields = [*(f.with_nullable(True) for f in stored), *(pa.field(n, pa.string()) for n in in_folders)]
+    fields = [field.with_nullable(True) for field in stored]
+    fields += [pa.field(name, pa.string()) for name in in_folders]
     if columns is not None:
         wanted = {name.lower() for name in columns}
         fields = [field for field in fields if field.name.lower() in wanted]
@@ -56,7 +57,7 @@ def read_parquet_urls(
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(assigned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for url in _own_urls(assigned, urls):
+        for url in _own_urls(assigned):
             yield from parquet_batches(url, arrow_schema)
 
     return _one_task_each(spark, urls).mapInArrow(fetch, schema)
@@ -70,7 +71,7 @@ def copy_text_urls(spark: SparkSession, urls: Sequence[str], folder: str, encodi
     """
 
     def fetch(assigned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for url in _own_urls(assigned, urls):
+        for url in _own_urls(assigned):
             lines = _text_lines(url, encoding)
             while chunk := list(itertools.islice(lines, BATCH_ROWS)):
                 yield pa.record_batch({"value": pa.array(chunk, pa.string())})
@@ -80,11 +81,13 @@ def copy_text_urls(spark: SparkSession, urls: Sequence[str], folder: str, encodi
 
 
 def _one_task_each(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
-    return spark.range(len(urls), numPartitions=len(urls))
+    # Spark takes the size of an RDD as unknown. From a local table it would conclude that the files
+    # are as small as their URLs, and broadcast them in joins.
+    return spark.sparkContext.parallelize([(url,) for url in urls], len(urls)).toDF("url string")
 
 
-def _own_urls(assigned: Iterator[pa.RecordBatch], urls: Sequence[str]) -> Iterator[str]:
-    return (urls[number] for batch in assigned for number in batch["id"].to_pylist())
+def _own_urls(assigned: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (url for batch in assigned for url in batch["url"].to_pylist())
 
 
 def _folder_values(url: str) -> dict[str, str | None]:
@@ -131,7 +134,8 @@ def _open_seekable(url: str) -> BinaryIO:
 
 
 def _request_range(url: str, first: int, last: int):
-    return urlopen(Request(url, headers={"Range": f"bytes={first}-{last}"}), timeout=TIMEOUT_SECONDS)
+    request = Request(url, headers={"Range": f"bytes={first}-{last}"})
+    return urlopen(request, timeout=TIMEOUT_SECONDS)
 
 
 class _RangeReader(io.RawIOBase):

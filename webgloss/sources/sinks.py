@@ -1,6 +1,6 @@
 """Writing tables as Parquet, CSV, TSV and JSON Lines.
 
-Every sink writes a folder of part files in parallel, and refuses a path that already exists.
+Every sink writes a folder of part files in parallel. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -9,12 +9,14 @@ import csv
 import io
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webgloss.operators.columns import column, unique_names
+from webgloss.session import REGROUP_BYTES, threshold
 from webgloss.sources import storage
 
 # RFC 4180 quoting with nothing trimmed. Null is written as an empty field and empty text as "".
@@ -58,11 +60,14 @@ def arrange(table: DataFrame, sort_by: Order = (), folders: Sequence[str] = ())
 
     A sort ends with the number of the partition that a row comes from. This lets the range
     partitioner cut through a key, or a run of equal rows, that is too large for one task.
+
+    Without a sort, every task writes a file into each folder that it has rows for. Only with a
+    large input, and so with many tasks, is it worth a shuffle to avoid that.
     """
     if sort_by:
         numbered = table.withColumn("_origin", F.spark_partition_id())
         return numbered.orderBy(*map(column, folders), *sort_by, "_origin").drop("_origin")
-    if folders:
+    if folders and storage.input_bytes(table) >= threshold(table.sparkSession, REGROUP_BYTES):
         return table.hint("rebalance", *map(column, folders))
     return table
 
@@ -93,6 +98,24 @@ def write_parquet(
     return Written(files.select(*map(column, stored.columns)), observation.get)
 
 
+def append_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add files to a Parquet table that has no other writer."""
+    # A write that was killed leaves the files of its finished tasks here, for the next to adopt.
+    storage.set_aside(table.sparkSession, path, "_temporary")
+    arrange(table, folders=partition_by).write.partitionBy(*partition_by).parquet(path, "append")
+
+
+def relative_paths(stored: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    """The sorted paths of a stored table's files, from its partition folders down."""
+    levels = len(partition_by) + 1
+    return sorted(unquote("/".join(file.split("/")[-levels:])) for file in stored.inputFiles())
+
+
+def write_manifest(spark: SparkSession, paths: Iterable[str], manifest: str) -> None:
+    """List a table's files one per line, so that readers needn't list its folders."""
+    storage.write_text(spark, manifest, "".join(f"{path}\n" for path in paths))
+
+
 def as_flat_text(table: DataFrame) -> DataFrame:
     """Render lists (as ``[a, b]``), maps and structs as text."""
     nested = [field.name for field in table.schema if isinstance(field.dataType, _NEEDS_RENDERING)]

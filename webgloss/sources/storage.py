@@ -6,6 +6,7 @@ module that reaches into the JVM.
 
 from __future__ import annotations
 
+import gzip
 import re
 import uuid
 
@@ -18,7 +19,7 @@ _GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 # The characters that Spark percent-escapes in the name of a partition folder.
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _HIDING_PREFIX = re.compile(r"^[._]")
-_KEEP_ALL_ROWS = ("Project", "SubqueryAlias", "Union")
+_PLAIN_STEPS = ("Filter", "Project", "SubqueryAlias", "Union")
 
 
 def join(folder: str, *names: str) -> str:
@@ -83,11 +84,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file. An existing file is an error."""
+    """Create a small UTF-8 file, compressed if it ends in ``.gz``. An existing file is an error."""
+    content = text.encode("utf-8")
     files, target = _locate(spark, path)
     stream = files.create(target, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(gzip.compress(content) if path.endswith(".gz") else content)
     finally:
         stream.close()
 
@@ -121,11 +123,11 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def is_whole_scan(table: DataFrame) -> bool:
-    """Whether ``table`` has exactly the rows of its inputs, so that ``input_bytes`` sizes it."""
+def is_plain_scan(table: DataFrame) -> bool:
+    """Whether ``table`` just selects rows and columns of its inputs, and is cheap to read twice."""
 
-    def keeps_all_rows(plan) -> bool:
+    def is_plain(plan) -> bool:
         inputs = [plan.children().apply(i) for i in range(plan.children().size())]
-        return not inputs or (plan.nodeName() in _KEEP_ALL_ROWS and all(map(keeps_all_rows, inputs)))
+        return not inputs or (plan.nodeName() in _PLAIN_STEPS and all(map(is_plain, inputs)))
 
-    return keeps_all_rows(table._jdf.queryExecution().analyzed())
+    return is_plain(table._jdf.queryExecution().analyzed())

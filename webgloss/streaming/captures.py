@@ -1,4 +1,9 @@
-"""Annotating and counting captures while the files of the URL index arrive."""
+"""Annotating and counting captures while the files of the URL index arrive.
+
+A capture counts once, however late or often it arrives, so a state store would have to remember
+all of them for good. Instead, new captures are checked against a Parquet table of the earlier ones,
+of which only the batch's crawls and key range are read.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +15,10 @@ from webgloss.builders.abuse import listed_hosts
 from webgloss.operators.annotate import annotate
 from webgloss.operators.captures import capture_host
 from webgloss.session import materialise
+from webgloss.sources import sinks, storage
 from webgloss.sources.catalog import CAPTURE_ID, CAPTURE_KEY, HOST_CRAWL_KEY, HOST_KEY
 from webgloss.sources.upserts import UpsertTable
-from webgloss.streaming.capture_log import CaptureLog
+from webgloss.streaming.batches import BatchFolders
 from webgloss.streaming.running import key_span, start
 from webgloss.workspace import Workspace, job
 
@@ -24,6 +30,21 @@ DAILY_TOTALS = ("captures", "flagged_captures", "flagged_bytes")
 DAILY_SCHEMA = "crawl string, fetch_day date, " + ", ".join(f"{it} bigint" for it in DAILY_TOTALS)
 
 
+def _unseen(captures: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct captures that are not among the earlier ones."""
+    # An anti join would be planned before the distinct, and send all copies to one task.
+    marker = earlier.select(*CAPTURE_ID, F.lit(True).alias("seen"))
+    checked = annotate(captures.distinct(), marker, CAPTURE_ID)
+    return checked.where(F.col("seen").isNull()).drop("seen")
+
+
+def read_annotated(spark: SparkSession, path: str) -> DataFrame:
+    """The captures that ``start_annotating`` has stored so far."""
+    folders = [storage.literal(path)] if storage.exists(spark, path) else []
+    columns = (*CAPTURE_ID, *CAPTURE_KEY, *HOST_KEY, "hcrank10", "abuse_listed")
+    return spark.read.schema(ANNOTATED_CAPTURES).parquet(*folders).select(*columns)
+
+
 def _with_listing(captures: DataFrame, listed: DataFrame) -> DataFrame:
     return annotate(captures, listed, HOST_KEY).fillna({"abuse_listed": False})
 
@@ -32,38 +53,43 @@ def start_annotating(
     url_index: DataFrame,
     host_index: DataFrame,
     listed: DataFrame,
-    log: CaptureLog,
+    path: str,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Store each capture of a stream once, with its host's rank and whether the host is listed."""
+    """Store each capture of a stream once, with its host's rank and whether the host is listed.
+
+    A replayed batch is harmless: whatever part of it was stored before the stop counts as seen.
+    """
 
     def process(batch: DataFrame, _: int) -> None:
         span = key_span(batch, "surt_host_name")
-        ranks = host_index.where(span)
-        ranked = annotate(log.unseen(batch, span), ranks, HOST_CRAWL_KEY, "hcrank10")
-        log.add(_with_listing(ranked, listed))
+        new = _unseen(batch, read_annotated(batch.sparkSession, path).where(span))
+        ranked = annotate(new, host_index.where(span), HOST_CRAWL_KEY, "hcrank10")
+        sinks.append_parquet(_with_listing(ranked, listed), path, partition_by=["crawl"])
 
     captures = url_index.select(*CAPTURE_ID, *CAPTURE_KEY, capture_host())
-    return start(captures.writeStream.foreachBatch(process), checkpoint, interval)
+    return start(captures, process, checkpoint, interval)
 
 
 @job
 def stream_annotate_captures(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Annotate captures with host rank and abuse listing as the files of the URL index arrive."""
     work = Workspace(spark, data_dir, output)
-    log = CaptureLog(spark, work.path("annotated_captures.parquet"))
+    path = work.path("annotated_captures.parquet")
     start_annotating(
         work.stream("url_index", files_per_batch),
         work.table("host_index"),
         materialise(listed_hosts(work.table("list_lines")), "listed-hosts"),
-        log,
+        path,
         work.path("annotated_captures.checkpoint"),
     ).awaitTermination()
-    columns = (*CAPTURE_ID, *CAPTURE_KEY, *HOST_KEY, "hcrank10", "abuse_listed")
-    return log.read(ANNOTATED_CAPTURES).select(*columns)
+    return read_annotated(spark, path)
 
 
 def _day_totals(captures: DataFrame, listed: DataFrame) -> DataFrame:
@@ -93,7 +119,7 @@ def _dated_captures(url_index: DataFrame) -> DataFrame:
 def start_counting(
     url_index: DataFrame,
     listed: DataFrame,
-    counted: CaptureLog,
+    counted: BatchFolders,
     totals: UpsertTable,
     checkpoint: str,
     interval: str | None = None,
@@ -101,19 +127,22 @@ def start_counting(
     """Add each capture of a stream once to the totals of the day on which it was fetched."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The totals commit before the captures are marked as counted. After a stop in between,
-        # the replay finds its batch number in the totals and only finishes the marking.
-        counted.add(
-            counted.unseen(batch, key_span(batch, "surt_host_name")),
-            first=lambda new: totals.upsert(_day_totals(new, listed), batch_id),
-        )
+        earlier = counted.read(batch.schema, before=batch_id)
+        if batch_id > 0:
+            earlier = earlier.where(key_span(batch, "surt_host_name"))
+        # Both steps go by the batch number, so a replay repeats neither.
+        new = counted.append(_unseen(batch, earlier), batch_id)
+        totals.upsert(_day_totals(new, listed), batch_id)
 
-    return start(_dated_captures(url_index).writeStream.foreachBatch(process), checkpoint, interval)
+    return start(_dated_captures(url_index), process, checkpoint, interval)
 
 
 @job
 def stream_flagged_daily(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Monitor, day by day, how much of a running crawl comes from hosts on the abuse feeds."""
     work = Workspace(spark, data_dir, output)
@@ -122,7 +151,7 @@ def stream_flagged_daily(
     start_counting(
         work.stream("url_index", files_per_batch),
         listed,
-        CaptureLog(spark, work.path("flagged_daily.counted")),
+        BatchFolders(spark, work.path("flagged_daily.counted")),
         totals,
         work.path("flagged_daily.checkpoint"),
     ).awaitTermination()

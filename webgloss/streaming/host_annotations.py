@@ -21,7 +21,7 @@ def start_upserting(
     rows: DataFrame, table: UpsertTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert a stream of rows into a stored table, exactly once."""
-    return start(rows.writeStream.foreachBatch(table.upsert), checkpoint, interval)
+    return start(rows, table.upsert, checkpoint, interval)
 
 
 def _catch_up(rows: DataFrame, table: UpsertTable) -> DataFrame:
@@ -32,7 +32,10 @@ def _catch_up(rows: DataFrame, table: UpsertTable) -> DataFrame:
 
 @job
 def stream_quality_scores(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the page-quality annotation current while rated pages arrive.
 
@@ -51,7 +54,10 @@ def _any_flag(rows: DataFrame) -> DataFrame:
 
 @job
 def stream_abuse_flags(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the abuse annotation current while feed files arrive. A flag never turns back."""
     work = Workspace(spark, data_dir, output)

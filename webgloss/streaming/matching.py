@@ -3,21 +3,19 @@
 No pair may be lost for being late, so no row can ever be forgotten. Spark's own stream-stream join
 would keep both inputs in its state store for good, row by row, and could not split a hot key. Here
 the rows that have arrived are kept as Parquet, and each batch adds the pairs that it completes by
-two ordinary joins.
+ordinary joins.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from webgloss.operators.annotate import annotate
 from webgloss.sources import storage
 from webgloss.sources.catalog import CAPTURE_ID, CAPTURE_KEY, TOPIC_SCORES
+from webgloss.streaming.batches import BatchFolders
 from webgloss.streaming.running import key_span, start
 from webgloss.workspace import Workspace, job
 
@@ -25,39 +23,21 @@ CAPTURE_COLUMNS = (*CAPTURE_KEY, *CAPTURE_ID)
 SCORE_COLUMNS = (*CAPTURE_KEY, *TOPIC_SCORES)
 
 
-@dataclass(frozen=True)
-class BatchFolders:
-    """Rows appended to Parquet under ``path``, in one ``batch=`` folder per micro-batch."""
-
-    spark: SparkSession
-    path: str
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch unless an earlier attempt has finished doing so, and return it as stored."""
-        name = storage.partition_folder("batch", str(batch_id))
-        folder = storage.join(self.path, name)
-        if not storage.exists(self.spark, storage.join(folder, storage.SUCCESS_MARKER)):
-            storage.set_aside(self.spark, self.path, name)
-            rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(storage.literal(folder))
-
-    def read(self, schema: StructType, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those before a given one."""
-        folders = [
-            storage.literal(storage.join(self.path, name))
-            for name in storage.finished_folders(self.spark, self.path)
-            if before is None or int(name.removeprefix("batch=")) < before
-        ]
-        return self.spark.read.schema(schema).parquet(*folders)
-
-
 def _pairs(captures: DataFrame, scores: DataFrame) -> DataFrame:
     captures, scores = captures.select(*CAPTURE_COLUMNS), scores.select(*SCORE_COLUMNS)
     return annotate(captures, scores, CAPTURE_KEY, required=True)
 
 
+def _near(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return stored.where(key_span(batch, "url_surtkey"))
+
+
 def start_matching(
-    url_index: DataFrame, scores: DataFrame, matches: BatchFolders, state: str, interval: str | None = None
+    url_index: DataFrame,
+    scores: DataFrame,
+    matches: BatchFolders,
+    state: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append every pair of a capture and its scores to ``matches``, whichever of them comes first.
 
@@ -67,28 +47,31 @@ def start_matching(
     known_scores = BatchFolders(matches.spark, storage.join(state, "scores"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        is_score = F.col("is_score")
-        new_captures = known_captures.append(batch.where(~is_score).select(*CAPTURE_COLUMNS), batch_id)
-        new_scores = known_scores.append(batch.where(is_score).select(*SCORE_COLUMNS), batch_id)
+        capture_rows = batch.where(~F.col("is_score")).select(*CAPTURE_COLUMNS)
+        score_rows = batch.where(F.col("is_score")).select(*SCORE_COLUMNS)
+        new_captures = known_captures.append(capture_rows, batch_id)
+        new_scores = known_scores.append(score_rows, batch_id)
         pairs = _pairs(new_captures, new_scores)
         if batch_id > 0:
             old_captures = known_captures.read(new_captures.schema, before=batch_id)
             old_scores = known_scores.read(new_scores.schema, before=batch_id)
-            late_captures = _pairs(new_captures, old_scores.where(key_span(new_captures, "url_surtkey")))
-            late_scores = _pairs(old_captures.where(key_span(new_scores, "url_surtkey")), new_scores)
-            pairs = pairs.union(late_captures).union(late_scores)
+            pairs = pairs.union(_pairs(new_captures, _near(old_scores, new_captures)))
+            pairs = pairs.union(_pairs(_near(old_captures, new_scores), new_scores))
         matches.append(pairs, batch_id)
 
     # One query follows both sources, so that a batch number stands for a position in each.
     captures = url_index.select(*CAPTURE_COLUMNS, F.lit(False).alias("is_score"))
     keyed_scores = scores.dropna(subset=CAPTURE_KEY).withColumn("is_score", F.lit(True))
     arrivals = captures.unionByName(keyed_scores, allowMissingColumns=True)
-    return start(arrivals.writeStream.foreachBatch(process), storage.join(state, "checkpoint"), interval)
+    return start(arrivals, process, storage.join(state, "checkpoint"), interval)
 
 
 @job
 def stream_match_capture_scores(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Match captures with their topic scores when both arrive as streams, in either order."""
     work = Workspace(spark, data_dir, output)

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from webgloss.functions.text import any_of
 from webgloss.operators.columns import MAX_LABELS, collect_bounded
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Run every ``interval``, such as ``"5 minutes"``; without one, stop once caught up."""
+def start(
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Hand each micro-batch of a stream, with its number, to ``process``.
+
+    The query looks for new files every ``interval``, such as ``"5 minutes"``. Without one, it stops
+    once it has caught up.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
 
 
 def key_span(batch: DataFrame, key: str) -> Column:

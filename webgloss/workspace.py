@@ -13,9 +13,11 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from webgloss.operators.columns import as_names
+from webgloss.operators.flags import true_counts
+from webgloss.plans.specs import join_spec_text
 from webgloss.session import apply_defaults, run_together, scratch_folder
 from webgloss.sources import catalog, sinks, storage
 from webgloss.sources.settings import BuilderSettings
@@ -69,6 +71,8 @@ class Workspace:
     ) -> DataFrame:
         """Write ``<name>.parquet`` and then its report, and return the table as read back.
 
+        A table in partition folders also gets a manifest of its files, ``<name>.paths.gz``.
+
         Args:
             copies: further formats to export: ``csv``, ``tsv`` or ``json``.
             describe: gives more figures for the report, from the stored table.
@@ -80,10 +84,42 @@ class Workspace:
         path = self.path(f"{name}.parquet")
         stored, figures = sinks.write_parquet(table, path, **layout)
         log.info("wrote %s", path)
+        if folders := layout.get("partition_by"):
+            files = sinks.relative_paths(stored, folders)
+            sinks.write_manifest(self.spark, files, self.path(f"{name}.paths.gz"))
         self.copy(name, stored, as_names(copies))
         self.report(name, {**figures, **(describe(stored) if describe else {})})
         return stored
 
+    def publish_annotation(
+        self,
+        name: str,
+        table: DataFrame,
+        *,
+        url_key: str | None = None,
+        sort_by: Sequence[str] = (),
+        counts: Mapping[str, Column] | None = None,
+        **options: Any,
+    ) -> DataFrame:
+        """``publish`` a timeless annotation, ready for others to join.
+
+        It is sorted by its keys, its report counts the rows that each flag marks, and beside it
+        lies ``join_<name>_by_host.yaml``, its join spec for the host index. If it has a ``url_key``
+        column, there is also ``join_<name>_by_url.yaml`` for the URL index.
+        """
+        joins = {"host": ("surt_host_name", "surt_host_name")}
+        if url_key:
+            joins["url"] = ("url_surtkey", url_key)
+        keys = [own_key for _, own_key in joins.values()]
+        counts = {**true_counts(table), **(counts or {})}
+        stored = self.publish(name, table, sort_by=sort_by or keys, counts=counts, **options)
+
+        added = stored.drop(*keys, "url_host_tld").columns
+        for level, (index_key, own_key) in joins.items():
+            spec = join_spec_text(f"{name}.parquet", index_key, own_key, added)
+            storage.write_text(self.spark, self.path(f"join_{name}_by_{level}.yaml"), spec)
+        return stored
+
     def copy(self, name: str, table: DataFrame, formats: Sequence[str]) -> list[DataFrame]:
         """Write ``<name>.<format>`` for each text format, and return each as read back."""
         writes = [partial(sinks.write_copy, table, self.path(f"{name}.{it}"), it) for it in formats]
