@@ -1,6 +1,8 @@
 """The command line, from downloaded files to a query's CSV."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -99,3 +101,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["jobs"]) == 0
     listed = [line for line in capsys.readouterr().out.splitlines() if not line.startswith(" ")]
     assert len(listed) == len(cli.all_jobs()) and all(line.endswith(".") for line in listed)
+
+
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)`", text)) == list(cli.all_jobs())

@@ -40,6 +40,11 @@ def test_only_new_and_half_written_crawls_are_processed(spark, tiny, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == stored.count()
 
 
+def test_an_index_without_crawls_gives_an_empty_table(frame, tmp_path):
+    inputs = (frame([], name) for name in ("host_index", "link_degrees", "topic_scores"))
+    assert append_crawls(*inputs, str(tmp_path / "new")).count() == 0
+
+
 def test_neither_order_nor_replays_of_releases_matter(spark, tiny, tmp_path):
     update_latest_degrees(spark, tiny, str(tmp_path), ["CRAWL-2025-18", "CRAWL-2021-49"])
     stored = update_latest_degrees(spark, tiny, str(tmp_path))

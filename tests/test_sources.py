@@ -5,6 +5,7 @@ import gzip
 import io
 import json
 import os
+from urllib.error import HTTPError
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -195,6 +196,19 @@ def test_only_the_wanted_columns_are_fetched_from_a_web_server(monkeypatch, serv
     assert (sum(fetched) < len(content) / 10) == serves_ranges
 
 
+def test_a_busy_web_server_is_asked_again(monkeypatch):
+    statuses, pauses = [503, 429, 404, 200], []
+
+    def answer(request, timeout):
+        raise HTTPError(request.full_url, statuses.pop(0), "made up for the test", {}, None)
+
+    monkeypatch.setattr(remote, "urlopen", answer)
+    monkeypatch.setattr(remote, "sleep", pauses.append)
+    with pytest.raises(HTTPError, match="404"):
+        next(remote.parquet_batches("https://data.test/0.parquet", pa.schema({})))
+    assert pauses == [2, 4]
+
+
 def test_text_files_are_copied_from_urls_one_part_each(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("\ufeffdomain,rank\r\né.test,1\r\n".encode())
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"domain,rank\nb.test,2"))

@@ -9,6 +9,7 @@ from webgloss.builders import rated_entries, reliability, source_lists
 from webgloss.cli import all_jobs
 from webgloss.functions.name_lists import join_new_names
 from webgloss.functions.wikitext import long_mentions, plain_text, short_mentions
+from webgloss.sources.settings import BuilderSettings
 from webgloss.statements import statement
 
 EXTRACTORS = {"qaa": "sections", "qab": "template"}
@@ -99,11 +100,21 @@ def test_a_name_within_an_earlier_one_adds_nothing(frame):
     text = listing("Kalo Courier", "a.test") + listing("Kalo", "a.test")
     text += listing("Kalo", "b.test") + listing("Kalo Courier", "b.test")
     pages = frame([(1, "qab", None, "P", text)], "wiki_pages")
-    hosts = source_lists.source_lists(pages, EXTRACTORS)
+    hosts = source_lists.source_lists(pages, BuilderSettings(extractors=EXTRACTORS))
     expected = [("a.test", "Kalo Courier"), ("b.test", "Kalo; Kalo Courier")]
     assert_rows(hosts.select("domain", "source_name"), expected)
 
 
+def test_a_language_can_have_its_own_domain_pattern(frame):
+    rows = [("extractor", language, "template") for language in ("qab", "qaf")]
+    rows += [("domain_pattern", "qaf", r"site=([^|}]+)")]
+    settings = BuilderSettings.from_table(frame(rows, "builder_settings"))
+    text = "{{Source ODS|nom=Kalo|site=own.test|{{Utilisations domaine|usual.test}}}}"
+    pages = frame([(1, "qab", None, "P", text), (2, "qaf", None, "P", text)], "wiki_pages")
+    found = source_lists.listed_sources(pages, settings, "template").select("wiki_lang", "domain")
+    assert_rows(found, [("qab", "usual.test"), ("qaf", "own.test")])
+
+
 def test_names_are_joined_as_by_searching_the_text_for_each(frame):
     rng = random.Random(11)
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.functions.delimited import Layout, csv_fields, has_bad_number, typed_columns
-from webgloss.functions.text import any_of
+from webgloss.functions.text import any_of, empty_to_null
 from webgloss.operators.columns import computed
+from webgloss.sources.catalog import REGISTERED_DOMAIN
 from webgloss.workspace import Workspace, job
 
 
@@ -19,6 +20,9 @@ class ExternalList:
     domain_column: str
     has_header: bool = True
 
+    def domain(self, fields: Column) -> Column:
+        return empty_to_null(F.get(fields, list(self.layout).index(self.domain_column)))
+
     def problem(self, fields: Column) -> Column:
         """Why a record doesn't fit the layout, or null."""
         wrong_count = F.size(fields) != len(self.layout)
@@ -56,45 +60,31 @@ EXTERNAL_LISTS = {
 }
 
 
-def _records(lines: DataFrame, *names: str) -> DataFrame:
-    """The data lines of these lists with their ``fields`` and their ``problem``, if any."""
+def list_records(lines: DataFrame, *names: str) -> DataFrame:
+    """The data lines of these lists with their ``fields``, and a ``domain`` or a ``problem``."""
     name, fields = F.col("list_name"), F.col("fields")
     headed = any_of(name == it for it in names if EXTERNAL_LISTS[it].has_header)
     is_header = headed & (F.col("line_no") == 1)
     problems = (F.when(name == it, EXTERNAL_LISTS[it].problem(fields)) for it in names)
+    domains = (F.when(name == it, EXTERNAL_LISTS[it].domain(fields)) for it in names)
     data = lines.where(name.isin(*names) & (F.col("line") != "") & ~is_header)
-    split = computed(data, fields=csv_fields(F.col("line")))
-    return split.withColumn("problem", F.coalesce(*problems))
+    return (
+        computed(data, fields=csv_fields(F.col("line")))
+        .withColumn("problem", F.coalesce(*problems))
+        .withColumn("domain", F.when(F.col("problem").isNull(), F.coalesce(*domains)))
+    )
 
 
-def external_list(lines: DataFrame, name: str) -> DataFrame:
+def typed_list(records: DataFrame, name: str) -> DataFrame:
     """The valid records of one list, with its declared columns and types."""
-    valid = _records(lines, name).where(F.col("problem").isNull())
+    valid = records.where((F.col("list_name") == name) & F.col("problem").isNull())
     return valid.select(*typed_columns(F.col("fields"), EXTERNAL_LISTS[name].layout))
 
 
 def popularity_ranks(lines: DataFrame) -> DataFrame:
     """The popularity list, under the index's name for a registered domain."""
-    return external_list(lines, "popularity").select(
-        F.col("domain").alias("url_host_registered_domain"), F.col("rank").alias("popularity_rank")
-    )
-
-
-def checked_records(lines: DataFrame) -> DataFrame:
-    """Every data line of every list: its fields and domain, or else what is wrong with it."""
-    values = F.transform("fields", lambda field: F.when(field != "", field))
-    domains = (
-        F.when(
-            F.col("list_name") == name,
-            F.get("field_values", list(listed.layout).index(listed.domain_column)),
-        )
-        for name, listed in EXTERNAL_LISTS.items()
-    )
-    return (
-        _records(lines, *EXTERNAL_LISTS)
-        .withColumn("field_values", F.when(F.col("problem").isNull(), values))
-        .withColumn("domain", F.coalesce(*domains))
-        .drop("fields")
+    return typed_list(list_records(lines, "popularity"), "popularity").select(
+        F.col("domain").alias(REGISTERED_DOMAIN), F.col("rank").alias("popularity_rank")
     )
 
 
@@ -102,10 +92,11 @@ def checked_records(lines: DataFrame) -> DataFrame:
 def read_external_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check the six external lists line by line, and quarantine the lines that don't fit."""
     work = Workspace(spark, data_dir, output)
-    records = checked_records(work.table("list_lines"))
+    records = list_records(work.table("list_lines"), *EXTERNAL_LISTS)
     work.publish(
         "quarantined_lines",
-        records.where(F.col("problem").isNotNull()).drop("field_values", "domain"),
+        records.where(F.col("problem").isNotNull()).drop("fields", "domain"),
         counts={name: F.count_if(F.col("list_name") == name) for name in EXTERNAL_LISTS},
     )
-    return records.select("line_id", "list_name", "domain", "field_values", "problem")
+    values = F.when(F.col("problem").isNull(), F.transform("fields", empty_to_null))
+    return records.select("line_id", "list_name", "domain", values.alias("field_values"), "problem")

@@ -5,7 +5,7 @@ These lists carry no comparable ratings. Each language's layout is named in the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +13,24 @@ from pyspark.sql import functions as F
 
 from webgloss.functions.keys import without_www
 from webgloss.functions.name_lists import join_new_names
-from webgloss.functions.text import UNICODE, all_matches, first_match, let, pieces_after, trim
+from webgloss.functions.text import (
+    UNICODE,
+    all_matches,
+    first_match,
+    let,
+    look_up,
+    pieces_after,
+    trim,
+)
 from webgloss.functions.wikitext import long_mentions
 from webgloss.operators.columns import distinct_labels, with_host_key
 from webgloss.operators.ranking import keep_first
+from webgloss.sources.settings import BuilderSettings
 from webgloss.workspace import Workspace, job
 
+# What an ``extractor`` setting can name. A language with any other value is skipped.
+LAYOUTS = ("template", "sections")
+
 # The markup that entries are found by, and the names of entries that have none.
 TEMPLATE_START = r"\{\{Source ODS"
 TEMPLATE_NAME = UNICODE + r"\|nom\s*=\s*(.+?)(?:\n|\|)"
@@ -43,7 +55,7 @@ def _listed_under(name: Column, domains: Column) -> Column:
     return let(name, pairs)
 
 
-def template_sources(wikitext: Column, domain_pattern: str = TEMPLATE_DOMAIN) -> Column:
+def template_sources(wikitext: Column, domain_pattern: Column) -> Column:
     """Every domain in every source template of a page, under the template's name."""
 
     def tidy(domain: Column) -> Column:
@@ -87,17 +99,15 @@ def _first_mentions(mentions: Column) -> Column:
     return F.array_sort(firsts, lambda a, b: a["position"] - b["position"])["mention"]
 
 
-# The layouts that an ``extractor`` setting can name. Each maps a page's text to its sources.
-EXTRACTORS: dict[str, Callable[[Column], Column]] = {
-    "template": template_sources,
-    "sections": section_sources,
-}
-
-
-def listed_sources(pages: DataFrame, extractors: Mapping[str, str], layout: str) -> DataFrame:
+def listed_sources(pages: DataFrame, settings: BuilderSettings, layout: str) -> DataFrame:
     """The numbered entries on the pages of all the languages that have this layout."""
-    languages = [language for language, name in extractors.items() if name == layout]
-    entries = F.posexplode(EXTRACTORS[layout](F.col("wikitext"))).alias("position", "entry")
+    languages = [language for language, name in settings.extractors.items() if name == layout]
+    if layout == "template":
+        own = look_up(F.col("wiki_lang"), settings.domain_patterns)
+        sources = template_sources(F.col("wikitext"), F.coalesce(own, F.lit(TEMPLATE_DOMAIN)))
+    else:
+        sources = section_sources(F.col("wikitext"))
+    entries = F.posexplode(sources).alias("position", "entry")
     return (
         pages.where(F.col("wiki_lang").isin(languages))
         .select("wiki_lang", "wiki_page", "page_ord", entries)
@@ -106,19 +116,19 @@ def listed_sources(pages: DataFrame, extractors: Mapping[str, str], layout: str)
     )
 
 
-def _keyed_entries(pages: DataFrame, extractors: Mapping[str, str]) -> DataFrame:
-    entries = reduce(DataFrame.union, (listed_sources(pages, extractors, it) for it in EXTRACTORS))
+def _keyed_entries(pages: DataFrame, settings: BuilderSettings) -> DataFrame:
+    entries = reduce(DataFrame.union, (listed_sources(pages, settings, it) for it in LAYOUTS))
     return with_host_key(entries)
 
 
-def source_lists(pages: DataFrame, extractors: Mapping[str, str]) -> DataFrame:
+def source_lists(pages: DataFrame, settings: BuilderSettings) -> DataFrame:
     """One row per host and language: its first listing, and all the names it is listed under.
 
     A later name is added only if it isn't part of the text so far. A repeated name never is, so
     only the first use of each name is gathered.
     """
     group, order = ["surt_host_name", "wiki_lang"], ["page_ord", "entry_no"]
-    first_uses = keep_first(_keyed_entries(pages, extractors), [*group, "source_name"], order)
+    first_uses = keep_first(_keyed_entries(pages, settings), [*group, "source_name"], order)
     hosts = first_uses.groupBy(*group).agg(
         F.min_by(F.struct("domain", "wiki_page"), F.struct(*order)).alias("first"),
         F.sort_array(F.collect_list(F.struct(*order, "source_name")))["source_name"].alias("names"),
@@ -129,7 +139,7 @@ def source_lists(pages: DataFrame, extractors: Mapping[str, str]) -> DataFrame:
 
 def _extract(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     work = Workspace(spark, data_dir)
-    entries = listed_sources(work.table("wiki_pages"), work.settings.extractors, layout)
+    entries = listed_sources(work.table("wiki_pages"), work.settings, layout)
     return entries.drop("wiki_lang", "wiki_page")
 
 
@@ -149,7 +159,7 @@ def extract_section_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hosts that each language's source lists name."""
     work = Workspace(spark, data_dir)
-    entries = _keyed_entries(work.table("wiki_pages"), work.settings.extractors)
+    entries = _keyed_entries(work.table("wiki_pages"), work.settings)
     return entries.groupBy("wiki_lang").agg(F.count_distinct("surt_host_name").alias("hosts"))
 
 
@@ -163,14 +173,14 @@ def build_source_lists_intl(
 ) -> DataFrame:
     """Publish a host annotation of the sources listed in each language, or in just one."""
     work = Workspace(spark, data_dir, output)
-    pages, extractors = work.table("wiki_pages"), work.settings.extractors
+    pages = work.table("wiki_pages")
     if language:
         pages = pages.where(F.col("wiki_lang") == language)
     languages = distinct_labels(pages, "wiki_lang")
-    built = [it for it in languages if extractors.get(it) in EXTRACTORS]
+    built = [it for it in languages if work.settings.extractors.get(it) in LAYOUTS]
     return work.publish_annotation(
         "source_lists_intl",
-        source_lists(pages, extractors),
+        source_lists(pages, work.settings),
         sort_by=["wiki_lang", "surt_host_name"],
         counts={f"hosts_in_{it}": F.count_if(F.col("wiki_lang") == it) for it in built},
         describe=lambda _: {"skipped_languages": [it for it in languages if it not in built]},

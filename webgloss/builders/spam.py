@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webgloss.builders import abuse, external_lists
+from webgloss.builders import abuse
+from webgloss.builders.external_lists import EXTERNAL_LISTS, list_records
 from webgloss.functions import blocklist_patterns as patterns
 from webgloss.functions.keys import has_host_key
 from webgloss.functions.text import trim
@@ -51,7 +52,7 @@ def _listed_domains(expanded: DataFrame) -> DataFrame:
 
 def known_domains(lines: DataFrame) -> DataFrame:
     """The distinct domains that the rankings, registries and abuse feeds show to exist."""
-    ranked = external_lists.checked_records(lines).select(F.lower(trim("domain")).alias("domain"))
+    ranked = list_records(lines, *EXTERNAL_LISTS).select(F.lower(trim("domain")).alias("domain"))
     named = ranked.union(abuse.listings(lines).select("domain"))
     checked = computed(named.distinct(), valid=_is_domain(F.col("domain")))
     return checked.where("valid").drop("valid")

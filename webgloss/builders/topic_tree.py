@@ -67,9 +67,7 @@ class TopicTree:
         return self._members.where(F.col("ns") == ARTICLE).drop("ns")
 
     def _links(self, skipped: Collection[str]) -> DataFrame:
-        is_skipped = (F.col("wiki") == ENGLISH) & F.col("title").isin(*skipped)
-        links = self._members.where((F.col("ns") == SUBCATEGORY) & ~is_skipped)
-        return reusable(links.select(*NODE, F.col("title").alias("child")), "category-links")
+        return reusable(_subcategory_links(self._members, skipped), "category-links")
 
     def curated_starts(self) -> DataFrame:
         """The ``(topic, en_title)`` of the curated categories."""
@@ -117,8 +115,9 @@ class TopicTree:
         translated = self.translations().select(*NODE, "topic")
         is_skipped = (F.col("wiki") == ENGLISH) & F.col("category").isin(*self.skipped)
         starts = _in_english(self.branches()).union(translated.where(~is_skipped))
-        labelled = starts.withColumnRenamed("topic", "label")
-        reached = graph.reach_by_nearest_start(labelled, self._links(self.skipped))
+        members = wiki_responses.category_members(self.responses)
+        links = materialise(_subcategory_links(members, self.skipped), "category-links")
+        reached = graph.reach_by_nearest_start(starts.withColumnRenamed("topic", "label"), links)
         return reached.withColumnRenamed("label", "topic")
 
     def articles_in(self, categories: DataFrame) -> DataFrame:
@@ -140,6 +139,12 @@ class TopicTree:
         return article_topics(annotate(articles, starts, NODE, "topic", required=True))
 
 
+def _subcategory_links(members: DataFrame, skipped: Collection[str]) -> DataFrame:
+    is_skipped = (F.col("wiki") == ENGLISH) & F.col("title").isin(*skipped)
+    links = members.where((F.col("ns") == SUBCATEGORY) & ~is_skipped)
+    return links.select(*NODE, F.col("title").alias("child"))
+
+
 def article_topics(articles: DataFrame) -> DataFrame:
     """Each article's topics once, however many of its categories have them."""
     return articles.select("wiki", "title", "topic").distinct()

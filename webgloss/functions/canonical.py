@@ -29,6 +29,8 @@ SESSION_PARAMETER = (
 )
 SESSION_IN_PATH = r";jsessionid=[0-9a-z]{32}|/\((?:[0-9a-z]{24}|(?:[a-z]\([0-9a-z]{24}\))++)\)"
 
+# Most paths have no query, escape or dot segment, and need none of the costly steps.
+_PLAIN_PATH = r"^(?:/[\w~-][\w.~-]*+)*+/?\z"
 _PRINTABLE_ASCII = r"(?i:2[1-9a-f]|[3-6][0-9a-f]|7[0-9a-e])"
 
 
@@ -71,6 +73,11 @@ def _ascii_host(name: Column) -> Column:
 def canonical_path_and_query(url: Column) -> Column:
     """The archive-style path and query of a tidy URL."""
     written = keys.path_and_query(url)
+    simplified = F.concat(F.lit("/"), F.btrim(F.lower(written), F.lit("/")))
+    return F.when(written.rlike(_PLAIN_PATH), simplified).otherwise(_resolved(written))
+
+
+def _resolved(written: Column) -> Column:
     path = let(F.substring_index(written, "?", 1), _normal_escapes)
     query = let(F.regexp_extract(written, r"(?s)\?(.*)", 1), _normal_escapes)
 

@@ -53,7 +53,7 @@ def first_parts(text: Text, separator: str, count: Column) -> Column:
     return F.call_function("substring_index", text, F.lit(separator), count)
 
 
-def all_matches(text: Text, pattern: str, group: int = 1) -> Column:
+def all_matches(text: Text, pattern: Column | str, group: int = 1) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 

@@ -10,66 +10,75 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
 from webgloss.operators.ranking import keep_first
-from webgloss.session import materialise, reusable
+from webgloss.session import reusable, scratch_folder
+from webgloss.sources import storage
+from webgloss.sources.sinks import write_parquet
 
 NODE = ["wiki", "category"]
 
-# How many levels an unlimited walk advances before it stores its progress.
-LEVELS_PER_STRIDE = 3
-
 
 def reach_by_label(starts: DataFrame, links: DataFrame, max_depth: int) -> DataFrame:
     """Every category that each label reaches within ``max_depth``, with its smallest ``depth``."""
-    levels = _levels(starts, links, range(1, max_depth + 1), DataFrame.distinct)
+    levels = _levels(starts, links, max_depth, DataFrame.distinct)
     return levels.groupBy(*NODE, "label").agg(F.min("depth").alias("depth"))
 
 
 def reach_by_smallest_label(starts: DataFrame, links: DataFrame, max_depth: int) -> DataFrame:
     """Each category within ``max_depth`` once, with the smallest label that reaches it."""
-    levels = _levels(starts, links, range(1, max_depth + 1), _smallest_label)
+    levels = _levels(starts, links, max_depth, _smallest_label)
     return keep_first(levels, NODE, ["label", "depth"])
 
 
 def reach_by_nearest_start(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Each reachable category once, however deep, with its nearest start's label.
 
-    Of equally near starts the smallest label wins. Only newly reached categories are stored after
-    each stride, so the lineage stays short and nothing is written twice.
+    Of equally near starts the smallest label wins. Each level's newly reached categories are
+    stored, so the lineage stays short and nothing is written twice.
     """
-    seen, frontier, depth = None, starts, 1
-    while True:
-        depths = range(depth, depth + LEVELS_PER_STRIDE + 1)
-        reached = keep_first(
-            _levels(frontier, links, depths, _smallest_label), NODE, ["depth", "label"]
-        )
-        if seen is not None:
-            reached = reached.join(seen.select(*NODE), NODE, "left_anti")
-        reached = materialise(reached, "walk")
-        seen = reached if seen is None else seen.unionByName(reached)
-        depth = depths[-1]
-        frontier = reached.where(F.col("depth") == depth)
-        if frontier.isEmpty():
+    spark, reached = links.sparkSession, _smallest_label(starts)
+    folder = scratch_folder(spark, "walk")
+    for depth in count(1):
+        frontier, figures = write_parquet(reached, storage.join(folder, f"depth={depth}"))
+        storage.remove_on_exit(spark, folder)
+        seen = spark.read.schema(frontier.schema).parquet(storage.literal(folder))
+        if not figures["rows"]:
             return seen
+        reached = _new_arrivals(_follow(frontier, links), seen)
+
+
+def _new_arrivals(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
+    """One aggregation both merges the arriving paths and tells which of them end somewhere new."""
+    merged = (
+        arrivals.unionByName(seen.drop("label"), allowMissingColumns=True)
+        .groupBy(*NODE)
+        .agg(F.min("label").alias("label"), F.min("depth").alias("depth"))
+    )
+    return merged.where(F.col("depth").isNull()).drop("depth")
 
 
 def _smallest_label(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy(*NODE).agg(F.min("label").alias("label"))
 
 
+def _follow(frontier: DataFrame, links: DataFrame) -> DataFrame:
+    """The children of the frontier's categories, once for each label that comes down a link."""
+    followed = annotate(links, frontier, NODE, "label", required=True)
+    return followed.select("wiki", F.col("child").alias("category"), "label")
+
+
 def _levels(
-    starts: DataFrame, links: DataFrame, depths: range, merge: Callable[[DataFrame], DataFrame]
+    starts: DataFrame, links: DataFrame, max_depth: int, merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """For each depth, the categories at the end of a path of exactly that length."""
     frontiers = [reusable(merge(starts.select(*NODE, "label")), "frontier")]
-    for _ in depths[1:]:
-        followed = annotate(links, frontiers[-1], NODE, "label", required=True)
-        arrivals = followed.select("wiki", F.col("child").alias("category"), "label")
-        frontiers.append(reusable(merge(arrivals), "frontier"))
-    levels = (level.withColumn("depth", F.lit(depth)) for depth, level in zip(depths, frontiers))
+    while len(frontiers) < max_depth:
+        frontiers.append(reusable(merge(_follow(frontiers[-1], links)), "frontier"))
+    levels = (it.withColumn("depth", F.lit(depth)) for depth, it in enumerate(frontiers, start=1))
     return reduce(DataFrame.unionByName, levels)

@@ -48,15 +48,12 @@ def measure(table: DataFrame, keys: Sequence[str]) -> Size:
     is_sampled = F.rand(seed=0) * rows_per_task < sampled_per_task
     fields = [T.StructField(f"key{i}", table.schema[it].dataType) for i, it in enumerate(keys)]
     key = F.struct(*map(column, keys)).cast(T.StructType(fields))
-    sums = [F.sum(name).alias(name) for name in ("rows", "bytes")]
     groups = (
         table.select(F.when(is_sampled, key), F.lit(1), _row_bytes(table))
         .toDF("_hot", "rows", "bytes")
-        .groupBy("_hot")
-        .agg(*sums)
-        .withColumn("_hot", F.when(F.col("rows") > sampled_per_task, F.col("_hot")))
         .rollup("_hot")
-        .agg(*sums)
+        .agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+        .where(F.col("_hot").isNull() | (F.col("rows") > sampled_per_task))
     )
     found = groups.orderBy(F.desc("rows")).limit(_MAX_HOT_KEYS).toArrow()
     # The largest group of a rollup is its grand total.

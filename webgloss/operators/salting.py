@@ -11,16 +11,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from webgloss.functions.text import all_of
 from webgloss.operators.columns import column
 
-_HASHABLE = (T.StringType, T.NumericType, T.TimestampType, T.TimestampNTZType)
-
 
 class Side(NamedTuple):
-    """One table of a join, its key columns, and its measured hot keys if it has any."""
+    """One table of a join, its key columns, and its measured hot keys if it has any.
+
+    A table with hot keys must come straight from files, without a shuffle on the way.
+    """
 
     table: DataFrame
     keys: Sequence[str]
@@ -55,16 +55,15 @@ def salted_join(left_side: Side, right_side: Side, how: str) -> DataFrame:
 def _dealt(table: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
     """Give each row of a hot key one of its shares, and all other rows share 0.
 
-    The share depends on the row's values and on its partition, which spreads exact copies too.
-    Unlike a random number or a row number, both are the same when a task is run again. Null keys
-    are dealt like any other, since an outer join has to carry them along.
+    Rows are dealt in turn, which spreads exact copies too. A scan reads its rows in the same order
+    every time, so a task that is run again deals them the same way. Null keys are dealt like any
+    other, since an outer join has to carry them along.
     """
-    values = [column(f.name) for f in table.schema if isinstance(f.dataType, _HASHABLE)]
     is_hot = all_of(column(key).eqNullSafe(_hot(i)) for i, key in enumerate(keys))
     return (
-        table.withColumn(name, F.spark_partition_id())
+        table.withColumn(name, F.monotonically_increasing_id())
         .join(F.broadcast(hot), is_hot, "left")
-        .withColumn(name, F.zeroifnull(F.pmod(F.xxhash64(name, *values), "_shares")))
+        .withColumn(name, F.zeroifnull(F.col(name) % F.col("_shares")))
         .drop(*hot.columns)
     )
 

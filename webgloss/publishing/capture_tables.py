@@ -73,7 +73,8 @@ def domain_scores(captures: DataFrame, scores: DataFrame, topic: str, above: flo
     """Per registered domain and crawl: its distinct captures, and how they score for a topic."""
     score, group = f"topic_{topic}", (REGISTERED_DOMAIN, "crawl")
     named = captures.where(F.col(REGISTERED_DOMAIN).isNotNull())
-    scored = distinct_captures(with_best_score(named, scores, score), *group, score)
+    once = distinct_captures(named, *CAPTURE_KEY, REGISTERED_DOMAIN)
+    scored = with_best_score(once, scores, score)
     return scored.groupBy(*group).agg(
         F.count("*").alias("captures"),
         F.count(score).alias("scored_captures"),

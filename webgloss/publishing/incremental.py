@@ -18,6 +18,7 @@ from webgloss.operators.columns import as_names, distinct_labels
 from webgloss.session import run_together
 from webgloss.sources import storage
 from webgloss.sources.catalog import DEGREES, HOST_CRAWL_KEY, HOST_KEY, TOPIC_SCORES
+from webgloss.sources.shards import read_folders
 from webgloss.sources.upserts import UpsertTable
 from webgloss.workspace import Workspace, job
 
@@ -52,9 +53,7 @@ def append_crawls(index: DataFrame, degrees: DataFrame, scores: DataFrame, path:
     run_together(spark, [partial(store, crawl, folder) for crawl, folder in missing.items()])
 
     schema = annotated_hosts(*inputs, prepare=False).schema
-    stored = (storage.join(path, folder) for folder in storage.finished_folders(spark, path))
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*map(storage.literal, stored)).select(schema.names)
+    return read_folders(spark, path, storage.finished_folders(spark, path), schema)
 
 
 @job

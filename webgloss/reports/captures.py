@@ -118,15 +118,12 @@ def capture_byte_ranges(
 def host_languages(captures: DataFrame, selecting_scores: DataFrame, topic: str) -> DataFrame:
     """Per host, crawl and main language with selected captures: how many, and of how many."""
     main_language = empty_to_null(F.substring_index("content_languages", ",", 1))
-    marked = distinct_captures(
-        with_best_score(captures, selecting_scores, topic),
-        capture_host(),
-        "crawl",
-        F.coalesce(main_language, F.lit("unknown")).alias("lang"),
-        F.col(topic).isNotNull().alias("selected"),
-    )
-    counted = marked.groupBy(*HOST_CRAWL_KEY, "lang").agg(
-        F.count_if("selected").alias("selected_captures"), F.count("*").alias("captures")
+    lang = F.coalesce(main_language, F.lit("unknown")).alias("lang")
+    once = distinct_captures(captures, *CAPTURE_KEY, lang)
+    counted = (
+        with_best_score(once, selecting_scores, topic)
+        .groupBy(capture_host(), "crawl", "lang")
+        .agg(F.count(topic).alias("selected_captures"), F.count("*").alias("captures"))
     )
     of_host = F.sum("captures").over(Window.partitionBy(*HOST_CRAWL_KEY))
     shares = counted.withColumn("lang_share", F.col("captures") / of_host)

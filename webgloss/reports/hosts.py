@@ -24,6 +24,7 @@ from webgloss.functions.text import contains_any, labels_where
 from webgloss.operators.annotate import annotate, annotate_few
 from webgloss.operators.captures import HIGH_SCORE
 from webgloss.operators.columns import as_names
+from webgloss.session import reusable
 from webgloss.sources.catalog import DEGREES, HOST_CRAWL_KEY, HOST_KEY, TOPIC_SCORES
 from webgloss.workspace import Workspace, job
 
@@ -181,7 +182,9 @@ def university_hosts(
     work = Workspace(spark, data_dir, output)
     annotation = universities(work.table("source_documents"))
     details = annotation.select(*HOST_KEY, "university_name", "country", "in_registry")
-    return work.export("university_hosts", marked_hosts(work, details, crawl), sort_by=HOST_KEY)
+    # A sort samples its input first, which would scan the index a second time.
+    rows = reusable(marked_hosts(work, details, crawl), "university-hosts")
+    return work.export("university_hosts", rows, sort_by=HOST_KEY)
 
 
 @job
@@ -200,7 +203,7 @@ def categorised_hosts(spark: SparkSession, data_dir: str, output: str | None = N
 def listed_source_hosts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the crawled hosts on other-language source lists, once per crawl and language."""
     work = Workspace(spark, data_dir, output)
-    listed = source_lists(work.table("wiki_pages"), work.settings.extractors).drop("wiki_page")
+    listed = source_lists(work.table("wiki_pages"), work.settings).drop("wiki_page")
     return work.export("listed_source_hosts", marked_hosts(work, listed))
 
 

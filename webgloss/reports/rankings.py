@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webgloss.builders.external_lists import EXTERNAL_LISTS, external_list, popularity_ranks
+from webgloss.builders.external_lists import (
+    EXTERNAL_LISTS,
+    list_records,
+    popularity_ranks,
+    typed_list,
+)
 from webgloss.builders.quality import quality_scores
 from webgloss.builders.universities import universities
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import column
+from webgloss.operators.joins import thinned_for
 from webgloss.operators.ranking import top_rows
 from webgloss.reports.hosts import DEFAULT_CRAWL, crawled_hosts, marked_hosts
+from webgloss.session import materialise, reusable
 from webgloss.sources.catalog import HOST_CRAWL_KEY, HOST_KEY, REGISTERED_DOMAIN
 from webgloss.workspace import Workspace, job
 
@@ -83,13 +90,18 @@ def stacked_lists(index: DataFrame, lines: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` rows with the largest popularity rank number, with all six lists joined on.
 
     The five optional lists never remove a row and only break ties, so they are joined after a
-    first cut to the limit.
+    first cut to the limit. They are parsed in one pass, which keeps just the remaining domains.
     """
     least_popular = F.desc("popularity_rank")
     ranks = popularity_ranks(lines).where(F.col("popularity_rank") > 0)
     rows = top_rows(annotate(index, ranks, REGISTERED_DOMAIN, required=True), limit, least_popular)
+    rows = reusable(rows, "least-popular")
+    records = list_records(lines, *STACKED_COLUMNS).select(
+        "list_name", "fields", "problem", F.col("domain").alias(REGISTERED_DOMAIN)
+    )
+    records = materialise(thinned_for(records, rows, [REGISTERED_DOMAIN]), "stacked-lists")
     for name, columns in STACKED_COLUMNS.items():
-        listed = external_list(lines, name).select(
+        listed = typed_list(records, name).select(
             column(EXTERNAL_LISTS[name].domain_column).alias(REGISTERED_DOMAIN),
             *(column(source).alias(target) for source, target in columns.items()),
         )

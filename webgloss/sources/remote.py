@@ -14,7 +14,9 @@ import itertools
 import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from time import sleep
 from typing import BinaryIO
+from urllib.error import HTTPError
 from urllib.parse import quote, unquote, urlsplit
 from urllib.request import Request, url2pathname, urlopen
 
@@ -28,6 +30,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 120
+# A busy server is asked again after each of these pauses, in seconds.
+RETRY_PAUSES = (2, 4, 8, 16, 32, 64)
+BUSY_STATUSES = (429, 500, 502, 503, 504)
 BATCH_ROWS = 20_000
 _DECOMPRESSORS = {".gz": gzip.open, ".bz2": bz2.open}
 
@@ -116,7 +121,7 @@ def parquet_batches(url: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
 
 def _text_lines(url: str, encoding: str) -> Iterator[str]:
     suffix = "." + urlsplit(url).path.rpartition(".")[2].lower()
-    with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
+    with _request(Request(url)) as response:
         content = _DECOMPRESSORS[suffix](response) if suffix in _DECOMPRESSORS else response
         for line in io.TextIOWrapper(content, encoding, errors="replace", newline="\n"):
             yield line.removesuffix("\n")
@@ -134,7 +139,17 @@ def _open_seekable(url: str) -> BinaryIO:
 
 
 def _request_range(url: str, first: int, last: int):
-    request = Request(url, headers={"Range": f"bytes={first}-{last}"})
+    return _request(Request(url, headers={"Range": f"bytes={first}-{last}"}))
+
+
+def _request(request: Request):
+    for pause in RETRY_PAUSES:
+        try:
+            return urlopen(request, timeout=TIMEOUT_SECONDS)
+        except HTTPError as error:
+            if error.code not in BUSY_STATUSES:
+                raise
+        sleep(pause)
     return urlopen(request, timeout=TIMEOUT_SECONDS)
 
 

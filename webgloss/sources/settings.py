@@ -20,12 +20,15 @@ class BuilderSettings:
         curated: website topics and the English category that defines each.
         skipped: categories that the topic walk stays out of, and why.
         extractors: wiki languages and how their source lists are laid out.
+        domain_patterns: wiki languages whose templates name a domain in their own way, and a
+            regular expression that captures it.
     """
 
     languages: dict[str, str] = field(default_factory=dict)
     curated: dict[str, str] = field(default_factory=dict)
     skipped: dict[str, str] = field(default_factory=dict)
     extractors: dict[str, str] = field(default_factory=dict)
+    domain_patterns: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> BuilderSettings:
@@ -35,4 +38,10 @@ class BuilderSettings:
         def of_kind(wanted: str) -> dict[str, str]:
             return {name: value for kind, name, value in rows if kind == wanted}
 
-        return cls(of_kind("language"), of_kind("curated"), of_kind("skip"), of_kind("extractor"))
+        return cls(
+            languages=of_kind("language"),
+            curated=of_kind("curated"),
+            skipped=of_kind("skip"),
+            extractors=of_kind("extractor"),
+            domain_patterns=of_kind("domain_pattern"),
+        )

@@ -70,6 +70,15 @@ def read_by_name(spark: SparkSession, location: str) -> DataFrame:
     return read_shards(spark, find_shards(spark, location), by_name=True)
 
 
+def read_folders(
+    spark: SparkSession, path: str, names: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """Just these ``name=value`` folders of a table. Without any, the table is empty."""
+    options = {"basePath": path} if names else {}
+    folders = (storage.literal(storage.join(path, name)) for name in names)
+    return spark.read.schema(schema).options(**options).parquet(*folders).select(schema.names)
+
+
 def _partition_layout(file: str) -> tuple[str | None, tuple[str, ...]]:
     """The folder above a file's ``name=value`` folders, and those names."""
     match = _PARTITIONED_PATH.fullmatch(file)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from webgloss.sources import storage
+from webgloss.sources.shards import read_folders
 
 
 @dataclass(frozen=True)
@@ -24,17 +25,11 @@ class BatchFolders:
         if not storage.exists(self.spark, storage.join(folder, storage.SUCCESS_MARKER)):
             storage.set_aside(self.spark, self.path, name)
             rows.write.partitionBy("crawl").parquet(folder)
-        return self._scan([name], rows.schema)
+        return read_folders(self.spark, self.path, [name], rows.schema)
 
     def read(self, schema: StructType, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those before a given one."""
         names = storage.finished_folders(self.spark, self.path)
         if before is not None:
             names = [name for name in names if int(name.removeprefix("batch=")) < before]
-        return self._scan(names, schema)
-
-    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
-        options = {"basePath": self.path} if names else {}
-        folders = (storage.literal(storage.join(self.path, name)) for name in names)
-        reader = self.spark.read.schema(schema).options(**options)
-        return reader.parquet(*folders).select(schema.names)
+        return read_folders(self.spark, self.path, names, schema)
