@@ -106,7 +106,8 @@ def nested_loop_join(left, right, how):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
-def test_salting_changes_no_join(frame, as_if_large, how):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_salting_changes_no_join(frame, settings, as_if_large, how, broadcast_bytes):
     rng = random.Random(5)
 
     def side(*hot_keys):
@@ -116,13 +117,9 @@ def test_salting_changes_no_join(frame, as_if_large, how):
         return rows
 
     left, right = side("both", "L", "only-left", None), side("both", "R", "only-right", None)
-    joined = equi_join(
-        frame(left, "a string, b int, x int"),
-        frame(right, "c string, d int, y int"),
-        ["a", "b"],
-        ["c", "d"],
-        how,
-    )
+    tables = frame(left, "a string, b int, x int"), frame(right, "c string, d int, y int")
+    with settings({session.BROADCAST_BYTES: broadcast_bytes}):
+        joined = equi_join(*tables, ["a", "b"], ["c", "d"], how, measure_left=True)
     assert "_right_share" in executed_plan(joined)
     assert_rows(joined, nested_loop_join(left, right, how))
 
@@ -148,6 +145,15 @@ def test_a_hot_annotation_key_is_spread_over_tasks(spark, stored, settings, as_i
         assert largest_task_share(annotate(index, annotation, "key")) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "outer"])
+def test_a_merge_spreads_exact_copies_over_tasks(spark, stored, settings, as_if_large, how):
+    copies = stored(skewed_keys(spark, 30_000).withColumn("text", F.lit("same")).coalesce(1))
+    other = stored(spark.range(30_000).toDF("key"))
+    values = {session.ROWS_PER_TASK: 200, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(values):
+        assert largest_task_share(merge([copies, other], "key", how)) < 0.2
+
+
 def test_a_hot_index_key_is_split_even_against_an_aggregate(spark, stored, settings, as_if_large):
     values = {
         session.BROADCAST_BYTES: 0,

@@ -24,7 +24,8 @@ def _host_entries(pages: DataFrame) -> DataFrame:
     entries = rated_entries.first_entries(rated_entries.all_entries(pages).drop("summary"))
     return entries.withColumn("domain", F.explode_outer("domains")).select(
         F.coalesce(keys.without_www(F.lower("domain")), F.lit("")).alias("host_name"),
-        F.struct("page_ord", "entry_no").alias("position"),
+        "page_ord",
+        "entry_no",
         *_FACTS,
     )
 
@@ -32,22 +33,13 @@ def _host_entries(pages: DataFrame) -> DataFrame:
 def _facts_per_host(pages: DataFrame) -> DataFrame:
     """For each host, the distinct pages, names, statuses and lists in order of first appearance.
 
-    Repeats are merged before anything is gathered, so a host that a third of all entries name
-    costs no more than its distinct facts, all of which its output row has to hold.
+    A source has at most one entry per list by now. So what is gathered for a host is in proportion
+    to its distinct names, all of which its output row has to hold, however often they are repeated.
     """
-    facts = (
-        _host_entries(pages)
-        .unpivot(["host_name", "position"], list(_FACTS), "kind", "fact")
-        .where(F.col("fact").isNotNull())
-        .groupBy("host_name", "kind", "fact")
-        .agg(F.min("position").alias("position"))
-    )
-
-    def in_order(kind: str) -> Column:
-        own = F.when(F.col("kind") == kind, F.struct("position", "fact"))
-        return F.sort_array(F.collect_list(own))["fact"].alias(kind)
-
-    return facts.groupBy("host_name").agg(*map(in_order, _FACTS))
+    in_order = F.sort_array(F.collect_list(F.struct("page_ord", "entry_no", *_FACTS)))
+    hosts = _host_entries(pages).groupBy("host_name").agg(in_order.alias("entries"))
+    facts = (F.array_distinct(F.col("entries")[name]).alias(name) for name in _FACTS)
+    return hosts.select("host_name", *facts)
 
 
 def _host_columns() -> list[Column]:
@@ -61,7 +53,7 @@ def _host_columns() -> list[Column]:
 
 def _rating_columns() -> list[Column]:
     flags = [F.array_contains("status", status).alias(f"wiki_{status}") for status in STATUSES]
-    return [*flags, F.sort_array("list_id").alias("wiki_lists")]
+    return [*flags, F.sort_array(F.array_compact("list_id")).alias("wiki_lists")]
 
 
 def source_reliability(pages: DataFrame) -> DataFrame:

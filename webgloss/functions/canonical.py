@@ -29,7 +29,8 @@ SESSION_PARAMETER = (
 )
 SESSION_IN_PATH = r";jsessionid=[0-9a-z]{32}|/\((?:[0-9a-z]{24}|(?:[a-z]\([0-9a-z]{24}\))++)\)"
 
-# Most paths have no query, escape or dot segment, and need none of the costly steps.
+# Most hosts and paths look like this, and need none of the costly steps.
+_PLAIN_HOST = r"^(?!www[0-9])[a-z0-9-]++(?:\.[a-z0-9-]++)++\z"
 _PLAIN_PATH = r"^(?:/[\w~-][\w.~-]*+)*+/?\z"
 _PRINTABLE_ASCII = r"(?i:2[1-9a-f]|[3-6][0-9a-f]|7[0-9a-e])"
 
@@ -42,6 +43,11 @@ def tidy_url(url: Text) -> Column:
 def canonical_host_key(url: Column) -> Column:
     """The archive-style host key of a tidy URL, or null if it has no usable host."""
     authority = keys.authority(url)
+    is_plain = authority.rlike(_PLAIN_HOST)
+    return F.when(is_plain, keys.host_key(authority)).otherwise(_resolved_host(url, authority))
+
+
+def _resolved_host(url: Column, authority: Column) -> Column:
     unescaped = F.try_url_decode(keys.host_name(authority))
     name = keys.without_outer_dots(F.regexp_replace(unescaped, r"\.{2,}", "."))
     bare = F.regexp_replace(let(name, _ascii_host), r"(?i)^www[0-9]*\.(?=.*\.)", "")
@@ -74,10 +80,10 @@ def canonical_path_and_query(url: Column) -> Column:
     """The archive-style path and query of a tidy URL."""
     written = keys.path_and_query(url)
     simplified = F.concat(F.lit("/"), F.btrim(F.lower(written), F.lit("/")))
-    return F.when(written.rlike(_PLAIN_PATH), simplified).otherwise(_resolved(written))
+    return F.when(written.rlike(_PLAIN_PATH), simplified).otherwise(_resolved_path(written))
 
 
-def _resolved(written: Column) -> Column:
+def _resolved_path(written: Column) -> Column:
     path = let(F.substring_index(written, "?", 1), _normal_escapes)
     query = let(F.regexp_extract(written, r"(?s)\?(.*)", 1), _normal_escapes)
 

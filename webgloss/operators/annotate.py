@@ -53,7 +53,7 @@ def annotate(
         *(column(old).alias(new) for old, new in zip(keys + payload, hidden_keys + added))
     )
     how = "inner" if required else "left"
-    return equi_join(index, right, index_keys, hidden_keys, how, prepare).drop(*hidden_keys)
+    return equi_join(index, right, index_keys, hidden_keys, how, prepare=prepare).drop(*hidden_keys)
 
 
 def annotate_few(

@@ -37,9 +37,17 @@ def equi_join(
     left_keys: Sequence[str],
     right_keys: Sequence[str],
     how: Literal["inner", "left", "right", "full"],
+    *,
     prepare: bool = True,
+    measure_left: bool = False,
 ) -> DataFrame:
-    """Join two tables without a common column name on pairwise equal keys."""
+    """Join two tables without a common column name on pairwise equal keys.
+
+    Args:
+        prepare: if false, this is Spark's plain join whatever the sizes.
+        measure_left: look for hot keys on the left side too, before it is shuffled whole. Adaptive
+            execution goes by compressed bytes, and can overlook a key of narrow, similar rows.
+    """
     apply_defaults(left.sparkSession)
     is_stream = left.isStreaming or right.isStreaming
     if not prepare or is_stream or (is_small(left) and is_small(right)):
@@ -49,11 +57,14 @@ def equi_join(
 
     right = _stored(right.where(all_of(column(key).isNotNull() for key in right_keys)))
     size, limit = measure(right, right_keys), _broadcast_limit(left)
+    left_side = Side(left, left_keys)
     if size.hot_keys is None and size.bytes <= limit:
         right = F.broadcast(right)
     elif how == "inner" and size.rows * BYTES_PER_VALUE <= limit:
-        left = _possible_matches(left, left_keys, right, right_keys)
-    return salted_join(Side(left, left_keys), Side(right, right_keys, size.hot_keys), how)
+        left_side = Side(_possible_matches(left, left_keys, right, right_keys), left_keys)
+    elif measure_left and is_plain_scan(left):
+        left_side = _with_hot_keys(left, left_keys)
+    return salted_join(left_side, Side(right, right_keys, size.hot_keys), how)
 
 
 def thinned_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -99,7 +99,7 @@ class _Part:
 
 def _match(merged: DataFrame, first: _Part, part: _Part, join_type: str) -> DataFrame:
     merged_keys, own_keys = first.internal(part.keys), part.internal(part.keys)
-    joined = equi_join(merged, part.table, merged_keys, own_keys, join_type)
+    joined = equi_join(merged, part.table, merged_keys, own_keys, join_type, measure_left=True)
     if join_type in ("inner", "left"):
         return joined
     return joined.withColumns({a: F.coalesce(a, b) for a, b in zip(merged_keys, own_keys)})

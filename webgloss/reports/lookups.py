@@ -15,6 +15,7 @@ from webgloss.operators import lookup
 from webgloss.operators.annotate import annotate, annotate_few
 from webgloss.operators.columns import computed
 from webgloss.operators.ranking import ascending, top_rows_per_key
+from webgloss.session import reusable
 from webgloss.sources.catalog import DEGREES, HOST_CRAWL_KEY, HOST_KEY
 from webgloss.sources.sinks import Order
 from webgloss.workspace import Workspace, job
@@ -40,6 +41,9 @@ class _Lookup:
 
     def export(self, name: str, rows: DataFrame, *columns: str, sort_by: Order = ()) -> DataFrame:
         chosen = rows.select("lookup_key", *columns)
+        if sort_by:
+            # A sort samples its input first, which would run the lookup a second time.
+            chosen = reusable(chosen, "found-hosts")
         return self._work.export(
             name, chosen, split_by="lookup_key", expected=self._keys, sort_by=sort_by
         )

@@ -25,9 +25,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
 }
 
-# One machine works on little data, where a partition holds up its stage long before it reaches
-# those sizes. Partitions that measure this small can also be joined by hashing, without a sort.
+# One machine works on little data, where a file or partition holds up its stage long before it
+# reaches the usual sizes. Partitions this small can also be joined by hashing, without a sort.
 SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "512KB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32MB",

@@ -23,8 +23,10 @@ CAPTURE_COLUMNS = (*CAPTURE_KEY, *CAPTURE_ID)
 SCORE_COLUMNS = (*CAPTURE_KEY, *TOPIC_SCORES)
 
 
-def _pairs(captures: DataFrame, scores: DataFrame) -> DataFrame:
-    captures, scores = captures.select(*CAPTURE_COLUMNS), scores.select(*SCORE_COLUMNS)
+def _pairs(with_captures: DataFrame, with_scores: DataFrame) -> DataFrame:
+    """Pair the captures among some arrivals with the scores among others."""
+    captures = with_captures.where(~F.col("is_score")).select(*CAPTURE_COLUMNS)
+    scores = with_scores.where(F.col("is_score")).select(*SCORE_COLUMNS)
     return annotate(captures, scores, CAPTURE_KEY, required=True)
 
 
@@ -32,38 +34,33 @@ def _near(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.where(key_span(batch, "url_surtkey"))
 
 
+def arrivals(url_index: DataFrame, scores: DataFrame) -> DataFrame:
+    """Both streams as one, so that a batch number stands for a position in each."""
+    captures = url_index.select(*CAPTURE_COLUMNS, F.lit(False).alias("is_score"))
+    keyed_scores = scores.dropna(subset=CAPTURE_KEY).withColumn("is_score", F.lit(True))
+    return captures.unionByName(keyed_scores, allowMissingColumns=True)
+
+
 def start_matching(
-    url_index: DataFrame,
-    scores: DataFrame,
-    matches: BatchFolders,
-    state: str,
-    interval: str | None = None,
+    arriving: DataFrame, matches: BatchFolders, state: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append every pair of a capture and its scores to ``matches``, whichever of them comes first.
 
     ``state`` is the folder for the checkpoint and for the rows that have arrived so far.
     """
-    known_captures = BatchFolders(matches.spark, storage.join(state, "captures"))
-    known_scores = BatchFolders(matches.spark, storage.join(state, "scores"))
+    known = BatchFolders(matches.spark, storage.join(state, "arrivals"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        capture_rows = batch.where(~F.col("is_score")).select(*CAPTURE_COLUMNS)
-        score_rows = batch.where(F.col("is_score")).select(*SCORE_COLUMNS)
-        new_captures = known_captures.append(capture_rows, batch_id)
-        new_scores = known_scores.append(score_rows, batch_id)
-        pairs = _pairs(new_captures, new_scores)
+        new = known.append(batch, batch_id)
+        pairs = _pairs(new, new)
         if batch_id > 0:
-            old_captures = known_captures.read(new_captures.schema, before=batch_id)
-            old_scores = known_scores.read(new_scores.schema, before=batch_id)
-            pairs = pairs.union(_pairs(new_captures, _near(old_scores, new_captures)))
-            pairs = pairs.union(_pairs(_near(old_captures, new_scores), new_scores))
+            old = known.read(new.schema, before=batch_id)
+            late_captures = _pairs(new, _near(old, new.where(~F.col("is_score"))))
+            late_scores = _pairs(_near(old, new.where(F.col("is_score"))), new)
+            pairs = pairs.union(late_captures).union(late_scores)
         matches.append(pairs, batch_id)
 
-    # One query follows both sources, so that a batch number stands for a position in each.
-    captures = url_index.select(*CAPTURE_COLUMNS, F.lit(False).alias("is_score"))
-    keyed_scores = scores.dropna(subset=CAPTURE_KEY).withColumn("is_score", F.lit(True))
-    arrivals = captures.unionByName(keyed_scores, allowMissingColumns=True)
-    return start(arrivals, process, storage.join(state, "checkpoint"), interval)
+    return start(arriving, process, storage.join(state, "checkpoint"), interval)
 
 
 @job
@@ -75,8 +72,9 @@ def stream_match_capture_scores(
 ) -> DataFrame:
     """Match captures with their topic scores when both arrive as streams, in either order."""
     work = Workspace(spark, data_dir, output)
-    captures = work.stream("url_index", files_per_batch)
-    scores = work.stream("capture_scores", files_per_batch)
+    arriving = arrivals(
+        work.stream("url_index", files_per_batch), work.stream("capture_scores", files_per_batch)
+    )
     matches = BatchFolders(spark, work.path("scored_captures.parquet"))
-    start_matching(captures, scores, matches, work.path("scored_captures.state")).awaitTermination()
-    return matches.read(_pairs(captures, scores).schema)
+    start_matching(arriving, matches, work.path("scored_captures.state")).awaitTermination()
+    return matches.read(_pairs(arriving, arriving).schema)
