@@ -89,6 +89,12 @@ def test_the_rows_of_a_job_that_writes_nothing_are_stored(webgloss, tiny, tmp_pa
     assert report(tmp_path, "prune_manifest") == {"rows": 2}
 
 
+def test_an_existing_result_is_not_overwritten(webgloss, tiny, tmp_path, capsys):
+    (tmp_path / "medical_hosts.csv").mkdir()
+    assert webgloss("run", "medical_hosts", "--data", tiny, "--output", tmp_path) == 2
+    assert "medical_hosts.csv exists already" in capsys.readouterr().err
+
+
 def test_a_mistake_gets_one_line(webgloss, tiny, tmp_path, capsys):
     folders = ["--data", tiny, "--output", tmp_path]
     assert webgloss("run", "no_such_job", *folders) == 2

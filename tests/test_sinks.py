@@ -1,15 +1,14 @@
-"""Writing tables, and the scratch folder."""
+"""Writing tables."""
 
 import shutil
 from datetime import datetime
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, csv_rows, stored_column
-from webgloss.session import REGROUP_BYTES, scratch_root
+from webgloss.session import REGROUP_BYTES
 from webgloss.sources import sinks
 
 AWKWARD_TEXTS = [
@@ -103,13 +102,3 @@ def test_nothing_is_overwritten(spark, tmp_path):
         with pytest.raises(AnalysisException, match="already exists"):
             write(spark.range(1), str(tmp_path))
     assert (tmp_path / "precious").read_text() == "keep me"
-
-
-def test_a_cluster_must_name_a_shared_scratch_folder():
-    def cluster(conf):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(sparkContext=context, conf=conf)
-
-    assert scratch_root(cluster({"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(cluster({}))

@@ -209,6 +209,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _one_line(error: Exception) -> str:
+    if isinstance(error, AnalysisException) and error.getCondition() == "PATH_ALREADY_EXISTS":
+        path = error.getMessageParameters()["outputPath"]
+        return f"{path} exists already, and nothing is overwritten; choose another folder"
+    return str(error).strip().splitlines()[0]
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A mistake in the request gives a one-line message and exit status 2."""
     args = _parser().parse_args(argv)
@@ -220,6 +227,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         args.handler(build_session(args.master, dict(args.conf)), args)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
-        print(f"webgloss: {str(error).strip().splitlines()[0]}", file=sys.stderr)
+        print(f"webgloss: {_one_line(error)}", file=sys.stderr)
         return 2
     return 0

@@ -7,11 +7,14 @@ module that reaches into the JVM.
 from __future__ import annotations
 
 import gzip
+import logging
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 SET_ASIDE_FOLDER = "_incomplete"
 
@@ -107,8 +110,10 @@ def set_aside(spark: SparkSession, parent: str, name: str) -> None:
 
     The leftovers are kept for inspection under ``parent/_incomplete``, which readers ignore.
     """
-    if exists(spark, join(parent, name)):
-        move(spark, join(parent, name), join(parent, SET_ASIDE_FOLDER, uuid.uuid4().hex, name))
+    leftovers, kept = join(parent, name), join(parent, SET_ASIDE_FOLDER, uuid.uuid4().hex, name)
+    if exists(spark, leftovers):
+        log.warning("%s is unfinished; keeping it as %s", leftovers, kept)
+        move(spark, leftovers, kept)
 
 
 def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
