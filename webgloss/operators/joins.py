@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from webgloss.functions.text import all_of
 from webgloss.operators.columns import column
-from webgloss.operators.measuring import BYTES_PER_VALUE, measure
+from webgloss.operators.measuring import BYTES_PER_VALUE, stored_and_measured
 from webgloss.operators.salting import Side, salted_join
-from webgloss.session import BROADCAST_BYTES, apply_defaults, is_small, materialise, threshold
+from webgloss.session import BROADCAST_BYTES, apply_defaults, is_small, threshold
 from webgloss.sources.storage import input_bytes, is_plain_scan
 
 # A broadcast has to spare the shuffle of this many times its own size to be worth it.
@@ -55,9 +55,9 @@ def equi_join(
     if how in ("right", "full"):
         return salted_join(_with_hot_keys(left, left_keys), _with_hot_keys(right, right_keys), how)
 
-    right = _stored(right.where(all_of(column(key).isNotNull() for key in right_keys)))
-    size, limit = measure(right, right_keys), _broadcast_limit(left)
-    left_side = Side(left, left_keys)
+    has_key = all_of(column(key).isNotNull() for key in right_keys)
+    right, size = stored_and_measured(right.where(has_key), right_keys)
+    left_side, limit = Side(left, left_keys), _broadcast_limit(left)
     if size.hot_keys is None and size.bytes <= limit:
         right = F.broadcast(right)
     elif how == "inner" and size.rows * BYTES_PER_VALUE <= limit:
@@ -79,13 +79,9 @@ def thinned_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     return _possible_matches(table, keys, wanted, keys)
 
 
-def _stored(table: DataFrame) -> DataFrame:
-    return table if is_plain_scan(table) else materialise(table, "join-input")
-
-
 def _with_hot_keys(table: DataFrame, keys: Sequence[str]) -> Side:
-    table = _stored(table)
-    return Side(table, keys, measure(table, keys).hot_keys)
+    table, size = stored_and_measured(table, keys)
+    return Side(table, keys, size.hot_keys)
 
 
 def _broadcast_limit(spared: DataFrame) -> float:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webgloss.operators.columns import column
-from webgloss.session import ROWS_PER_TASK, threshold
+from webgloss.session import ROWS_PER_TASK, materialise, threshold
+from webgloss.sources.storage import is_plain_scan
 
 # What a value takes in memory, besides any text that it holds.
 BYTES_PER_VALUE = 16
@@ -36,6 +37,17 @@ class Size(NamedTuple):
     hot_keys: DataFrame | None
 
 
+def stored_and_measured(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Size]:
+    """The table as a plain scan, which a computed one becomes by being stored, and its size."""
+    if not is_plain_scan(table):
+        totals = Observation()
+        sums = F.count("*").alias("rows"), F.zeroifnull(F.sum(_row_bytes(table))).alias("bytes")
+        table = materialise(table.observe(totals, *sums), "join-input")
+        if totals.get["rows"] <= threshold(table.sparkSession, ROWS_PER_TASK):
+            return table, Size(**totals.get, hot_keys=None)
+    return table, measure(table, keys)
+
+
 def measure(table: DataFrame, keys: Sequence[str]) -> Size:
     """Count a table's rows and bytes exactly and estimate its hot keys, all in one pass.
 
