@@ -61,6 +61,7 @@ def test_a_location_is_a_folder_a_file_or_a_pattern(table, index):
     assert_rows(table(local=index.name), ROWS)
     assert_rows(table(local=str(index / PARTS[2])), ROWS[2:])
     assert_rows(table(local="in*/crawl=A/*/?.parquet"), ROWS[:2])
+    assert_rows(table(local="in*/crawl=*/"), ROWS)
     assert_rows(table(local=".", paths="in*/crawl=B/*/*.parquet"), ROWS[2:])
 
 
@@ -196,6 +197,21 @@ def test_only_the_wanted_columns_are_fetched_from_a_web_server(monkeypatch, serv
     assert (sum(fetched) < len(content) / 10) == serves_ranges
 
 
+def test_files_and_row_groups_without_a_needed_prefix_are_not_fetched(tmp_path):
+    file, schema = tmp_path / "hosts.parquet", pa.schema({"host": pa.string()})
+    hosts = ["a", "ab", "abc", "ac", "b", "é", None, None]
+    pq.write_table(pa.table({"host": hosts}), file, row_group_size=2)
+
+    def fetched(url, **prefixes):
+        batches = remote.parquet_batches(url, schema, prefixes)
+        return [host for batch in batches for host in batch["host"].drop_null().to_pylist()]
+
+    assert fetched(file.as_uri(), host=["ab"]) == hosts[:4]
+    assert fetched(file.as_uri(), host=["abd", "z"]) == hosts[2:6]
+    assert fetched(file.as_uri(), host=["A"]) == []
+    assert fetched("file:///missing/crawl=A/0.parquet", crawl=["B"]) == []
+
+
 def test_a_busy_web_server_is_asked_again(monkeypatch):
     statuses, pauses = [503, 429, 404, 200], []
 

@@ -1,8 +1,9 @@
 """Queries from YAML specs."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, csv_rows, executed_plan
+from tests.support import assert_matches_sql, assert_rows, csv_rows, executed_plan
 from webgloss.plans.actions import run_action
 from webgloss.plans.runner import EXAMPLES, join_all, run_free_form_action, run_query
 from webgloss.plans.specs import ActionSpec, JoinSpec, SpecError, TableSpec, load_spec
@@ -118,7 +119,7 @@ def test_an_action_can_limit_every_table_to_some_crawls(spark, tiny, as_if_large
     assert crawls == ["CRAWL-2020-05", "CRAWL-2023-23"]
     sql = f"""SELECT * FROM host_index LEFT JOIN link_degrees USING (surt_host_name, crawl)
         WHERE crawl IN {tuple(crawls)}"""
-    assert_matches_sql(join_all(spark, index, [join], crawls), tiny, sql)
+    assert_matches_sql(join_all(spark, index, [join], action, ["CRAWL-2023-23"]), tiny, sql)
 
 
 def test_any_spark_sql_works_and_leaves_no_view_behind(spark, act):
@@ -142,6 +143,42 @@ def test_an_action_decides_what_every_table_reads(spark, tiny, settings):
     assert "webgraph_outdegree" not in plan and "hcrank" not in plan
 
 
+@pytest.mark.parametrize(
+    ("sql", "where", "is_lookup"),
+    [
+        (SELECT + "\n ORDER BY crawl ASC\n;", "surt_host_name = '{argv}'{and_tld}", True),
+        (SELECT, "surt_host_name LIKE '{argv}%'", True),
+        (SELECT, "surt_host_name = '{argv}' OR n = 1", False),
+        (SELECT + " OR n = 1", "surt_host_name = '{argv}'", False),
+        (SELECT + " UNION SELECT {columns} FROM joined", "surt_host_name = '{argv}'", False),
+    ],
+)
+def test_only_the_usual_form_counts_as_a_host_lookup(sql, where, is_lookup):
+    assert ActionSpec(sql, "n", where, keys_arguments=True).is_host_lookup == is_lookup
+
+
+def test_a_lookup_fetches_just_a_part_of_tables_on_the_web(spark, tiny, tmp_path):
+    def published(name):
+        rows = pq.read_table(f"{tiny}/{name}.parquet").sort_by("surt_host_name")
+        pq.write_table(rows, tmp_path / f"{name}.parquet", row_group_size=20)
+        (tmp_path / f"{name}.txt").write_text(f"{name}.parquet")
+        return {"table": {"web_prefix": tmp_path.as_uri(), "paths": f"{name}.txt"}}
+
+    keys = {"join_columns": ["surt_host_name", "crawl"], "right_columns": "webgraph_indegree"}
+    index = TableSpec.parse(published("host_index"), str(tmp_path))
+    joins = [JoinSpec.parse(published("link_degrees") | keys, str(tmp_path))]
+    where = "surt_host_name LIKE '{argv}%'{and_tld}"
+    action = ActionSpec(SELECT, "surt_host_name, webgraph_indegree", where, keys_arguments=True)
+    arguments = ["quillnest.example", "zz", "198"]
+
+    whole, part = join_all(spark, index, joins), join_all(spark, index, joins, action, arguments)
+    assert "hcrank" not in part.columns and 0 < part.count() < whole.count() / 2
+    expected = run_action(whole, action, arguments)
+    assert "url_host_tld" in part.columns
+    for key, rows in run_action(part, action, arguments).items():
+        assert_rows(rows, expected[key])
+
+
 def test_the_example_lookups_write_a_sorted_csv_per_argument(spark, tiny, tmp_path):
     def run(action, argument):
         specs = ("index_hosts.yaml", ["join_link_degrees.yaml"], action)

@@ -7,7 +7,7 @@ unless the action is a host lookup.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from pathlib import Path
 
@@ -16,20 +16,29 @@ from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import as_names, column, unique_names
+from webgloss.operators.lookup import argument_keys
 from webgloss.plans.actions import run_action
 from webgloss.plans.specs import ActionSpec, JoinSpec, SpecError, TableSpec, load_spec
 from webgloss.session import run_together
 from webgloss.sources import manifests, remote, shards, sinks, storage, upserts
+from webgloss.sources.catalog import HOST_CRAWL_KEY
 from webgloss.sources.formats import read_source, spark_path
 from webgloss.workspace import Workspace, job
 
 EXAMPLES = Path(__file__).with_name("examples")
+EVERYTHING = ActionSpec("SELECT * FROM joined")
 
 
 def open_table(
-    spark: SparkSession, spec: TableSpec, columns: Iterable[str] | None = None
+    spark: SparkSession,
+    spec: TableSpec,
+    columns: Iterable[str] | None = None,
+    prefixes: remote.Prefixes | None = None,
 ) -> DataFrame:
-    """The table that a spec describes. ``columns`` spares a web server the other ones."""
+    """The table that a spec describes.
+
+    ``columns`` and ``prefixes`` tell what is needed of a table on a web server, to fetch less.
+    """
     location = spec.locations[0]
 
     def chosen(paths: Sequence[str]) -> Sequence[str]:
@@ -52,7 +61,7 @@ def open_table(
     paths = manifests.chosen_files(manifest, spec.grep, spec.count)
     if spec.kind == "web_prefix":
         urls = [remote.file_url(location, path) for path in paths]
-        return remote.read_parquet_urls(spark, urls, columns)
+        return remote.read_parquet_urls(spark, urls, columns, prefixes)
     prefix = spark_path(location)
     keeps_absolute = spec.kind == "local"
     files = (p if keeps_absolute and p.startswith("/") else storage.join(prefix, p) for p in paths)
@@ -62,32 +71,50 @@ def open_table(
 def join_all(
     spark: SparkSession,
     index: TableSpec,
-    joins: Iterable[JoinSpec],
-    crawls: Sequence[str] = (),
-    prepare: bool = True,
+    joins: Sequence[JoinSpec],
+    action: ActionSpec = EVERYTHING,
+    arguments: Sequence[str] = (),
 ) -> DataFrame:
-    """The index with every annotation joined on, in order; with ``crawls``, just those."""
-
-    def within_crawls(table: DataFrame, crawl_key: str | None) -> DataFrame:
-        return table.where(column(crawl_key).isin(*crawls)) if crawls and crawl_key else table
-
-    joined = within_crawls(open_table(spark, index), "crawl")
+    """The index with every annotation joined on, in order, as far as an action needs them."""
+    crawls = action.crawls_for(arguments)
+    hosts = argument_keys(spark, arguments) if action.is_host_lookup else []
+    limits = {key: values for key, values in zip(HOST_CRAWL_KEY, (hosts, crawls)) if values}
+
+    def open_part(
+        spec: TableSpec, columns: Iterable[str] | None, own_key: Mapping[str, str]
+    ) -> DataFrame:
+        prefixes = {own_key[key]: values for key, values in limits.items() if key in own_key}
+        table = open_table(spark, spec, columns, prefixes)
+        is_limited = crawls and "crawl" in own_key
+        return table.where(column(own_key["crawl"]).isin(*crawls)) if is_limited else table
+
+    joined = open_part(index, _index_columns(action, joins), {key: key for key in limits})
     for join in joins:
-        annotation = open_table(spark, join.table, [*join.annotation_keys, *join.columns])
         own_key = dict(zip(join.index_keys, join.annotation_keys, strict=True))
         joined = annotate(
             joined,
-            within_crawls(annotation, own_key.get("crawl")),
+            open_part(join.table, [*join.annotation_keys, *join.columns], own_key),
             join.index_keys,
             join.columns,
             annotation_on=join.annotation_keys,
             prefix=join.prefix,
             required=join.required,
-            prepare=prepare,
+            # A lookup reads a sliver of the annotation. Measuring all of it would cost far more.
+            prepare=not action.keys_arguments,
         )
     return joined
 
 
+def _index_columns(action: ActionSpec, joins: Iterable[JoinSpec]) -> set[str] | None:
+    """What the action and the joins may use of the index, or what an added name may clash with."""
+    names = action.possible_columns()
+    if names is None:
+        return None
+    for join in joins:
+        names |= {*join.index_keys, *(join.prefix + name for name in join.columns)}
+    return names | {"crawl", "url_host_tld"}
+
+
 def run_query(
     spark: SparkSession,
     index: str,
@@ -112,9 +139,7 @@ def run_query(
     arguments = as_names(arguments)
     action_spec.check_arguments(arguments)
 
-    # A host lookup reads a sliver of each annotation. Measuring them whole would cost far more.
-    prepare = not action_spec.keys_arguments
-    joined = join_all(spark, index_spec, join_specs, action_spec.crawls_for(arguments), prepare)
+    joined = join_all(spark, index_spec, join_specs, action_spec, arguments)
     results = run_action(joined, action_spec, arguments)
     writes = [partial(_write_result, rows, argument, output) for argument, rows in results.items()]
     return reduce(DataFrame.union, run_together(spark, writes))

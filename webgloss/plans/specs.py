@@ -16,6 +16,14 @@ from webgloss.sources import storage
 LOCATION_KINDS = ("local", "s3_prefix", "web_prefix", "source", "latest")
 JOIN_TYPES = ("INNER", "OUTER")
 
+# The usual form of a host lookup: nothing but this condition decides which rows are read.
+_HOST_CONDITION = re.compile(r"\s*surt_host_name\s*(=\s*'{argv}'|LIKE\s*'{argv}%')({and_tld})?\s*")
+_PLAIN_SELECT = re.compile(
+    r"\s*SELECT\s+(DISTINCT\s+)?{columns}\s+FROM\s+joined\s+WHERE\s+{where}"
+    r"(\s+(ORDER|LIMIT)\s[\w\s,]*)?[\s;]*",
+    re.IGNORECASE,
+)
+
 Config = Mapping[str, Any]
 
 
@@ -139,6 +147,17 @@ class ActionSpec:
         if self.needs_argument and not arguments:
             raise SpecError("this action needs at least one argument")
 
+    @property
+    def is_host_lookup(self) -> bool:
+        """Whether it is certain that only hosts starting with an argument's key are needed."""
+        has_form = _PLAIN_SELECT.fullmatch(self.sql) and _HOST_CONDITION.fullmatch(self.where)
+        return self.keys_arguments and bool(has_form) and "joined" not in self.columns.lower()
+
+    def possible_columns(self) -> set[str] | None:
+        """Every name in the query, and so every column that it uses; ``None`` if it has a star."""
+        text = re.sub(r"(?i)count\(\*\)", "", f"{self.sql} {self.columns} {self.where}")
+        return None if "*" in text else {*re.findall(r"\w+", text), *re.split('[`"]', text)}
+
     def crawls_for(self, arguments: Sequence[str]) -> list[str]:
         """The crawls that a run with these arguments is limited to; none means no limit."""
         return [crawl for it in self.crawls for crawl in (arguments if it == "{argv}" else [it])]

@@ -2,7 +2,7 @@
 
 Spark's file readers need a file system that can list and seek, which a web server is not. Here the
 tasks fetch their own files; nothing is listed, and no data passes through the submitting process.
-Filters are not pushed into these reads, so a table in object storage is the faster choice.
+Spark cannot push columns or filters into these reads, so the caller says what it needs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import io
 import itertools
 import re
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from time import sleep
 from typing import BinaryIO
 from urllib.error import HTTPError
@@ -29,6 +29,10 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 # The tasks' code travels with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Text columns, and for each the prefixes of which a needed row's value has one.
+Prefixes = Mapping[str, Sequence[str]]
+
+HEADERS = {"User-Agent": "webgloss"}
 TIMEOUT_SECONDS = 120
 # A busy server is asked again after each of these pauses, in seconds.
 RETRY_PAUSES = (2, 4, 8, 16, 32, 64)
@@ -43,12 +47,17 @@ def file_url(prefix: str, path: str) -> str:
 
 
 def read_parquet_urls(
-    spark: SparkSession, urls: Sequence[str], columns: Iterable[str] | None = None
+    spark: SparkSession,
+    urls: Sequence[str],
+    columns: Iterable[str] | None = None,
+    prefixes: Prefixes | None = None,
 ) -> DataFrame:
     """Read Parquet files by URL, with ``name=value`` folders in the URL restored as text columns.
 
-    The first file's footer gives the schema. Only ``columns``, if given, are fetched. A missing
-    file fails the read.
+    The first file's footer gives the schema. A missing file fails the read.
+
+    Only ``columns``, if given, are fetched, and no file or row group that ``prefixes`` rule out.
+    The remaining rows are not filtered.
     """
     with _open_seekable(urls[0]) as file:
         stored = pq.read_schema(file)
@@ -63,7 +72,7 @@ def read_parquet_urls(
 
     def fetch(assigned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for url in _own_urls(assigned):
-            yield from parquet_batches(url, arrow_schema)
+            yield from parquet_batches(url, arrow_schema, prefixes)
 
     return _one_task_each(spark, urls).mapInArrow(fetch, schema)
 
@@ -103,13 +112,34 @@ def _folder_values(url: str) -> dict[str, str | None]:
     }
 
 
-def parquet_batches(url: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _may_hold(lowest: bytes, highest: bytes, prefixes: Sequence[str]) -> bool:
+    return any(lowest[: len(it)] <= it <= highest for it in map(str.encode, prefixes))
+
+
+def _is_needed(group: pq.RowGroupMetaData, prefixes: Prefixes) -> bool:
+    chunks = (group.column(number) for number in range(group.num_columns))
+    return all(
+        _may_hold(it.statistics.min_raw, it.statistics.max_raw, prefixes[it.path_in_schema])
+        for it in chunks
+        if it.path_in_schema in prefixes and it.physical_type == "BYTE_ARRAY"
+        if it.statistics and it.statistics.has_min_max
+    )
+
+
+def parquet_batches(
+    url: str, schema: pa.Schema, prefixes: Prefixes | None = None
+) -> Iterator[pa.RecordBatch]:
     """The rows of one file in the given schema. Columns it lacks come from its URL, or are null."""
-    constants = _folder_values(url)
+    constants, prefixes = _folder_values(url), prefixes or {}
+    for name in constants.keys() & prefixes.keys():
+        if not (constants[name] or "").startswith(tuple(prefixes[name])):
+            return
     with _open_seekable(url) as file:
         parquet = pq.ParquetFile(file)
         present = [name for name in schema.names if name in parquet.schema_arrow.names]
-        for batch in parquet.iter_batches(BATCH_ROWS, columns=present, use_threads=False):
+        groups = map(parquet.metadata.row_group, range(parquet.num_row_groups))
+        needed = [number for number, group in enumerate(groups) if _is_needed(group, prefixes)]
+        for batch in parquet.iter_batches(BATCH_ROWS, needed, present, use_threads=False):
             arrays = [
                 batch[field.name].cast(field.type)
                 if field.name in present
@@ -121,7 +151,7 @@ def parquet_batches(url: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
 
 def _text_lines(url: str, encoding: str) -> Iterator[str]:
     suffix = "." + urlsplit(url).path.rpartition(".")[2].lower()
-    with _request(Request(url)) as response:
+    with _request(Request(url, headers=HEADERS)) as response:
         content = _DECOMPRESSORS[suffix](response) if suffix in _DECOMPRESSORS else response
         for line in io.TextIOWrapper(content, encoding, errors="replace", newline="\n"):
             yield line.removesuffix("\n")
@@ -139,7 +169,7 @@ def _open_seekable(url: str) -> BinaryIO:
 
 
 def _request_range(url: str, first: int, last: int):
-    return _request(Request(url, headers={"Range": f"bytes={first}-{last}"}))
+    return _request(Request(url, headers=HEADERS | {"Range": f"bytes={first}-{last}"}))
 
 
 def _request(request: Request):

@@ -133,6 +133,9 @@ def is_plain_scan(table: DataFrame) -> bool:
 
     def is_plain(plan) -> bool:
         inputs = [plan.children().apply(i) for i in range(plan.children().size())]
-        return not inputs or (plan.nodeName() in _PLAIN_STEPS and all(map(is_plain, inputs)))
+        if not inputs:
+            # An RDD can hide any amount of work.
+            return plan.nodeName() != "LogicalRDD"
+        return plan.nodeName() in _PLAIN_STEPS and all(map(is_plain, inputs))
 
     return is_plain(table._jdf.queryExecution().analyzed())
