@@ -11,6 +11,7 @@ from webgloss.operators import graph, lookup
 from webgloss.operators.columns import collect_bounded, computed, unique_names
 from webgloss.operators.ranges import merge_ranges
 from webgloss.operators.ranking import ascending, keep_first, keep_last, top_rows, top_rows_per_key
+from webgloss.operators.top_pairs import top_pairs
 from webgloss.sources.catalog import read_table
 
 TERMS = {
@@ -101,6 +102,30 @@ def test_ties_and_nulls_have_a_fixed_order(frame):
     assert table.orderBy(*ascending("name")).collect()[-1].name is None
 
 
+@pytest.mark.parametrize(("count", "sign"), [(1, 1), (7, -1), (60, 1), (400, -1), (5000, 1)])
+def test_top_pairs_are_the_first_of_all_pairs(frame, count, sign):
+    rng = random.Random(count)
+    index = [(rng.randrange(30), key) for key in rng.choices([*"aaabcd", None], k=80)]
+    keys = rng.choices([*"aaabce", None], k=50)
+    listed = [(key, rng.randrange(5), rng.randrange(3)) for key in keys]
+    pairs = [(host, *match) for host, key in index for match in listed if key and key == match[0]]
+    best = top_pairs(
+        frame(index, "host int, key string"),
+        frame(listed, "key string, rank int, note int"),
+        "key",
+        "rank",
+        count,
+        descending=sign < 0,
+    )
+    assert best.collect() == sorted(pairs, key=lambda pair: (sign * pair[2], pair))[:count]
+
+
+def test_top_pairs_of_a_key_that_is_hot_on_both_sides(spark):
+    rows = spark.range(300_000).withColumn("key", F.col("id") % 2)
+    best = top_pairs(rows, rows.toDF("rank", "key"), "key", "rank", 3)
+    assert best.collect() == [(0, 0, 0), (2, 0, 0), (4, 0, 0)]
+
+
 def test_first_and_last_rows_are_kept_whole(frame):
     table = frame(
         [("a", 1, None), ("a", 2, "x"), (None, 4, None), (None, 3, "y")],

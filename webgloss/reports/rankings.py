@@ -13,12 +13,11 @@ from webgloss.builders.external_lists import (
 )
 from webgloss.builders.quality import quality_scores
 from webgloss.builders.universities import universities
-from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import column
-from webgloss.operators.joins import thinned_for
 from webgloss.operators.ranking import top_rows
+from webgloss.operators.top_pairs import top_pairs
 from webgloss.reports.hosts import DEFAULT_CRAWL, crawled_hosts, marked_hosts
-from webgloss.session import materialise, reusable
+from webgloss.session import materialise
 from webgloss.sources.catalog import HOST_CRAWL_KEY, HOST_KEY, REGISTERED_DOMAIN
 from webgloss.workspace import Workspace, job
 
@@ -65,9 +64,9 @@ def top_ranked_hosts(
     """List the crawled hosts of the most popular registered domains."""
     work = Workspace(spark, data_dir, output)
     ranks = popularity_ranks(work.table("list_lines")).dropna()
-    ranked = annotate(crawled_hosts(work), ranks, REGISTERED_DOMAIN, required=True)
-    rows = ranked.select(*HOST_CRAWL_KEY, "popularity_rank")
-    return work.export("top_ranked_hosts", top_rows(rows, limit, F.asc("popularity_rank")))
+    hosts = crawled_hosts(work).select(*HOST_CRAWL_KEY, REGISTERED_DOMAIN)
+    rows = top_pairs(hosts, ranks, REGISTERED_DOMAIN, "popularity_rank", limit)
+    return work.export("top_ranked_hosts", rows.drop(REGISTERED_DOMAIN))
 
 
 @job
@@ -87,26 +86,19 @@ def top_universities(
 
 
 def stacked_lists(index: DataFrame, lines: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` rows with the largest popularity rank number, with all six lists joined on.
-
-    The five optional lists never remove a row and only break ties, so they are joined after a
-    first cut to the limit. They are parsed in one pass, which keeps just the remaining domains.
-    """
-    least_popular = F.desc("popularity_rank")
-    ranks = popularity_ranks(lines).where(F.col("popularity_rank") > 0)
-    rows = top_rows(annotate(index, ranks, REGISTERED_DOMAIN, required=True), limit, least_popular)
-    rows = reusable(rows, "least-popular")
-    records = list_records(lines, *STACKED_COLUMNS).select(
-        "list_name", "fields", "problem", F.col("domain").alias(REGISTERED_DOMAIN)
-    )
-    records = materialise(thinned_for(records, rows, [REGISTERED_DOMAIN]), "stacked-lists")
-    for name, columns in STACKED_COLUMNS.items():
-        listed = typed_list(records, name).select(
+    """The ``limit`` rows with the largest popularity rank number, with all six lists joined on."""
+    records = list_records(lines, *STACKED_COLUMNS).select("list_name", "fields", "problem")
+    records = materialise(records, "stacked-lists")
+    optional = [
+        typed_list(records, name).select(
             column(EXTERNAL_LISTS[name].domain_column).alias(REGISTERED_DOMAIN),
             *(column(source).alias(target) for source, target in columns.items()),
         )
-        rows = annotate(rows, listed, REGISTERED_DOMAIN)
-    return top_rows(rows, limit, least_popular)
+        for name, columns in STACKED_COLUMNS.items()
+    ]
+    by = "popularity_rank"
+    ranks = popularity_ranks(lines).where(F.col(by) > 0)
+    return top_pairs(index, ranks, REGISTERED_DOMAIN, by, limit, descending=True, optional=optional)
 
 
 @job
