@@ -28,12 +28,15 @@ from webgloss.workspace import JOBS, Job, Workspace
 log = logging.getLogger(__name__)
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "output")
+_JOB_PACKAGES = ("builders", "models", "plans", "publishing", "reports", "sources", "streaming")
 
 
 def all_jobs() -> dict[str, Job]:
     """Every job of the package by name. Jobs register themselves when their module is imported."""
-    for module in pkgutil.walk_packages(webgloss.__path__, "webgloss."):
-        importlib.import_module(module.name)
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"webgloss.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(JOBS.items()))
 
 

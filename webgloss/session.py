@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,6 +60,8 @@ THRESHOLDS = {
     REGROUP_BYTES: 8 * 2**30,  # the rows from larger inputs are gathered by folder before a write
 }
 
+_applications_with_package: set[str] = set()
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Under ``spark-submit``, leave ``master`` out."""
@@ -105,6 +110,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.join(scratch_root(spark), f"webgloss-{label}-{uuid.uuid4().hex}")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, so that Python tasks work without its being installed."""
+    application = spark.sparkContext.applicationId
+    if application in _applications_with_package:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = scratch_folder(spark, "code") + ".zip"
+    storage.write_bytes(spark, path, content.getvalue())
+    storage.remove_on_exit(spark, path)
+    spark.sparkContext.addPyFile(storage.qualified(spark, path))
+    _applications_with_package.add(application)
+
+
 def materialise(table: DataFrame, label: str) -> DataFrame:
     """Store an intermediate result in the shared scratch folder until the application ends.
 

@@ -54,6 +54,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme, which means the same on every machine."""
+    files, target = _locate(spark, path)
+    return files.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, target = _locate(spark, path)
     return files.exists(target)
@@ -78,10 +84,14 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file such as a spec or a report."""
+    return read_bytes(spark, path).decode("utf-8")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     files, target = _locate(spark, path)
     stream = files.open(target)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -89,10 +99,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, compressed if it ends in ``.gz``. An existing file is an error."""
     content = text.encode("utf-8")
+    write_bytes(spark, path, gzip.compress(content) if path.endswith(".gz") else content)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is an error."""
     files, target = _locate(spark, path)
     stream = files.create(target, False)
     try:
-        stream.write(gzip.compress(content) if path.endswith(".gz") else content)
+        stream.write(content)
     finally:
         stream.close()
 
