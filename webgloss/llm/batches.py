@@ -74,6 +74,11 @@ def _start_of_last_run(keys: np.ndarray) -> int:
     return int(others[-1]) + 1 if len(others) else 0
 
 
+def texts_of(rows: pa.RecordBatch | pa.Table) -> list[bytes]:
+    """The column ``text`` in UTF-8, with null as the empty text."""
+    return [text or b"" for text in rows["text"].cast(pa.binary()).to_pylist()]
+
+
 def rows_of(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 

@@ -20,17 +20,22 @@ def utf8(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary").alias(name)
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id``, with all columns but that and ``text`` under neutral names.
+def with_neutral_names(docs: DataFrame) -> DataFrame:
+    """The rows with all columns but ``doc_id`` and ``text`` renamed, so that none can clash.
 
-    An operator can add any column to these rows. ``toDF(*docs.columns)`` brings the names back.
+    ``toDF(*docs.columns)`` brings the names back.
     """
     names = [
         name if name in ("doc_id", "text") else f"_carried{place}"
         for place, name in enumerate(docs.columns)
     ]
     typed = {"doc_id": F.col("doc_id").cast("bigint"), "text": F.col("text").cast("string")}
-    return docs.toDF(*names).withColumns(typed).where(F.col("doc_id").isNotNull())
+    return docs.toDF(*names).withColumns(typed)
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """``with_neutral_names``, for just the rows that have a ``doc_id`` by which to refer to them."""
+    return with_neutral_names(docs).where(F.col("doc_id").isNotNull())
 
 
 def labelled_sample(labels: DataFrame, size: int) -> DataFrame:
