@@ -7,15 +7,31 @@ statement beside the function does so, with no regard for scale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webgloss.llm import exact_dedup, packing, simhash, substring_dedup, top_k, warc
+from webgloss.llm import (
+    exact_dedup,
+    licenses,
+    packing,
+    quality,
+    sentence_pieces,
+    simhash,
+    substring_dedup,
+    top_k,
+    toxicity,
+    warc,
+)
 from webgloss.llm.corpus import read_table
 from webgloss.llm.vocabularies import vocabulary_path
 from webgloss.session import scratch_folder
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
+
+# Of how many folds which one is held out, so that each classifier can be judged on unseen labels.
+QUALITY_FOLDS = {"folds": 5, "held_out": 0}
+TOXICITY_FOLDS = {"folds": 4, "held_out": 2}
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +156,50 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
     sha256(coalesce(text, '')) AS kept_sha256
 FROM split LEFT JOIN remains USING (doc_id)
 """
+
+
+def _is_held_out(folds: int, held_out: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == held_out
+
+
+def _predictions(scores: DataFrame, is_held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted)
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as good and are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(**QUALITY_FOLDS))
+    return labels.where("quality = 1").select("doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, learnt without a single bad example."""
+    measured = quality.measure_texts(read_table(spark, data_dir, "documents"))
+    model = quality.fit_quality_model(measured, trusted_documents(spark, data_dir))
+    scores = quality.score_quality(measured, model)
+    return _predictions(scores, _is_held_out(**QUALITY_FOLDS), quality.THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), _is_held_out(**TOXICITY_FOLDS)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit_toxicity_model(docs, labels.where(~is_held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), is_held_out, toxicity.THRESHOLD)
+
+
+def encoded_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to exactly its text."""
+    model = vocabulary_path(SENTENCE_PIECE_MODEL, tokenizer_dir)
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), model, check=True)
+    return encoded.select("doc_id", F.array_size("ids").alias("n_tokens"), "ids", "is_lossless")
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's best-matching licence, if any, and the names of all that it states."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"))
+    names = F.col("licenses.license").alias("licenses")
+    return found.withColumn("best", F.get("licenses", 0)).select("doc_id", "best.*", names)
