@@ -12,27 +12,22 @@ plan from its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import struct
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from webgloss.llm.batches import Batches, batches_of, map_partitions
 from webgloss.llm.corpus import utf8
 from webgloss.llm.skew import salted
-from webgloss.llm.vocabularies import WordCache, shared_vocabulary
+from webgloss.llm.token_ids import BYTES_PER_ID, encoder_of
+from webgloss.llm.vocabularies import shared_vocabulary
 from webgloss.session import materialise
 
 CAPACITY = 2048
 
-_BYTES_PER_ID = 4
-_WORDS_AT_ONCE = 4096
-_SPACING_PROBE = "One  two,\tthree's\r\n4 5 été .\n\n<end> ".encode()
 _PIECES = pa.schema(
     {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
 )
@@ -62,12 +57,12 @@ def cut_into_pieces(
 
     def pieces(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            encoded = _encoder(definition.value)(batch["text"].to_pylist())
+            encoded = encoder_of(definition.value).encode(batch["text"].to_pylist())
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
-                ids += _packed([end_id])
-                for piece, start in enumerate(range(0, len(ids) // _BYTES_PER_ID, capacity)):
-                    own = ids[start * _BYTES_PER_ID : (start + capacity) * _BYTES_PER_ID]
-                    yield doc_id, piece, start, len(own) // _BYTES_PER_ID, own
+                ids += end_id.to_bytes(BYTES_PER_ID, "little")
+                for piece, start in enumerate(range(0, len(ids) // BYTES_PER_ID, capacity)):
+                    own = ids[start * BYTES_PER_ID : (start + capacity) * BYTES_PER_ID]
+                    yield doc_id, piece, start, len(own) // BYTES_PER_ID, own
 
     texts = docs.select("doc_id", utf8())
     return map_partitions(texts, lambda batches: batches_of(pieces(batches), _PIECES), _PIECES)
@@ -167,32 +162,3 @@ def _ranked_by_length(pieces: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece"))
     joined = dealt.join(shares, ["length", "salt"])
     return joined.withColumn("rank", F.col("before") + place - 1)
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from texts to their packed ids, which a Python worker keeps between tasks."""
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_whole(texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            some = [text.decode(errors="replace") for text in texts[start : start + _WORDS_AT_ONCE]]
-            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [_packed(encoding.ids) for encoding in encodings]
-        return packed
-
-    cache = WordCache(encode_whole)
-
-    def encode_by_word(texts: list[bytes]) -> list[bytes]:
-        return cache.encode([text.split() for text in texts])
-
-    # Only a tokenizer that drops white space gives a word the same ids wherever it stands.
-    drops_spacing = encode_by_word([_SPACING_PROBE]) == encode_whole([_SPACING_PROBE])
-    return encode_by_word if drops_spacing else encode_whole

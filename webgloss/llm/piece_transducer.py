@@ -10,8 +10,8 @@ It is the composition of three parts, which is carried out only as far as an inp
 In a unigram model a piece weighs minus its score, and any may follow any. The scores of a BPE model
 are merge ranks, whose sum means nothing. But a sequence is the BPE encoding exactly if no merge would
 have joined any two of its neighbours (Berglund et al., "Constructing a BPE Tokenization DFA", 2024).
-Its grammar gives all other pairs the tropical zero, that is, an infinite weight. Either way, the
-shortest path has the ids that SentencePiece itself gives.
+Its grammar gives such pairs the weight 0, and all others an infinite one. Either way, the shortest
+path in the tropical semiring has the ids that SentencePiece itself gives.
 """
 
 from __future__ import annotations
@@ -20,10 +20,14 @@ import math
 import re
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
-from operator import itemgetter
+from heapq import heappop, heappush
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+
 from webgloss.llm.piece_models import PieceModel, PieceType
+from webgloss.llm.vocabularies import concatenated
 
 SPACE_MARK = "▁"
 
@@ -31,7 +35,6 @@ _UNKNOWN_PENALTY = 10
 _REMEMBERED_PAIRS = 2**18
 # The grammar's state at the start, and after anything that never merges.
 _NO_PIECE = ""
-_weight_of = itemgetter(0)
 
 
 class Normaliser:
@@ -145,55 +148,66 @@ class PieceTransducer:
 
         scores = {text: model.pieces[it].score for text, it in of_type[PieceType.NORMAL].items()}
         self._root, self._allows = _LexiconState(), MergeGrammar(scores).allows
-        self._fallback_weight = 1 if model.is_bpe else _UNKNOWN_PENALTY - min(scores.values())
+        self._fallback_weight = 0 if model.is_bpe else _UNKNOWN_PENALTY - min(scores.values())
         for text, number in (of_type[PieceType.NORMAL] | of_type[PieceType.USER_DEFINED]).items():
-            weight, state = (1, text) if model.is_bpe else (-scores.get(text, 0), _NO_PIECE)
+            weight, state = (0, text) if model.is_bpe else (-scores.get(text, 0), _NO_PIECE)
             self._add(text, _Arc((number,), weight, state))
 
-        self._surfaces = [self._surface(piece.text, piece.type) for piece in model.pieces]
-        spans_words = any(SPACE_MARK in it.text.lstrip(SPACE_MARK) for it in model.pieces)
-        self._section = re.compile(rb"(?s).+" if spans_words else rb" *[^ ]+| +")
+        surfaces = [self._surface(piece.text, piece.type) for piece in model.pieces]
+        self._surfaces = pa.array(surfaces, pa.large_binary())
+
+    def input_of(self, text: str) -> bytes:
+        """The normalised text in UTF-8, with plain spaces for their marks."""
+        return self.normalise(text).replace(SPACE_MARK, " ").encode()
 
-    def sections(self, text: str) -> list[bytes]:
-        """The normalised text in UTF-8, cut wherever every path passes through the root."""
-        return self._section.findall(self.normalise(text).replace(SPACE_MARK, " ").encode())
+    def borders(self) -> np.ndarray:
+        """For every two bytes of input, whether all paths pass the lexicon's root between them."""
+        is_border = np.ones((256, 256), bool)
+        is_border[:, 0x80:0xC0] = False
+        for surface in self._surfaces.to_pylist():
+            for pair in zip(surface, surface[1:]):
+                is_border[pair] = False
+        return is_border
 
     def shortest_path(self, section: bytes) -> list[int]:
-        """Compose a section with the transducer, and give the ids on the lightest path.
+        """Compose a section of input with the transducer, and give the ids on the lightest path.
 
-        A state of the composition is a position in the text and a state of the grammar. They are
-        visited from left to right, so a state's distance is final before its arcs are followed.
+        This is Dijkstra's search over the states of the composition, each of which is a position in
+        the text and a state of the grammar. Of equally light paths, the furthest is followed first.
         """
-        text = section.decode().replace(" ", SPACE_MARK)
-        # Each path is its weight, the arc by which it arrives, and the path before that.
-        reached = {0: {_NO_PIECE: (0, None, None)}}
-        for start in range(len(text)):
-            if not (paths := reached.pop(start, None)):
+        text, allows, settled = section.decode().replace(" ", SPACE_MARK), self._allows, {}
+        # A path is its weight, the characters left, the state that it comes from and its last arc.
+        paths = [(0, len(text), None, _Arc((), 0, _NO_PIECE))]
+        while True:
+            weight, left, origin, arc = heappop(paths)
+            here = len(text) - left, arc.state
+            if here in settled or (origin and not allows(origin[1], arc.state)):
                 continue
-            for end, arc in self._arcs_at(text, start):
-                for state, path in paths.items():
-                    if self._allows(state, arc.state):
-                        there, weight = reached.setdefault(end, {}), path[0] + arc.weight
-                        if arc.state not in there or weight < there[arc.state][0]:
-                            there[arc.state] = weight, arc, path
-
-        backwards, (_, arc, path) = [], min(reached[len(text)].values(), key=_weight_of)
-        while arc:
-            backwards += reversed(arc.ids)
-            _, arc, path = path
+            settled[here] = origin, arc
+            if not left:
+                break
+            for end, arc in self._arcs_at(text, here[0]):
+                heappush(paths, (weight + arc.weight, len(text) - end, here, arc))
+
+        backwards = []
+        while here:
+            here, arc = settled[here]
+            backwards += arc.ids[::-1]
         return backwards[::-1]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids that the model has. Bytes that form no character become U+FFFD."""
-        text = b"".join(map(self._surfaces.__getitem__, ids)).decode(errors="surrogateescape")
-        first = next((self._model.pieces[it] for it in ids if self._surfaces[it]), None)
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids. Bytes that form no character become U+FFFD."""
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self.unknown_id)
+        (content,) = concatenated(self._surfaces.take(ids), np.array([0, len(ids)]))
+        pieces = (self._model.pieces[it] for it in ids)
+        first = next((piece.text for piece in pieces if piece.type != PieceType.CONTROL), "")
         drops_space = self._model.adds_leading_space or self._model.squeezes_spaces
-        if first and first.text.startswith(SPACE_MARK) and drops_space:
-            text = text[1:]
-        return re.sub("[\udc80-\udcff]", "�", text)
-
-    def __len__(self) -> int:
-        return len(self._surfaces)
+        if drops_space and first.startswith(SPACE_MARK):
+            content = content[1:]
+        try:
+            return content.decode()
+        except UnicodeDecodeError:
+            return re.sub("[\udc80-\udcff]", "\ufffd", content.decode(errors="surrogateescape"))
 
     def _add(self, text: str, arc: _Arc) -> None:
         state = self._root

@@ -7,7 +7,7 @@ Nothing is shuffled.
 from __future__ import annotations
 
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -70,17 +70,14 @@ class PieceCodec:
 
     def __init__(self, model_file: bytes):
         self._transducer = PieceTransducer(parse_model(model_file))
-        self._cache = WordCache(lambda sections: map(self._packed_path, sections))
+        self._cache = WordCache(partial(map, self._packed_path), self._transducer.borders())
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        packed = self._cache.encode([self._transducer.sections(text or "") for text in texts])
+        packed = self._cache.encode([self._transducer.input_of(text or "") for text in texts])
         return [None if text is None else self._unpacked(ids) for text, ids in zip(texts, packed)]
 
     def decode(self, ids: np.ndarray | None) -> str | None:
-        if ids is None:
-            return None
-        is_known = (ids >= 0) & (ids < len(self._transducer))
-        return self._transducer.decode(np.where(is_known, ids, self._transducer.unknown_id).tolist())
+        return None if ids is None else self._transducer.decode(ids)
 
     def _packed_path(self, section: bytes) -> bytes:
         return array("i", self._transducer.shortest_path(section)).tobytes()

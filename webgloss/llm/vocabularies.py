@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -26,30 +27,60 @@ def shared_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 
 class WordCache:
-    """Encodes texts word by word, and remembers as many words' ids as fit ``capacity`` bytes."""
+    """Encodes texts word by word, and remembers as many words' ids as fit ``capacity`` bytes.
+
+    Args:
+        encode_words: gives each word's ids, as packed 32-bit integers.
+        is_border: for every two bytes, whether the tokenizer always begins afresh between them.
+    """
 
     def __init__(
-        self, encode_words: Callable[[list[bytes]], Iterable[bytes]], capacity: int = CACHE_BYTES
+        self,
+        encode_words: Callable[[list[bytes]], Iterable[bytes]],
+        is_border: np.ndarray,
+        capacity: int = CACHE_BYTES,
     ):
         self._encode_words = encode_words
+        self._is_border = is_border.ravel()
         self._capacity = capacity
         self._ids: dict[bytes, bytes] = {}
         self._bytes = 0
 
-    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
-        """For each text, given as its words, the ids of those one after the other."""
-        known = self._ids
-        words = list(set(chain.from_iterable(texts)).difference(known))
-        ids = list(self._encode_words(words))
-        known.update(zip(words, ids))
-        self._bytes += sum(map(len, words)) + sum(map(len, ids)) + _BYTES_PER_ENTRY * len(words)
-        encoded = [b"".join(map(known.__getitem__, text)) for text in texts]
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """For each text, the ids of its words one after the other."""
+        content = b"".join(texts)
+        text_starts = np.cumsum([0, *map(len, texts)])
+        is_start = np.zeros(len(content) + 1, bool)
+        byte_pairs = np.ndarray(max(len(content) - 1, 0), ">u2", content, strides=(1,))
+        is_start[1:-1] = self._is_border[byte_pairs]
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start)
+
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices)
+        return concatenated(ids, np.searchsorted(starts, text_starts))
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self._ids.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
+            found[place] = self._ids[words[place]] = ids
+            self._bytes += len(words[place]) + len(ids) + _BYTES_PER_ENTRY
         if self._bytes > self._capacity:
             self._make_room()
-        return encoded
+        return found
 
     def _make_room(self) -> None:
         # The later a word first appears, the rarer it tends to be.
         while self._bytes > 0.7 * self._capacity:
             word, ids = self._ids.popitem()
             self._bytes -= len(word) + len(ids) + _BYTES_PER_ENTRY
+
+
+def concatenated(parts: pa.LargeBinaryArray, bounds: np.ndarray) -> list[bytes]:
+    """Join the parts from each of the bounds up to the next."""
+    _, offsets, content = parts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[bounds].tolist()
+    return [content[start:end].to_pybytes() for start, end in zip(ends, ends[1:])]
