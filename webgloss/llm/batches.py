@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,12 +16,27 @@ Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 2 * 2**20
 
+# A worker reuses the memory of one batch for the next, instead of returning it to the system and
+# paging it in again. And since Spark runs a task on every core, tokenizers start no threads.
+_WORKER_ENVIRONMENT = {
+    "MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
+    "MALLOC_TRIM_THRESHOLD_": str(128 * 2**20),
+    "TOKENIZERS_PARALLELISM": "false",
+}
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package, and the settings that the session leaves open."""
+    ship_package(spark)
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
+
 
 def map_partitions(
     table: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema | StructType
 ) -> DataFrame:
     """``mapInArrow``, over batches of at most ``BATCH_BYTES`` or else of one row."""
-    ship_package(table.sparkSession)
+    prepare_workers(table.sparkSession)
 
     def run(batches: Batches) -> Batches:
         return function(part for batch in batches for part in _bounded(batch))

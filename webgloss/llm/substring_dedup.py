@@ -29,12 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from webgloss.llm.batches import Batches, map_partitions, regrouped, spark_schema
+from webgloss.llm.batches import Batches, map_partitions, prepare_workers, regrouped, spark_schema
 from webgloss.llm.corpus import identified
 from webgloss.llm.phrase_automata import OCCURRENCES, STRETCHES, find_repeats
 from webgloss.llm.skew import shuffle_partitions
 from webgloss.llm.words import Words, phrase_hashes
-from webgloss.session import ship_package
 
 WINDOW_WORDS = 20
 CROWDED_WINDOWS = 16_384
@@ -85,7 +84,7 @@ def cut_repeated_passages(docs: DataFrame, *, window: int = WINDOW_WORDS) -> Dat
 def _with_repeats_cut(rows: DataFrame, window: int, crowded_windows: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     block = _block_number(rows)
     # All three passes over the blocks read this one shuffle.
     blocks = rows.withColumn("block", block).repartition("block").groupBy("block")

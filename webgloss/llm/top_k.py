@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from webgloss.llm.batches import spark_schema
+from webgloss.llm.batches import prepare_workers, spark_schema
 from webgloss.llm.skew import shuffle_partitions
-from webgloss.session import materialise, ship_package
+from webgloss.session import materialise
 
 BLOCK_COMPONENTS = 2**21
 
@@ -64,7 +64,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asking, offered = _stored(queries), _stored(candidates)
     per_block = max(block_components // max(asking.dimensions, offered.dimensions, 1), 1)
     query_blocks = max(math.ceil(asking.rows / per_block), 1)
