@@ -80,13 +80,13 @@ def _with_verdicts(rows: DataFrame, table_bytes: int) -> DataFrame:
         return judged(records)
 
     shares = materialise(judged(salted(records.where(route.isin(hot)), "doc_id"), "salt"), "shares")
-    leaders = shares.where("kept").select("doc_id", "text", "salt", shares.group_size.alias("copies"))
-    overall = judged(leaders).select("salt", *_VERDICT.names)
+    leaders = shares.where("kept").selectExpr("doc_id", "text", "group_size AS copies")
+    overall = judged(leaders).select(F.col("doc_id").alias("leader"), *_VERDICT.names)
     united = (
-        shares.select(*records.columns, "salt", "text_sha256", F.col("kept").alias("leads"))
-        .join(overall, ["salt", "text_sha256"])
+        shares.selectExpr(*records.columns, "text_sha256", "keep_id AS leader", "kept AS leads")
+        .join(overall, ["leader", "text_sha256"])
         .withColumn("kept", F.col("kept") & F.col("leads"))
-        .drop("salt", "leads")
+        .drop("leader", "leads")
     )
     return judged(records.where(~route.isin(hot))).unionByName(united)
 
