@@ -155,6 +155,7 @@ class PieceTransducer:
 
         surfaces = [self._surface(piece.text, piece.type) for piece in model.pieces]
         self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._is_control = np.array([piece.type == PieceType.CONTROL for piece in model.pieces])
 
     def input_of(self, text: str) -> bytes:
         """The normalised text in UTF-8, with plain spaces for their marks."""
@@ -198,16 +199,11 @@ class PieceTransducer:
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. Bytes that form no character become U+FFFD."""
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self.unknown_id)
-        (content,) = concatenated(self._surfaces.take(ids), np.array([0, len(ids)]))
-        pieces = (self._model.pieces[it] for it in ids)
-        first = next((piece.text for piece in pieces if piece.type != PieceType.CONTROL), "")
+        controls = np.flatnonzero(self._is_control[ids])
+        text = "".join(map(_characters, concatenated(self._surfaces.take(ids), [0, *controls, len(ids)])))
+        first = next((self._model.pieces[it].text for it in ids if not self._is_control[it]), "")
         drops_space = self._model.adds_leading_space or self._model.squeezes_spaces
-        if drops_space and first.startswith(SPACE_MARK):
-            content = content[1:]
-        try:
-            return content.decode()
-        except UnicodeDecodeError:
-            return re.sub("[\udc80-\udcff]", "\ufffd", content.decode(errors="surrogateescape"))
+        return text[1:] if drops_space and first.startswith(SPACE_MARK) else text
 
     def _add(self, text: str, arc: _Arc) -> None:
         state = self._root
@@ -233,3 +229,10 @@ class PieceTransducer:
             return bytes([int(text[1:-1], 16)])
         special = {PieceType.CONTROL: "", PieceType.UNKNOWN: self._model.unknown_surface}
         return special.get(kind, text.replace(SPACE_MARK, " ")).encode()
+
+
+def _characters(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return re.sub("[\udc80-\udcff]", "\ufffd", content.decode(errors="surrogateescape"))

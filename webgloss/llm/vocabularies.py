@@ -79,7 +79,7 @@ class WordCache:
             self._bytes -= len(word) + len(ids) + _BYTES_PER_ENTRY
 
 
-def concatenated(parts: pa.LargeBinaryArray, bounds: np.ndarray) -> list[bytes]:
+def concatenated(parts: pa.LargeBinaryArray, bounds: Sequence[int]) -> list[bytes]:
     """Join the parts from each of the bounds up to the next."""
     _, offsets, content = parts.buffers()
     ends = np.frombuffer(offsets, np.int64)[bounds].tolist()
