@@ -45,7 +45,7 @@ def connected_components(adjacency: DataFrame) -> DataFrame:
 
 
 def _unsettled_nodes(links: DataFrame) -> DataFrame:
-    """The nodes with several parents, or with both a parent and children, and the latter's salts."""
+    """The nodes with several parents, or with a parent and children, and the latter's salts."""
     as_parent = links.select(F.col("parent").alias("node"), "salt")
     roles = links.drop("salt").unionByName(as_parent, allowMissingColumns=True)
     nodes = roles.groupBy("node").agg(

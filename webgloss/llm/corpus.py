@@ -34,7 +34,7 @@ def with_neutral_names(docs: DataFrame) -> DataFrame:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """``with_neutral_names``, for just the rows that have a ``doc_id`` by which to refer to them."""
+    """``with_neutral_names``, for just the rows that have a ``doc_id`` to be referred to by."""
     return with_neutral_names(docs).where(F.col("doc_id").isNotNull())
 
 

@@ -1,10 +1,11 @@
 """Finding the words that are a lexicon's terms, or misspellings of them.
 
-The terms form a trie. A word's Levenshtein automaton accepts what lies within a few edits of it, and
-its intersection with the trie has the states (trie node, edits so far). Which of these are alive
-depends only on the letters of the word that have been read. So each set of them becomes one state
-of a deterministic automaton, built when a word first leads there and shared by all later words.
-Checking a word then takes one lookup per letter, and ends as soon as no term is within reach.
+The terms form a trie. A word's Levenshtein automaton accepts what lies within a few edits of it,
+and its intersection with the trie has the states (trie node, edits so far). Which of these are
+alive depends only on the letters of the word that have been read. So each set of them becomes one
+state of a deterministic automaton, built when a word first leads there and shared by all later
+words. Checking a word then takes one lookup per letter, and ends as soon as no term is within
+reach.
 """
 
 from __future__ import annotations

@@ -49,7 +49,12 @@ _GNU_LICENSES = {
 }
 
 # The elements of Creative Commons licences, their combinations, and the versions in use.
-_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _CC_VERSIONS = ("3.0", "4.0")
 
@@ -61,7 +66,7 @@ def _gnu_wordings() -> list[tuple[str, str]]:
         for version in versions
         for wording in (
             f"the GNU {name}, version {version}",
-            f"the GNU {name} as published by the Free Software Foundation, either version {version}",
+            f"GNU {name} as published by the Free Software Foundation, either version {version}",
         )
     ]
 

@@ -119,7 +119,7 @@ def _template_parts(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
 
 def _with_bands(texts: DataFrame, shingles: int, stride: int, banding: Banding) -> DataFrame:
-    """A row for each ``band`` of each run of shingles that has its ``start`` among the ``words``."""
+    """A row for each ``band`` of each run of shingles, with its ``start`` among the ``words``."""
     starts = F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS, F.lit(stride))
     words = [f"word{place}" for place in range(shingles + SHINGLE_WORDS - 1)]
     word_hashes = {it: F.xxhash64(F.get("words", F.col("start") + n)) for n, it in enumerate(words)}
@@ -164,7 +164,10 @@ def _verified(sections: DataFrame, parts: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list(_shingles("words")))).alias("shingles")
     )
     wanted = templates.select(
-        "template", "license", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "template",
+        "license",
+        F.size("shingles").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
     present = sections.select("doc_id", "template", F.explode(_shingles("words")).alias("shingle"))
     return (
@@ -188,7 +191,7 @@ def _best_matches(matches: DataFrame) -> DataFrame:
         return ~F.exists(F.slice("ranked", 1, place), accounts_for_it)
 
     def summary(match: Column) -> Column:
-        return F.struct(match["license"].alias("license"), match["containment"].alias("containment"))
+        return F.struct(*(match[name].alias(name) for name in ("license", "containment")))
 
     licenses = F.transform(F.filter("ranked", adds_something), summary)
     return ranked.select("doc_id", licenses.alias("licenses"))

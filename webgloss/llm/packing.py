@@ -1,8 +1,9 @@
 """Packing tokenized documents into training sequences, by minimum bin slack.
 
 Each sequence begins with the longest piece that is left. A subset-sum over the available lengths,
-kept as a bitset, then finds the fullest combination for the rest of it, and those pieces are removed
-(Gupta and Ho, "A new heuristic algorithm for the one-dimensional bin-packing problem", 1999).
+kept as a bitset, then finds the fullest combination for the rest of it, and those pieces are
+removed (Gupta and Ho, "A new heuristic algorithm for the one-dimensional bin-packing problem",
+1999).
 
 Pieces of one length are interchangeable, so the search needs only the number of pieces of each
 length, and a combination is used for as many sequences as its pieces last. The plan thus covers the
@@ -83,7 +84,8 @@ def pack(pieces: DataFrame, *, capacity: int = CAPACITY) -> DataFrame:
     slots = [dict(zip(_SLOTS.names, slot)) for slot in _slots(stock, capacity)]
     plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(slots, _SLOTS))
 
-    ranked = _ranked_by_length(pieces.select("doc_id", "piece", "length", F.struct("*").alias("own")))
+    wrapped = pieces.select("doc_id", "piece", "length", F.struct("*").alias("own"))
+    ranked = _ranked_by_length(wrapped)
     is_slot = F.expr("length = _length AND rank >= _first AND rank < _end")
     return ranked.join(F.broadcast(plan), is_slot).selectExpr(
         "own.*",
@@ -96,7 +98,7 @@ def sequences(placed: DataFrame) -> DataFrame:
     """Join the ``ids`` of packed pieces into one row per sequence, with the ``pieces`` it holds."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     return placed.groupBy("sequence_id").agg(
-        F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        F.aggregate(in_order["ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         F.transform(in_order, lambda piece: piece.dropFields("ids")).alias("pieces"),
     )
 

@@ -52,7 +52,8 @@ _VARINT, _FIXED_SIZES = 0, {1: 8, 5: 4}
 def parse_model(content: bytes) -> PieceModel:
     """Parse a ``.model`` file. Word and character models, and unusual space marks, are refused."""
     message = _fields(content)
-    trainer, normaliser = (dict(_fields(dict(message).get(it, b""))) for it in (_TRAINER, _NORMALISER))
+    trainer = dict(_fields(dict(message).get(_TRAINER, b"")))
+    normaliser = dict(_fields(dict(message).get(_NORMALISER, b"")))
     model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
     if model_type not in (_UNIGRAM, _BPE):
         raise ValueError("only unigram and BPE models are supported")

@@ -8,10 +8,10 @@ It is the composition of three parts, which is carried out only as far as an inp
 - The grammar says which piece may follow which.
 
 In a unigram model a piece weighs minus its score, and any may follow any. The scores of a BPE model
-are merge ranks, whose sum means nothing. But a sequence is the BPE encoding exactly if no merge would
-have joined any two of its neighbours (Berglund et al., "Constructing a BPE Tokenization DFA", 2024).
-Its grammar gives such pairs the weight 0, and all others an infinite one. Either way, the shortest
-path in the tropical semiring has the ids that SentencePiece itself gives.
+are merge ranks, whose sum means nothing. But a sequence is the BPE encoding exactly if no merge
+would have joined any two of its neighbours (Berglund et al., "Constructing a BPE Tokenization DFA",
+2024). Its grammar gives such pairs the weight 0, and all others an infinite one. Either way, the
+shortest path in the tropical semiring has the ids that SentencePiece itself gives.
 """
 
 from __future__ import annotations
@@ -200,7 +200,8 @@ class PieceTransducer:
         """The text of some ids. Bytes that form no character become U+FFFD."""
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self.unknown_id)
         controls = np.flatnonzero(self._is_control[ids])
-        text = "".join(map(_characters, concatenated(self._surfaces.take(ids), [0, *controls, len(ids)])))
+        runs = concatenated(self._surfaces.take(ids), [0, *controls, len(ids)])
+        text = "".join(map(_characters, runs))
         first = next((self._model.pieces[it].text for it in ids if not self._is_control[it]), "")
         drops_space = self._model.adds_leading_space or self._model.squeezes_spaces
         return text[1:] if drops_space and first.startswith(SPACE_MARK) else text

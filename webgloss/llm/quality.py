@@ -63,7 +63,7 @@ class QualityModel:
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
-    """Store each row's ``doc_id`` and the ``statistics`` of its whole text; null counts as empty."""
+    """Store each row's ``doc_id`` and its whole text's ``statistics``; null counts as empty."""
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         statistics = list(text_statistics(texts_of(batch)))
@@ -114,7 +114,9 @@ def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     return map_batches(measured, score, _SCORES)
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score at least ``threshold``, unchanged. The texts are not shuffled."""
 
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -116,7 +116,9 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The ``packing_plan`` of all documents."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -124,7 +126,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses as repeats, and a digest of the words that it keeps."""
     cut = substring_dedup.find_repeated_passages(read_table(spark, data_dir, "documents"))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    other_spacing = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), other_spacing, " ")
     return cut.select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     )

@@ -61,7 +61,7 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One unchanged row of each group of ``find_near_copies``: that with the smallest ``doc_id``."""
+    """One unchanged row of each group of ``find_near_copies``: that with the smallest id."""
     groups = find_near_copies(docs, shingle_words=shingle_words, max_distance=max_distance)
     rows = identified(docs)
     leading = rows.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")

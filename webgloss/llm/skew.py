@@ -13,7 +13,7 @@ def shuffle_partitions(table: DataFrame) -> int:
 
 
 def salted(rows: DataFrame, *identity: str) -> DataFrame:
-    """Add a ``salt`` that deals rows over all partitions, and does so alike when a task is rerun."""
+    """Add a ``salt`` that deals rows over all partitions, and alike when a task is run again."""
     return rows.withColumn("salt", F.pmod(F.xxhash64(*identity), F.lit(shuffle_partitions(rows))))
 
 

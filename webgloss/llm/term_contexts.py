@@ -12,7 +12,8 @@ from webgloss.llm.fuzzy_lexicon import FuzzyLexicon, Match
 # Words that turn a nearby term against the reader, and words that mark it as someone else's speech
 # or as a mere mention, in English, German, French and Spanish.
 ADDRESSING_WORDS = frozenset(
-    "you your yours yourself yourselves bist dich dir dein deine euch toi tu vous eres usted".split()
+    """you your yours yourself yourselves
+    bist dich dir dein deine euch toi tu vous eres usted""".split()
 )
 REPORTING_WORDS = frozenset(
     """said says wrote writes called calling quoted word term insult slur
@@ -43,7 +44,8 @@ def context_score(tokens: Sequence[str], place: int) -> float:
     if (_nearest_mark(before), _nearest_mark(after)) == (_OPENING, _CLOSING):
         return QUOTED
     near = {*before[:CUE_WINDOW], *after[:CUE_WINDOW]}
-    return (ADDRESSED if near & ADDRESSING_WORDS else 1) * (REPORTED if near & REPORTING_WORDS else 1)
+    score = ADDRESSED if near & ADDRESSING_WORDS else 1
+    return score * REPORTED if near & REPORTING_WORDS else score
 
 
 def find_terms(texts: Sequence[str], lexicon: FuzzyLexicon) -> list[tuple[int, dict[Match, float]]]:

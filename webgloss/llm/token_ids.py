@@ -69,7 +69,8 @@ class TokenEncoder:
         packed = []
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
             some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_AT_ONCE]]
-            lists = (it.ids for it in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists = (encoding.ids for encoding in encodings)
             packed += [struct.pack(f"<{len(ids)}I", *ids) for ids in lists]
         return packed
 

@@ -54,7 +54,7 @@ _SCORES = pa.schema({"doc_id": "int64", "score": "double"})
 
 
 class _Hits(NamedTuple):
-    """The terms found in some texts. All but ``n_words`` have one value per text, term and edits."""
+    """The terms found in some texts. All but ``n_words`` have a value per text, term and edits."""
 
     n_words: np.ndarray
     text: np.ndarray

@@ -57,7 +57,8 @@ class WordCache:
         starts = np.flatnonzero(is_start)
 
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
+        in_order = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+        words = in_order.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices)
         return concatenated(ids, np.searchsorted(starts, text_starts))

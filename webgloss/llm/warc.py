@@ -62,8 +62,8 @@ def write_archives(
 
     The payload is the HTML in UTF-8; null counts as empty. Of equal payloads of at least
     ``min_revisit_bytes``, the page with the smallest id is a ``response``. The others are a
-    ``revisit`` that ``refers_to`` it. Repeated rows each get a record, a page without an id is always
-    a response, and one without a URL gets a placeholder as its target.
+    ``revisit`` that ``refers_to`` it. Repeated rows each get a record, a page without an id is
+    always a response, and one without a URL gets a placeholder as its target.
 
     Args:
         folder: a new folder that all executors can reach.
