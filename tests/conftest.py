@@ -141,4 +141,9 @@ class Runs:
 
 @pytest.fixture(scope="session")
 def runs(spark, untidy, tmp_path_factory) -> Runs:
-    return Runs(spark, untidy, tmp_path_factory.mktemp("runs"))
+    """The jobs take the way of large inputs here, with the thresholds scaled to the samples."""
+    scaled = spark.newSession()
+    scaled.conf.set(session.SMALL_BYTES, 0)
+    scaled.conf.set(session.ROWS_PER_TASK, 100)
+    scaled.conf.set(session.BROADCAST_BYTES, 100_000)
+    return Runs(scaled, untidy, tmp_path_factory.mktemp("runs"))

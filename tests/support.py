@@ -5,13 +5,14 @@ from __future__ import annotations
 import csv
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,11 +22,9 @@ from webgloss.sources.catalog import SCHEMAS
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            table = Path(data_dir, f"{name}.parquet")
-            if table.exists():
-                files = table / "*.parquet" if table.is_dir() else table
-                database.read_parquet(str(files), union_by_name=True).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files), union_by_name=True).create_view(table.stem)
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -92,3 +91,17 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan after running the query, with what adaptive execution made of it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that afterwards holds the plan of every query that has run in the meantime."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [known.apply(number) for number in range(known.size())]
+
+    plans, before = [], {it.executionId() for it in executions()}
+    yield plans
+    plans += [it.physicalPlanDescription() for it in executions() if it.executionId() not in before]

@@ -216,7 +216,9 @@ def test_repeated_names_are_numbered():
     assert unique_names(["a", "A", "a_1", "a"]) == ["a", "A_1", "a_1_1", "a_2"]
 
 
-def test_collecting_more_than_expected_is_an_error(spark):
-    assert len(collect_bounded(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="at most 3 numbers"):
-        collect_bounded(spark.range(4), 3, "numbers")
+def test_collecting_more_than_a_setting_allows_is_an_error(spark, settings):
+    setting = "spark.webgloss.maxLabels"
+    with settings({setting: 3}):
+        assert len(collect_bounded(spark.range(3), setting, "numbers")) == 3
+        with pytest.raises(ValueError, match=f"at most 3 numbers; raise {setting}"):
+            collect_bounded(spark.range(4), setting, "numbers")

@@ -35,5 +35,10 @@ def test_job_matches_its_statement(selected_runs, untidy, job):
         "walk_topic_tree",
     ],
 )
-def test_preparing_for_large_inputs_changes_no_result(spark, untidy, as_if_large, name):
+@pytest.mark.parametrize("every_key_is_hot", [False, True])
+def test_neither_small_inputs_nor_hot_keys_change_a_result(
+    request, spark, untidy, name, every_key_is_hot
+):
+    if every_key_is_hot:
+        request.getfixturevalue("as_if_large")
     assert_rows(JOBS[name](spark, untidy), run_sql(untidy, statement(name))[1])

@@ -9,9 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from webgloss.functions.keys import host_key
-
-# Crawls, topics and lists become folders or columns, so there can only be so many of them.
-MAX_LABELS = 5_000
+from webgloss.session import MAX_LABELS, threshold
 
 
 def quoted(name: str) -> str:
@@ -69,11 +67,12 @@ def with_host_key(table: DataFrame, domain: str = "domain") -> DataFrame:
     )
 
 
-def collect_bounded(table: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a table that is small by nature, and fail if it has more than ``limit`` rows."""
+def collect_bounded(table: DataFrame, setting: str, what: str) -> list[Row]:
+    """Fetch a table that is small by nature, and fail if it has more rows than a setting allows."""
+    limit = threshold(table.sparkSession, setting)
     rows = table.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} {what}, but found more")
+        raise ValueError(f"expected at most {limit} {what}; raise {setting} to allow more")
     return rows
 
 

@@ -1,15 +1,16 @@
 """The equi-join behind ``annotate`` and ``merge``, prepared for a huge and skewed left side.
 
-Small inputs take Spark's join as it is. For large ones, the right side is measured first, which
-costs little next to moving the left side:
+Nothing is broadcast unless it has been measured. Inputs with few rows are simply shuffled. For all
+others, the right side is measured first, which costs little next to moving the left side:
 
 1. If it is computed rather than just read, it is stored. It then reaches the join by a shuffle of
    its own, without which Spark won't split a skewed partition of the left side.
 2. If it is small enough, it is broadcast, and the left side isn't shuffled at all.
 3. Otherwise, if the hashes of its keys are small enough, they are broadcast, and an inner join
    shuffles only those rows of the left side that can match.
-4. If it has hot keys, they are salted. Adaptive execution splits hot keys on the side whose rows
-   are all kept, but not on the optional side of an outer join, nor on either side of a full one.
+4. Before a shuffle, the left side's key columns are sampled, and the hot keys of both sides are
+   salted. Adaptive execution goes by compressed bytes, so it can overlook a key of similar rows,
+   and it never splits the optional side of an outer join.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 
 from webgloss.functions.text import all_of
 from webgloss.operators.columns import column
-from webgloss.operators.measuring import BYTES_PER_VALUE, stored_and_measured
-from webgloss.operators.salting import Side, salted_join
+from webgloss.operators.measuring import BYTES_PER_VALUE, measure, stored_and_measured
+from webgloss.operators.salting import Side, equal_keys, salted_join
 from webgloss.session import BROADCAST_BYTES, apply_defaults, is_small, threshold
-from webgloss.sources.storage import input_bytes, is_plain_scan
+from webgloss.sources.storage import auto_broadcast_bytes, input_bytes, is_plain_scan, origin_of
 
 # A broadcast has to spare the shuffle of this many times its own size to be worth it.
 _BROADCAST_GAIN = 10
@@ -39,14 +40,11 @@ def equi_join(
     how: Literal["inner", "left", "right", "full"],
     *,
     prepare: bool = True,
-    measure_left: bool = False,
 ) -> DataFrame:
     """Join two tables without a common column name on pairwise equal keys.
 
     Args:
-        prepare: if false, this is Spark's plain join whatever the sizes.
-        measure_left: look for hot keys on the left side too, before it is shuffled whole. Adaptive
-            execution goes by compressed bytes, and can overlook a key of narrow, similar rows.
+        prepare: if false, both sides are shuffled without being measured, whatever their sizes.
     """
     apply_defaults(left.sparkSession)
     is_stream = left.isStreaming or right.isStreaming
@@ -57,14 +55,13 @@ def equi_join(
 
     has_key = all_of(column(key).isNotNull() for key in right_keys)
     right, size = stored_and_measured(right.where(has_key), right_keys)
-    left_side, limit = Side(left, left_keys), _broadcast_limit(left)
+    limit = _broadcast_limit(left)
     if size.hot_keys is None and size.bytes <= limit:
-        right = F.broadcast(right)
-    elif how == "inner" and size.rows * BYTES_PER_VALUE <= limit:
-        left_side = Side(_possible_matches(left, left_keys, right, right_keys), left_keys)
-    elif measure_left and is_plain_scan(left):
-        left_side = _with_hot_keys(left, left_keys)
-    return salted_join(left_side, Side(right, right_keys, size.hot_keys), how)
+        return left.join(F.broadcast(right), equal_keys(left_keys, right_keys), how)
+    left, _, left_hot = _with_hot_keys(left, left_keys)
+    if how == "inner" and size.rows * BYTES_PER_VALUE <= limit:
+        left = _possible_matches(left, left_keys, right, right_keys)
+    return salted_join(Side(left, left_keys, left_hot), Side(right, right_keys, size.hot_keys), how)
 
 
 def thinned_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,14 +77,25 @@ def thinned_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _with_hot_keys(table: DataFrame, keys: Sequence[str]) -> Side:
+    """Find a side's hot keys from its key columns alone, where they were read if that can be told.
+
+    Only a scan can be dealt into shares. So a side that comes out of other joins is stored if it
+    may have hot keys, and otherwise stays part of the plan.
+    """
+    columns = [column(key) for key in dict.fromkeys(keys)]
+    if (origin := origin_of(table, columns)) is not None:
+        hot_keys = measure(origin.select(*columns), keys).hot_keys
+        if hot_keys is None or is_plain_scan(table):
+            return Side(table, keys, hot_keys)
     table, size = stored_and_measured(table, keys)
     return Side(table, keys, size.hot_keys)
 
 
 def _broadcast_limit(spared: DataFrame) -> float:
     """The most bytes that may be broadcast in order not to shuffle this table."""
-    allowed = threshold(spared.sparkSession, BROADCAST_BYTES)
-    return min(allowed, input_bytes(spared) / _BROADCAST_GAIN)
+    spark = spared.sparkSession
+    worthwhile = max(input_bytes(spared) / _BROADCAST_GAIN, auto_broadcast_bytes(spark))
+    return min(threshold(spark, BROADCAST_BYTES), worthwhile)
 
 
 def _possible_matches(

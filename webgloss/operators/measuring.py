@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,16 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webgloss.operators.columns import column
-from webgloss.session import ROWS_PER_TASK, materialise, threshold
+from webgloss.session import MAX_HOT_KEYS, ROWS_PER_TASK, materialise, threshold
 from webgloss.sources.storage import is_plain_scan
 
+log = logging.getLogger(__name__)
+
 # What a value takes in memory, besides any text that it holds.
 BYTES_PER_VALUE = 16
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 _SAMPLED_ROWS_PER_TASK = 100
-# This bounds the list of hot keys. Any beyond the hottest simply take the ordinary join.
-_MAX_HOT_KEYS = 10_000
 
 
 class Size(NamedTuple):
@@ -39,13 +40,13 @@ class Size(NamedTuple):
 
 def stored_and_measured(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Size]:
     """The table as a plain scan, which a computed one becomes by being stored, and its size."""
+    sums = F.count("*").alias("rows"), F.zeroifnull(F.sum(_row_bytes(table))).alias("bytes")
     if not is_plain_scan(table):
         totals = Observation()
-        sums = F.count("*").alias("rows"), F.zeroifnull(F.sum(_row_bytes(table))).alias("bytes")
         table = materialise(table.observe(totals, *sums), "join-input")
         if totals.get["rows"] <= threshold(table.sparkSession, ROWS_PER_TASK):
             return table, Size(**totals.get, hot_keys=None)
-    return table, measure(table, keys)
+    return table, measure(table, keys) if keys else Size(*table.agg(*sums).first(), hot_keys=None)
 
 
 def measure(table: DataFrame, keys: Sequence[str]) -> Size:
@@ -67,7 +68,11 @@ def measure(table: DataFrame, keys: Sequence[str]) -> Size:
         .agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
         .where(F.col("_hot").isNull() | (F.col("rows") > sampled_per_task))
     )
-    found = groups.orderBy(F.desc("rows")).limit(_MAX_HOT_KEYS).toArrow()
+    # Two of the groups are no keys: the grand total, and the rows outside the sample.
+    most_groups = threshold(spark, MAX_HOT_KEYS) + 2
+    found = groups.orderBy(F.desc("rows")).limit(most_groups).toArrow()
+    if len(found) == most_groups:
+        log.warning("a join has %s hot keys or more; only the hottest are salted", MAX_HOT_KEYS)
     # The largest group of a rollup is its grand total.
     rows, size = (max(found[name].to_pylist(), default=0) for name in ("rows", "bytes"))
 

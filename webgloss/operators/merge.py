@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from webgloss.operators.columns import as_names, resolve_names, unique_names
 from webgloss.operators.joins import equi_join
+from webgloss.operators.measuring import stored_and_measured
+from webgloss.session import BROADCAST_BYTES, threshold
 
 JOIN_TYPES = {"inner": "inner", "left": "left", "right": "right", "outer": "full"}
 MERGE_KINDS = (*JOIN_TYPES, "cross")
 
-# A cross merge repeats a table for each row of a short list, such as the list of crawls.
-MAX_CROSS_ROWS = 10_000
+_PRODUCT_BLOCK_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ def merge(
     keys give one row per combination.
 
     ``how`` is ``inner``, ``left``, ``right``, ``outer`` (full) or ``cross``. A cross merge has no
-    keys: it repeats the first input for every row of the others, which must be short lists.
+    keys: it repeats the first input for every row of the others, so put the largest first.
     """
     if how not in MERGE_KINDS:
         raise ValueError(f"unknown merge kind {how!r}; choose from {', '.join(MERGE_KINDS)}")
@@ -99,17 +101,17 @@ class _Part:
 
 def _match(merged: DataFrame, first: _Part, part: _Part, join_type: str) -> DataFrame:
     merged_keys, own_keys = first.internal(part.keys), part.internal(part.keys)
-    joined = equi_join(merged, part.table, merged_keys, own_keys, join_type, measure_left=True)
+    joined = equi_join(merged, part.table, merged_keys, own_keys, join_type)
     if join_type in ("inner", "left"):
         return joined
     return joined.withColumns({a: F.coalesce(a, b) for a, b in zip(merged_keys, own_keys)})
 
 
-def _repeat_for_each(table: DataFrame, short_list: DataFrame) -> DataFrame:
-    """Expand every row by a size-checked list, without a join or a shuffle of the table."""
-    rows = short_list.limit(MAX_CROSS_ROWS + 1).toArrow()
-    if len(rows) > MAX_CROSS_ROWS:
-        raise ValueError(f"a list in a cross merge may have at most {MAX_CROSS_ROWS} rows")
-    checked = table.sparkSession.createDataFrame(rows, short_list.schema)
-    as_array = checked.agg(F.collect_list(F.struct("*"))).scalar()
-    return table.withColumn("_rows", as_array).select(*table.columns, F.inline("_rows"))
+def _repeat_for_each(table: DataFrame, other: DataFrame) -> DataFrame:
+    """Pair every two rows. ``other`` is broadcast if it fits, and is else dealt into blocks."""
+    other, size = stored_and_measured(other, keys=())
+    fits = size.bytes <= threshold(table.sparkSession, BROADCAST_BYTES)
+    blocks = 1 if fits else math.ceil(size.bytes / _PRODUCT_BLOCK_BYTES)
+    dealt = other.withColumn("_block", F.monotonically_increasing_id() % blocks)
+    repeated = table.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return repeated.join(dealt.hint("broadcast" if fits else "merge"), "_block").drop("_block")

@@ -27,12 +27,20 @@ class Side(NamedTuple):
     hot: DataFrame | None = None
 
 
+def equal_keys(left_keys: Sequence[str], right_keys: Sequence[str]) -> Column:
+    return all_of(column(a) == column(b) for a, b in zip(left_keys, right_keys, strict=True))
+
+
 def salted_join(left_side: Side, right_side: Side, how: str) -> DataFrame:
-    """Join on pairwise equal keys. Without hot keys on either side, this is the plain join."""
+    """A sort-merge join on pairwise equal keys, with the hot keys of either side spread out.
+
+    Spark is given no chance to broadcast a side. It would judge by the size of compressed files,
+    and it would bring the shares of a hot key together again.
+    """
     (left, left_keys, left_hot), (right, right_keys, right_hot) = left_side, right_side
-    matches = all_of(column(a) == column(b) for a, b in zip(left_keys, right_keys, strict=True))
+    matches = equal_keys(left_keys, right_keys)
     if left_hot is None and right_hot is None:
-        return left.join(right, matches, how)
+        return left.join(right.hint("merge"), matches, how)
 
     names, salts = left.columns + right.columns, []
     if right_hot is not None:
@@ -47,7 +55,6 @@ def salted_join(left_side: Side, right_side: Side, how: str) -> DataFrame:
     same_share = all_of(share == F.zeroifnull(copy) for share, copy in salts)
     # A hot key is known to have rows, so a copy that met an empty share is not an unmatched row.
     genuine = all_of(copy.isNull() | share.isNotNull() for share, copy in salts)
-    # A broadcast would bring the shares together again.
     joined = left.join(right.hint("merge"), matches & same_share, how)
     return joined.where(genuine).select(*map(column, names))
 

@@ -50,14 +50,24 @@ STARTUP_DEFAULTS = {
 
 # The package's own settings, which are read from the session like any other.
 SMALL_BYTES = "spark.webgloss.smallBytes"
+SMALL_ROWS = "spark.webgloss.smallRows"
 ROWS_PER_TASK = "spark.webgloss.rowsPerTask"
 BROADCAST_BYTES = "spark.webgloss.broadcastBytes"
 REGROUP_BYTES = "spark.webgloss.regroupBytes"
+MAX_HOT_KEYS = "spark.webgloss.maxHotKeys"
+MAX_LABELS = "spark.webgloss.maxLabels"
+MAX_SETTINGS = "spark.webgloss.maxSettings"
+MAX_FILES = "spark.webgloss.maxFiles"
 THRESHOLDS = {
-    SMALL_BYTES: 16 * 2**20,  # inputs stored in fewer bytes fit one task, however skewed
+    SMALL_BYTES: 16 * 2**20,  # inputs with fewer stored bytes ...
+    SMALL_ROWS: 500_000,  # ... and fewer rows fit one task, however skewed
     ROWS_PER_TASK: 200_000,  # a join key with more rows is hot
     BROADCAST_BYTES: 128 * 2**20,  # the most that a join broadcasts, uncompressed
     REGROUP_BYTES: 8 * 2**30,  # the rows from larger inputs are gathered by folder before a write
+    MAX_HOT_KEYS: 100_000,  # a join salts so many of its hottest keys
+    MAX_LABELS: 100_000,  # crawls, topics and lists, which become folders or columns
+    MAX_SETTINGS: 100_000,  # rows of builder settings
+    MAX_FILES: 2_000_000,  # files of one scan, which Spark plans from their list
 }
 
 _applications_with_package: set[str] = set()
@@ -77,7 +87,11 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Fill in the settings that the session's owner has left open."""
+    """Fill in the settings that the session's owner has left open.
+
+    A cluster without a scratch folder fails here, rather than on the first large input.
+    """
+    scratch_root(spark)
     defaults = RUNTIME_DEFAULTS | (SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else {})
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
@@ -89,8 +103,10 @@ def threshold(spark: SparkSession, key: str) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether everything that the table reads would fit one task."""
-    return storage.input_bytes(table) < threshold(table.sparkSession, SMALL_BYTES)
+    """Whether one task could read all of the table's inputs. A small file can hold many rows."""
+    spark = table.sparkSession
+    has_small_files = storage.input_bytes(table) < threshold(spark, SMALL_BYTES)
+    return has_small_files and storage.input_rows(table) < threshold(spark, SMALL_ROWS)
 
 
 def scratch_root(spark: SparkSession) -> str:

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from webgloss.functions.text import contains_any, first_match, trim_end
 from webgloss.operators.columns import as_names, collect_bounded
+from webgloss.session import MAX_FILES
 from webgloss.sources import storage
 from webgloss.workspace import Workspace, job
 
-# Spark plans a scan from the list of its files, so their number is bounded in any case.
-MAX_FILES = 2_000_000
-
 
 def listed_paths(lines: DataFrame, line: str = "line") -> DataFrame:
     """The ``file_path`` of each manifest line, less trailing white space; blank lines give none."""

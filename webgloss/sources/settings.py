@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from webgloss.operators.columns import collect_bounded
+from webgloss.session import MAX_SETTINGS
 
-MAX_SETTINGS = 10_000
+# A few settings to start from, which hold wherever a data folder has none of its own.
+EXAMPLE_SETTINGS = Path(__file__).with_name("examples") / "builder_settings.csv"
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,16 @@ class BuilderSettings:
     @classmethod
     def from_table(cls, table: DataFrame) -> BuilderSettings:
         columns = table.select("setting_kind", "setting_name", "setting_value")
-        rows = sorted(collect_bounded(columns, MAX_SETTINGS, "builder settings"))
+        return cls._from_rows(collect_bounded(columns, MAX_SETTINGS, "builder settings"))
+
+    @classmethod
+    def example(cls) -> BuilderSettings:
+        _, *rows = csv.reader(EXAMPLE_SETTINGS.read_text(encoding="utf-8").splitlines())
+        return cls._from_rows(rows)
+
+    @classmethod
+    def _from_rows(cls, rows: Iterable[Sequence[str]]) -> BuilderSettings:
+        rows = sorted(rows)
 
         def of_kind(wanted: str) -> dict[str, str]:
             return {name: value for kind, name, value in rows if kind == wanted}

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import gzip
 import logging
+import math
 import re
 import uuid
+from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +26,8 @@ _GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _HIDING_PREFIX = re.compile(r"^[._]")
 _PLAIN_STEPS = ("Filter", "Project", "SubqueryAlias", "Union")
+_STEPS_THAT_PASS_COLUMNS_ON = ("Filter", "Project", "SubqueryAlias", "Join", "Deduplicate")
+_MAX_FOOTERS = 256
 
 
 def join(folder: str, *names: str) -> str:
@@ -137,20 +142,83 @@ def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
     files.deleteOnExit(target)
 
 
+def _plan(table: DataFrame):
+    return table._jdf.queryExecution().analyzed()
+
+
+def _members(sequence) -> list:
+    return [sequence.apply(i) for i in range(sequence.size())]
+
+
 def input_bytes(table: DataFrame) -> int:
     """The stored size of everything ``table`` reads; inputs of unknown size count as huge."""
-    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    leaves = _members(_plan(table).collectLeaves())
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in leaves)
+
+
+def input_rows(table: DataFrame) -> float:
+    """The number of rows that ``table`` reads; infinite unless a few Parquet footers tell it."""
+
+    def rows_of(leaf) -> float:
+        if leaf.nodeName() == "LocalRelation":
+            return leaf.data().size()
+        if leaf.nodeName() == "Range":
+            return int(str(leaf.numElements()))
+        if leaf.nodeName() != "LogicalRelation" or leaf.relation().toString() != "parquet":
+            return math.inf
+        files, size = leaf.relation().inputFiles(), leaf.relation().sizeInBytes()
+        if len(files) > _MAX_FOOTERS:
+            return math.inf
+        return _footer_rows(table.sparkSession, tuple(files), size)
+
+    return sum(map(rows_of, _members(_plan(table).collectLeaves())))
+
+
+@lru_cache(maxsize=1024)
+def _footer_rows(spark: SparkSession, uris: tuple[str, ...], stored_bytes: int) -> int:
+    """The rows of some Parquet files. Their size is passed so that rewritten ones are read anew."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path_class, parquet = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.parquet.hadoop
+    reader_class, input_class, rows = parquet.ParquetFileReader, parquet.util.HadoopInputFile, 0
+    for uri in uris:
+        reader = reader_class.open(input_class.fromPath(path_class(jvm.java.net.URI(uri)), conf))
+        try:
+            rows += reader.getRecordCount()
+        finally:
+            reader.close()
+    return rows
 
 
 def is_plain_scan(table: DataFrame) -> bool:
     """Whether ``table`` just selects rows and columns of its inputs, and is cheap to read twice."""
+    return _is_plain(_plan(table))
+
+
+def _is_plain(plan) -> bool:
+    inputs = _members(plan.children())
+    if not inputs:
+        # An RDD can hide any amount of work.
+        return plan.nodeName() != "LogicalRDD"
+    return plan.nodeName() in _PLAIN_STEPS and all(map(_is_plain, inputs))
+
+
+def origin_of(table: DataFrame, columns: Sequence[Column]) -> DataFrame | None:
+    """The plain scan from which joins and filters have passed these columns on, if there is one."""
+    plan, wanted = _plan(table), _plan(table.select(*columns)).references()
+    while not _is_plain(plan):
+        sources = [it for it in _members(plan.children()) if wanted.subsetOf(it.outputSet())]
+        if plan.nodeName() not in _STEPS_THAT_PASS_COLUMNS_ON or not sources:
+            return None
+        plan = sources[0]
+    spark = table.sparkSession
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+
+
+def is_deterministic(table: DataFrame) -> bool:
+    return _plan(table).deterministic()
 
-    def is_plain(plan) -> bool:
-        inputs = [plan.children().apply(i) for i in range(plan.children().size())]
-        if not inputs:
-            # An RDD can hide any amount of work.
-            return plan.nodeName() != "LogicalRDD"
-        return plan.nodeName() in _PLAIN_STEPS and all(map(is_plain, inputs))
 
-    return is_plain(table._jdf.queryExecution().analyzed())
+def auto_broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark itself would broadcast a table."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

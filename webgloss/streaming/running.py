@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from webgloss.functions.text import any_of
-from webgloss.operators.columns import MAX_LABELS, collect_bounded
+
+# With more crawls than this, a batch is too scattered for its key ranges to rule anything out.
+_MAX_SPANS = 100
 
 
 def start(
@@ -34,8 +36,10 @@ def key_span(batch: DataFrame, key: str) -> Column:
     Index files are in key order, so a batch spans a narrow range. With this condition, the scan of
     a large stored table skips all the other files.
     """
-    spans = batch.groupBy("crawl").agg(F.min(key), F.max(key))
+    spans = batch.groupBy("crawl").agg(F.min(key), F.max(key)).take(_MAX_SPANS + 1)
+    if len(spans) > _MAX_SPANS:
+        return F.lit(True)
     return any_of(
         (F.col("crawl") == crawl) & F.col(key).between(lowest, highest)
-        for crawl, lowest, highest in collect_bounded(spans, MAX_LABELS, "crawls")
+        for crawl, lowest, highest in spans
     )

@@ -49,7 +49,10 @@ class Workspace:
 
     @cached_property
     def settings(self) -> BuilderSettings:
-        return BuilderSettings.from_table(self.table("builder_settings"))
+        if storage.exists(self.spark, catalog.table_path(self.data_dir, "builder_settings")):
+            return BuilderSettings.from_table(self.table("builder_settings"))
+        log.warning("%s has no builder_settings; using the example settings", self.data_dir)
+        return BuilderSettings.example()
 
     def table(self, name: str) -> DataFrame:
         return catalog.read_table(self.spark, self.data_dir, name)
@@ -120,6 +123,10 @@ class Workspace:
             storage.write_text(self.spark, self.path(f"join_{name}_by_{level}.yaml"), spec)
         return stored
 
+    def side_table(self, name: str, table: DataFrame) -> int:
+        """Write a list that has no place in a report, however long, and give its number of rows."""
+        return sinks.write_parquet(table, self.path(f"{name}.parquet")).figures["rows"]
+
     def copy(self, name: str, table: DataFrame, formats: Sequence[str]) -> list[DataFrame]:
         """Write ``<name>.<format>`` for each text format, and return each as read back."""
         writes = [partial(sinks.write_copy, table, self.path(f"{name}.{it}"), it) for it in formats]
