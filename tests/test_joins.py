@@ -1,16 +1,22 @@
 """Annotating and merging: semantics, and what happens to large and skewed inputs."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan
 from webgloss import MergeInput, annotate, merge, session
+from webgloss.builders.external_lists import popularity_ranks
 from webgloss.operators.annotate import annotate_few
 from webgloss.operators.as_of import annotate_as_of
+from webgloss.operators.captures import distinct_scored_captures
 from webgloss.operators.joins import equi_join
 from webgloss.operators.measuring import measure
+from webgloss.publishing.capture_tables import joined_url_index
+from webgloss.sources import storage
+from webgloss.sources.catalog import read_table
 
 
 @pytest.fixture
@@ -84,13 +90,29 @@ def test_merging_refuses_bad_requests(frame, index):
             merge(inputs, keys, how)
 
 
-def test_a_cross_merge_takes_a_short_list_without_a_join(spark, index):
-    merged = merge([index.select("host"), spark.range(2)], how="cross")
-    assert_rows(merged, [(host, number) for host in ("a", "b", None) for number in (0, 1)])
-    assert "Join" not in executed_plan(merged) and "Cartesian" not in executed_plan(merged)
-    assert merge([index, spark.range(0)], how="cross").count() == 0
-    with pytest.raises(ValueError, match="at most 10000 rows"):
-        merge([index, spark.range(10_001)], how="cross").collect()
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**24])
+def test_a_cross_merge_is_the_whole_product(spark, index, settings, broadcast_bytes):
+    with settings({session.BROADCAST_BYTES: broadcast_bytes}):
+        merged = merge([index.select("host"), spark.range(2)], how="cross")
+        assert_rows(merged, [(host, number) for host in ("a", "b", None) for number in (0, 1)])
+        assert ("Broadcast" in executed_plan(merged)) == bool(broadcast_bytes)
+        assert merge([index, spark.range(0)], how="cross").count() == 0
+        assert merge([index, spark.range(150_001)], how="cross").distinct().count() == 450_003
+
+
+def test_millions_of_copies_in_a_tiny_file_are_salted_and_not_broadcast(spark, stored, index):
+    rows = spark.range(2_000_000, numPartitions=2)
+    copies = stored(rows.selectExpr("'a' AS host", "'x' AS text"))
+    assert storage.input_bytes(copies) < 100_000 and not session.is_small(copies)
+    for required in (False, True):
+        counted = annotate(index, copies, "host", required=required).agg(F.count("text"))
+        assert re.search(r"SortMergeJoin.*_right_share", executed_plan(counted))
+        assert counted.collect()[0][0] == 2_000_000
+
+
+def test_nothing_is_broadcast_unmeasured(spark, stored, index):
+    few = stored(spark.range(5).selectExpr("'a' AS host", "repeat('x', 1000) AS text"))
+    assert session.is_small(few) and "Broadcast" not in executed_plan(annotate(index, few, "host"))
 
 
 def nested_loop_join(left, right, how):
@@ -119,7 +141,7 @@ def test_salting_changes_no_join(frame, settings, as_if_large, how, broadcast_by
     left, right = side("both", "L", "only-left", None), side("both", "R", "only-right", None)
     tables = frame(left, "a string, b int, x int"), frame(right, "c string, d int, y int")
     with settings({session.BROADCAST_BYTES: broadcast_bytes}):
-        joined = equi_join(*tables, ["a", "b"], ["c", "d"], how, measure_left=True)
+        joined = equi_join(*tables, ["a", "b"], ["c", "d"], how)
     assert "_right_share" in executed_plan(joined)
     assert_rows(joined, nested_loop_join(left, right, how))
 
@@ -157,6 +179,7 @@ def test_a_merge_spreads_exact_copies_over_tasks(spark, stored, settings, as_if_
 def test_a_hot_index_key_is_split_even_against_an_aggregate(spark, stored, settings, as_if_large):
     values = {
         session.BROADCAST_BYTES: 0,
+        session.ROWS_PER_TASK: 100_000,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
@@ -167,16 +190,64 @@ def test_a_hot_index_key_is_split_even_against_an_aggregate(spark, stored, setti
         assert "skew=true" in executed_plan(joined)
 
 
+@pytest.fixture
+def without_broadcasts(settings, as_if_large):
+    values = {
+        session.BROADCAST_BYTES: 0,
+        session.ROWS_PER_TASK: 200,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(values):
+        yield
+
+
+def test_exact_copies_in_the_index_are_spread_through_a_chain(spark, stored, without_broadcasts):
+    rows = stored(skewed_keys(spark, 30_000).withColumn("text", F.lit("same")).coalesce(1))
+    annotation = stored(spark.range(30_000).selectExpr("id AS key", "id AS value"))
+    for _ in range(2):
+        rows = annotate(rows, annotation, "key")
+        assert largest_task_share(rows) < 0.1
+    assert rows.where("value = key AND value_1 = key").count() == 30_000
+
+
+def shuffles_of_index(result):
+    """How many exchanges lie above the scan that reads the index's archive file names."""
+    lines = executed_plan(result).splitlines()
+    (scan,) = (n for n, line in enumerate(lines) if re.search("FileScan.*warc_filename#", line))
+    depth, shuffles = len(lines[scan]), 0
+    for line in reversed(lines[: scan + 1]):
+        if (indent := re.match(r"[ :+-]*", line).end()) < depth:
+            depth, shuffles = indent, shuffles + line.startswith("Exchange", indent)
+    return shuffles
+
+
+def test_the_index_is_shuffled_once_per_join_key(spark, tiny, settings, without_broadcasts):
+    index, scores = (read_table(spark, tiny, it) for it in ("url_index", "capture_scores"))
+    ranks = popularity_ranks(read_table(spark, tiny, "list_lines"))
+    with settings({session.ROWS_PER_TASK: 100_000}):
+        joined = joined_url_index(index, ranks, read_table(spark, tiny, "link_degrees"), scores)
+        assert shuffles_of_index(joined) == 2
+        assert shuffles_of_index(distinct_scored_captures(index, scores, "topic_science")) == 1
+
+
+def test_too_many_hot_keys_are_warned_of(spark, settings, caplog):
+    with settings({session.ROWS_PER_TASK: 2, session.MAX_HOT_KEYS: 3}):
+        measure(spark.range(100).selectExpr("id % 10 AS key"), ["key"])
+    assert session.MAX_HOT_KEYS in caplog.text
+
+
 def test_only_a_measured_annotation_is_broadcast(spark, stored, settings, as_if_large):
     index = stored(skewed_keys(spark, 30_000))
     short = spark.range(10, numPartitions=1).select(
         F.col("id").alias("key"), F.lit("x").alias("note")
     )
-    assert "BroadcastHashJoin" in executed_plan(annotate(index, stored(short), "key"))
+    broadcast = re.compile(r"BroadcastHashJoin \[key#\w+\], \[_annotation_key0")
+    assert broadcast.search(executed_plan(annotate(index, stored(short), "key")))
     # These rows compress to a small file, but are too large once read.
     bulky = spark.range(500, numPartitions=1).select(F.col("id").alias("key"), F.lit("x" * 400))
     joined = annotate(index, stored(bulky.toDF("key", "note")), "key")
-    assert "BroadcastHashJoin" not in executed_plan(joined)
+    assert not broadcast.search(executed_plan(joined))
 
 
 def test_measuring_gives_the_exact_size_and_the_hot_keys(spark, settings):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
@@ -14,11 +14,11 @@ def annotate_as_of(
     """Add to each index row its key's version with the greatest ``since`` at or before ``at``.
 
     ``versions`` has one row per key and ``since``, and a key has few versions, such as one per
-    release. Each version learns when it ends, so the index needs just one equi-join, and neither
-    a window nor a grouping. Rows from before their key's first version drop out.
+    release. They travel as one list, so the join repeats no index row, and needs neither a window
+    nor a grouping of the index. Rows from before their key's first version drop out.
     """
-    until = F.lead(since).over(Window.partitionBy(on).orderBy(since))
-    paired = annotate(index, versions.withColumn("_until", until), on, required=True)
-    has_begun = F.col(since) <= F.col(at)
-    has_not_ended = F.col("_until").isNull() | (F.col(at) < F.col("_until"))
-    return paired.where(has_begun & has_not_ended).drop("_until")
+    version = F.struct(since, *versions.drop(on, since).columns)
+    newest_first = F.sort_array(F.collect_list(version), asc=False).alias("_versions")
+    paired = annotate(index, versions.groupBy(on).agg(newest_first), on, required=True)
+    begun = F.filter("_versions", lambda it: it[since] <= F.col(at))
+    return paired.select("*", F.inline(F.slice(begun, 1, 1))).drop("_versions")

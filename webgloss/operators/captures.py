@@ -34,3 +34,14 @@ def with_best_score(
     usable = scores.where(F.col(topic).isNotNull())
     best = usable.groupBy(*CAPTURE_KEY).agg(F.max(topic).alias(topic))
     return annotate(captures, best, CAPTURE_KEY, required=required)
+
+
+def distinct_scored_captures(
+    captures: DataFrame, scores: DataFrame, topic: str, *columns: Column | str
+) -> DataFrame:
+    """Each capture once, with its key, the given columns and its highest score for a topic.
+
+    Copies have the same key, so the join's shuffle brings them together and no other is needed.
+    """
+    chosen = captures.select(*CAPTURE_ID, *CAPTURE_KEY, *columns)
+    return with_best_score(chosen, scores, topic).distinct()

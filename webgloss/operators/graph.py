@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
+from webgloss.operators.joins import thinned_for
 from webgloss.operators.ranking import keep_first
 from webgloss.session import reusable, scratch_folder
 from webgloss.sources import storage
@@ -54,13 +55,9 @@ def reach_by_nearest_start(starts: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _new_arrivals(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
-    """One aggregation both merges the arriving paths and tells which of them end somewhere new."""
-    merged = (
-        arrivals.unionByName(seen.drop("label"), allowMissingColumns=True)
-        .groupBy(*NODE)
-        .agg(F.min("label").alias("label"), F.min("depth").alias("depth"))
-    )
-    return merged.where(F.col("depth").isNull()).drop("depth")
+    """The arrivals that end somewhere new. Of all that was seen, only their keys are shuffled."""
+    merged = reusable(_smallest_label(arrivals), "arrivals")
+    return merged.join(thinned_for(seen, merged, NODE).hint("merge"), NODE, "left_anti")
 
 
 def _smallest_label(arrivals: DataFrame) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webgloss.operators.annotate import annotate
-from webgloss.operators.joins import thinned_for
 from webgloss.operators.ranking import ascending, top_rows, top_rows_per_key
 from webgloss.session import materialise, reusable
 
@@ -21,12 +20,12 @@ def top_pairs(
     count: int,
     *,
     descending: bool = False,
-    optional: Sequence[DataFrame] = (),
+    with_details: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The first ``count`` rows of the inner join, in order of the annotation's column ``by``.
 
-    The ``optional`` annotations are joined on the same key and remove no row. Ties go by the
-    columns from left to right.
+    Ties go by the columns from left to right. ``with_details`` may join further columns onto those
+    rows of the annotation that can be in the result. It is given them, and the few index rows.
 
     A key may have very many rows on both sides, such as a platform's hosts and its repeated lines
     in a list. So each index row first meets only its key's best value, which is enough to find the
@@ -40,9 +39,9 @@ def top_pairs(
     leading = top_rows(with_best, count, best_first).select(*index.columns, place.alias("_row"))
     leading = materialise(leading, "leading-rows")
 
-    matches = annotation.join(leading, on, "left_semi")
-    for further in optional:
-        matches = annotate(matches, thinned_for(further, leading, [on]), on)
+    matches = annotation.join(F.broadcast(leading.select(on)), on, "left_semi")
+    if with_details:
+        matches = with_details(matches, leading)
     order = [best_first, *ascending(*matches.columns)]
     numbered = top_rows_per_key(matches, on, count, order, "_match")
 

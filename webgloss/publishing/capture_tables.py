@@ -13,10 +13,11 @@ from webgloss.operators.captures import (
     HIGH_SCORE,
     capture_host,
     distinct_captures,
+    distinct_scored_captures,
     fetched_pages,
-    with_best_score,
 )
 from webgloss.operators.columns import computed
+from webgloss.session import reusable
 from webgloss.sources.catalog import CAPTURE_KEY, HOST_CRAWL_KEY, REGISTERED_DOMAIN
 from webgloss.workspace import Workspace, job
 
@@ -26,11 +27,17 @@ def joined_url_index(
 ) -> DataFrame:
     """Every index row with its domain's rank, its host's in-links and its own science score.
 
-    The finest key goes first, so the rows that a repeated host or domain adds are moved the least.
+    Ranks and degrees are first joined onto the distinct hosts of each crawl. So the index is
+    shuffled at most twice, by host and by capture, however large the annotations are.
     """
-    rows = annotate(url_index, scores, CAPTURE_KEY, "topic_science")
-    rows = annotate(rows.select("*", capture_host()), degrees, HOST_CRAWL_KEY, "webgraph_indegree")
-    rows = annotate(rows, ranks, REGISTERED_DOMAIN, "popularity_rank")
+    # A null domain has no rank, but its host still has degrees. This spelling of it can be a key.
+    domain = F.coalesce(F.concat(F.lit("."), REGISTERED_DOMAIN), F.lit("")).alias("domain_key")
+    rows, site = url_index.select("*", capture_host(), domain), (*HOST_CRAWL_KEY, "domain_key")
+    sites = reusable(rows.select(*site, REGISTERED_DOMAIN).distinct(), "crawled-sites")
+    sites = annotate(sites, ranks, REGISTERED_DOMAIN, "popularity_rank")
+    sites = annotate(sites, degrees, HOST_CRAWL_KEY, "webgraph_indegree")
+    rows = annotate(rows, sites, site, ["popularity_rank", "webgraph_indegree"])
+    rows = annotate(rows, scores, CAPTURE_KEY, "topic_science")
     return rows.select(*url_index.columns, "popularity_rank", "webgraph_indegree", "topic_science")
 
 
@@ -73,8 +80,7 @@ def domain_scores(captures: DataFrame, scores: DataFrame, topic: str, above: flo
     """Per registered domain and crawl: its distinct captures, and how they score for a topic."""
     score, group = f"topic_{topic}", (REGISTERED_DOMAIN, "crawl")
     named = captures.where(F.col(REGISTERED_DOMAIN).isNotNull())
-    once = distinct_captures(named, *CAPTURE_KEY, REGISTERED_DOMAIN)
-    scored = with_best_score(once, scores, score)
+    scored = distinct_scored_captures(named, scores, score, REGISTERED_DOMAIN)
     return scored.groupBy(*group).agg(
         F.count("*").alias("captures"),
         F.count(score).alias("scored_captures"),

@@ -21,6 +21,8 @@ from webgloss.operators.annotate import annotate
 from webgloss.operators.captures import capture_host, distinct_captures, fetched_pages
 from webgloss.operators.columns import column
 from webgloss.operators.flags import flag_names, flags_per_host
+from webgloss.operators.joins import thinned_for
+from webgloss.session import reusable
 from webgloss.sources.catalog import CAPTURE_KEY, HOST_CRAWL_KEY, HOST_KEY
 from webgloss.workspace import Workspace, job
 
@@ -191,8 +193,9 @@ def flag_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hosts that each flag marks, and how many of them any crawl has visited."""
     work = Workspace(spark, data_dir)
-    flags = _real_hosts(work)
-    crawled = work.table("host_index").select(*HOST_KEY, F.lit(1).alias("crawled")).distinct()
+    flags = reusable(_real_hosts(work), "flagged-hosts")
+    index = thinned_for(work.table("host_index"), flags, HOST_KEY)
+    crawled = index.select(*HOST_KEY, F.lit(1).alias("crawled")).distinct()
     counts = (
         F.struct(
             F.lit(name).alias("flag"),

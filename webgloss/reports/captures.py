@@ -14,6 +14,7 @@ from webgloss.operators.captures import (
     HIGH_SCORE,
     capture_host,
     distinct_captures,
+    distinct_scored_captures,
     fetched_pages,
     with_best_score,
 )
@@ -119,9 +120,8 @@ def host_languages(captures: DataFrame, selecting_scores: DataFrame, topic: str)
     """Per host, crawl and main language with selected captures: how many, and of how many."""
     main_language = empty_to_null(F.substring_index("content_languages", ",", 1))
     lang = F.coalesce(main_language, F.lit("unknown")).alias("lang")
-    once = distinct_captures(captures, *CAPTURE_KEY, lang)
     counted = (
-        with_best_score(once, selecting_scores, topic)
+        distinct_scored_captures(captures, selecting_scores, topic, lang)
         .groupBy(capture_host(), "crawl", "lang")
         .agg(F.count(topic).alias("selected_captures"), F.count("*").alias("captures"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from webgloss.builders.directory import directory
 from webgloss.functions.text import first_parts, occurrences
-from webgloss.operators.annotate import annotate
+from webgloss.operators.annotate import annotate_few
 from webgloss.sources.catalog import HOST_KEY
 from webgloss.workspace import Workspace, job
 
@@ -19,7 +19,7 @@ def tree_counts(entries: DataFrame, crawled: DataFrame) -> DataFrame:
     the hosts of a top-level category.
     """
     marker = crawled.select(*HOST_KEY, F.lit(True).alias("crawled"))
-    marked = annotate(entries.select(*HOST_KEY, "category"), marker, HOST_KEY)
+    marked = annotate_few(entries.select(*HOST_KEY, "category"), marker, HOST_KEY)
     depths = F.sequence(F.lit(1), occurrences("category", "/") + 1)
     return (
         marked.withColumn("depth", F.explode(depths))

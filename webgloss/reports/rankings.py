@@ -13,11 +13,13 @@ from webgloss.builders.external_lists import (
 )
 from webgloss.builders.quality import quality_scores
 from webgloss.builders.universities import universities
+from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import column
+from webgloss.operators.measuring import stored_and_measured
 from webgloss.operators.ranking import top_rows
 from webgloss.operators.top_pairs import top_pairs
 from webgloss.reports.hosts import DEFAULT_CRAWL, crawled_hosts, marked_hosts
-from webgloss.session import materialise
+from webgloss.session import BROADCAST_BYTES, threshold
 from webgloss.sources.catalog import HOST_CRAWL_KEY, HOST_KEY, REGISTERED_DOMAIN
 from webgloss.workspace import Workspace, job
 
@@ -87,18 +89,31 @@ def top_universities(
 
 def stacked_lists(index: DataFrame, lines: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` rows with the largest popularity rank number, with all six lists joined on."""
-    records = list_records(lines, *STACKED_COLUMNS).select("list_name", "fields", "problem")
-    records = materialise(records, "stacked-lists")
-    optional = [
-        typed_list(records, name).select(
-            column(EXTERNAL_LISTS[name].domain_column).alias(REGISTERED_DOMAIN),
-            *(column(source).alias(target) for source, target in columns.items()),
-        )
-        for name, columns in STACKED_COLUMNS.items()
-    ]
+
+    def with_other_lists(ranked: DataFrame, leading: DataFrame) -> DataFrame:
+        # One pass cuts all five lists to the at most ``limit`` leading domains, and measures them.
+        domains = F.broadcast(leading.select(F.col(REGISTERED_DOMAIN).alias("domain")))
+        records = list_records(lines, *STACKED_COLUMNS).join(domains, "domain", "left_semi")
+        needed = records.select("domain", "list_name", "fields", "problem")
+        records, size = stored_and_measured(needed, ["domain"])
+        allowed = threshold(lines.sparkSession, BROADCAST_BYTES)
+        fits = size.hot_keys is None and size.bytes <= allowed
+        for name, columns in STACKED_COLUMNS.items():
+            listed = typed_list(records, name).select(
+                column(EXTERNAL_LISTS[name].domain_column).alias(REGISTERED_DOMAIN),
+                *(column(source).alias(target) for source, target in columns.items()),
+            )
+            if fits:
+                ranked = ranked.join(F.broadcast(listed), REGISTERED_DOMAIN, "left")
+            else:
+                ranked = annotate(ranked, listed, REGISTERED_DOMAIN)
+        return ranked
+
     by = "popularity_rank"
     ranks = popularity_ranks(lines).where(F.col(by) > 0)
-    return top_pairs(index, ranks, REGISTERED_DOMAIN, by, limit, descending=True, optional=optional)
+    return top_pairs(
+        index, ranks, REGISTERED_DOMAIN, by, limit, descending=True, with_details=with_other_lists
+    )
 
 
 @job
