@@ -2,9 +2,19 @@
 
 import pyarrow.parquet as pq
 import pytest
-
-from tests.support import assert_matches_sql, assert_rows, csv_rows, executed_plan
+import yaml
+
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    csv_rows,
+    executed_plan,
+    executed_plans,
+    run_sql,
+)
+from webgloss.operators import joins
 from webgloss.plans.actions import run_action
+from webgloss.plans.clauses import conjuncts
 from webgloss.plans.runner import EXAMPLES, join_all, run_free_form_action, run_query
 from webgloss.plans.specs import ActionSpec, JoinSpec, SpecError, TableSpec, load_spec
 
@@ -94,6 +104,8 @@ def test_a_row_limit_replaces_a_trailing_limit(act):
     sql = SELECT + " ORDER BY n DESC limit 1 ;\n"
     assert act(sql=sql) == act(sql=sql, limits={"count": 0}) == {None: [4]}
     assert act(sql=sql, limits={"count": 3}) == {None: [4, 3, 2]}
+    for ending in ("LIMIT 1 -- preview", "LIMIT 1; /* a\nfew */\n-- it's short"):
+        assert act(sql=f"{SELECT} ORDER BY n {ending}", limits={"count": 3}) == {None: [1, 2, 3]}
 
 
 def test_common_shorthands_for_flags_and_lists(act):
@@ -107,7 +119,10 @@ def test_a_column_may_stand_in_double_quotes(act):
 
 
 def test_an_ascending_order_ends_with_the_nulls(act):
-    assert act(sql=SELECT + " ORDER BY spam asc, n") == {None: [2, 1, 3, 4]}
+    for order in ("spam asc, n", "spam, n LIMIT 9", "coalesce(spam, NULL), 'a, DESC', n -- DESC"):
+        assert act(sql=f"{SELECT} ORDER BY {order}") == {None: [2, 1, 3, 4]}
+    first = "first(n) OVER (ORDER BY spam ROWS UNBOUNDED PRECEDING)"
+    assert act(columns=first) == {None: [2, 2, 2, 2]}
     assert act(sql=SELECT + " ORDER BY spam ASC NULLS FIRST, n") == {None: [3, 4, 2, 1]}
 
 
@@ -122,6 +137,84 @@ def test_an_action_can_limit_every_table_to_some_crawls(spark, tiny, as_if_large
     assert_matches_sql(join_all(spark, index, [join], action, ["CRAWL-2023-23"]), tiny, sql)
 
 
+@pytest.mark.parametrize(
+    ("condition", "parts"),
+    [
+        ("a AND (b OR c) and d BETWEEN 1 AND 2", ["a", "(b OR c)", "d BETWEEN 1 AND 2"]),
+        ("a AND b OR c", ["a AND b OR c"]),
+        ("' AND ' AND CASE WHEN b AND c THEN d END", ["' AND '", "CASE WHEN b AND c THEN d END"]),
+    ],
+)
+def test_a_condition_is_split_at_its_top_level(condition, parts):
+    assert [part.strip() for part in conjuncts(condition)] == parts
+
+
+@pytest.fixture
+def scored_hosts(spark, tiny):
+    """The host index, and an outer join of the topic scores onto it."""
+    join = {
+        "table": {"local": "topic_scores.parquet"},
+        "join_columns": ["surt_host_name", "crawl"],
+        "right_columns": ["topic_medical", "in_corpus"],
+        "prefix": "t_",
+    }
+    index = load_spec(spark, TableSpec, EXAMPLES / "index_hosts.yaml", tiny)
+    return index, [JoinSpec.parse(join, tiny)]
+
+
+def test_only_the_wanted_rows_of_an_annotation_are_measured(
+    spark, tiny, scored_hosts, as_if_large, monkeypatch
+):
+    measured, measure = [], joins.stored_and_measured
+    monkeypatch.setattr(
+        joins, "stored_and_measured", lambda it, keys: measured.append(it) or measure(it, keys)
+    )
+    action = ActionSpec(SELECT, where="t_topic_medical > 0.2 AND crawl = '{argv}'")
+    joined = join_all(spark, *scored_hosts, action, ["CRAWL-2021-49"])
+    sql = """SELECT count(surt_host_name) FROM topic_scores
+        WHERE topic_medical > 0.2 AND crawl = 'CRAWL-2021-49'"""
+    assert [(it.count(),) for it in measured] == run_sql(tiny, sql)[1]
+    assert "LeftOuter" not in executed_plan(joined)
+
+
+@pytest.mark.parametrize(
+    "where",
+    [
+        "t_in_corpus = 1 AND hcrank10 > {argv}",
+        "t_topic_medical IS NULL AND crawl LIKE '%{argv}%'",
+        "coalesce(t_topic_medical, 9) > {argv} AND `crawl` BETWEEN 'CRAWL-2021' AND 'CRAWL-2025'",
+        "(t_in_corpus OR crawl LIKE '%-202{argv}-%') AND \"hcrank10\" < 9",
+        "t_topic_medical * 10 > hcrank10 OR {argv} = 3",
+    ],
+)
+def test_narrowing_the_tables_changes_no_result(spark, scored_hosts, where):
+    action, arguments = ActionSpec(SELECT, where=where), ["0", "3"]
+    expected = run_action(join_all(spark, *scored_hosts), action, arguments)
+    narrowed = join_all(spark, *scored_hosts, action, arguments)
+    for argument, rows in run_action(narrowed, action, arguments).items():
+        assert_rows(rows, expected[argument])
+
+
+def test_twenty_arguments_fetch_a_wanted_file_once_and_the_others_never(spark, tiny, tmp_path):
+    hosts = pq.read_table(f"{tiny}/host_index.parquet")
+    pq.write_to_dataset(hosts, tmp_path, ["crawl"], basename_template="{i}.parquet")
+    paths = sorted(str(it.relative_to(tmp_path)) for it in tmp_path.glob("*/*.parquet"))
+    # This file is listed but missing, so fetching it would fail.
+    (tmp_path / "paths.txt").write_text("\n".join([*paths, "crawl=CRAWL-2099-01/0.parquet"]))
+    index = {"table": {"web_prefix": tmp_path.as_uri(), "paths": "paths.txt"}}
+    (tmp_path / "index.yaml").write_text(yaml.safe_dump(index))
+    where = "crawl = 'CRAWL-2023-23' AND surt_host_name = '{argv}'"
+    (tmp_path / "action.yaml").write_text(yaml.safe_dump({"sql": SELECT, "where": where}))
+    sql = "SELECT surt_host_name FROM host_index WHERE crawl = 'CRAWL-2023-23' ORDER BY 1 LIMIT 20"
+    arguments = [host for (host,) in run_sql(tiny, sql)[1]]
+
+    with executed_plans(spark) as plans:
+        specs = tmp_path / "index.yaml", [], tmp_path / "action.yaml"
+        rows = run_query(spark, *specs, arguments, output=str(tmp_path / "out")).collect()
+    assert sorted(row.surt_host_name for row in rows) == arguments
+    assert sum("MapInArrow" in plan for plan in plans) == 1
+
+
 def test_any_spark_sql_works_and_leaves_no_view_behind(spark, act):
     sql = """-- the last row of each TLD
         WITH ranked AS (

@@ -9,19 +9,22 @@ arguments come from whoever runs it, and are only ever values: each one is bound
     For host keys, a further condition on ``url_host_tld`` that lets the scan skip more data.
 ``{arg1}``, ``{arg2}``, ...
     The arguments by position, as typed.
+
+An ascending order ends with the nulls, so that rows without a match don't lead a ranking.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from webgloss.operators.columns import unique_names
 from webgloss.operators.lookup import argument_keys
+from webgloss.plans.clauses import with_nulls_last, without_comments
 from webgloss.plans.shorthands import expand_shorthands
 from webgloss.plans.specs import ActionSpec, SpecError
 
@@ -31,30 +34,44 @@ _QUOTED_OR_PLACEHOLDER = re.compile(
 )
 _NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 _TRAILING_LIMIT = re.compile(r"\s+LIMIT\s+[0-9]+\Z", re.IGNORECASE)
-_LEADING_WITH = re.compile(r"(?:\s|--.*\n)*WITH(?:\s+RECURSIVE)?\s", re.IGNORECASE)
+_LEADING_WITH = re.compile(r"\s*WITH(?:\s+RECURSIVE)?\s", re.IGNORECASE)
 
 
 def run_action(
     joined: DataFrame, action: ActionSpec, arguments: Sequence[str] = ()
 ) -> dict[str | None, DataFrame]:
     """The action's lazy result for each distinct argument, or for ``None`` if there is none."""
+    values = values_per_argument(joined.sparkSession, action, arguments)
+    return {argument: _query(joined, action, own) for argument, own in values.items()}
+
+
+def values_per_argument(
+    spark: SparkSession, action: ActionSpec, arguments: Sequence[str]
+) -> dict[str | None, dict[str, str]]:
+    """What the placeholders stand for in the run for each distinct argument."""
     action.check_arguments(arguments)
     if not arguments:
-        return {None: _query(joined, action, {})}
+        return {None: {}}
     by_position = {f"arg{number}": text for number, text in enumerate(arguments, start=1)}
     if action.keys_arguments:
-        arguments = argument_keys(joined.sparkSession, arguments)
-    return {text: _query(joined, action, by_position | {"argv": text}) for text in arguments}
+        arguments = argument_keys(spark, arguments)
+    return {text: by_position | {"argv": text} for text in arguments}
 
 
 def _query(joined: DataFrame, action: ActionSpec, values: Mapping[str, str]) -> DataFrame:
-    with_tld = action.keys_arguments and "url_host_tld" in joined.columns
-    where, parameters = bind_placeholders(action.where, values, with_tld)
-    parts = {"{columns}": action.columns, "{where}": where}
-    sql = re.sub(r"\{columns\}|\{where\}", lambda match: parts[match[0]], action.sql)
+    parameters: dict[str, str | Decimal] = {}
+
+    def parameter(value: str | Decimal) -> str:
+        name = f"value{len(parameters)}"
+        parameters[name] = value
+        return f":{name}"
+
+    with_tld = action.adds_tld_to(joined.columns)
+    where = bind_placeholders(without_comments(action.where), values, parameter, with_tld)
+    parts = {"{columns}": without_comments(action.columns), "{where}": where}
+    sql = re.sub(r"\{columns\}|\{where\}", lambda it: parts[it[0]], without_comments(action.sql))
     sql = expand_shorthands(sql.rstrip("; \t\r\n"), joined.schema)
-    if action.row_limit:
-        sql = _TRAILING_LIMIT.sub("", sql)
+    sql = with_nulls_last(_TRAILING_LIMIT.sub("", sql) if action.row_limit else sql)
 
     # "joined" is a name inside this query only, so queries of one session can't disturb each other.
     spark, view = joined.sparkSession, f"joined_{uuid.uuid4().hex}"
@@ -70,19 +87,16 @@ def _query(joined: DataFrame, action: ActionSpec, values: Mapping[str, str]) ->
 
 
 def bind_placeholders(
-    condition: str, values: Mapping[str, str], with_tld: bool = False
-) -> tuple[str, dict[str, str | Decimal]]:
-    """Replace the placeholders of a condition by named parameters, and give their values.
-
-    A quoted text with placeholders becomes one text parameter. After ``LIKE``, the argument's own
-    ``%`` and ``_`` match only themselves. An unquoted placeholder is a number if it looks like one.
+    condition: str,
+    values: Mapping[str, str],
+    parameter: Callable[[str | Decimal], str],
+    with_tld: bool = False,
+) -> str:
+    """Replace the placeholders of a condition by the SQL that ``parameter`` gives for each value.
+
+    A quoted text with placeholders becomes one text value. After ``LIKE``, the argument's own ``%``
+    and ``_`` match only themselves. An unquoted placeholder is a number if it looks like one.
     """
-    parameters: dict[str, str | Decimal] = {}
-
-    def parameter(value: str | Decimal) -> str:
-        name = f"value{len(parameters)}"
-        parameters[name] = value
-        return f":{name}"
 
     def value_of(name: str) -> str:
         if name not in values:
@@ -105,7 +119,7 @@ def bind_placeholders(
             return f" AND url_host_tld = {parameter(value_of('argv').partition(',')[0])}"
         return ""
 
-    return _QUOTED_OR_PLACEHOLDER.sub(bind, condition), parameters
+    return _QUOTED_OR_PLACEHOLDER.sub(bind, condition)
 
 
 def _unquoted(literal: str) -> str:

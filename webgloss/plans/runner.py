@@ -1,16 +1,18 @@
 """From specs to results: open the tables, chain the joins, run the action and write CSV.
 
-The index is read by one lazy plan, so the action's filters and column list decide which of its
-partitions, row groups and columns are touched. A large annotation is measured before it is joined,
-unless the action is a host lookup.
+The action's conditions and column list decide which partitions, row groups and columns of every
+table are touched. For a plain select, that holds while an annotation is measured too, and the
+tables are read and joined just once however many arguments there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import as_names, column, unique_names
 from webgloss.operators.lookup import argument_keys
 from webgloss.plans.actions import run_action
+from webgloss.plans.narrowing import RowFilter
 from webgloss.plans.specs import ActionSpec, JoinSpec, SpecError, TableSpec, load_spec
-from webgloss.session import run_together
+from webgloss.session import materialise, run_together
 from webgloss.sources import manifests, remote, shards, sinks, storage, upserts
 from webgloss.sources.catalog import HOST_CRAWL_KEY
 from webgloss.sources.formats import read_source, spark_path
@@ -28,16 +31,19 @@ from webgloss.workspace import Workspace, job
 EXAMPLES = Path(__file__).with_name("examples")
 EVERYTHING = ActionSpec("SELECT * FROM joined")
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def open_table(
     spark: SparkSession,
     spec: TableSpec,
     columns: Iterable[str] | None = None,
     prefixes: remote.Prefixes | None = None,
+    narrow: Narrowing | None = None,
 ) -> DataFrame:
     """The table that a spec describes.
 
-    ``columns`` and ``prefixes`` tell what is needed of a table on a web server, to fetch less.
+    The other arguments tell what is needed of a table on a web server, to fetch less.
     """
     location = spec.locations[0]
 
@@ -61,6 +67,7 @@ def open_table(
     paths = manifests.chosen_files(manifest, spec.grep, spec.count)
     if spec.kind == "web_prefix":
         urls = [remote.file_url(location, path) for path in paths]
+        urls = _in_wanted_folders(spark, urls, narrow) if narrow else urls
         return remote.read_parquet_urls(spark, urls, columns, prefixes)
     prefix = spark_path(location)
     keeps_absolute = spec.kind == "local"
@@ -68,6 +75,15 @@ def open_table(
     return shards.read_shards(spark, files)
 
 
+def _in_wanted_folders(spark: SparkSession, urls: list[str], narrow: Narrowing) -> list[str]:
+    """The URLs whose ``name=value`` folders the action allows, or else one for the schema."""
+    folders = list(map(remote.folder_values, urls))
+    shared = set(folders[0]).intersection(*folders)
+    values = {name: pa.array([it[name] for it in folders], pa.string()) for name in shared}
+    allowed = narrow(spark.createDataFrame(pa.table({"_url": urls, **values})))
+    return [row[0] for row in allowed.select("_url").collect()] or urls[:1]
+
+
 def join_all(
     spark: SparkSession,
     index: TableSpec,
@@ -81,28 +97,62 @@ def join_all(
     limits = {key: values for key, values in zip(HOST_CRAWL_KEY, (hosts, crawls)) if values}
 
     def open_part(
-        spec: TableSpec, columns: Iterable[str] | None, own_key: Mapping[str, str]
-    ) -> DataFrame:
+        spec: TableSpec,
+        columns: Iterable[str] | None,
+        own_key: Mapping[str, str],
+    ) -> tuple[DataFrame, Callable[[Narrowing], DataFrame]]:
+        """A table, and a function that gives the wanted part of it."""
         prefixes = {own_key[key]: values for key, values in limits.items() if key in own_key}
-        table = open_table(spark, spec, columns, prefixes)
-        is_limited = crawls and "crawl" in own_key
-        return table.where(column(own_key["crawl"]).isin(*crawls)) if is_limited else table
+        whole = open_table(spark, spec, columns, prefixes)
+
+        def part(narrow: Narrowing) -> DataFrame:
+            is_remote = spec.kind == "web_prefix"
+            table = open_table(spark, spec, columns, prefixes, narrow) if is_remote else whole
+            table = narrow(table)
+            is_limited = crawls and "crawl" in own_key
+            return table.where(column(own_key["crawl"]).isin(*crawls)) if is_limited else table
 
-    joined = open_part(index, _index_columns(action, joins), {key: key for key in limits})
+        return whole, part
+
+    # The outline is never run. It tells which of the action's columns each table supplies.
+    outline, index_part = open_part(index, _index_columns(action, joins), {it: it for it in limits})
+    steps = []
     for join in joins:
-        own_key = dict(zip(join.index_keys, join.annotation_keys, strict=True))
-        joined = annotate(
-            joined,
-            open_part(join.table, [*join.annotation_keys, *join.columns], own_key),
-            join.index_keys,
-            join.columns,
-            annotation_on=join.annotation_keys,
-            prefix=join.prefix,
-            required=join.required,
-            # A lookup reads a sliver of the annotation. Measuring all of it would cost far more.
-            prepare=not action.keys_arguments,
-        )
-    return joined
+        whole, part = open_part(join.table, [*join.annotation_keys, *join.columns], join.own_keys)
+        before, outline = outline, _joined_on(outline, whole, join, prepare=False)
+        added = outline.select(*map(column, outline.columns[len(before.columns) :]))
+        steps.append((join, part, _keys_of_equal_type(before, whole, join), added))
+
+    wanted = RowFilter(outline, action, arguments)
+    joined = index_part(wanted.narrow)
+    for join, part, keys, added in steps:
+        join = replace(join, required=join.required or wanted.drops_unmatched(added))
+        own_names = keys | (dict(zip(added.columns, join.columns)) if join.required else {})
+        # A lookup that can't be narrowed reads a sliver all the same, and measuring would read all.
+        prepare = action.is_plain_select or not action.keys_arguments
+        annotation = part(partial(wanted.narrow, own_names=own_names))
+        joined = _joined_on(joined, annotation, join, prepare)
+    return wanted.narrow(joined)
+
+
+def _joined_on(index: DataFrame, annotation: DataFrame, join: JoinSpec, prepare: bool) -> DataFrame:
+    return annotate(
+        index,
+        annotation,
+        join.index_keys,
+        join.columns,
+        annotation_on=join.annotation_keys,
+        prefix=join.prefix,
+        required=join.required,
+        prepare=prepare,
+    )
+
+
+def _keys_of_equal_type(index: DataFrame, annotation: DataFrame, join: JoinSpec) -> dict[str, str]:
+    """The keys on which a condition means the same for both sides."""
+    index_types, own_types = ({n.lower(): t for n, t in it.dtypes} for it in (index, annotation))
+    pairs = join.own_keys.items()
+    return {key: own for key, own in pairs if index_types[key.lower()] == own_types[own.lower()]}
 
 
 def _index_columns(action: ActionSpec, joins: Iterable[JoinSpec]) -> set[str] | None:
@@ -140,11 +190,19 @@ def run_query(
     action_spec.check_arguments(arguments)
 
     joined = join_all(spark, index_spec, join_specs, action_spec, arguments)
+    if len(set(arguments)) > 1 and action_spec.is_plain_select:
+        joined = materialise(_with_used_columns(joined, action_spec), "wanted-rows")
     results = run_action(joined, action_spec, arguments)
     writes = [partial(_write_result, rows, argument, output) for argument, rows in results.items()]
     return reduce(DataFrame.union, run_together(spark, writes))
 
 
+def _with_used_columns(joined: DataFrame, action: ActionSpec) -> DataFrame:
+    used = {name.lower() for name in _index_columns(action, ()) or joined.columns}
+    kept = [name for name in joined.columns if name.lower() in used] or joined.columns[:1]
+    return joined.select(*map(column, kept))
+
+
 def _write_result(rows: DataFrame, argument: str | None, output: str) -> DataFrame:
     if argument is None:
         return sinks.write_csv(rows, storage.join(output, "output.csv"))

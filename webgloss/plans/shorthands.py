@@ -1,12 +1,11 @@
 """Spellings that are common in other SQL dialects, and that an action may use too.
 
-Spark SQL refuses the first three, and would silently read the last two differently:
+Spark SQL refuses the first three, and would silently read the last one differently:
 
 * ``flag = 1`` and ``flag = 0`` for a boolean column;
 * ``len(tags)`` for a list column;
 * ``list_contains(tags, tag)``;
-* ``"Domain type"`` for the column of that name, rather than for a text;
-* ``ASC`` with nulls last, so that rows without a match don't lead a ranking.
+* ``"Domain type"`` for the column of that name, rather than for a text.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ _SHORTHAND = re.compile(
     | \blen\(\s*(?P<list>\w+)\s*\)
     | \b(?P<has>list_contains)\(
     | "(?P<name>[^"]*)"
-    | \b(?P<ascending>ASC)\b(?!\s+NULLS\b)
     """,
     re.IGNORECASE | re.VERBOSE,
 )
@@ -44,8 +42,6 @@ def expand_shorthands(sql: str, schema: T.StructType) -> str:
             return f"array_size({match['list']})"
         if is_column(match["name"]):
             return quoted(match["name"])
-        if match["has"]:
-            return "array_contains("
-        return "ASC NULLS LAST" if match["ascending"] else match[0]
+        return "array_contains(" if match["has"] else match[0]
 
     return _SHORTHAND.sub(expand, sql)

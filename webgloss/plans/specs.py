@@ -11,6 +11,7 @@ from typing import Any
 import yaml
 from pyspark.sql import SparkSession
 
+from webgloss.plans.clauses import without_comments
 from webgloss.sources import storage
 
 LOCATION_KINDS = ("local", "s3_prefix", "web_prefix", "source", "latest")
@@ -18,9 +19,8 @@ JOIN_TYPES = ("INNER", "OUTER")
 
 # The usual form of a host lookup: nothing but this condition decides which rows are read.
 _HOST_CONDITION = re.compile(r"\s*surt_host_name\s*(=\s*'{argv}'|LIKE\s*'{argv}%')({and_tld})?\s*")
-_PLAIN_SELECT = re.compile(
-    r"\s*SELECT\s+(DISTINCT\s+)?{columns}\s+FROM\s+joined\s+WHERE\s+{where}"
-    r"(\s+(ORDER|LIMIT)\s[\w\s,]*)?[\s;]*",
+_FILTERED_SOURCE = re.compile(
+    r"\bFROM\s+joined\s+WHERE\s+{where}\s*(?:(?:GROUP|HAVING|ORDER|LIMIT|WINDOW)\b|[);]|\Z)",
     re.IGNORECASE,
 )
 
@@ -106,6 +106,11 @@ class JoinSpec:
         table, prefix = TableSpec.parse(config, base), str(config.get("prefix") or "")
         return cls(table, left, right, columns, prefix, required=join_type == "INNER")
 
+    @property
+    def own_keys(self) -> dict[str, str]:
+        """The annotation's name for each of the index's keys."""
+        return dict(zip(self.index_keys, self.annotation_keys, strict=True))
+
 
 @dataclass(frozen=True)
 class ActionSpec:
@@ -147,11 +152,21 @@ class ActionSpec:
         if self.needs_argument and not arguments:
             raise SpecError("this action needs at least one argument")
 
+    def adds_tld_to(self, columns: Sequence[str]) -> bool:
+        """Whether ``{and_tld}`` becomes a condition on a table of these columns."""
+        return self.keys_arguments and "url_host_tld" in columns
+
+    @property
+    def is_plain_select(self) -> bool:
+        """Whether it is certain that no row is needed that fails the ``where``."""
+        uses = re.findall(r"(?i)\bjoined\b", f"{self.sql} {self.columns} {self.where}")
+        return len(uses) == 1 and bool(_FILTERED_SOURCE.search(without_comments(self.sql)))
+
     @property
     def is_host_lookup(self) -> bool:
         """Whether it is certain that only hosts starting with an argument's key are needed."""
-        has_form = _PLAIN_SELECT.fullmatch(self.sql) and _HOST_CONDITION.fullmatch(self.where)
-        return self.keys_arguments and bool(has_form) and "joined" not in self.columns.lower()
+        is_by_host = self.keys_arguments and bool(_HOST_CONDITION.fullmatch(self.where))
+        return is_by_host and self.is_plain_select
 
     def possible_columns(self) -> set[str] | None:
         """Every name in the query, and so every column that it uses; ``None`` if it has a star."""

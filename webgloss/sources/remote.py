@@ -26,8 +26,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from webgloss.sources.task_files import locate
+
 # The tasks' code travels with them, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+for module in (__name__, locate.__module__):
+    cloudpickle.register_pickle_by_value(sys.modules[module])
 
 # Text columns, and for each the prefixes of which a needed row's value has one.
 Prefixes = Mapping[str, Sequence[str]]
@@ -61,7 +64,7 @@ def read_parquet_urls(
     """
     with _open_seekable(urls[0]) as file:
         stored = pq.read_schema(file)
-    in_folders = [name for name in _folder_values(urls[0]) if name not in stored.names]
+    in_folders = [name for name in folder_values(urls[0]) if name not in stored.names]
     fields = [field.with_nullable(True) for field in stored]
     fields += [pa.field(name, pa.string()) for name in in_folders]
     if columns is not None:
@@ -104,7 +107,7 @@ def _own_urls(assigned: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (url for batch in assigned for url in batch["url"].to_pylist())
 
 
-def _folder_values(url: str) -> dict[str, str | None]:
+def folder_values(url: str) -> dict[str, str | None]:
     folders = re.findall(r"/([^/=]+)=([^/]*)(?=/)", unquote(urlsplit(url).path))
     return {
         name: None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
@@ -130,7 +133,7 @@ def parquet_batches(
     url: str, schema: pa.Schema, prefixes: Prefixes | None = None
 ) -> Iterator[pa.RecordBatch]:
     """The rows of one file in the given schema. Columns it lacks come from its URL, or are null."""
-    constants, prefixes = _folder_values(url), prefixes or {}
+    constants, prefixes = folder_values(url), prefixes or {}
     for name in constants.keys() & prefixes.keys():
         if not (constants[name] or "").startswith(tuple(prefixes[name])):
             return
@@ -162,6 +165,9 @@ def _open_seekable(url: str) -> BinaryIO:
     parts = urlsplit(url)
     if parts.scheme == "file":
         return open(url2pathname(parts.path), "rb")
+    if parts.scheme not in ("http", "https", "ftp"):
+        files, path = locate(unquote(url))
+        return files.open_input_file(path)
     with _request_range(url, 0, 0) as response:
         if response.status != 206:
             return io.BytesIO(response.read())
