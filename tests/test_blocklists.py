@@ -3,8 +3,11 @@
 import itertools
 import random
 import re
+import string
 
-from tests.support import assert_rows
+from pyspark.sql import functions as F
+
+from tests.support import assert_rows, stored_column
 from webgloss.builders import spam
 
 
@@ -70,10 +73,47 @@ def test_guesses(frame):
     assert flagged == {"exact.test", "exact.xa"}.union(*expected.values())
 
 
+def test_any_class_range_and_count_gives_guesses(frame):
+    expected = {
+        r"casino\d{3}\.test": {"casino000.test", "casino777.test"},
+        r"(?:ab){2}\.test": {"abab.test"},
+        r"buy[abc]\.test": {"buya.test", "buyb.test", "buyc.test"},
+        r"pills[a-z]\.test": {f"pills{letter}.test" for letter in string.ascii_lowercase},
+        r"loan[1-5]\.test": {f"loan{digit}.test" for digit in "12345"},
+        r"cheap[-_.]?meds\.test": {f"cheap{it}meds.test" for it in ("", "-", "_", ".")},
+        r"shop\w+\.test": {
+            f"shop{it}.test" for it in (*string.ascii_lowercase, *range(10), "_", "ping")
+        },
+        r"kalo\.[a-z]{2,3}": {"kalo.aa", "kalo.xa", "kalo.qm", "kalo.test"},
+        r"\bmira(?:-(?:x{2}|24))+\.xb$": {"mira-xx.xb", "mira-24.xb"},
+        r"\bNULI.{0,12}\.zz/spam\d*": {"nuli.zz", "nulifata.zz"},
+        r"broken[a-z\.qm": set(),
+    }
+    known = "casino777.test casino77.test cheap.meds.test shopping.test kalo.qm nulifata.zz".split()
+    lines = list_lines(
+        frame,
+        spam_patterns=[r"exact\.(test|xa)", *expected],
+        popularity=[f"{rank},{domain}" for rank, domain in enumerate(known, start=1)],
+    )
+    guesses = spam.guessed_domains(lines).collect()
+    assert {it: {row.domain for row in guesses if row.pattern == it} for it in expected} == expected
+
+
+def test_a_pattern_of_very_many_domains_is_expanded_by_several_tasks(frame):
+    lines = list_lines(frame, spam_patterns=["(a|b)" * 17 + r"\.test", "a.*"])
+    domains = spam.pattern_domains(lines)
+    per_task = domains.groupBy(F.spark_partition_id()).agg(F.count_distinct("domain")).collect()
+    assert sum(row[1] for row in per_task) == 2**17 > 1.5 * max(row[1] for row in per_task)
+    assert domains.where("pattern = 'a.*' AND domain IS NULL").count() == 1
+
+
 def test_every_guess_from_the_samples_matches_its_pattern(runs):
-    guesses = runs["guess_open_pattern_domains"].rows
+    run = runs["guess_open_pattern_domains"]
+    guesses = run.rows
+    unguessed = stored_column(run.output / "unguessed_patterns.parquet", "line_id")
     rejected = {row.line_id for row in runs["expand_blocklist_patterns"].rows if row.rejected}
-    assert len({row.line_id for row in guesses} & rejected) > 0.7 * len(rejected)
+    assert sorted([*{row.line_id for row in guesses}, *unguessed]) == sorted(rejected)
+    assert len(unguessed) < 0.2 * len(rejected)
     for row in guesses:
         closed = row.pattern + ")" * (row.pattern.count("(") - row.pattern.count(")"))
         pattern = closed.replace(r"(?<=//|\.)", "")

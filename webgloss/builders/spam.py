@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,38 +17,66 @@ from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import computed, with_host_key
 from webgloss.operators.flags import pivot_flags
 from webgloss.operators.ranking import top_rows
-from webgloss.session import reusable
+from webgloss.session import materialise, reusable
 from webgloss.workspace import Workspace, job
 
 LIST_OF_FLAG = {"wiki_spam": "spam_patterns", "wiki_shortener": "shortener_patterns"}
+LINE = ("line_id", "list_name", "pattern")
 
 # A name without a suffix is tried under this many of the blocklist's commonest suffixes.
 GUESSED_SUFFIXES = 3
+# The character classes of a pattern are spelt out in full up to so many combinations.
+MAX_READINGS = 100
+
+_STRINGS_PER_ROW = 256
+# A pattern finds known domains by so many letters of its longest literal.
+_CLUE_LETTERS = (3, 4, 5)
 
 
 def _is_domain(name: Column) -> Column:
     return name.contains(".") & has_host_key(name)
 
 
-def expanded_patterns(lines: DataFrame) -> DataFrame:
-    """Each pattern with the sorted ``domains`` it matches; ``rejected`` if it gives none.
+def _with_expansions(rows: DataFrame, pattern: Column) -> DataFrame:
+    """Repeat each row for every ``name`` that its pattern of literals and groups matches.
+
+    A null pattern gives a null name. A pattern of very many names is opened bit by bit, and the
+    half-opened strings are spread over all tasks in between.
+    """
+    rows = computed(rows, name=patterns.as_groups(pattern))
+    most = rows.agg(F.max(patterns.log_of_strings("name"))).first()[0] or 0
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    for _ in range(int(most / math.log(_STRINGS_PER_ROW))):
+        some = F.explode(F.coalesce(patterns.opened("name", _STRINGS_PER_ROW), F.array("name")))
+        rows = rows.withColumn("name", some).repartition(tasks, "line_id", "name").distinct()
+    names = rows.withColumn("name", F.explode_outer(patterns.opened("name")))
+    return names.withColumn("name", F.lower("name"))
+
+
+def pattern_domains(lines: DataFrame) -> DataFrame:
+    """A row for each ``domain`` of each pattern. What it matches that is no domain gives null.
 
     Only patterns of literals and flat alternatives are expanded, since only they can be listed
     exactly: ``\\bkalo\\.(?:test|xa)\\b`` gives ``kalo.test`` and ``kalo.xa``.
     """
     own = lines.where(F.col("list_name").isin(*LIST_OF_FLAG.values()))
-    uncommented = computed(own, pattern=trim(F.substring_index("line", "#", 1)))
+    uncommented = computed(own, pattern=trim(F.substring_index("line", "#", 1))).select(*LINE)
     bare = patterns.without_word_boundaries("pattern")
-    matched = F.when(patterns.is_finite(bare), patterns.expansions(bare)).otherwise(F.array())
-    domains = F.sort_array(F.filter(matched, _is_domain))
-    expanded = computed(uncommented.where(F.col("pattern") != ""), domains=domains)
-    return expanded.select(
-        "line_id", "list_name", "pattern", "domains", (F.size("domains") == 0).alias("rejected")
-    )
+    finite = F.when(patterns.is_finite(bare), bare)
+    names = _with_expansions(uncommented.where(F.col("pattern") != ""), finite)
+    return computed(names, domain=F.when(_is_domain(F.col("name")), F.col("name"))).drop("name")
 
 
-def _listed_domains(expanded: DataFrame) -> DataFrame:
-    return expanded.select("list_name", F.explode("domains").alias("domain"))
+def expanded_patterns(lines: DataFrame) -> DataFrame:
+    """Each pattern with the sorted ``domains`` it matches; ``rejected`` if it gives none."""
+    domains = F.sort_array(F.collect_set("domain")).alias("domains")
+    expanded = pattern_domains(lines).groupBy(*LINE).agg(domains)
+    return expanded.withColumn("rejected", F.size("domains") == 0)
+
+
+def _rejected(exact: DataFrame) -> DataFrame:
+    counted = exact.groupBy(*LINE).agg(F.count("domain").alias("domains"))
+    return counted.where("domains = 0").drop("domains")
 
 
 def known_domains(lines: DataFrame) -> DataFrame:
@@ -58,81 +87,96 @@ def known_domains(lines: DataFrame) -> DataFrame:
     return checked.where("valid").drop("valid")
 
 
-def guessed_domains(lines: DataFrame) -> DataFrame:
+def guessed_domains(
+    lines: DataFrame,
+    exact: DataFrame | None = None,
+    *,
+    suffixes: int = GUESSED_SUFFIXES,
+    max_readings: int = MAX_READINGS,
+) -> DataFrame:
     """Likely domains for the patterns that can't be expanded exactly, and each guess's ``method``.
 
     ``shortest_reading``
-        Wildcards and optional repeats match nothing, required repeats match once, nested groups
-        are opened and unclosed ones closed.
+        Every part occurs as often as it must, and classes and nested groups are opened.
     ``common_suffix``
-        A name without a suffix gets the suffixes that the exact patterns use most.
+        A name whose suffix is missing or open gets those that the exact patterns use most.
     ``known_domain``
-        A domain on another list that the name stands for: the same name under any suffix, or with
-        a number where the pattern allows one.
+        Any domain on another list that the pattern matches.
 
-    ``known`` tells whether another list has the domain, which makes a guess far more credible.
+    Every guess is matched by its pattern, less any path. ``known`` tells whether another list has
+    the domain, which makes a guess far more credible. An invalid pattern, or one for a whole TLD,
+    gives no guess. Pass the ``pattern_domains`` of the lines as ``exact`` if they are at hand.
     """
-    expanded = reusable(expanded_patterns(lines), "expanded-patterns")
+    exact = reusable(pattern_domains(lines), "pattern-domains") if exact is None else exact
     known = reusable(known_domains(lines), "known-domains")
-    reading = patterns.shortest_reading(patterns.without_word_boundaries("pattern"))
-    line = ["line_id", "list_name", "pattern"]
-    readings = computed(expanded.where("rejected"), reading=reading).select(
-        *line, F.explode(patterns.expansions(patterns.as_one_group(F.col("reading")))).alias("name")
-    )
-    # A pattern for a whole TLD leaves only a suffix, which names nothing.
-    readings = readings.where(~F.col("name").rlike(r"^\.[^.]*\z"))
-    name = F.btrim("name", F.lit("."))
-    suffixes = F.lit(_commonest_suffixes(expanded)).cast("array<string>")
-    completed = F.transform(suffixes, lambda suffix: F.concat(name, suffix))
-    by_rule = readings.select(
-        *line,
-        F.explode(F.when(name.contains("."), F.array(name)).otherwise(completed)).alias("domain"),
-        F.when(name.contains("."), "shortest_reading").otherwise("common_suffix").alias("method"),
-    )
-    by_evidence = _known_variants(readings.withColumn("name", name), known).select(
-        *line, "domain", F.lit("known_domain").alias("method")
-    )
-    guesses = (
-        by_rule.where(~F.col("domain").startswith("."))
-        .union(by_evidence)
-        .groupBy(*line, "domain")
+    valid = computed(_rejected(exact), host=patterns.host_pattern("pattern")).dropna(subset="host")
+    rewritten = {
+        "outline": patterns.outline("host"),
+        "readings": patterns.shortest_readings("host", max_readings),
+    }
+    open_patterns = materialise(valid.withColumns(rewritten), "open-patterns")
+    outlines = _with_expansions(open_patterns, F.col("outline")).withColumn("clue", _clue("name"))
+    outlines = reusable(outlines.where("clue <> ''").drop(*rewritten), "pattern-outlines")
+    named = open_patterns.join(outlines, "line_id", "left_semi")
+
+    def guesses(rows: DataFrame, domain: Column, method: str) -> DataFrame:
+        return rows.select(*LINE, "host", domain.alias("domain"), F.lit(method).alias("method"))
+
+    name = F.btrim("name", F.lit("." + patterns.OPEN_PART))
+    common = F.lit(_commonest_suffixes(exact, suffixes)).cast("array<string>")
+    completed = F.explode(F.transform(common, lambda suffix: F.concat(name, suffix)))
+    readings = _with_expansions(named, F.col("readings")).drop(*rewritten)
+    suffixless = readings.union(outlines.drop("clue")).where(~name.contains("."))
+    tried = (
+        guesses(readings.where(name.contains(".")), name, "shortest_reading")
+        .union(guesses(suffixless, completed, "common_suffix"))
+        .union(guesses(_with_known_domains(outlines, known), F.col("domain"), "known_domain"))
+        .where(patterns.matches_host("host", "domain"))
+        .groupBy(*LINE, "domain")
         .agg(F.max("method").alias("method"))
     )
-    checked = annotate(guesses, known.withColumn("known", F.lit(True)), "domain")
+    checked = annotate(tried, known.withColumn("known", F.lit(True)), "domain")
     return with_host_key(checked.fillna({"known": False})).select(
-        *line, "domain", "surt_host_name", "method", "known"
+        *LINE, "domain", "surt_host_name", "method", "known"
     )
 
 
-def _commonest_suffixes(expanded: DataFrame) -> list[str]:
+def _commonest_suffixes(exact: DataFrame, count: int) -> list[str]:
     suffix = F.concat(F.lit("."), F.substring_index("domain", ".", -1)).alias("suffix")
-    uses = _listed_domains(expanded).groupBy(suffix).count().where(F.col("suffix") != ".")
-    return [row.suffix for row in top_rows(uses, GUESSED_SUFFIXES, F.desc("count")).collect()]
+    uses = exact.groupBy(suffix).count().where(F.col("suffix") != ".")
+    return [row.suffix for row in top_rows(uses, count, F.desc("count")).collect()]
 
 
-def _known_variants(readings: DataFrame, known: DataFrame) -> DataFrame:
-    """Match readings with known domains by an outline that both reduce to, in one equi-join.
+def _clue(outline: str) -> Column:
+    """The start of an outline's longest literal other than its suffix, which every match holds."""
+    name = F.regexp_replace(outline, r"\.[^.]*\z", "")
+    literals = F.split(name, f"[.{patterns.OPEN_PART}]")
+    by_length = F.transform(literals, lambda it: F.struct(F.length(it), it.alias("text")))
+    longest = F.array_max(by_length)
+    return F.left(longest["text"], F.lit(max(_CLUE_LETTERS)))
 
-    A domain offers its first label, and itself with ``#`` for each number.
-    """
 
-    def numberless(text: str) -> Column:
-        return F.regexp_replace(text, "[0-9]+", "#")
+def _with_known_domains(outlines: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair patterns with the known domains that hold their clue, in one equi-join."""
 
-    name = F.col("name")
-    takes_any_number = F.col("pattern").rlike(r"(?:\\d|\[0-9\])\+") & name.rlike("[0-9]")
-    outline = F.when(~name.contains("."), name).when(takes_any_number, numberless("name"))
-    asked = readings.withColumn("outline", outline).drop("name").distinct()
-    outlines = F.array(F.substring_index("domain", ".", 1), numberless("domain"))
-    offered = known.select("domain", F.explode(outlines).alias("outline"))
-    return annotate(offered, asked, "outline", required=True)
+    def from_letter(place: Column) -> Column:
+        return F.array(*(F.substring("domain", place, letters) for letters in _CLUE_LETTERS))
 
+    places = F.sequence(F.lit(1), F.length("domain"))
+    clues = F.array_distinct(F.flatten(F.transform(places, from_letter)))
+    offered = known.select("domain", F.explode(clues).alias("clue"))
+    asked = outlines.drop("name").where(F.length("clue") >= min(_CLUE_LETTERS)).distinct()
+    return annotate(offered, asked, "clue", required=True)
 
-def spam_flags(lines: DataFrame, with_guesses: bool = False) -> DataFrame:
+
+def spam_flags(
+    lines: DataFrame, with_guesses: bool = False, exact: DataFrame | None = None
+) -> DataFrame:
     """One row per domain that a pattern stands for, with a flag for each of the two lists."""
-    listed = _listed_domains(expanded_patterns(lines))
+    exact = pattern_domains(lines) if exact is None else exact
+    listed = exact.select("list_name", "domain").dropna()
     if with_guesses:
-        listed = listed.union(guessed_domains(lines).select(*listed.columns))
+        listed = listed.union(guessed_domains(lines, exact).select(*listed.columns))
     return with_host_key(pivot_flags(listed, "domain", "list_name", LIST_OF_FLAG))
 
 
@@ -142,15 +186,33 @@ def expand_blocklist_patterns(
 ) -> DataFrame:
     """Expand blocklist patterns into domains, and keep those that give none in a rejects table."""
     work = Workspace(spark, data_dir, output)
-    expanded = expanded_patterns(work.table("list_lines"))
-    work.publish("rejected_patterns", expanded.where("rejected").drop("domains", "rejected"))
+    expanded = materialise(expanded_patterns(work.table("list_lines")), "expanded-patterns")
+    work.publish("rejected_patterns", expanded.where("rejected").select(*LINE))
     return expanded
 
 
 @job
-def guess_open_pattern_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guess likely domains for the patterns with wildcards, repetition, nesting or no suffix."""
-    return guessed_domains(Workspace(spark, data_dir).table("list_lines"))
+def guess_open_pattern_domains(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    suffixes: int = GUESSED_SUFFIXES,
+    max_readings: int = MAX_READINGS,
+) -> DataFrame:
+    """Guess likely domains for the patterns with wildcards, repetition, nesting or no suffix.
+
+    The patterns that give no guess either are listed in the side table ``unguessed_patterns``.
+    """
+    work = Workspace(spark, data_dir, output)
+    lines = work.table("list_lines")
+    exact = materialise(pattern_domains(lines), "pattern-domains")
+
+    def describe(stored: DataFrame) -> dict:
+        unguessed = _rejected(exact).join(stored, "line_id", "left_anti")
+        return {"unguessed_patterns": work.side_table("unguessed_patterns", unguessed)}
+
+    guesses = guessed_domains(lines, exact, suffixes=suffixes, max_readings=max_readings)
+    return work.publish("guessed_domains", guesses, describe=describe)
 
 
 @job
@@ -163,6 +225,8 @@ def build_spam_flags(
 ) -> DataFrame:
     """Publish a host annotation of link spammers and URL shorteners, with its rejected patterns."""
     work = Workspace(spark, data_dir, output)
-    expand_blocklist_patterns(spark, data_dir, work.output)
-    flags = spam_flags(work.table("list_lines"), with_guesses)
+    lines = work.table("list_lines")
+    exact = materialise(pattern_domains(lines), "pattern-domains")
+    work.publish("rejected_patterns", _rejected(exact))
+    flags = spam_flags(lines, with_guesses, exact)
     return work.publish_annotation("spam_flags", flags, copies=copies)

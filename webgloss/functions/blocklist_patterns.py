@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webgloss.functions.text import Text, let, occurrences, remove
+from webgloss.functions.text import Text, all_matches, let, occurrences, remove
 
 _LITERAL = r"[\p{L}\p{N}_-]|\\[-.]"
 _FLAT_GROUP = rf"\((?:\?:)?+(?:{_LITERAL}|\|)*+\)"
 _FINITE = rf"^(?:(?:{_LITERAL}|{_FLAT_GROUP})\??+)*+\z"
-_NESTED = rf"^(?:(?:{_LITERAL}|\))\??+|\((?:\?:)?+|\|)*+\z"
-
-# Rewrites that leave the shortest plausible reading of an open-ended pattern, in order.
-_SHORTEST_READING = (
-    (r"\(\?<?[=!][^()]*\)|^\^|\$\z", ""),  # look-arounds and anchors match no text
-    (r"(?:\[[^\]]*\]|\\.|[^)\\])(?:\*|\{0,[0-9]*\})\??", ""),  # what may be absent, is
-    (r"\)\*\??", ")?"),
-    (r"\\d", "[0-9]"),
-    (r"(\[[^\]]*\]|\w)\{2(?:,[0-9]*)?\}", "$1$1"),
-    (r"\+\??|\{1(?:,[0-9]*)?\}", ""),  # what must occur, occurs once
-    (r"\[0-9\]", "(0|1|2|3|4|5|6|7|8|9)"),
-    (r"\[(\w)(\w)\]", "($1|$2)"),
-    (r"\\?/.*", ""),  # a path is no part of the domain
-    (r"(?<!\\)\.", r"\\."),  # a bare dot was most likely meant as a dot
-)
+
+# In an outline, this stands for a part of the pattern that is left open.
+OPEN_PART = "~"
+_NESTED = rf"^(?:(?:{_LITERAL}|[){OPEN_PART}])\??+|\((?:\?:)?+|\|)*+\z"
+
+_CLASS = r"\[(?:\\.|[^\]\\])*+\]|\\[dDwWS]|\."
+_COUNT = r"(?:[*+?]|\{[0-9]{1,2}(?:,[0-9]*)?\})[?+]?+"
+_MAX_COUNTED_DEPTH = 3
+_LABEL_CHARACTERS = string.ascii_lowercase + string.digits + "-_"
 
 
 def without_word_boundaries(pattern: Text) -> Column:
@@ -36,24 +33,26 @@ def is_finite(pattern: Column) -> Column:
     return pattern.rlike(_FINITE)
 
 
-def expansions(pattern: Column) -> Column:
-    """The distinct lower-cased strings that a pattern of literals and groups matches in full.
-
-    Optional parts become groups with an empty alternative. Each step then replaces the first
-    innermost group of every string by its alternatives, so groups may nest.
-    """
+def as_groups(pattern: Column) -> Column:
+    """A pattern of literals and groups, with each optional part as a group with an empty choice."""
     groups = F.replace(F.replace(pattern, F.lit("(?:"), F.lit("(")), F.lit(")?"), F.lit("|)"))
-    groups = F.regexp_replace(remove(groups, "\\"), r"(.)\?", "($1|)")
-    strings = let(groups, _open_all_groups)
-    return F.array_distinct(F.transform(strings, lambda string: F.lower(string)))
+    return F.regexp_replace(remove(groups, "\\"), r"(.)\?", "($1|)")
+
+
+def log_of_strings(groups: Text) -> Column:
+    """At least the natural logarithm of the number of strings that ``as_groups`` stands for."""
+    count = F.greatest(occurrences(groups, ")"), F.lit(1))
+    return count * F.log1p(occurrences(groups, "|") / count)
+
+
+def opened(groups: Text, enough: int | None = None) -> Column:
+    """Replace innermost groups by their choices, until none is left or there are enough strings."""
 
+    def step(so_far: Column, _: Column) -> Column:
+        further = F.array_distinct(F.flatten(F.transform(so_far, _open_first_group)))
+        return F.when(F.size(so_far) < enough, further).otherwise(so_far) if enough else further
 
-def _open_all_groups(text: Column) -> Column:
-    return F.aggregate(
-        F.array_repeat(F.lit(0), occurrences(text, ")")),
-        F.array(text),
-        lambda so_far, _: F.array_distinct(F.flatten(F.transform(so_far, _open_first_group))),
-    )
+    return F.aggregate(F.array_repeat(F.lit(0), occurrences(groups, ")")), F.array(groups), step)
 
 
 def _open_first_group(text: Column) -> Column:
@@ -64,15 +63,100 @@ def _open_first_group(text: Column) -> Column:
     return F.transform(F.split(alternatives, r"\|"), lambda choice: F.concat(before, choice, after))
 
 
-def shortest_reading(pattern: Column) -> Column:
-    """An open-ended pattern with wildcards, repetition and paths cut down to the minimum."""
-    for found, replacement in _SHORTEST_READING:
-        pattern = F.regexp_replace(pattern, found, replacement)
-    return pattern
+def host_pattern(pattern: Text) -> Column:
+    """What a pattern says about the host, with unclosed groups closed; null if it is invalid."""
+    without_path = F.regexp_replace(pattern, r"(?<![:/\\])\\?/(?!\\?/|[^\[]*\]|[^(]*\)).*", "")
+
+    def closed(text: Column) -> Column:
+        return F.concat(text, F.repeat(F.lit(")"), occurrences(text, "(") - occurrences(text, ")")))
+
+    compile_ = F.lit("java.util.regex.Pattern"), F.lit("compile")
+    return F.try_reflect(*compile_, let(without_path, closed))
+
+
+def matches_host(pattern: Text, domain: Text) -> Column:
+    """Whether a valid pattern finds the domain, on its own or in a URL."""
+    ignoring_case = F.concat(F.lit("(?iU)"), pattern)
+    in_url = F.concat(F.lit("http://"), domain, F.lit("/"))
+    return F.regexp_like(domain, ignoring_case) | F.regexp_like(in_url, ignoring_case)
+
+
+def shortest_readings(pattern: Text, most: int) -> Column:
+    """A host pattern as literals and groups, with every part as often as it must occur.
+
+    A class gives all the characters that a host can have. If there would be more than ``most``
+    combinations of those, each class gives just its first.
+    """
+
+    def choices(part: Column) -> Column:
+        members = F.filter(F.lit(list(_LABEL_CHARACTERS)), lambda it: matches_class(it, part))
+        return F.when(_is_class(part), members)
+
+    def matches_class(character: Column, part: Column) -> Column:
+        return F.regexp_like(character, F.concat(F.lit("(?i)"), part))
+
+    def spelt_out(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda it: F.coalesce(F.array_size(choices(it)), F.lit(1)))
+        combinations = F.aggregate(sizes, F.lit(1.0), lambda product, size: product * size)
+        width = F.when(combinations <= most, len(_LABEL_CHARACTERS)).otherwise(1)
+        return let(width, lambda count: _joined(parts, lambda it: as_group(it, count)))
+
+    def as_group(part: Column, count: Column) -> Column:
+        alternatives = F.array_join(F.slice(choices(part), 1, count), "|")
+        group = F.concat(F.lit("("), alternatives, F.lit(")"))
+        return F.coalesce(group, part)
+
+    return _as_one_group(let(_parts(_least_repeated(pattern, "")), spelt_out))
+
+
+def outline(pattern: Text) -> Column:
+    """A host pattern as literals and groups, with ``OPEN_PART`` wherever the text may vary."""
+    parts = _parts(_least_repeated(pattern, OPEN_PART))
+    return _as_one_group(_joined(parts, lambda it: F.when(_is_class(it), OPEN_PART).otherwise(it)))
+
+
+def _least_repeated(pattern: Text, mark: str) -> Column:
+    """Write each counted part as often as it must occur, and then ``mark`` if more may follow."""
+    text = F.regexp_replace(pattern, r"\\b|\(\?<?[=!][^()]*\)|^\^|\$\z|^(?:https?\??:)?//", "")
+    # A dot without a count was most likely meant as a dot.
+    text = F.regexp_replace(text, r"(?<!\\)\.(?![*+?{]|[^\[]*\])", r"\\.")
+
+    def written_out(counted: Column) -> Column:
+        count = F.regexp_extract(counted, rf"(?<=[^\\(])(?:{_COUNT})\z", 0)
+        part = F.left(counted, F.length(counted) - F.length(count))
+        least = F.when(count.startswith("+"), 1).otherwise(
+            F.zeroifnull(F.regexp_extract(count, "[0-9]+", 0).try_cast("int"))
+        )
+        more = F.when(count.rlike("^[*+]|,"), mark).otherwise("")
+        return (
+            F.when(count == "", part)
+            .when(count.startswith("?"), F.concat(part, F.lit("?")))
+            .otherwise(F.concat(F.repeat(part, least), more))
+        )
+
+    # Each pass takes a counted group as a whole, which brings the counts within it to the top.
+    group = r"\([^()]*+\)"
+    for _ in range(_MAX_COUNTED_DEPTH):
+        group = rf"\((?:[^()]|{group})*+\)"
+    counted_part = rf"(?:{group}(?=[*+{{])|{_CLASS}|\\.|[^(])(?:{_COUNT})?+|\((?:\?:)?+"
+
+    def one_pass(so_far: Column, _: Column) -> Column:
+        return _joined(all_matches(so_far, counted_part, 0), written_out)
+
+    return F.aggregate(F.array_repeat(F.lit(0), _MAX_COUNTED_DEPTH + 1), text, one_pass)
+
+
+def _parts(text: Column) -> Column:
+    return all_matches(text, rf"{_CLASS}|\\.|.", 0)
+
+
+def _is_class(part: Column) -> Column:
+    return part.rlike(rf"^(?:{_CLASS})\z")
+
+
+def _joined(parts: Column, rewrite: Callable[[Column], Column]) -> Column:
+    return F.array_join(F.transform(parts, rewrite), "")
 
 
-def as_one_group(pattern: Column) -> Column:
-    """The pattern in a form that ``expansions`` takes, with unclosed groups closed; else null."""
-    unclosed = occurrences(pattern, "(") - occurrences(pattern, ")")
-    group = F.concat(F.lit("("), pattern, F.repeat(F.lit(")"), unclosed + 1))
-    return F.when(pattern.rlike(_NESTED) & (unclosed >= 0), group)
+def _as_one_group(pattern: Column) -> Column:
+    return let(pattern, lambda it: F.when(it.rlike(_NESTED), F.concat(F.lit("("), it, F.lit(")"))))
