@@ -1,9 +1,27 @@
 """The builders' options, refusals and restarts."""
 
+import json
+
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, run_sql, write_table
-from webgloss.builders import abuse, everything, quality, source_lists, topic_tree, universities
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    report,
+    run_sql,
+    stored_column,
+    write_table,
+)
+from webgloss.builders import (
+    abuse,
+    directory,
+    everything,
+    quality,
+    site_categories,
+    source_lists,
+    topic_tree,
+    universities,
+)
 from webgloss.reports.hosts import cooking_hosts
 from webgloss.sources.catalog import SCHEMAS
 from webgloss.statements import statement
@@ -109,3 +127,67 @@ def test_a_stopped_build_resumes_with_what_is_missing(spark, tiny, tmp_path, mon
     sql = statement("build_all_annotations") + f" WHERE annotation IN {tuple(names)}"
     assert_matches_sql(profile, tiny, sql)
     assert [it.name for it in tmp_path.glob("_incomplete/*/*")] == ["spam_flags"]
+
+
+def test_every_unmapped_language_is_reported(spark, tmp_path):
+    names = ["Deutsch", *(f"Language{number}" for number in range(1200))]
+    lines = [("a-s.tsv", f"{n}\tWorld/{name}/Arts") for n, name in enumerate(names)]
+    lines += [("a-c.tsv", f"http://kalo.test/\t\t\t{n}") for n in range(len(names))]
+    write_table(tmp_path, "directory_lines", [(n, *line) for n, line in enumerate(lines)])
+    # The folder has no settings, so those of the example map the first language.
+    directory.build_directory(spark, str(tmp_path), str(tmp_path / "out"))
+    assert report(tmp_path / "out", "directory")["unmapped_languages"] == 1200
+    listed = stored_column(tmp_path / "out" / "unmapped_languages.parquet", "lang")
+    assert sorted(listed) == sorted(names[1:])
+
+
+def test_unreadable_bodies_are_counted(spark, tmp_path):
+    bodies = {
+        "tag_dump": ['{"/a/b": {"urls": ["http://kalo.test/"]}}', '{"/a/b": 7}', None],
+        "registry": ['[{"domains": ["kalo.test"]}]', '[{"domains": ["cut.off'],
+    }
+    rows = [(kind, "file", body) for kind, texts in bodies.items() for body in texts]
+    write_table(tmp_path, "source_documents", [(n, *row) for n, row in enumerate(rows)])
+    write_table(tmp_path, "wiki_responses", [(1, "en", "members", "Category:A", "<html>")])
+    for name, unreadable in {"url_tags": 2, "universities": 1, "site_categories": 1}.items():
+        everything.BUILDERS[name](spark, str(tmp_path), str(tmp_path / "out"))
+        assert report(tmp_path / "out", name)["unreadable_bodies"] == unreadable
+
+
+def test_the_phishing_feeds_urls_can_be_found_by_their_header(frame):
+    files = {
+        "a": ["target,id,url", 'Bank,1,"http://one.test/a,b"'],
+        "b": ["url,id", "http://two.test/,2"],
+    }
+    rows = [
+        (0, "phishing_urls", name, number, line)
+        for name, content in files.items()
+        for number, line in enumerate(content, start=1)
+    ]
+    lines = frame([*rows, (0, "ddos_domains", "c", 1, "three.test")], "list_lines")
+    listed = abuse.listings(abuse.with_url_column(lines, "url"))
+    assert {row.domain for row in listed.collect()} == {"one.test", "two.test", "three.test"}
+    with pytest.raises(Exception, match="b has no column target"):
+        abuse.with_url_column(lines, "target").collect()
+
+
+def test_quality_by_host_unites_the_pages_of_all_spellings(frame):
+    pages = [(1, "www.kalo.test"), (2, "kalo.test"), (2, "kalo.test"), (5, "mira.test")]
+    table = frame([(score, {"url": f"http://{it}/"}) for score, it in pages], "scored_pages")
+    expected = [("test,kalo", "kalo.test", 3, 167), ("test,mira", "mira.test", 1, 500)]
+    rows = quality.quality_scores_by_host(table).collect()
+    assert sorted((*row[:3], round(100 * row.quality_avg_score)) for row in rows) == expected
+
+
+def test_an_entity_may_have_many_articles_and_many_sites(frame):
+    count = 20_000
+    pages = {n: {"title": f"A{n:05}", "pageprops": {"wikibase_item": "Q1"}} for n in range(count)}
+    claims = [{"mainsnak": {"datavalue": {"value": f"http://s{n}.test/"}}} for n in range(count)]
+    answers = [
+        (1, "en", "pageprops", None, json.dumps({"query": {"pages": pages}})),
+        (2, None, "entities", None, json.dumps({"entities": {"Q1": {"claims": {"P856": claims}}}})),
+    ]
+    topics = [("en", f"A{n:05}", "xy"[n % 2]) for n in range(count)]
+    articles = frame(topics, "wiki string, title string, topic string")
+    sites = site_categories.categorised_sites(articles, frame(answers, "wiki_responses"), ["x"])
+    assert_rows(sites.groupBy("wiki_article", "categories").count(), [("A00000", "x;y", count)])

@@ -19,7 +19,7 @@ from webgloss.plans.specs import TableSpec
 from webgloss.session import is_small
 from webgloss.sources import downloads, remote
 from webgloss.sources.formats import detect_format, read_source, spark_path
-from webgloss.sources.shards import read_by_name
+from webgloss.sources.shards import read_by_name, read_shards
 
 PARTS = [
     "crawl=A/subset=warc/0.parquet",
@@ -269,3 +269,10 @@ def test_documents_are_numbered_in_download_order(spark, tmp_path):
     rows = documents.orderBy("document_id").collect()
     assert [row.file_name for row in rows] == ["2025/z&é.php", "2025/a+b.php", "2025/b.php"]
     assert rows[0].body == "page\nz&é.php" and len({row.document_id for row in rows}) == 3
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_folder_values_stay_text(spark, tmp_path, by_name):
+    file = tmp_path / "crawl=007" / "day=2024-01-02" / "0.parquet"
+    write_parquet(file, n=[1])
+    assert_rows(read_shards(spark, [str(file)], by_name=by_name), [(1, "007", "2024-01-02")])

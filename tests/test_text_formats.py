@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -100,3 +101,27 @@ def test_ranking_profiles(frame):
     rows = [(number, "ranking_profile", *body) for number, body in enumerate(bodies)]
     profiles = universities.ranking_profiles(frame(rows, "source_documents"))
     assert_rows(profiles, [("a", "kalo.test", 1234, None, None, None, None, None, 71.5)])
+
+
+def test_links_around_nested_tables_and_after_encoded_spaces(frame):
+    def link(name):
+        return f'<a href="2025/{name}.php">{name}</a>'
+
+    def table(content):
+        return f"<table><tr><td>{content}</td></tr></table>"
+
+    nested = table(table(link("A")) + link("B")) + link("C") + table("") + link("D")
+    spaced = '<a href="2025/E.php">&nbsp;<b>E</b></a>'
+    cut_off = "<table><td>" + table(link("F")) + link("open")
+    page = table(nested + spaced) + link("outside") + cut_off
+    found = universities.ranking_links(frame([(1, "ranking_list", "a", page)], "source_documents"))
+    assert [row.link_name for row in found.orderBy("link_no").collect()] == list("ABCDEF")
+
+
+def test_megabytes_of_unclosed_cells_take_linear_time(frame):
+    page = "<tr><td>Domain</td><td>kalo.test</td></tr><tr>" + "<td>never closed" * 130_000 + "</tr>"
+    rows = [(1, "ranking_list", "a", page), (2, "ranking_profile", "b", page)]
+    documents, started = frame(rows, "source_documents"), time.monotonic()
+    assert universities.ranking_links(documents).count() == 0
+    assert universities.ranking_profiles(documents).first().domain == "kalo.test"
+    assert time.monotonic() - started < 120

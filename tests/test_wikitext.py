@@ -1,6 +1,7 @@
 """Entries from wiki markup. The pages are made up for the test, and the random ones are broken."""
 
 import random
+import time
 
 import pytest
 
@@ -127,6 +128,7 @@ def test_names_are_joined_as_by_searching_the_text_for_each(frame):
         return text
 
     lists = [[name() for _ in range(rng.randint(1, 20))] for _ in range(5000)]
+    lists += [[name() for _ in range(300)] for _ in range(50)]
     table = frame([(names,) for names in lists], "names array<string>")
     joined = table.select("names", join_new_names("names", "; "))
     assert_rows(joined, [(names, by_searching(*names)) for names in lists])
@@ -136,3 +138,29 @@ def test_one_host_can_have_very_many_names(frame):
     kept = [f"Name {number}." for number in range(150_000)]
     table = frame([([*kept, "7.; Name 8", "Name 149"],)], "names array<string>")
     assert table.select(join_new_names("names", "; ")).first()[0] == "; ".join(kept)
+
+
+@pytest.mark.parametrize("opening", ["<ref name=a/>", "<ref ", "{| ", "{{ ", "[[ ", "[http://a "])
+def test_megabytes_of_unclosed_markup_take_linear_time(frame, opening):
+    page, started = frame([(opening * (2**21 // len(opening)),)], "text string"), time.monotonic()
+    text, rows = page.select(plain_text("text"), rated_entries.table_entries(page.text)).first()
+    assert rows == [] and (text == "") == opening.endswith(">")
+    assert time.monotonic() - started < 60
+
+
+def test_a_dominant_empty_host_and_rules_of_ones_own(frame):
+    bullets = "".join(f"* Source {number % 3} – dubious\n" for number in range(300))
+    rows = [(number, "en", f"list{number}", f"Page {number % 2}", bullets) for number in range(50)]
+    rows.append((50, "en", "x", "Page 2", "* Kalo – fine, see (kalo dot test)"))
+    pages = frame(rows, "wiki_pages")
+    rules = rated_entries.Rules(
+        bullet_keywords={"deprecated": ["dubious"]}, domain_pattern=r"\((\w+) dot"
+    )
+    rated = reliability.source_reliability(pages, rules)
+    assert_rows(
+        rated.select("host_name", "wiki_source", "wiki_source_name", "wiki_status"),
+        [
+            ("", "Page 0; Page 1", "Source 0; Source 1; Source 2", "deprecated"),
+            ("kalo", "Page 2", "Kalo", ""),
+        ],
+    )

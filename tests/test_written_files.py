@@ -48,7 +48,9 @@ def test_directory_reports_domains_and_unmapped_languages(runs):
     run = runs["build_directory"]
     figures = report(run.output, "directory")
     assert figures["domains"] == len({row.domain for row in run.rows})
-    assert figures["unmapped_languages"] == sorted({r.lang for r in run.rows if len(r.lang) > 4})
+    unmapped = sorted({row.lang for row in run.rows if len(row.lang) > 4})
+    assert sorted(stored_column(run.output / "unmapped_languages.parquet", "lang")) == unmapped
+    assert figures["unmapped_languages"] == len(unmapped) > 0
 
 
 def test_both_tag_annotations_come_from_one_run(runs):
@@ -88,9 +90,11 @@ def test_source_lists_are_sorted_by_language_and_name_the_skipped_ones(runs):
     folder = run.output / "source_lists_intl.parquet"
     keys = list(zip(stored_column(folder, "wiki_lang"), stored_column(folder, "surt_host_name")))
     assert keys == sorted(keys)
-    figures = report(run.output, "source_lists_intl")
-    assert "en" in figures["skipped_languages"]
-    assert figures["hosts_in_qaa"] == sum(row.wiki_lang == "qaa" for row in run.rows)
+    skipped = stored_column(run.output / "skipped_languages.parquet", "wiki_lang")
+    assert "en" in skipped
+    assert report(run.output, "source_lists_intl")["skipped_languages"] == len(skipped)
+    counts = pq.read_table(run.output / "hosts_per_language.parquet").to_pydict()
+    assert dict(zip(*counts.values())) == Counter(row.wiki_lang for row in run.rows)
 
 
 @pytest.mark.parametrize("name", ["site_categories_deep", "site_categories_intl_deep"])

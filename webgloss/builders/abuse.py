@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from webgloss.functions import keys
 from webgloss.functions.delimited import csv_fields
 from webgloss.functions.text import trim
+from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import computed, distinct_labels, with_host_key
 from webgloss.operators.flags import pivot_flags
 from webgloss.workspace import Workspace, job
@@ -45,6 +46,23 @@ def listings(lines: DataFrame) -> DataFrame:
     return parsed.where(names_host).select(feed.alias("feed"), domain)
 
 
+def with_url_column(lines: DataFrame, name: str) -> DataFrame:
+    """The lines, with the ``phishing_urls`` field that each file's header calls ``name`` second.
+
+    A file whose header lacks that name is an error, since it would silently list nothing.
+    """
+    is_phishing, fields = F.col("list_name") == "phishing_urls", csv_fields(F.col("line"))
+    place = F.array_position(F.transform(fields, trim), name).cast("int")
+    lacks_name = F.raise_error(F.concat("file_name", F.lit(f" has no column {name}")))
+    headers = lines.where(is_phishing & (F.col("line_no") == 1)).select(
+        "file_name", F.when(place > 0, place).otherwise(lacks_name).alias("url_place")
+    )
+    url = F.replace(F.try_element_at(fields, "url_place"), F.lit('"'), F.lit('""'))
+    placed = annotate(lines.where(is_phishing), headers.distinct(), "file_name", required=True)
+    rewritten = placed.withColumn("line", F.concat_ws("", F.lit(',"'), url, F.lit('"')))
+    return lines.where(~is_phishing).unionByName(rewritten.drop("url_place"))
+
+
 def abuse_flags(lines: DataFrame) -> DataFrame:
     """One row per listed domain with a flag per feed. Subdomains inherit nothing."""
     return with_host_key(pivot_flags(listings(lines), "domain", "feed", FEED_OF_FLAG))
@@ -76,11 +94,13 @@ def build_abuse_flags(
     output: str | None = None,
     copies: Sequence[str] = (),
     allow_empty: bool = False,
+    phishing_url_column: str | None = None,
 ) -> DataFrame:
     """Publish a host annotation that tells which abuse feeds list each domain.
 
     A feed that wasn't downloaded gets no stored column, so that nobody takes it for an all-clear.
-    The returned rows always have all six flags.
+    The returned rows always have all six flags. With ``phishing_url_column``, the phishing feed's
+    URLs are found by that header name instead of by position.
     """
     work = Workspace(spark, data_dir, output)
     lines = work.table("list_lines").where(F.col("list_name").isin(*FEEDS))
@@ -88,6 +108,8 @@ def build_abuse_flags(
     if not present and not allow_empty:
         raise ValueError(f"none of the abuse feeds is present: {', '.join(FEEDS)}")
     absent = [flag for flag, feed in FEED_OF_FLAG.items() if feed not in present]
+    if phishing_url_column:
+        lines = with_url_column(lines, phishing_url_column)
 
     stored = work.publish_annotation("abuse_flags", abuse_flags(lines).drop(*absent), copies=copies)
     filled = stored.withColumns(dict.fromkeys(absent, F.lit(False)))

@@ -12,7 +12,6 @@ from webgloss.functions.delimited import Layout, has_bad_number, typed_columns
 from webgloss.functions.text import look_up
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import computed, with_host_key
-from webgloss.operators.ranking import top_rows
 from webgloss.workspace import Workspace, job
 
 SITE_FILES, CATEGORY_FILES = "-c.tsv", "-s.tsv"
@@ -31,7 +30,6 @@ INTERNATIONAL_TOPIC = "World"
 DEFAULT_LANGUAGE = "en"
 MAX_LANGUAGE_CODE = 4
 DOMAIN_LENGTHS = (4, 253)
-REPORTED_LANGUAGES = 1000
 
 
 def _typed_rows(lines: DataFrame, suffix: str, layout: Layout) -> DataFrame:
@@ -141,15 +139,14 @@ def build_directory(
 ) -> DataFrame:
     """Publish the directory as an annotation that joins onto either index.
 
-    The report names the commonest unmapped languages; ``audit_unmapped_languages`` lists them all.
+    The report counts the unmapped languages, and the side table ``unmapped_languages`` lists them.
     """
 
     def describe(stored: DataFrame) -> dict:
-        unmapped = with_unmapped_language(stored).groupBy("lang").count()
-        commonest = top_rows(unmapped, REPORTED_LANGUAGES, F.desc("count")).collect()
+        unmapped = with_unmapped_language(stored).groupBy("lang").agg(F.count("*").alias("entries"))
         return {
             "domains": stored.select("domain").distinct().count(),
-            "unmapped_languages": sorted(row.lang for row in commonest),
+            "unmapped_languages": work.side_table("unmapped_languages", unmapped),
         }
 
     work = Workspace(spark, data_dir, output)

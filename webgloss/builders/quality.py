@@ -43,8 +43,12 @@ def page_totals(pages: DataFrame) -> DataFrame:
 
 def scores_with_totals(totals: DataFrame) -> DataFrame:
     """Add up totals into one row per keyable domain, and derive the annotation's columns."""
+    return with_host_key(_added_up(totals, "domain"))
+
+
+def _added_up(totals: DataFrame, key: str, *others: Column) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in _SUMMED)
-    added = totals.groupBy("domain").agg(F.max("score_max").alias("score_max"), *sums)
+    added = totals.groupBy(key).agg(*others, F.max("score_max").alias("score_max"), *sums)
     language_mean = F.coalesce(
         _rounded_mean(F.col("language_excess") + F.zeroifnull("language_sum"), "languages", 3),
         _rounded_mean(F.col("language_sum"), "languages", 3),
@@ -55,7 +59,7 @@ def scores_with_totals(totals: DataFrame) -> DataFrame:
         "quality_max_score": F.col("score_max"),
         "quality_avg_lang_score": language_mean,
     }
-    return with_host_key(added.withColumns(measures))
+    return added.withColumns(measures)
 
 
 def _rounded_mean(total: Column, count: str, decimals: int) -> Column:
@@ -71,15 +75,29 @@ def quality_scores(pages: DataFrame) -> DataFrame:
     return scores_with_totals(page_totals(pages)).drop(*TOTALS)
 
 
+def quality_scores_by_host(pages: DataFrame) -> DataFrame:
+    """The same over the pages of all spellings of each host, under the smallest of those."""
+    by_domain = scores_with_totals(page_totals(pages))
+    by_host = _added_up(by_domain, "surt_host_name", F.min("domain").alias("domain"))
+    return by_host.withColumn("quality_pages", F.col("pages")).drop(*TOTALS)
+
+
 @job
 def build_quality_scores(
-    spark: SparkSession, data_dir: str, output: str | None = None, copies: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    copies: Sequence[str] = (),
+    by_host: bool = False,
 ) -> DataFrame:
-    """Publish a host annotation of how many rated pages each domain has, and how good they are."""
+    """Publish a host annotation of how many rated pages each domain has, and how good they are.
+
+    With ``by_host`` it has one row per host key, so that joining it never repeats an index row.
+    """
     work = Workspace(spark, data_dir, output)
     return work.publish_annotation(
         "quality_scores",
-        quality_scores(work.table("scored_pages")),
+        (quality_scores_by_host if by_host else quality_scores)(work.table("scored_pages")),
         counts={"domains": F.count("*"), "pages": F.coalesce(F.sum("quality_pages"), F.lit(0))},
         copies=copies,
     )

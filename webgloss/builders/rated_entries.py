@@ -6,6 +6,9 @@ shuffle, and their summaries and domains are only worked out for the jobs that s
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +55,7 @@ BULLET_KEYWORDS = {
 }
 
 # The wiki syntax that entries are found by.
-TABLE = r"(?s)\{\|.*?\|\}"
+TABLE = r"(?s)(\{\|.*?\|\})|\{\|.*"  # after an unclosed table, no other can be closed
 ROW_START = r"\n\|-"
 CELL_START = UNICODE + r"\n\s*\|(?!\|)"
 INLINE_CELL_START = r"\|\|"
@@ -65,6 +68,21 @@ BULLET = UNICODE + r"(?m)^\*+\s*(.+)"
 MIN_SOURCE, MAX_BULLET_SOURCE, MAX_SUMMARY = 2, 200, 500
 ENTRY_COLUMNS = ("page_ord", "entry_no", "source", "status", "summary", "domains")
 
+Keywords = Mapping[str, Sequence[str]]
+
+
+class Rules(NamedTuple):
+    """How entries are rated, and a pattern that captures their domains if not the usual one."""
+
+    table_keywords: Keywords = TABLE_KEYWORDS
+    bullet_keywords: Keywords = BULLET_KEYWORDS
+    domain_pattern: str | None = None
+
+    def domains(self, markup: str) -> Column:
+        if self.domain_pattern is None:
+            return short_mentions(markup)
+        return F.array_distinct(all_matches(markup, self.domain_pattern))
+
 
 def _entry(source: Column, status: Column, remarks: Column, markup: Column) -> Column:
     return F.struct(
@@ -105,7 +123,7 @@ def coded_entries(wikitext: Column) -> Column:
     return F.filter(entries, lambda it: it["status"].isNotNull() & _is_name(it["source"]))
 
 
-def table_entries(wikitext: Column) -> Column:
+def table_entries(wikitext: Column, keywords: Keywords = TABLE_KEYWORDS) -> Column:
     """The rows of ordinary tables that have two cells or more, rated by their keywords."""
 
     def read_row(row: Column) -> Column:
@@ -115,24 +133,24 @@ def table_entries(wikitext: Column) -> Column:
 
         def read_cells(cells: Column) -> Column:
             source = F.trim(F.regexp_replace(plain_text(F.get(cells, 0)), r"^\|*+!*+", ""))
-            status = first_keyword(F.array_join(cells, " "), TABLE_KEYWORDS, UNKNOWN)
+            status = first_keyword(F.array_join(cells, " "), keywords, UNKNOWN)
             return F.when(F.size(cells) >= 2, _entry(source, status, _remarks_cell(cells), row))
 
         return let(F.array_remove(F.transform(pieces, trim), ""), read_cells)
 
-    tables = all_matches(wikitext, TABLE, 0)
+    tables = all_matches(wikitext, TABLE)
     rows = F.flatten(F.transform(tables, lambda table: pieces_after(table, ROW_START)))
     entries = F.transform(rows, read_row)
     return F.filter(entries, lambda it: _is_name(it["source"]) & ~it["source"].startswith("!"))
 
 
-def bullet_entries(wikitext: Column) -> Column:
+def bullet_entries(wikitext: Column, keywords: Keywords = BULLET_KEYWORDS) -> Column:
     """The bullets, named by their text before the first dash and rated by their keywords."""
 
     def read_bullet(text: Column) -> Column:
         before_dash = F.regexp_extract(text, "^[^–—]*", 0)
         source = F.substring(plain_text(before_dash), 1, MAX_BULLET_SOURCE)
-        return _entry(source, first_keyword(text, BULLET_KEYWORDS, UNKNOWN), text, text)
+        return _entry(source, first_keyword(text, keywords, UNKNOWN), text, text)
 
     entries = F.transform(all_matches(wikitext, BULLET), read_bullet)
     return F.filter(entries, lambda it: _is_name(it["source"]))
@@ -146,7 +164,7 @@ def english_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("wiki_lang") == "en")
 
 
-def _entry_rows(pages: DataFrame, entries: Column) -> DataFrame:
+def _entry_rows(pages: DataFrame, entries: Column, rules: Rules = Rules()) -> DataFrame:
     numbered = english_pages(pages).select(
         "page_ord", "list_id", "wiki_page", F.posexplode(entries).alias("position", "entry")
     )
@@ -158,16 +176,18 @@ def _entry_rows(pages: DataFrame, entries: Column) -> DataFrame:
         "entry.source",
         "entry.status",
         F.substring(plain_text("entry.remarks"), 1, MAX_SUMMARY).alias("summary"),
-        F.sort_array(short_mentions("entry.markup")).alias("domains"),
+        F.sort_array(rules.domains("entry.markup")).alias("domains"),
     )
 
 
-def all_entries(pages: DataFrame) -> DataFrame:
+def all_entries(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Every English page's entries: coded rows on rated lists, else table rows, else bullets."""
     text = F.col("wikitext")
-    bullets = bullet_entries(text)
-    uncoded = let(table_entries(text), lambda it: F.when(F.size(it) > 0, it).otherwise(bullets))
-    return _entry_rows(pages, F.when(_is_rated_list(), coded_entries(text)).otherwise(uncoded))
+    bullets = bullet_entries(text, rules.bullet_keywords)
+    table_rows = table_entries(text, rules.table_keywords)
+    uncoded = let(table_rows, lambda it: F.when(F.size(it) > 0, it).otherwise(bullets))
+    entries = F.when(_is_rated_list(), coded_entries(text)).otherwise(uncoded)
+    return _entry_rows(pages, entries, rules)
 
 
 def first_entries(entries: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.builders import rated_entries
+from webgloss.builders.rated_entries import Rules
 from webgloss.functions import keys
 from webgloss.operators.columns import distinct_labels
 from webgloss.operators.flags import with_label_flags
@@ -19,9 +20,9 @@ SEPARATOR = "; "
 _FACTS = ("wiki_page", "source", "status", "list_id")
 
 
-def _host_entries(pages: DataFrame) -> DataFrame:
+def _host_entries(pages: DataFrame, rules: Rules) -> DataFrame:
     """Each entry once for each host that it names. Entries without a domain get the empty host."""
-    entries = rated_entries.first_entries(rated_entries.all_entries(pages).drop("summary"))
+    entries = rated_entries.first_entries(rated_entries.all_entries(pages, rules).drop("summary"))
     return entries.withColumn("domain", F.explode_outer("domains")).select(
         F.coalesce(keys.without_www(F.lower("domain")), F.lit("")).alias("host_name"),
         "page_ord",
@@ -30,16 +31,24 @@ def _host_entries(pages: DataFrame) -> DataFrame:
     )
 
 
-def _facts_per_host(pages: DataFrame) -> DataFrame:
+def _facts_per_host(pages: DataFrame, rules: Rules) -> DataFrame:
     """For each host, the distinct pages, names, statuses and lists in order of first appearance.
 
-    A source has at most one entry per list by now. So what is gathered for a host is in proportion
-    to its distinct names, all of which its output row has to hold, however often they are repeated.
+    Each fact is first reduced to its earliest place, so a host gathers just what its row must hold.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("page_ord", "entry_no", *_FACTS)))
-    hosts = _host_entries(pages).groupBy("host_name").agg(in_order.alias("entries"))
-    facts = (F.array_distinct(F.col("entries")[name]).alias(name) for name in _FACTS)
-    return hosts.select("host_name", *facts)
+    facts = F.create_map(*(part for name in _FACTS for part in (F.lit(name), name)))
+    firsts = (
+        _host_entries(pages, rules)
+        .select("host_name", "page_ord", "entry_no", F.explode(facts).alias("fact", "value"))
+        .groupBy("host_name", "fact", "value")
+        .agg(F.min(F.struct("page_ord", "entry_no")).alias("place"))
+    )
+
+    def in_order(name: str) -> Column:
+        own = F.when(F.col("fact") == name, F.struct("place", "value"))
+        return F.sort_array(F.collect_list(own))["value"].alias(name)
+
+    return firsts.groupBy("host_name").agg(*map(in_order, _FACTS))
 
 
 def _host_columns() -> list[Column]:
@@ -56,13 +65,13 @@ def _rating_columns() -> list[Column]:
     return [*flags, F.sort_array(F.array_compact("list_id")).alias("wiki_lists")]
 
 
-def source_reliability(pages: DataFrame) -> DataFrame:
+def source_reliability(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per rated host: where and under which names it is listed, and a flag per status.
 
     Conflicting ratings stand side by side.
     """
     statuses = F.sort_array(F.array_remove("status", rated_entries.UNKNOWN))
-    return _facts_per_host(pages).select(
+    return _facts_per_host(pages, rules).select(
         *_host_columns(),
         F.array_join("wiki_page", SEPARATOR).alias("wiki_source"),
         F.array_join("source", SEPARATOR).alias("wiki_source_name"),
@@ -72,10 +81,10 @@ def source_reliability(pages: DataFrame) -> DataFrame:
     )
 
 
-def host_ratings(pages: DataFrame) -> DataFrame:
+def host_ratings(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The flags and lists of ``source_reliability`` alone, which need no ordering of names."""
     sets = (F.collect_set(name).alias(name) for name in ("status", "list_id"))
-    per_host = _host_entries(pages).groupBy("host_name").agg(*sets)
+    per_host = _host_entries(pages, rules).groupBy("host_name").agg(*sets)
     return per_host.select(*_host_columns(), *_rating_columns())
 
 

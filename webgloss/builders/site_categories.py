@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.builders.topic_tree import TopicTree, article_topics
-from webgloss.builders.wiki_responses import article_entities, with_official_sites
+from webgloss.builders.wiki_responses import (
+    article_entities,
+    unreadable_answers,
+    with_official_sites,
+)
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import distinct_labels
 from webgloss.operators.flags import with_label_flags
@@ -29,14 +33,24 @@ def categorised_sites(
 ) -> DataFrame:
     """One row per host that ``(wiki, title, topic)`` rows lead to, with a flag per topic.
 
-    The host's smallest article stands for it, so the order of the answers doesn't matter.
+    The host's smallest article stands for it, so the order of the answers doesn't matter. Articles
+    are summed up per entity first, since an entity can have many articles and many sites.
     """
     subjects = annotate(article_entities(responses), articles, ["wiki", "title"], required=True)
-    sites = with_official_sites(subjects, responses).where(F.col("surt_host_name").isNotNull())
+    entities = subjects.groupBy("entity").agg(
+        F.min(F.struct("wiki", "title")).alias("article"),
+        F.collect_set("wiki").alias("wikis"),
+        F.collect_set("topic").alias("topics"),
+    )
+
+    def united(name: str) -> Column:
+        distinct_lists = F.collect_set(F.sort_array(name))
+        return F.sort_array(F.array_distinct(F.flatten(distinct_lists))).alias(name)
+
+    sites = with_official_sites(entities, responses).where(F.col("surt_host_name").isNotNull())
+    first = F.min(F.struct("article.wiki", "article.title", "claim_pos", "url", "domain"))
     hosts = sites.groupBy("surt_host_name").agg(
-        F.min(F.struct("wiki", "title", "claim_pos", "url", "domain")).alias("first"),
-        F.sort_array(F.collect_set("wiki")).alias("wikis"),
-        F.sort_array(F.collect_set("topic")).alias("topics"),
+        first.alias("first"), united("wikis"), united("topics")
     )
     described = hosts.select(
         "surt_host_name",
@@ -58,11 +72,14 @@ def curated_sites(tree: TopicTree, international: bool) -> DataFrame:
 
 
 def _publish(work: Workspace, name: str, sites: DataFrame, copies: Sequence[str]) -> DataFrame:
-    def languages(stored: DataFrame) -> dict:
-        found = stored.select(F.explode(F.split("wiki_langs", SEPARATOR)).alias("wiki"))
-        return {"languages": distinct_labels(found, "wiki")}
+    def describe(stored: DataFrame) -> dict:
+        figures = {"unreadable_bodies": unreadable_answers(work.table("wiki_responses")).count()}
+        if "wiki_langs" in stored.columns:
+            found = stored.select(F.explode(F.split("wiki_langs", SEPARATOR)).alias("wiki_lang"))
+            hosts = found.groupBy("wiki_lang").agg(F.count("*").alias("hosts"))
+            figures["languages"] = work.side_table(f"{name}_hosts_per_language", hosts)
+        return figures
 
-    describe = languages if "wiki_langs" in sites.columns else None
     return work.publish_annotation(name, sites, describe=describe, copies=copies)
 
 

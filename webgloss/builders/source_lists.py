@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webgloss.functions.keys import without_www
-from webgloss.functions.name_lists import join_new_names
+from webgloss.functions.name_lists import LONG_LIST, join_few_names, join_new_names
 from webgloss.functions.text import (
     UNICODE,
     all_matches,
@@ -23,8 +23,9 @@ from webgloss.functions.text import (
     trim,
 )
 from webgloss.functions.wikitext import long_mentions
-from webgloss.operators.columns import distinct_labels, with_host_key
+from webgloss.operators.columns import with_host_key
 from webgloss.operators.ranking import keep_first
+from webgloss.session import reusable
 from webgloss.sources.settings import BuilderSettings
 from webgloss.workspace import Workspace, job
 
@@ -133,7 +134,10 @@ def source_lists(pages: DataFrame, settings: BuilderSettings) -> DataFrame:
         F.min_by(F.struct("domain", "wiki_page"), F.struct(*order)).alias("first"),
         F.sort_array(F.collect_list(F.struct(*order, "source_name")))["source_name"].alias("names"),
     )
-    names = join_new_names("names", SEPARATOR).alias("source_name")
+    hosts = reusable(hosts, "listed-hosts")
+    has_long_list = not hosts.where(F.size("names") > LONG_LIST).isEmpty()
+    join = join_new_names if has_long_list else join_few_names
+    names = join("names", SEPARATOR).alias("source_name")
     return hosts.select("surt_host_name", "first.domain", "wiki_lang", "first.wiki_page", names)
 
 
@@ -171,18 +175,28 @@ def build_source_lists_intl(
     copies: Sequence[str] = (),
     language: str | None = None,
 ) -> DataFrame:
-    """Publish a host annotation of the sources listed in each language, or in just one."""
+    """Publish a host annotation of the sources listed in each language, or in just one.
+
+    Beside it lie the tables ``hosts_per_language`` and ``skipped_languages``.
+    """
     work = Workspace(spark, data_dir, output)
     pages = work.table("wiki_pages")
     if language:
         pages = pages.where(F.col("wiki_lang") == language)
-    languages = distinct_labels(pages, "wiki_lang")
-    built = [it for it in languages if work.settings.extractors.get(it) in LAYOUTS]
+    built = [it for it, layout in work.settings.extractors.items() if layout in LAYOUTS]
+    skipped = pages.where(~F.col("wiki_lang").isin(built)).select("wiki_lang").distinct()
+
+    def describe(stored: DataFrame) -> dict:
+        hosts = stored.groupBy("wiki_lang").agg(F.count("*").alias("hosts"))
+        return {
+            "languages": work.side_table("hosts_per_language", hosts),
+            "skipped_languages": work.side_table("skipped_languages", skipped),
+        }
+
     return work.publish_annotation(
         "source_lists_intl",
         source_lists(pages, work.settings),
         sort_by=["wiki_lang", "surt_host_name"],
-        counts={f"hosts_in_{it}": F.count_if(F.col("wiki_lang") == it) for it in built},
-        describe=lambda _: {"skipped_languages": [it for it in languages if it not in built]},
+        describe=describe,
         copies=copies,
     )

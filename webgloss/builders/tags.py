@@ -25,13 +25,24 @@ def tagged_urls(documents: DataFrame) -> DataFrame:
     )
 
 
-def _is_wildcard() -> Column:
-    return F.col("url").contains("*")
+def _is_wildcard(url: Column) -> Column:
+    return url.contains("*")
+
+
+def _skipped(documents: DataFrame) -> dict[str, int]:
+    """How many dumps and URLs give no tags, for the report."""
+    dumps = computed(documents.where("doc_kind = 'tag_dump'"), tags=parse_body("body", TAG_DUMP))
+    wildcards = F.filter(F.flatten(F.array_compact(F.map_values("tags")["urls"])), _is_wildcard)
+    figures = dumps.agg(
+        F.count_if(F.col("tags").isNull()).alias("unreadable_bodies"),
+        F.zeroifnull(F.sum(F.array_size(wildcards))).alias("wildcard_urls_skipped"),
+    )
+    return figures.first().asDict()
 
 
 def _keyable(tagged: DataFrame) -> DataFrame:
     """The rows that name one real URL, with its ``domain``."""
-    single = tagged.where(~_is_wildcard() & F.col("url").contains("://"))
+    single = tagged.where(~_is_wildcard(F.col("url")) & F.col("url").contains("://"))
     named = computed(
         single, authority=keys.authority("url"), domain=keys.without_www(F.lower("authority"))
     )
@@ -68,13 +79,12 @@ def build_url_tags(
     """Publish a URL annotation with the list of topic tags that curators gave each URL."""
     work = Workspace(spark, data_dir, output)
     documents = work.table("source_documents")
-    wildcards = tagged_urls(documents).where(_is_wildcard())
     return work.publish_annotation(
         "url_tags",
         url_tags(documents),
         url_key="surt_url_key",
         copies=copies,
-        describe=lambda _: {"wildcard_urls_skipped": wildcards.count()},
+        describe=lambda _: _skipped(documents),
     )
 
 
@@ -88,8 +98,11 @@ def build_host_tags(
 ) -> DataFrame:
     """Publish a host annotation with the tags of each domain, and the URL annotation with it."""
     work = Workspace(spark, data_dir, output)
+    documents = work.table("source_documents")
     if with_urls:
         annotation = host_tags_from_urls(build_url_tags(spark, data_dir, work.output, copies))
     else:
-        annotation = host_tags(work.table("source_documents"))
-    return work.publish_annotation("host_tags", annotation, copies=copies)
+        annotation = host_tags(documents)
+    return work.publish_annotation(
+        "host_tags", annotation, copies=copies, describe=lambda _: _skipped(documents)
+    )

@@ -63,7 +63,7 @@ def ranking_links(documents: DataFrame, prefix: str = PROFILE_PREFIX) -> DataFra
     pages = computed(_of_kind(documents, "ranking_list"), links=html_tables.links_in_cells("body"))
     decoded = pages.select(
         "document_id",
-        html_tables.decode_entities(F.transform("links", html_tables.link_text)).alias("text"),
+        html_tables.link_texts("links").alias("text"),
         html_tables.decode_entities(F.transform("links", html_tables.link_target)).alias("href"),
     )
 
@@ -88,7 +88,8 @@ def ranking_profiles(documents: DataFrame) -> DataFrame:
     cells = F.transform(F.flatten(html_tables.two_cell_rows("body")), html_tables.without_tags)
     pages = computed(
         _of_kind(documents, "ranking_profile"),
-        cells=F.transform(html_tables.decode_entities(cells), trim),
+        encoded=cells,
+        cells=F.transform(html_tables.decode_entities(F.col("encoded")), trim),
     )
 
     def value_of(label: Column) -> Column:
@@ -174,4 +175,12 @@ def build_universities(
         raise ValueError("neither the registry nor the ranking names a domain")
 
     counts = {"in_both": F.count_if(F.col("in_registry") & F.col("in_ranking"))}
-    return work.publish_annotation("universities", annotation, counts=counts, copies=copies)
+    registries = documents.where(F.col("doc_kind") == "registry")
+    unreadable = registries.where(parse_body("body", REGISTRY).isNull())
+    return work.publish_annotation(
+        "universities",
+        annotation,
+        counts=counts,
+        copies=copies,
+        describe=lambda _: {"unreadable_bodies": unreadable.count()},
+    )

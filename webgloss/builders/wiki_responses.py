@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from webgloss.functions import keys
 from webgloss.functions.json_bodies import parse_body
+from webgloss.functions.text import any_of
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import computed
 from webgloss.workspace import Workspace, job
@@ -36,6 +37,15 @@ def _answers(responses: DataFrame, request: str) -> tuple[DataFrame, Column]:
     return responses.where(F.col("request") == request), parse_body("body", SHAPES[request])
 
 
+def unreadable_answers(responses: DataFrame) -> DataFrame:
+    """The responses whose body is missing, damaged or not of the shape that its request gives."""
+    is_unreadable = (
+        (F.col("request") == request) & parse_body("body", shape).isNull()
+        for request, shape in SHAPES.items()
+    )
+    return responses.where(any_of(is_unreadable))
+
+
 def category_members(responses: DataFrame) -> DataFrame:
     """The ``(wiki, category, ns, title)`` of every article and subcategory, repeats included."""
     answers, body = _answers(responses.dropna(subset=["wiki", "category"]), "members")

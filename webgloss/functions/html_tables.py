@@ -1,7 +1,7 @@
 """Links and label/value rows in the tables of stored HTML pages.
 
 Spark's XPath functions need well-formed XML, so tags are found by pattern. Only the decoding of
-entities runs in Python, on the extracted text.
+entities runs in Python, on those extracted texts that have any.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webgloss.functions.text import Text, all_matches, first_match, pieces_after, trim
+from webgloss.functions.text import Text, all_matches, first_match, let, look_up, pieces_after, trim
 
 # The rest of a tag. A ">" inside a quoted attribute value doesn't end it.
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
@@ -23,6 +23,13 @@ _HREF = (
     rf"(?i)^<a(?:[\s/]++|(?!href\s*=)[^\s=>]++(?:\s*+=\s*+{_ATTRIBUTE_VALUE})?+)*+"
     rf"href\s*+=\s*+({_ATTRIBUTE_VALUE})"
 )
+_TABLE_OR_CELL_TAG = rf"(?i)<(/?t(?:able|d))(?=[\s/>]){_ATTRIBUTES}>"
+
+# A page's outline has one letter for each such tag, which is "x" in a table within a cell.
+_LETTER_OF_TAG = {"table": "T", "/table": "t", "td": "D", "/td": "d"}
+_NESTED_TABLE = "(?<=[Dx])(?:T[Ddx]*+t)++"
+# No character reference decodes to this.
+_RUN_SEPARATOR = "\0"
 
 
 def _start_tag(name: str) -> str:
@@ -35,14 +42,42 @@ def _content(page: Text) -> Column:
 
 
 def _closed_cells(markup: Column) -> Column:
-    return all_matches(markup, _start_tag("td") + r"(.*?)</td\s*>")
+    # Without this cut, every cell that is never closed would be searched to the end.
+    up_to_last_closed = F.regexp_extract(markup, r"(?is)^.*</td\s*>", 0)
+    return all_matches(up_to_last_closed, _start_tag("td") + r"(.*?)</td\s*>")
 
 
 def links_in_cells(page: Text) -> Column:
     """The markup of every link inside a closed ``td`` cell, in page order."""
     link = _start_tag("a") + r".*?(?=</a\s*>|<a\s|\z)"
-    cells = _closed_cells(_content(page))
-    return F.flatten(F.transform(cells, lambda cell: all_matches(cell, link, 0)))
+    stretches = let(_content(page), _stretches_in_closed_cells)
+    return F.flatten(F.transform(stretches, lambda stretch: all_matches(stretch, link, 0)))
+
+
+def _stretches_in_closed_cells(content: Column) -> Column:
+    """The stretches between the tags of tables and cells that lie in any closed cell."""
+    tags = all_matches(content, _TABLE_OR_CELL_TAG)
+    outline = F.array_join(F.transform(tags, lambda tag: look_up(F.lower(tag), _LETTER_OF_TAG)), "")
+
+    def up_to_last_closed(letters: Column) -> Column:
+        return F.split(F.regexp_extract(letters, "^.*d", 0), "")
+
+    def is_inside(outline: Column) -> Column:
+        own, outer = up_to_last_closed(outline), up_to_last_closed(_with_nesting_marked(outline))
+        return F.zip_with(own, outer, lambda tag, nested: (tag == "D") | (nested == "x"))
+
+    stretches = pieces_after(content, _TABLE_OR_CELL_TAG)
+    return F.array_compact(F.zip_with(let(outline, is_inside), stretches, F.when))
+
+
+def _with_nesting_marked(outline: Column) -> Column:
+    def mark_innermost(letters: Column, _: Column) -> Column:
+        parts = all_matches(letters, f"{_NESTED_TABLE}|.", 0)
+        marked = F.transform(parts, lambda it: F.regexp_replace(it, r"(?<=.).|.(?=.)", "x"))
+        return F.when(letters.rlike(_NESTED_TABLE), F.array_join(marked, "")).otherwise(letters)
+
+    levels = F.array_repeat(F.lit(0), F.regexp_count(outline, F.lit("DT")))
+    return F.aggregate(levels, outline, mark_innermost)
 
 
 def link_target(link: Column) -> Column:
@@ -50,9 +85,14 @@ def link_target(link: Column) -> Column:
     return F.regexp_replace(first_match(link, _HREF), r"""(?s)^(["'])(.*)\1\z""", "$2")
 
 
-def link_text(link: Column) -> Column:
-    """The link's first run of text between tags, still encoded; null if it has none."""
-    return F.get(F.filter(F.split(link, _ANY_TAG), lambda run: trim(run) != ""), 0)
+def link_texts(links: Text) -> Column:
+    """Each link's first run of text between tags that isn't blank once decoded; null if none."""
+
+    def first_run(runs: Column) -> Column:
+        return F.get(F.filter(F.split(runs, _RUN_SEPARATOR), lambda run: trim(run) != ""), 0)
+
+    runs = F.transform(links, lambda link: F.regexp_replace(link, _ANY_TAG, _RUN_SEPARATOR))
+    return F.transform(decode_entities(runs), first_run)
 
 
 def two_cell_rows(page: Text) -> Column:
@@ -77,4 +117,5 @@ def decode_entities(texts: Column) -> Column:
         ]
         return pa.array(decoded, pa.list_(pa.string()))
 
-    return decode(texts)
+    encoded = F.transform(texts, lambda text: F.when(text.contains("&"), text))
+    return F.zip_with(decode(encoded), texts, lambda decoded, text: F.coalesce(decoded, text))

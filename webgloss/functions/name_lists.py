@@ -7,9 +7,20 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LONG_LIST = 200
 
-def join_new_names(names: Column | str, separator: str) -> Column:
-    """The names in their order, leaving out each one that is already part of the text so far.
+
+def join_few_names(names: str, separator: str) -> Column:
+    """The names in their order, leaving out each one that is already part of the text so far."""
+
+    def append(text: Column, name: Column) -> Column:
+        return F.when(text.contains(name), text).otherwise(F.concat_ws(separator, text, name))
+
+    return F.aggregate(names, F.get(names, 0), append)
+
+
+def join_new_names(names: str, separator: str) -> Column:
+    """``join_few_names`` for lists of any length. Those beyond ``LONG_LIST`` go through Python.
 
     Searching the growing text for every name would take quadratic time, and one list can hold a
     large share of all names. Instead, an automaton of the list's names reads the text as it grows,
@@ -38,6 +49,7 @@ def join_new_names(names: Column | str, separator: str) -> Column:
 
     @F.arrow_udf("string")
     def join_each(lists: pa.Array) -> pa.Array:
-        return pa.array([joined(*members) for members in lists.to_pylist()], pa.string())
+        return pa.array([it and joined(*it) for it in lists.to_pylist()], pa.string())
 
-    return join_each(names)
+    long_list = F.when(F.size(names) > LONG_LIST, F.col(names))
+    return F.coalesce(join_each(long_list), join_few_names(names, separator))

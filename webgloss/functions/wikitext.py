@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from webgloss.functions.text import UNICODE, Text, all_matches
 
 # What is removed from wiki markup, and what stays in its place. The order matters.
+#
+# Where a pattern fails for want of its closing part, it would fail again at every opening up to
+# that place. Its second alternative passes over that stretch unchanged, which keeps the time
+# linear.
 MARKUP_REWRITES = (
     (r"'''?", ""),  # bold and italics
-    (r"\[\[(?:[^|\]]*\|)?([^\]]*)\]\]", "$1"),  # wiki links keep their label
-    (r"\[https?://\S+\s*([^\]]*)\]", "$1"),  # so do external links
-    (r"(?s)<ref[^>]*>.*?</ref>", ""),  # footnotes
-    (r"<ref[^/]*/>", ""),  # repeated footnotes
-    (r"<[^>]+>", ""),  # other tags
-    (r"\{\{[^}]*\}\}", ""),  # templates
+    (r"\[\[(?:[^|\]]*\|)?([^\]]*)\]\]|(\[\[[^\]]*)", "$1$2"),  # wiki links keep their label
+    (r"\[https?://\S+\s*([^\]]*)\]|(\[https?://[^\]]*+\z)", "$1$2"),  # so do external links
+    (r"(?s)<ref[^>]*>.*?</ref>|(<ref.*)", "$1"),  # footnotes
+    (r"<ref[^/]*/>|(<ref[^/]*)", "$1"),  # repeated footnotes
+    (r"<[^>]+>|(<[^>]+)", "$1"),  # other tags
+    (r"\{\{[^}]*\}\}|(\{\{[^}]*)", "$1"),  # templates
     (r"\s+", " "),
 )
 

@@ -34,6 +34,8 @@ def read_list_lines(spark: SparkSession, lists: Mapping[str, str]) -> DataFrame:
     Large files are read in splits, and no task sees a whole file. A first pass counts the lines of
     each split, which tells every split how many lines come before it.
     """
+    if not lists:
+        return spark.read.schema(catalog.SCHEMAS["list_lines"]).parquet()
     scans = (
         spark.read.text(location, recursiveFileLookup=True).select(
             F.lit(name).alias("list_name"),

@@ -42,7 +42,7 @@ def find_shards(spark: SparkSession, location: str) -> list[str]:
 
 
 def read_shards(spark: SparkSession, files: Iterable[str], *, by_name: bool = False) -> DataFrame:
-    """Read exactly these files, each once, with ``name=value`` folders restored as columns.
+    """Read exactly these files, each once, with ``name=value`` folders restored as text columns.
 
     The files are taken to share one schema. With ``by_name`` they needn't: columns are matched by
     name, missing ones are null and narrower types are widened, at the cost of a pass over the
@@ -55,13 +55,18 @@ def read_shards(spark: SparkSession, files: Iterable[str], *, by_name: bool = Fa
         raise FileNotFoundError("there is no file to read")
 
     scans = []
-    for (base, _), paths in layouts.items():
+    for (base, folders), paths in layouts.items():
         options = {"basePath": base} if base else {}
         if by_name:
-            for schema, alike in _group_by_schema(spark, paths).items():
-                scans.append(spark.read.options(**options).schema(schema).parquet(*alike))
+            groups = _group_by_schema(spark, paths)
         else:
-            scans.append(spark.read.options(**options).parquet(*paths))
+            groups = {spark.read.parquet(paths[0]).schema: paths}
+        for stored, alike in groups.items():
+            # Left to itself, Spark would read the folder crawl=007 as the number 7.
+            known = {name.lower() for name in stored.names}
+            texts = [T.StructField(it, T.StringType()) for it in folders if it.lower() not in known]
+            schema = T.StructType([*stored, *texts])
+            scans.append(spark.read.options(**options).schema(schema).parquet(*alike))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
 
