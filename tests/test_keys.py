@@ -2,12 +2,15 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import run_sql, stored_column
 from webgloss.builders.url_lists import with_canonical_keys
 from webgloss.functions import keys
+from webgloss.reports.key_checks import OUTCOMES
 
 URL_KEYS = {
     "WWW.Blog.Kalo.test.": "test,kalo,blog)/",
@@ -44,7 +47,20 @@ CANONICAL_KEYS = {
     f"http://kalo.test/p;jsessionid={'0a' * 16}?PHPSESSID={'1b' * 16}&x=1": "test,kalo)/p?x=1",
     f"http://kalo.test/(S({'c' * 24}))/p.aspx?CFID=1&CFTOKEN=2": "test,kalo)/p.aspx",
     "http://kalo.test/?sid=7": "test,kalo)/?sid=7",
+    "http://kalo.test/?cfid=7": "test,kalo)/?cfid=7",
+    "http://kalo.test/?cftoken=7&a=1": "test,kalo)/?a=1&cftoken=7",
+    "kalo.test/go?u=http://other.test/x": "test,kalo)/go?u=http://other.test/x",
+    "http://kalo.test:/a": "test,kalo)/a",
+    "http://😀.kalo.test/": "test,kalo,xn--e28h)/",
+    "http://ｋalo.test/": "test,kalo)/",
+    "http://[2001:DB8::1]/a": "2001:db8::1)/a",
+    "http://[2001:db8::1]:8080/a": "2001:db8::1:8080)/a",
     "http://167772167/": "7,0,0,10)/",
+    "http://012.00.03.0121/": "81,3,0,10)/",
+    "http://0xA.0x0.1.0x11/": "17,1,0,10)/",
+    "http://10.258/": "2,1,0,10)/",
+    "http://10.0.0.300/": "300,0,0,10)/",
+    "http://24.kalo.test/": "test,kalo,24)/",
     "http://www.test": "test,www)/",
     "http://kalo .test/": None,
     "http://%zz.test/": None,
@@ -128,3 +144,28 @@ def test_canonicalising_keeps_every_url_and_repairs_some(runs):
     assert all(row.canonical_url_key.isascii() for row in rows if row.url_surtkey)
     assert any(row.canonical_url_key and not row.url_surtkey for row in rows)
     assert all(row.differs == (row.canonical_url_key != row.url_surtkey) for row in rows)
+
+
+def test_fetched_urls_are_compared_with_the_index_under_both_rules(runs, untidy, canonical_keys):
+    sql = """SELECT crawl, url, url_surtkey FROM fetched_urls
+        JOIN (SELECT DISTINCT * FROM url_index) USING (warc_filename, warc_record_offset)"""
+    pairs = run_sql(untidy, sql)[1]
+    archive_key = canonical_keys({url for _, url, _ in pairs}).get
+
+    def outcome(key, own):
+        if key in (None, own):
+            return "matched" if key else "unkeyed"
+        if key.split(")")[0] != own.split(")")[0]:
+            return "host_differs"
+        return "path_differs" if key.split("?")[0] != own.split("?")[0] else "query_differs"
+
+    expected = Counter()
+    for crawl, url, own in pairs:
+        expected[crawl, "plain", outcome(url_key_step_by_step(url or ""), own)] += 1
+        expected[crawl, "archive", outcome(archive_key(url), own)] += 1
+    run = runs["verify_url_keys"]
+    counted = {(row.crawl, row.key_rule, it): row[it] for row in run.rows for it in OUTCOMES}
+    assert Counter(counted) == expected
+    assert all(row.fetches == sum(row[it] for it in OUTCOMES) for row in run.rows)
+    failures = sum(row.fetches - row.matched for row in run.rows)
+    assert len(stored_column(run.output / "unmatched_urls.parquet", "url_key")) == failures > 0

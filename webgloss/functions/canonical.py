@@ -5,7 +5,8 @@ annotation only matches such an index if it is keyed the same way:
 
 * white space at the ends, tabs and line breaks go, as do the scheme, user and fragment;
 * the host is unescaped and put in ASCII (punycode), and loses empty labels, a ``www``
-  or ``www2`` label and the scheme's default port;
+  or ``www2`` label, and a port that is empty or the scheme's default;
+* an IPv4 address is written as four decimal numbers, and an IPv6 address without its brackets;
 * percent escapes are undone until none is left, and then made only where they are needed;
 * ``.``, ``..`` and empty segments are resolved, and a trailing slash goes;
 * session ids go, and the remaining query parameters are sorted;
@@ -18,19 +19,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from webgloss.functions import keys
-from webgloss.functions.text import Text, empty_to_null, let, look_up, trim
+from webgloss.functions.text import Text, empty_to_null, let, look_up, trim, up_to
 
 DEFAULT_PORTS = {"": "80", "http": "80", "https": "443", "ftp": "21"}
 
 # The session ids of common web frameworks, as a query parameter and as part of a path.
-SESSION_PARAMETER = (
-    r"^(?:(?:jsessionid|phpsessid|sid)=[0-9a-z]{32}|aspsessionid[a-z]{8}=[a-z]{24}"
-    r"|cfid=.+|cftoken=.+)\z"
+SESSION_IN_QUERY = (
+    r"(?<![^&])(?:(?:jsessionid|phpsessid|sid)=[0-9a-z]{32}|aspsessionid[a-z]{8}=[a-z]{24}"
+    r"|cfid=[^&]+&cftoken=[^&]+)(?![^&])"
 )
 SESSION_IN_PATH = r";jsessionid=[0-9a-z]{32}|/\((?:[0-9a-z]{24}|(?:[a-z]\([0-9a-z]{24}\))++)\)"
 
+_SCHEME = r"^([A-Za-z0-9+.-]*+)://"
+_IPV6 = r"^\[[0-9a-f:.]++\]\z"
+# One to four numbers, each of them hexadecimal, octal or decimal.
+_ADDRESS_NUMBER = r"(?:0x[0-9a-f]{1,8}|0[0-7]{0,11}|[1-9][0-9]{0,9})"
+_IPV4 = rf"^{_ADDRESS_NUMBER}(?:\.{_ADDRESS_NUMBER}){{0,3}}\z"
+_ALLOW_UNASSIGNED = 1  # lets Java's IDN encode characters that are newer than its tables
+
 # Most hosts and paths look like this, and need none of the costly steps.
-_PLAIN_HOST = r"^(?!www[0-9])[a-z0-9-]++(?:\.[a-z0-9-]++)++\z"
+_PLAIN_HOST = r"^(?!(?:www)?[0-9])[a-z0-9-]++(?:\.[a-z0-9-]++)++\z"
 _PLAIN_PATH = r"^(?:/[\w~-][\w.~-]*+)*+/?\z"
 _PRINTABLE_ASCII = r"(?i:2[1-9a-f]|[3-6][0-9a-f]|7[0-9a-e])"
 
@@ -40,45 +48,68 @@ def tidy_url(url: Text) -> Column:
     return F.regexp_replace(trim(url), r"[\t\r\n]|^//", "")
 
 
+def _without_scheme(url: Column) -> Column:
+    return F.regexp_replace(url, _SCHEME, "")
+
+
 def canonical_host_key(url: Column) -> Column:
     """The archive-style host key of a tidy URL, or null if it has no usable host."""
-    authority = keys.authority(url)
+    authority = up_to(_without_scheme(url), "/?#")
     is_plain = authority.rlike(_PLAIN_HOST)
     return F.when(is_plain, keys.host_key(authority)).otherwise(_resolved_host(url, authority))
 
 
 def _resolved_host(url: Column, authority: Column) -> Column:
-    unescaped = F.try_url_decode(keys.host_name(authority))
+    unescaped = F.try_url_decode(keys.host_name(F.regexp_replace(authority, r":\z", "")))
     name = keys.without_outer_dots(F.regexp_replace(unescaped, r"\.{2,}", "."))
     bare = F.regexp_replace(let(name, _ascii_host), r"(?i)^www[0-9]*\.(?=.*\.)", "")
 
-    scheme = F.lower(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*)://", 1))
+    scheme = F.lower(F.regexp_extract(url, _SCHEME, 1))
     port = F.regexp_extract(authority, r":0*([0-9]+)\z", 1)
     is_unusual = (port != "") & ~port.eqNullSafe(look_up(scheme, DEFAULT_PORTS))
     suffix = F.when(is_unusual, F.concat(F.lit(":"), port)).otherwise("")
 
     def reversed_labels(host: Column) -> Column:
         labels = F.reverse(F.split(F.lower(host), r"\."))
-        return F.when(host.rlike(r"^[A-Za-z0-9_.-]+\z"), F.array_join(labels, ","))
+        named = F.when(host.rlike(r"^[A-Za-z0-9_.-]+\z"), F.array_join(labels, ","))
+        return named.when(host.rlike(_IPV6), F.btrim(host, F.lit("[]")))
 
     return F.concat(let(bare, reversed_labels), suffix)
 
 
 def _ascii_host(name: Column) -> Column:
-    """Punycode for an international name, and dotted form for an address given as one number."""
-    number = name.try_cast("bigint")
-    octets = (F.shiftright(number, bits).bitwiseAND(255) for bits in (24, 16, 8, 0))
-    punycode = F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), name)
+    """Punycode for an international name, and the usual form for an IPv4 address."""
+    to_ascii = F.lit("java.net.IDN"), F.lit("toASCII")
+    punycode = F.try_reflect(*to_ascii, name, F.lit(_ALLOW_UNASSIGNED))
+    numbers = F.transform(F.split(name, r"\."), _address_number)
     return (
         F.when(name.rlike(r"[^\x00-\x7f]"), punycode)
-        .when(name.rlike(r"^[0-9]{1,10}\z") & (number < 2**32), F.concat_ws(".", *octets))
+        .when(name.rlike(_IPV4), F.coalesce(let(numbers, _dotted_address), name))
         .otherwise(name)
     )
 
 
+def _address_number(text: Column) -> Column:
+    return (
+        F.when(text.startswith("0x"), F.conv(F.substring(text, 3, 8), 16, 10))
+        .when(text.startswith("0"), F.conv(text, 8, 10))
+        .otherwise(text)
+        .try_cast("bigint")
+    )
+
+
+def _dotted_address(numbers: Column) -> Column:
+    """Four decimal bytes, of which the last number supplies the missing ones; null if too large."""
+    leading, last = F.slice(numbers, 1, F.size(numbers) - 1), F.element_at(numbers, -1)
+    low_bytes = F.array(*(F.shiftright(last, bits).bitwiseAND(255) for bits in (24, 16, 8, 0)))
+    fits = F.forall(leading, lambda it: it < 256) & (last < F.pow(256, 5 - F.size(numbers)))
+    octets = F.concat(leading, F.slice(low_bytes, F.size(numbers), 4))
+    return F.when(fits, F.array_join(octets.cast("array<string>"), "."))
+
+
 def canonical_path_and_query(url: Column) -> Column:
     """The archive-style path and query of a tidy URL."""
-    written = keys.path_and_query(url)
+    written = F.regexp_replace(up_to(_without_scheme(url), "#"), r"^[^/?]*+/?+", "/")
     simplified = F.concat(F.lit("/"), F.btrim(F.lower(written), F.lit("/")))
     return F.when(written.rlike(_PLAIN_PATH), simplified).otherwise(_resolved_path(written))
 
@@ -89,7 +120,7 @@ def _resolved_path(written: Column) -> Column:
 
     segments = F.split(F.regexp_replace(path, SESSION_IN_PATH, ""), "/")
     resolved = F.aggregate(segments, F.array().cast("array<string>"), _follow_segment)
-    parameters = F.filter(F.split(query, "&"), lambda it: (it != "") & ~it.rlike(SESSION_PARAMETER))
+    parameters = F.array_remove(F.split(F.regexp_replace(query, SESSION_IN_QUERY, ""), "&"), "")
     by_name = F.sort_array(F.transform(parameters, lambda it: F.split(it, "=", 2)))
     sorted_query = F.array_join(F.transform(by_name, lambda it: F.array_join(it, "=")), "&")
     return F.concat(

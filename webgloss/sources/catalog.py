@@ -42,6 +42,7 @@ SCHEMAS = {
         body string""",
     "wiki_pages": """page_ord bigint, wiki_lang string, list_id string, wiki_page string,
         wikitext string""",
+    "fetched_urls": "fetch_id bigint, url string, warc_filename string, warc_record_offset bigint",
     "builder_settings": "setting_kind string, setting_name string, setting_value string",
     "pages": "page_id bigint, url string",
 }
