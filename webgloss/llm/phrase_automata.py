@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -9,10 +11,10 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from webgloss.llm.batches import spans
-from webgloss.llm.words import Words
+from webgloss.llm.words import windows_of
 
-# A run of words with single spaces, and the places where it stands. If it is shared, other shards
-# hold further places of it.
+# A run of words, each followed by a space, and the places where it stands. If it is shared, other
+# shards hold further places of it.
 STRETCHES = pa.schema(
     {
         "route": pa.int64(),
@@ -22,53 +24,55 @@ STRETCHES = pa.schema(
         "starts": pa.list_(pa.int32()),
     }
 )
-# A repeat of a passage, or, if the passage is given, this shard's first occurrence of a shared one.
+# A range of repeated words or, with the passage, this shard's first occurrence of a shared one.
 OCCURRENCES = pa.schema({"doc_id": "int64", "start": "int32", "end": "int32", "passage": "binary"})
 
+_FIRST_LETTERS = 64
+
 
 def find_repeats(stretches: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """All occurrences but the first of each passage of ``window`` or more words that recurs."""
     encoded = stretches["phrase"].dictionary_encode()
-    phrases, phrase_of_row = encoded.dictionary, encoded.indices.to_numpy()
+    phrase_of_row = encoded.indices.to_numpy()
     phrase_of_place = np.repeat(phrase_of_row, stretches["starts"].value_lengths().to_numpy())
     copies = np.bincount(phrase_of_place)
     is_shared = np.bincount(phrase_of_row, np.asarray(stretches["is_shared"])) > 0
 
-    words = Words(phrases.to_pylist())
-    firsts, lengths = _recurring_passages(phrases, words, copies + is_shared, window)
+    # The distinct phrases become one array, in which equal words are equal numbers.
+    split = pc.split_pattern(pc.binary_slice(encoded.dictionary, 0, -1), " ")
+    words, bounds = split.flatten().dictionary_encode().indices.to_numpy(), split.offsets.to_numpy()
+    firsts, lengths = _recurring_passages(words, bounds, copies + is_shared, window)
     if not len(firsts):
         return pa.RecordBatch.from_pylist([], OCCURRENCES)
-    passages = words.phrases(firsts, lengths)
-    passage, word = _matches(passages, words)
-    phrase = np.searchsorted(words.firsts, word, "right") - 1
+    passage, phrase, skipped = _matches(words, bounds, firsts, lengths)
 
     # A match in a phrase is an occurrence at every place of that phrase.
     match = np.repeat(np.arange(len(phrase)), copies[phrase])
     place = np.argsort(phrase_of_place)[spans((np.cumsum(copies) - copies)[phrase], copies[phrase])]
-    passage, phrase, word = passage[match], phrase[match], word[match]
+    passage, phrase = passage[match], phrase[match]
     doc_id = stretches["doc_ids"].flatten().to_numpy()[place]
-    start = stretches["starts"].flatten().to_numpy()[place] + word - words.firsts[phrase]
+    start = stretches["starts"].flatten().to_numpy()[place] + skipped[match]
+    end = start + lengths[passage]
 
     order = np.lexsort((start, doc_id, passage))
-    is_repeat = np.empty(len(order), bool)
-    is_repeat[order] = np.diff(passage[order], prepend=-1) == 0
-    told = is_repeat | is_shared[phrase]
-    named = pa.array(passages).take(pa.array(passage[told], mask=is_repeat[told]))
-    end = start + lengths[passage]
-    return pa.record_batch([doc_id[told], start[told], end[told], named], schema=OCCURRENCES)
+    is_first = np.diff(passage[order], prepend=-1) > 0
+    repeats, rivals = order[~is_first], order[is_first & is_shared[phrase[order]]]
+    ranges = _merged(doc_id[repeats], start[repeats], end[repeats])
+    settled = [*ranges, pa.nulls(len(ranges[0]))]
+    shared = [doc_id[rivals], start[rivals], end[rivals], encoded.dictionary.take(phrase[rivals])]
+    return pa.concat_batches(pa.record_batch(it, schema=OCCURRENCES) for it in (settled, shared))
 
 
 def _recurring_passages(
-    phrases: pa.Array, words: Words, copies: np.ndarray, window: int
+    words: np.ndarray, bounds: np.ndarray, copies: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the length of each distinct passage that occurs more than once.
 
     Windows are compared word for word. Those that only ever occur one after the other are united in
     one passage, which keeps the automaton small. Every recurring window is in exactly one passage.
     """
-    spellings = pc.split_pattern(phrases, " ").flatten().dictionary_encode().indices.to_numpy()
-    firsts, phrase = words.windows(window)
-    rows = sliding_window_view(spellings, window)[firsts]
+    firsts, phrase = windows_of(bounds, window)
+    rows = sliding_window_view(words, window)[firsts]
     packed = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
     kind = packed.dictionary_encode().indices.to_numpy().astype(np.int64)
     count = np.bincount(kind, copies[phrase])[kind]
@@ -85,13 +89,31 @@ def _recurring_passages(
     return firsts[heads[recurring]], lengths[recurring]
 
 
-def _matches(passages: list[bytes], words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Stream the words through an automaton of the passages: which one begins at which word."""
+def _matches(
+    words: np.ndarray, bounds: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stream the phrases through an automaton: which passage is in which, after how many words."""
+    # Every word is spelt with two letters from different alphabets. Only whole words can then
+    # match, and the automaton has few states, each with few arcs to search.
+    letters = np.column_stack([words % _FIRST_LETTERS, words // _FIRST_LETTERS + _FIRST_LETTERS])
+    text = (letters + 1).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    # In Latin-1 every byte is one letter, so a position in the text is one in the buffer.
-    for number, passage in enumerate(passages):
-        automaton.add_word(f" {passage.decode('latin-1')} ", number)
+    for number, (first, length) in enumerate(zip(firsts.tolist(), lengths.tolist())):
+        automaton.add_word(text[2 * first : 2 * (first + length)], number)
     automaton.make_automaton()
-    ends, found = np.array(list(automaton.iter(words.buffer.decode("latin-1")))).T
-    sizes = np.array([len(passage) for passage in passages])
-    return found, np.searchsorted(words.starts, ends - sizes[found])
+
+    found = np.fromiter(chain.from_iterable(automaton.iter(text)), int)
+    last_letter, passage = found[0::2], found[1::2]
+    phrase = np.searchsorted(bounds, last_letter // 2, "right") - 1
+    skipped = last_letter // 2 + 1 - lengths[passage] - bounds[phrase]
+    is_within_phrase = skipped >= 0
+    return passage[is_within_phrase], phrase[is_within_phrase], skipped[is_within_phrase]
+
+
+def _merged(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """Unite each range of words with the one before it, if they meet."""
+    order = np.lexsort((start, doc_id))
+    doc_id, start, end = doc_id[order], start[order], end[order]
+    is_head = np.ones(len(order), bool)
+    is_head[1:] = (doc_id[1:] != doc_id[:-1]) | (start[1:] > end[:-1])
+    return [doc_id[is_head], start[is_head], np.maximum.reduceat(end, np.flatnonzero(is_head))]

@@ -19,17 +19,24 @@ windows are routed one by one, and the places of each are shared among several s
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from xxhash import xxh3_64_intdigest
 
-from webgloss.llm.batches import Batches, map_partitions, prepare_workers, regrouped, spark_schema
+from webgloss.llm.batches import (
+    Batches,
+    map_partitions,
+    prepare_workers,
+    regrouped,
+    spans,
+    spark_schema,
+    texts_of,
+)
 from webgloss.llm.corpus import identified
 from webgloss.llm.phrase_automata import OCCURRENCES, STRETCHES, find_repeats
 from webgloss.llm.skew import shuffle_partitions
@@ -129,7 +136,9 @@ def _repeats(stretches: DataFrame, window: int) -> DataFrame:
     def search(batches: Batches) -> Batches:
         return (find_repeats(shard, window) for shard in regrouped(batches, _SHARD_BYTES, "route"))
 
-    routed = stretches.repartition("route").sortWithinPartitions("route")
+    # An ordinary stretch goes by its anchor, and a shared one by its words and its share.
+    route = F.when(F.col("is_shared"), F.xxhash64("phrase", "route")).otherwise(F.col("route"))
+    routed = stretches.withColumn("route", route).repartition("route").sortWithinPartitions("route")
     found = map_partitions(routed, search, OCCURRENCES)
     # What remains to be settled is which shard has the very first occurrence of a shared passage.
     is_settled = F.col("passage").isNull()
@@ -170,17 +179,13 @@ def _runs(words: Words, window: int) -> _Runs:
     return _Runs(anchors, firsts, windows, (sightings > 1) | (windows > choices))
 
 
-def _texts(docs: pa.Table) -> list[bytes]:
-    return [text or b"" for text in docs["text"].cast(pa.binary()).to_pylist()]
-
-
 def _in_reading_order(docs: pa.Table) -> pa.Table:
     """A block in the order in which its words are numbered, however its rows have arrived."""
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def _anchor_counts(docs: pa.Table, window: int) -> pa.Table:
-    runs = _runs(Words(_texts(docs)), window)
+    runs = _runs(Words(texts_of(docs)), window)
     anchors, anchor_of_run = np.unique(runs.anchors, return_inverse=True)
     windows = np.bincount(anchor_of_run, runs.windows).astype(np.int32)
     is_repeated = np.bincount(anchor_of_run, 1 + runs.may_repeat_itself) > 1
@@ -193,27 +198,27 @@ def _stretches(docs: pa.Table, recurring: pa.Table, window: int) -> pa.Table:
     if not len(recurring):
         return STRETCHES.empty_table()
     docs, block = _in_reading_order(docs), docs["block"][0].as_py()
-    words = Words(_texts(docs))
+    words = Words(texts_of(docs))
     runs = _runs(words, window)
-    chosen = np.isin(runs.anchors, recurring["anchor"].to_numpy())
-    firsts, windows = runs.firsts[chosen], runs.windows[chosen]
-    doc_ids = docs["doc_id"].to_numpy()[np.searchsorted(words.firsts, firsts, "right") - 1]
-    written = words.phrases(firsts, windows + window - 1)
-    shares_of = dict(zip(*(recurring[name].to_numpy().tolist() for name in ("anchor", "shares"))))
-
-    places = defaultdict(list)
-    anchors = runs.anchors[chosen].tolist()
-    for anchor, doc_id, first, run in zip(anchors, doc_ids.tolist(), firsts.tolist(), written):
-        run_words, shares = run.split(), shares_of[anchor]
-        if not shares:
-            places[anchor, b" ".join(run_words), False].append((doc_id, first))
-            continue
-        for skipped in range(len(run_words) - window + 1):
-            phrase = b" ".join(run_words[skipped : skipped + window])
-            route = xxh3_64_intdigest(phrase, block % shares) >> 1
-            places[route, phrase, True].append((doc_id, first + skipped))
-    rows = [(*stretch, *zip(*found)) for stretch, found in places.items()]
-    return pa.table(list(zip(*rows)), schema=STRETCHES)
+    row = pc.index_in(runs.anchors, recurring["anchor"]).fill_null(-1).to_numpy()
+    anchors, firsts, windows, _ = (column[row >= 0] for column in runs)
+    shares = recurring["shares"].to_numpy()[row[row >= 0]]
+
+    # The run of a crowded anchor becomes one stretch for each of its windows.
+    stretches = np.where(shares > 0, windows, 1)
+    firsts = spans(firsts, stretches)
+    anchors, windows, shares = (np.repeat(it, stretches) for it in (anchors, windows, shares))
+    is_shared = shares > 0
+    places = [
+        np.where(is_shared, block % np.maximum(shares, 1), anchors),
+        words.phrases(firsts, np.where(is_shared, window, windows + window - 1)),
+        is_shared,
+        docs["doc_id"].take(np.searchsorted(words.firsts, firsts, "right") - 1),
+        firsts,
+    ]
+    grouped = pa.table(places, STRETCHES.names).group_by(STRETCHES.names[:3], use_threads=False)
+    listed = grouped.aggregate([("doc_ids", "list"), ("starts", "list")])
+    return listed.rename_columns(STRETCHES.names).cast(STRETCHES)
 
 
 def _without(docs: pa.Table, repeats: pa.Table) -> pa.Table:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from webgloss.llm.batches import spans
 
-# Gives every text a space on both sides, while no phrase with single spaces can span two texts.
-_SEPARATOR = b" \n "
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -24,12 +23,12 @@ class Words:
     """
 
     def __init__(self, texts: Sequence[bytes]):
-        self.buffer = _SEPARATOR.join([b"", *texts, b" " * 8])
+        self.buffer = b" ".join([b"", *texts, b" " * 8])
         data = np.frombuffer(self.buffer, np.uint8)
         is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
         edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
         self.starts, self.ends = edges[0::2], edges[1::2]
-        self.text_starts = np.cumsum([len(text) + len(_SEPARATOR) for text in (b"", *texts)])
+        self.text_starts = np.cumsum([len(text) + 1 for text in (b"", *texts)])
         self.firsts = np.searchsorted(self.starts, self.text_starts)
 
     def __len__(self) -> int:
@@ -41,13 +40,17 @@ class Words:
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """For every run of ``length`` words within one text: its first word, and its text."""
-        per_text = np.maximum(self.counts() - length + 1, 0)
-        return spans(self.firsts[:-1], per_text), np.repeat(np.arange(len(per_text)), per_text)
-
-    def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-        """Runs of words as they were written."""
-        bounds = zip(self.starts[firsts].tolist(), self.ends[firsts + lengths - 1].tolist())
-        return [self.buffer[start:end] for start, end in bounds]
+        return windows_of(self.firsts, length)
+
+    def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray:
+        """Runs of words, in which every word is followed by one space."""
+        data = np.frombuffer(self.buffer, np.uint8).copy()
+        data[self.ends] = ord(" ")
+        # Words with their space alternate with what further white space follows them.
+        edges = np.column_stack([self.starts, self.ends + 1]).ravel()
+        chosen = _binaries(edges, pa.py_buffer(data)).take(2 * spans(firsts, lengths))
+        _, offsets, content = chosen.buffers()
+        return _binaries(np.frombuffer(offsets, np.int64)[np.append(0, lengths.cumsum())], content)
 
     def hashes(self) -> np.ndarray:
         """A hash of each word's length and of its first and last eight bytes."""
@@ -59,6 +62,12 @@ class Words:
         return _mixed(_mixed(head) + tail + lengths)
 
 
+def windows_of(firsts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``Words.windows`` from just the ``firsts`` of the texts."""
+    per_text = np.maximum(np.diff(firsts) - length + 1, 0)
+    return spans(firsts[:-1], per_text), np.repeat(np.arange(len(per_text)), per_text)
+
+
 def phrase_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each word on, as far as that many follow."""
     count = max(len(word_hashes) - length + 1, 0)
@@ -72,3 +81,8 @@ def phrase_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 31)) * _ODD_MULTIPLIER
     return values ^ (values >> 29)
+
+
+def _binaries(offsets: np.ndarray, content: pa.Buffer) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(offsets), content]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
