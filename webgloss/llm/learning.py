@@ -61,9 +61,16 @@ def non_negative_risk(
 
 
 def fit_positive_unlabelled(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float
+    positives: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    penalty: float,
+    max_weight: float = np.inf,
 ) -> np.ndarray:
-    """The weights of the least penalised ``non_negative_risk`` that Adam comes across."""
+    """The weights of the least penalised ``non_negative_risk`` that Adam comes across.
+
+    ``max_weight`` bounds all weights but that of the constant.
+    """
     weights, momentum, energy = np.zeros((3, positives.shape[1]))
     least, best = np.inf, weights
     for step in range(1, _STEPS + 1):
@@ -75,6 +82,7 @@ def fit_positive_unlabelled(
         energy = 0.99 * energy + 0.01 * slope**2
         scale = np.sqrt(energy / (1 - 0.99**step)) + 1e-8
         weights = weights - _STEP_SIZE * (1 - step / _STEPS) * momentum / (1 - 0.9**step) / scale
+        weights[1:] = np.minimum(weights[1:], max_weight)
     return best
 
 

@@ -28,6 +28,8 @@ _LEAST_TRUSTED = 10
 _LEAST_SPREAD = 0.005
 # A statistic is unusual from this many standard deviations on.
 _USUAL_DEVIATION = 2
+# In a text as short as this, much of a deviation is chance.
+_FEW_WORDS = 20
 _PRIOR_THRESHOLDS = 200
 # Too high a prior forces the model to call bad documents good, whereas too low a one merely makes
 # it less sure of the good ones. So the estimate is taken a little lower.
@@ -50,7 +52,9 @@ class QualityModel:
     prior: float = 1.0
 
     def features(self, statistics: np.ndarray) -> np.ndarray:
-        deviations = (statistics - self.centre) / self.spread
+        words = np.expm1(statistics[:, :1].astype(float))
+        certainty = np.sqrt(words / (words + _FEW_WORDS))
+        deviations = certainty * (statistics - self.centre) / self.spread
         excess = np.maximum(np.hstack([deviations, -deviations]) - _USUAL_DEVIATION, 0)
         return np.column_stack([np.ones(len(statistics)), np.log1p(excess)])
 
@@ -98,9 +102,9 @@ def fit_quality_model(
     model = QualityModel(positives.mean(axis=0), np.maximum(positives.std(axis=0), _LEAST_SPREAD))
     if prior is None:
         prior = _PRIOR_DISCOUNT * _estimated_prior(worded, model, positives, unlabelled)
-    weights = learning.fit_positive_unlabelled(
-        model.features(positives), model.features(unlabelled), prior, penalty=1 / len(positives)
-    )
+    # Straying from the trusted documents may do a text no harm, but it never speaks for it.
+    samples = model.features(positives), model.features(unlabelled)
+    weights = learning.fit_positive_unlabelled(*samples, prior, 1 / len(positives), max_weight=0)
     return replace(model, weights=weights, prior=prior)
 
 
