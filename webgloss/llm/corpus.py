@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from webgloss.session import apply_defaults
 from webgloss.sources import catalog, storage
 
+_SAMPLING_MARGIN = 1.1
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``embeddings`` or ``pages``."""
@@ -38,6 +40,14 @@ def identified(docs: DataFrame) -> DataFrame:
     return with_neutral_names(docs).where(F.col("doc_id").isNotNull())
 
 
+def bounded_sample(rows: DataFrame, size: int, purpose: str) -> DataFrame:
+    """At most ``size`` rows, drawn by ``doc_id``, and the same ones whenever ``purpose`` is."""
+    draw = F.xxhash64("doc_id", F.lit(purpose)) / 2.0**64 + 0.5
+    # Without this filter, every task would send ``size`` candidates of its own.
+    likely = rows.where(draw <= _SAMPLING_MARGIN * size / max(rows.count(), 1))
+    return likely.orderBy(draw, *rows.columns).limit(size)
+
+
 def labelled_sample(labels: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows of ``doc_id`` and a ``label`` of 0 or 1, the same in every run.
 
@@ -45,4 +55,4 @@ def labelled_sample(labels: DataFrame, size: int) -> DataFrame:
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     single = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    return single.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return bounded_sample(single, size, "labels")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from webgloss.llm import learning
 from webgloss.llm.batches import map_batches, texts_of
-from webgloss.llm.corpus import labelled_sample, with_neutral_names
+from webgloss.llm.corpus import bounded_sample, labelled_sample, with_neutral_names
 from webgloss.llm.text_statistics import STATISTICS, text_statistics
 from webgloss.session import materialise
 
@@ -152,7 +152,7 @@ def _estimated_prior(
 
 
 def _sample(measured: DataFrame, size: int) -> np.ndarray:
-    chosen = measured.orderBy(F.hash("doc_id"), "statistics").limit(size).select("statistics")
+    chosen = bounded_sample(measured, size, "statistics").select("statistics")
     return np.array([row[0] for row in chosen.collect()]).reshape(-1, STATISTICS)
 
 
