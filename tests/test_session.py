@@ -1,10 +1,13 @@
 """Session settings and the shared scratch folder."""
 
+import zipfile
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 
-from webgloss.session import apply_defaults, materialise, scratch_root
+from webgloss.session import apply_defaults, materialise, scratch_root, ship_package
+from webgloss.sources import storage, task_files
 
 
 def test_a_cluster_must_name_a_shared_scratch_folder():
@@ -27,3 +30,19 @@ def test_defaults_leave_the_owners_settings_alone(spark, settings):
     with settings({key: "7.0"}):
         apply_defaults(spark)
         assert spark.conf.get(key) == "7.0"
+
+
+def test_the_package_is_shipped_once(spark):
+    ship_package(spark)
+    ship_package(spark)
+    (uri,) = (it for it in spark.sparkContext.listFiles if "webgloss-code-" in it)
+    with zipfile.ZipFile(SparkFiles.get(uri.rpartition("/")[2])) as archive:
+        assert "webgloss/sources/remote.py" in archive.namelist()
+
+
+def test_tasks_find_the_files_that_spark_writes(spark, tmp_path):
+    path = str(tmp_path / "a b%20#c" / "note.txt")
+    storage.write_text(spark, path, "shared")
+    files, within = task_files.locate(storage.qualified(spark, path))
+    with files.open_input_stream(within) as stream:
+        assert stream.read() == b"shared"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable
@@ -71,6 +72,7 @@ THRESHOLDS = {
 }
 
 _applications_with_package: set[str] = set()
+_shipping = threading.Lock()
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -126,20 +128,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.join(scratch_root(spark), f"webgloss-{label}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared scratch folder, which lasts until the application ends."""
+    path = scratch_folder(spark, label)
+    storage.make_folder(spark, path)
+    storage.remove_on_exit(spark, path)
+    return path
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, so that Python tasks work without its being installed."""
-    application = spark.sparkContext.applicationId
-    if application in _applications_with_package:
-        return
-    package, content = Path(__file__).parent, io.BytesIO()
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _applications_with_package:
+            return
+        path = scratch_folder(spark, "code") + ".zip"
+        storage.write_bytes(spark, path, _zipped(Path(__file__).parent))
+        storage.remove_on_exit(spark, path)
+        context.addPyFile(storage.qualified(spark, path))
+        _applications_with_package.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = scratch_folder(spark, "code") + ".zip"
-    storage.write_bytes(spark, path, content.getvalue())
-    storage.remove_on_exit(spark, path)
-    spark.sparkContext.addPyFile(storage.qualified(spark, path))
-    _applications_with_package.add(application)
+    return content.getvalue()
 
 
 def materialise(table: DataFrame, label: str) -> DataFrame:

@@ -117,6 +117,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, target = _locate(spark, path)
+    files.mkdirs(target)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system. An existing target is an error."""
     files, new = _locate(spark, target)

@@ -2,7 +2,8 @@
 
 A job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job that writes also takes
 ``output``, the folder in which it creates ``<name>.parquet``, ``<name>.csv`` or
-``<name>.report.json``. Without ``output``, it uses a new folder under ``spark.checkpoint.dir``.
+``<name>.report.json``. Without ``output``, it uses a new folder under ``spark.checkpoint.dir``,
+which is removed when the application ends.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from webgloss.operators.columns import as_names
 from webgloss.operators.flags import true_counts
 from webgloss.plans.specs import join_spec_text
-from webgloss.session import apply_defaults, run_together, scratch_folder
+from webgloss.session import apply_defaults, run_together, temporary_folder
 from webgloss.sources import catalog, sinks, storage
 from webgloss.sources.settings import BuilderSettings
 
@@ -45,7 +46,7 @@ class Workspace:
 
     @cached_property
     def output(self) -> str:
-        return self._output or scratch_folder(self.spark, "output")
+        return self._output or temporary_folder(self.spark, "output")
 
     @cached_property
     def settings(self) -> BuilderSettings:
