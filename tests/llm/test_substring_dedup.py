@@ -77,7 +77,7 @@ def test_odd_rows_and_columns(cluttered):
     cut = substring_dedup.cut_repeated_passages(docs.where("doc_id < 7"), window=3)
     assert cut.columns == docs.columns
     expected = [*rows[:1], (2, " x\ny\n"), *rows[2:5], (5, ""), (6, "A b c")]
-    assert_rows(cut.select("doc_id", "text", "block"), [(*row, "block") for row in expected])
+    assert_rows([row[:3] for row in cut.collect()], [(*row, "salt") for row in expected])
 
 
 def test_an_empty_table(documents):

@@ -35,6 +35,10 @@ def with_neutral_names(docs: DataFrame) -> DataFrame:
     return docs.toDF(*names).withColumns(typed)
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    return with_neutral_names(docs).select("doc_id", "text")
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """``with_neutral_names``, for just the rows that have a ``doc_id`` to be referred to by."""
     return with_neutral_names(docs).where(F.col("doc_id").isNotNull())

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from webgloss.llm.batches import Batches, map_partitions, regrouped, spark_schema
-from webgloss.llm.corpus import identified
+from webgloss.llm.batches import Batches, map_partitions, regrouped, spark_schema, texts_of
+from webgloss.llm.corpus import identified, ids_and_texts
 from webgloss.llm.skew import hot_keys, salted
 from webgloss.session import materialise, scratch_root
 from webgloss.sources import storage, task_files
@@ -54,7 +54,7 @@ def find_copies(docs: DataFrame, *, table_bytes: int = TABLE_BYTES) -> DataFrame
         ``doc_id``, ``keep_id``, ``group_size``, ``kept``, and the lower-cased text's
         ``text_sha256``.
     """
-    rows = identified(docs.select("doc_id", "text"))
+    rows = identified(ids_and_texts(docs))
     return _with_verdicts(rows, table_bytes).select("doc_id", *_VERDICT.names)
 
 
@@ -187,7 +187,7 @@ class GraceHash:
 
 
 def _contents(batch: pa.RecordBatch) -> list[bytes]:
-    return [(text or b"").lower() for text in batch["text"].cast(pa.binary()).to_pylist()]
+    return [text.lower() for text in texts_of(batch)]
 
 
 def _with_verdict(batch: pa.RecordBatch, table: ContentTable) -> pa.RecordBatch:

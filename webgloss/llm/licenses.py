@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webgloss.llm.corpus import identified
+from webgloss.llm.corpus import identified, ids_and_texts
 from webgloss.llm.license_notices import NOTICES
 from webgloss.operators.columns import computed
 
@@ -89,7 +89,7 @@ def find_licenses(
     """
     if sum(len(text.encode()) for _, text in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"the templates may have at most {MAX_TEMPLATE_BYTES} bytes")
-    rows = identified(docs.select("doc_id", "text"))
+    rows = identified(ids_and_texts(docs))
     parts = _template_parts(docs.sparkSession, templates)
     sections = _retrieved_sections(rows, parts, banding)
     matches = _verified(sections, parts).where(F.col("containment") >= min_containment)

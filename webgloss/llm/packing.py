@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webgloss.llm.batches import Batches, batches_of, map_partitions
-from webgloss.llm.corpus import utf8
+from webgloss.llm.batches import Batches, batches_of, map_partitions, texts_of
+from webgloss.llm.corpus import ids_and_texts
 from webgloss.llm.skew import salted
 from webgloss.llm.token_ids import BYTES_PER_ID, encoder_of
 from webgloss.llm.vocabularies import shared_vocabulary
@@ -58,14 +58,14 @@ def cut_into_pieces(
 
     def pieces(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            encoded = encoder_of(definition.value).encode(batch["text"].to_pylist())
+            encoded = encoder_of(definition.value).encode(texts_of(batch))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 ids += end_id.to_bytes(BYTES_PER_ID, "little")
                 for piece, start in enumerate(range(0, len(ids) // BYTES_PER_ID, capacity)):
                     own = ids[start * BYTES_PER_ID : (start + capacity) * BYTES_PER_ID]
                     yield doc_id, piece, start, len(own) // BYTES_PER_ID, own
 
-    texts = docs.select("doc_id", utf8())
+    texts = ids_and_texts(docs)
     return map_partitions(texts, lambda batches: batches_of(pieces(batches), _PIECES), _PIECES)
 
 

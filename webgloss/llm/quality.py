@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from webgloss.llm import learning
 from webgloss.llm.batches import map_batches, texts_of
-from webgloss.llm.corpus import bounded_sample, labelled_sample, with_neutral_names
+from webgloss.llm.corpus import bounded_sample, ids_and_texts, labelled_sample, with_neutral_names
 from webgloss.llm.text_statistics import STATISTICS, text_statistics
 from webgloss.session import materialise
 
@@ -73,8 +73,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         statistics = list(text_statistics(texts_of(batch)))
         return pa.record_batch([batch["doc_id"], statistics], schema=_MEASURED)
 
-    texts = with_neutral_names(docs.select("doc_id", "text"))
-    return materialise(map_batches(texts, measure, _MEASURED), "text-statistics")
+    return materialise(map_batches(ids_and_texts(docs), measure, _MEASURED), "text-statistics")
 
 
 def fit_quality_model(

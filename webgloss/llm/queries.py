@@ -24,7 +24,7 @@ from webgloss.llm import (
 )
 from webgloss.llm.corpus import read_table
 from webgloss.llm.vocabularies import vocabulary_path
-from webgloss.session import scratch_folder
+from webgloss.session import temporary_folder
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
@@ -84,8 +84,8 @@ WINDOW same AS (PARTITION BY content)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive all pages in ``output``, or in a scratch folder, and describe what is read back."""
-    folder = output or scratch_folder(spark, "warc")
+    """Archive all pages in ``output``, or only temporarily, and describe what is read back."""
+    folder = output or temporary_folder(spark, "warc")
     index = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.read_records(index, folder).select(
         "page_id",

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from webgloss.llm.batches import map_batches
-from webgloss.llm.corpus import with_neutral_names
+from webgloss.llm.corpus import ids_and_texts
 from webgloss.llm.piece_models import parse_model
 from webgloss.llm.piece_transducer import PieceTransducer
 from webgloss.llm.vocabularies import WordCache, shared_vocabulary
@@ -46,8 +46,7 @@ def encode(docs: DataFrame, model_path: str, *, check: bool = False) -> DataFram
         is_lossless = [codec.decode(ids) == text for ids, text in zip(encoded, texts)]
         return pa.record_batch([batch["doc_id"], encoded, is_lossless], schema=_CHECKED)
 
-    texts = with_neutral_names(docs.select("doc_id", "text"))
-    return map_batches(texts, encode_batch, _CHECKED if check else _ENCODED)
+    return map_batches(ids_and_texts(docs), encode_batch, _CHECKED if check else _ENCODED)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

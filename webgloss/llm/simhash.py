@@ -53,7 +53,7 @@ def find_near_copies(
         ``doc_id``, the ``fingerprint`` as a signed integer, and as ``component_id`` the smallest
         ``doc_id`` of the group.
     """
-    texts = identified(docs.select("doc_id", "text")).select("doc_id", utf8())
+    texts = identified(docs).select("doc_id", utf8())
     prints = map_batches(texts, partial(_fingerprints, shingle_words=shingle_words), _FINGERPRINTS)
     return group_fingerprints(materialise(prints, "fingerprints"), max_distance, bucket_size)
 

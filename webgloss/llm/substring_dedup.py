@@ -37,7 +37,7 @@ from webgloss.llm.batches import (
     spark_schema,
     texts_of,
 )
-from webgloss.llm.corpus import identified
+from webgloss.llm.corpus import identified, ids_and_texts
 from webgloss.llm.phrase_automata import OCCURRENCES, STRETCHES, find_repeats
 from webgloss.llm.skew import shuffle_partitions
 from webgloss.llm.words import Words, phrase_hashes
@@ -79,7 +79,7 @@ def find_repeated_passages(
         ``doc_id``; the remaining ``text``, in which each kept word is followed by its own white
         space; ``n_words`` and ``n_removed``; and the ``removed`` ranges of word numbers.
     """
-    return _with_repeats_cut(identified(docs.select("doc_id", "text")), window, crowded_windows)
+    return _with_repeats_cut(identified(ids_and_texts(docs)), window, crowded_windows)
 
 
 def cut_repeated_passages(docs: DataFrame, *, window: int = WINDOW_WORDS) -> DataFrame:
