@@ -7,7 +7,7 @@ import pytest
 from tests.llm.support import random_words
 from webgloss.llm import toxicity
 from webgloss.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
-from webgloss.llm.term_contexts import ADDRESSED, QUOTED, REPORTED, find_terms
+from webgloss.llm.term_contexts import ADDRESSED, QUOTED, REPORTED, TermFinder
 
 LABELS = "doc_id bigint, label int"
 
@@ -53,8 +53,8 @@ def test_the_automaton_finds_the_nearest_term(max_states):
     ],
 )
 def test_the_context_decides_how_much_a_term_counts(text, strength):
-    ((_, found),) = find_terms([text], FuzzyLexicon(["idiot"]))
-    assert list(found.values()) == [pytest.approx(strength)]
+    hits = TermFinder(["idiot"]).find([b'you said "so', text.encode(), b'so" you said'])
+    assert (hits.text.tolist(), hits.strength.tolist()) == ([1], [pytest.approx(strength)])
 
 
 @pytest.fixture(scope="module")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
+from array import array
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from webgloss.llm.fuzzy_lexicon import FuzzyLexicon, Match
+import numpy as np
+
+from webgloss.llm.fuzzy_lexicon import FuzzyLexicon
+from webgloss.llm.vocabularies import WordCache, word_borders
 
 # Words that turn a nearby term against the reader, and words that mark it as someone else's speech
 # or as a mere mention, in English, German, French and Spanish.
@@ -32,42 +36,83 @@ _CLOSING_MARK = re.compile(r"""["'”“’‘«](?<=\S.)(?!\w)""")
 _WORD = re.compile(r"\w+(?:[@$!*]+\w+)*")
 _WORD_OR_MARK = re.compile(f"{_WORD.pattern}|[{_OPENING}{_CLOSING}]")
 
-
-def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
-
-
-def context_score(tokens: Sequence[str], place: int) -> float:
-    """How much the term at this place among a text's words and quotation marks counts as abuse."""
-    before = tokens[max(place - QUOTE_WINDOW, 0) : place][::-1]
-    after = tokens[place + 1 : place + 1 + QUOTE_WINDOW]
-    if (_nearest_mark(before), _nearest_mark(after)) == (_OPENING, _CLOSING):
-        return QUOTED
-    near = {*before[:CUE_WINDOW], *after[:CUE_WINDOW]}
-    score = ADDRESSED if near & ADDRESSING_WORDS else 1
-    return score * REPORTED if near & REPORTING_WORDS else score
+# A text is read as one code for each word and quotation mark. The codes of matches follow these.
+_OPENS, _CLOSES, _PLAIN, _ADDRESSES, _REPORTS, _FIRST_MATCH = range(6)
+_CODES = {
+    _OPENING: _OPENS,
+    _CLOSING: _CLOSES,
+    **dict.fromkeys(ADDRESSING_WORDS, _ADDRESSES),
+    **dict.fromkeys(REPORTING_WORDS, _REPORTS),
+}
 
 
-def find_terms(texts: Sequence[str], lexicon: FuzzyLexicon) -> list[tuple[int, dict[Match, float]]]:
-    """For each text, its number of words and how strongly it uses each term and misspelling.
+class Hits(NamedTuple):
+    """The terms found in some texts. All but ``n_words`` have a value per text, edits and term.
 
-    The strength is the Euclidean norm of the context scores, so each repetition adds less.
+    The ``strength`` is the Euclidean norm of the context scores, so each repetition adds less.
     """
-    worded = [words_of(text) for text in texts]
-    matches = {word: match for word in set().union(*worded) if (match := lexicon.match(word))}
-    return [
-        (len(words), {} if matches.keys().isdisjoint(words) else _strengths(text, matches))
-        for text, words in zip(texts, worded)
-    ]
-
-
-def _strengths(text: str, matches: dict[str, Match]) -> dict[Match, float]:
-    marked = _CLOSING_MARK.sub(_CLOSING, _OPENING_MARK.sub(_OPENING, text.lower()))
-    tokens, squares = _WORD_OR_MARK.findall(marked), Counter()
-    for place in [place for place, token in enumerate(tokens) if token in matches]:
-        squares[matches[tokens[place]]] += context_score(tokens, place) ** 2
-    return {match: math.sqrt(total) for match, total in squares.items()}
-
 
-def _nearest_mark(tokens: Sequence[str]) -> str | None:
-    return next((token for token in tokens if token in (_OPENING, _CLOSING)), None)
+    n_words: np.ndarray
+    text: np.ndarray
+    edits: np.ndarray
+    term: np.ndarray
+    strength: np.ndarray
+
+
+def words_of(text: bytes) -> list[str]:
+    return _WORD.findall(text.decode(errors="replace").lower())
+
+
+class TermFinder:
+    """Finds terms and their misspellings, and looks each distinct word up just once."""
+
+    def __init__(self, terms: Sequence[str]):
+        self._lexicon, self._terms = FuzzyLexicon(terms), len(terms)
+        self._cache = WordCache(partial(map, self._codes_of), word_borders(".,;:?"))
+
+    def find(self, texts: Sequence[bytes]) -> Hits:
+        packed = self._cache.encode([text.lower() for text in texts])
+        coded = [np.frombuffer(own, np.int32) for own in packed]
+        codes, bounds = np.concatenate(coded), np.cumsum([0, *map(len, coded)])
+        places = np.flatnonzero(codes >= _FIRST_MATCH)
+        text = np.searchsorted(bounds, places, "right") - 1
+        scores = _context_scores(codes, places, bounds[text], bounds[text + 1])
+
+        found = np.column_stack([text, *np.divmod(codes[places] - _FIRST_MATCH, self._terms)])
+        distinct, kind = np.unique(found, axis=0, return_inverse=True)
+        n_words = np.array([np.count_nonzero(own >= _PLAIN) for own in coded])
+        return Hits(n_words, *distinct.T, np.sqrt(np.bincount(kind.ravel(), scores**2)))
+
+    def _codes_of(self, written: bytes) -> bytes:
+        text = written.decode(errors="replace").lower().lstrip()
+        if text.isalnum():
+            return array("i", [self._code_of(text)]).tobytes()
+        marked = _CLOSING_MARK.sub(_CLOSING, _OPENING_MARK.sub(_OPENING, text))
+        return array("i", map(self._code_of, _WORD_OR_MARK.findall(marked))).tobytes()
+
+    def _code_of(self, token: str) -> int:
+        if token in _CODES or not (match := self._lexicon.match(token)):
+            return _CODES.get(token, _PLAIN)
+        return _FIRST_MATCH + match.edits * self._terms + match.term
+
+
+def _context_scores(
+    codes: np.ndarray, places: np.ndarray, text_starts: np.ndarray, text_ends: np.ndarray
+) -> np.ndarray:
+    """How much the term at each of these places counts as abuse."""
+
+    def distances_to(code: int) -> tuple[np.ndarray, np.ndarray]:
+        """How far back and ahead the nearest such code is within the same text, if at all."""
+        stops = np.concatenate([[-1], np.flatnonzero(codes == code), [len(codes)]])
+        following = np.searchsorted(stops, places)
+        before, after = stops[following - 1], stops[following]
+        back = np.where(before >= text_starts, places - before, np.inf)
+        return back, np.where(after < text_ends, after - places, np.inf)
+
+    def is_near(code: int) -> np.ndarray:
+        return np.minimum(*distances_to(code)) <= CUE_WINDOW
+
+    (opened, opens), (closed, closes) = distances_to(_OPENS), distances_to(_CLOSES)
+    is_quoted = (opened < closed) & (closes < opens) & (np.maximum(opened, closes) <= QUOTE_WINDOW)
+    by_cues = np.where(is_near(_ADDRESSES), ADDRESSED, 1) * np.where(is_near(_REPORTS), REPORTED, 1)
+    return np.where(is_quoted, QUOTED, by_cues)

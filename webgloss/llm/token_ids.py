@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import string
 import struct
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-from webgloss.llm.vocabularies import WordCache
+from webgloss.llm.vocabularies import WordCache, word_borders
 
 BYTES_PER_ID = 4
 
@@ -29,11 +27,7 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added_tokens = [token.content.encode().lower() for token in added]
-
-        is_border = np.zeros((256, 256), bool)
-        is_border[:, list(string.whitespace.encode())] = True
-        is_border[np.ix_(list(string.ascii_letters.encode()), list(_PUNCTUATION.encode()))] = True
-        self._cache = WordCache(self._encode_words, is_border)
+        self._cache = WordCache(self._encode_words, word_borders(_PUNCTUATION))
         self._works_by_word = self._treats_words_alone()
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:

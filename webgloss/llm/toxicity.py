@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,9 @@ from pyspark.sql import functions as F
 
 from webgloss.llm.batches import map_batches, texts_of
 from webgloss.llm.corpus import labelled_sample, with_neutral_names
-from webgloss.llm.fuzzy_lexicon import LETTERS_FOR_EDITS, FuzzyLexicon
+from webgloss.llm.fuzzy_lexicon import LETTERS_FOR_EDITS
 from webgloss.llm.learning import fit_logistic, sigmoid
-from webgloss.llm.term_contexts import find_terms, words_of
+from webgloss.llm.term_contexts import Hits, TermFinder, words_of
 from webgloss.session import materialise
 
 THRESHOLD = 0.3
@@ -53,27 +52,6 @@ _VOCABULARIES = pa.schema({"doc_id": pa.int64(), "label": pa.int32(), "words": p
 _SCORES = pa.schema({"doc_id": "int64", "score": "double"})
 
 
-class _Hits(NamedTuple):
-    """The terms found in some texts. All but ``n_words`` have a value per text, term and edits."""
-
-    n_words: np.ndarray
-    text: np.ndarray
-    edits: np.ndarray
-    term: np.ndarray
-    strength: np.ndarray
-
-    @classmethod
-    def of(cls, scanned: pa.Table) -> _Hits:
-        hits = scanned["hits"].combine_chunks()
-        columns = hits.value_parent_indices(), *hits.flatten().flatten()
-        return cls(scanned["n_words"].to_numpy(), *(column.to_numpy() for column in columns))
-
-    def features(self, reliability: np.ndarray) -> np.ndarray:
-        evidence = np.bincount(self.text, reliability * self.strength, len(self.n_words))
-        percent = 100 * evidence / (self.n_words + _SMOOTHING_WORDS)
-        return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(percent)])
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon, the ``reliability`` from 0 to 1 by edits and term, and the logistic weights."""
@@ -111,7 +89,7 @@ def fit_toxicity_model(
     terms = tuple(dict.fromkeys([*seeds, *_telling_words(sample, toxic_share, lexicon_size)]))
     scanned = map_batches(sample, lambda batch: _scanned(batch, terms), _SCANNED).toArrow()
     scanned = scanned.sort_by("doc_id")
-    hits = _Hits.of(scanned)
+    hits = _gathered(scanned)
     is_toxic = np.array([label_of[doc_id] for doc_id in scanned["doc_id"].to_pylist()], int)
 
     texts_with = np.zeros((2, len(LETTERS_FOR_EDITS) + 1, len(terms)))
@@ -123,7 +101,7 @@ def fit_toxicity_model(
     others_with = texts_with[:, :, hits.term]
     others_with[is_toxic[hits.text], hits.edits, each] -= 1
     by_others = _reliability(others_with, is_seed[hits.term], toxic_share)[hits.edits, each]
-    weights = fit_logistic(hits.features(by_others), is_toxic, _PENALTY, _EXPECTED_WEIGHTS)
+    weights = fit_logistic(_features(hits, by_others), is_toxic, _PENALTY, _EXPECTED_WEIGHTS)
     return ToxicityModel(terms, _reliability(texts_with, is_seed, toxic_share), weights)
 
 
@@ -134,8 +112,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hits = _Hits.of(pa.table(_scanned(batch, model.terms)))
-        features = hits.features(model.reliability[hits.edits, hits.term])
+        hits = _finder(model.terms).find(texts_of(batch))
+        features = _features(hits, model.reliability[hits.edits, hits.term])
         scores = sigmoid((features * model.weights).sum(axis=1))
         return pa.record_batch([batch["doc_id"], scores], schema=_SCORES)
 
@@ -181,22 +159,32 @@ def _reliability(texts_with: np.ndarray, is_seed: np.ndarray, toxic_share: float
     return np.array(by_edits)
 
 
-def _decoded_texts(batch: pa.RecordBatch) -> list[str]:
-    return [text.decode(errors="replace") for text in texts_of(batch)]
+def _features(hits: Hits, reliability: np.ndarray) -> np.ndarray:
+    evidence = np.bincount(hits.text, reliability * hits.strength, len(hits.n_words))
+    percent = 100 * evidence / (hits.n_words + _SMOOTHING_WORDS)
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(percent)])
 
 
 def _vocabularies(batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = [list(set(words_of(text))) for text in _decoded_texts(batch)]
+    words = [list(set(words_of(text))) for text in texts_of(batch)]
     return pa.record_batch([batch["doc_id"], batch["label"], words], schema=_VOCABULARIES)
 
 
 @lru_cache(maxsize=1)
-def _lexicon(terms: tuple[str, ...]) -> FuzzyLexicon:
-    """The automaton of the terms, which a Python worker keeps between tasks."""
-    return FuzzyLexicon(terms)
+def _finder(terms: tuple[str, ...]) -> TermFinder:
+    """The finder of these terms, which a Python worker keeps between tasks."""
+    return TermFinder(terms)
 
 
 def _scanned(batch: pa.RecordBatch, terms: tuple[str, ...]) -> pa.RecordBatch:
-    n_words, found = zip(*find_terms(_decoded_texts(batch), _lexicon(terms)))
-    hits = [[(*match, strength) for match, strength in own.items()] for own in found]
-    return pa.record_batch([batch["doc_id"], n_words, hits], schema=_SCANNED)
+    """The ``Hits`` of a batch, as a row for each text."""
+    hits = _finder(terms).find(texts_of(batch))
+    found = pa.StructArray.from_arrays([hits.edits, hits.term, hits.strength], _HIT.names)
+    lists = pa.ListArray.from_arrays(np.searchsorted(hits.text, range(len(batch) + 1)), found)
+    return pa.record_batch([batch["doc_id"], hits.n_words, lists], schema=_SCANNED)
+
+
+def _gathered(scanned: pa.Table) -> Hits:
+    lists = scanned["hits"].combine_chunks()
+    columns = scanned["n_words"], lists.value_parent_indices(), *lists.flatten().flatten()
+    return Hits(*(column.to_numpy() for column in columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -26,6 +27,14 @@ def shared_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
     return spark.sparkContext.broadcast(storage.read_bytes(spark, path))
 
 
+def word_borders(punctuation: str) -> np.ndarray:
+    """Borders for a ``WordCache``: before white space, and between a letter and these signs."""
+    is_border = np.zeros((256, 256), bool)
+    is_border[:, list(string.whitespace.encode())] = True
+    is_border[np.ix_(list(string.ascii_letters.encode()), list(punctuation.encode()))] = True
+    return is_border
+
+
 class WordCache:
     """Encodes texts word by word, and remembers as many words' ids as fit ``capacity`` bytes.
 
