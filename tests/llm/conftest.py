@@ -7,7 +7,7 @@ DOCUMENTS = "doc_id bigint, text string"
 # Names that the operators use for columns of their own, and some that are awkward anywhere.
 CLASHING_NAMES = (
     "salt block copies kept keep_id fingerprint component_id score label words start length ids "
-    "n_words place node band statistics _carried3 a.b count count"
+    "n_words place node band statistics _carried3 a.b count count TEXT"
 ).split()
 
 

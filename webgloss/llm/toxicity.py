@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webgloss.llm.batches import map_batches, texts_of
-from webgloss.llm.corpus import labelled_sample, with_neutral_names
+from webgloss.llm.corpus import ids_and_texts, labelled_sample
 from webgloss.llm.fuzzy_lexicon import LETTERS_FOR_EDITS
 from webgloss.llm.learning import fit_logistic, sigmoid
 from webgloss.llm.term_contexts import Hits, TermFinder, words_of
@@ -79,7 +79,7 @@ def fit_toxicity_model(
         lexicon_size: at most so many terms are added to the seed terms.
     """
     chosen = F.broadcast(labelled_sample(labels.select("doc_id", "label"), sample_size))
-    labelled = with_neutral_names(docs.select("doc_id", "text")).join(chosen, "doc_id")
+    labelled = ids_and_texts(docs).join(chosen, "doc_id")
     distinct = labelled.groupBy("text").agg(F.min("doc_id"), F.max("label"))
     sample = materialise(distinct.toDF("text", "doc_id", "label"), "training-texts")
     label_of = dict(sample.groupBy("doc_id").agg(F.max("label")).collect())
@@ -117,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scores = sigmoid((features * model.weights).sum(axis=1))
         return pa.record_batch([batch["doc_id"], scores], schema=_SCORES)
 
-    return map_batches(with_neutral_names(docs.select("doc_id", "text")), score, _SCORES)
+    return map_batches(ids_and_texts(docs), score, _SCORES)
 
 
 def _telling_words(sample: DataFrame, toxic_share: float, count: int) -> list[str]:
