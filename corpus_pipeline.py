@@ -10,12 +10,18 @@ filter, and the later stages treat null as empty. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webgloss.llm import exact_dedup, quality, queries, simhash, substring_dedup
+from webgloss.llm import exact_dedup, packing, quality, queries, simhash, substring_dedup
 from webgloss.llm.corpus import read_table
-from webgloss.session import materialise
+from webgloss.llm.vocabularies import vocabulary_path
+from webgloss.session import build_session, materialise
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +64,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the last one's result."""
+    """Apply all stages to the folder's ``documents``, and return the packing plan."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The token ids of the sequences that ``run`` plans, one row for each."""
+    docs = _apply(spark, sf_dir, STAGES[:-1])
+    pieces = packing.cut_into_pieces(docs, vocabulary_path(queries.PACKING_VOCABULARY))
+    return packing.sequences(packing.pack(pieces))
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Stage]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("corpus", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the Parquet folder to create")
+    arguments = parser.parse_args()
+    training_sequences(build_session(), arguments.corpus).write.parquet(arguments.output)
