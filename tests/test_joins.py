@@ -110,9 +110,13 @@ def test_millions_of_copies_in_a_tiny_file_are_salted_and_not_broadcast(spark, s
         assert counted.collect()[0][0] == 2_000_000
 
 
-def test_nothing_is_broadcast_unmeasured(spark, stored, index):
-    few = stored(spark.range(5).selectExpr("'a' AS host", "repeat('x', 1000) AS text"))
-    assert session.is_small(few) and "Broadcast" not in executed_plan(annotate(index, few, "host"))
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (20_000, False)])
+def test_a_small_file_is_broadcast_by_its_decoded_size(spark, stored, index, length, is_broadcast):
+    rows = spark.range(10_000, numPartitions=1)
+    copies = stored(rows.selectExpr("'z' AS host", f"repeat('x', {length}) AS text"))
+    assert session.is_small(copies)
+    assert ("Broadcast" in executed_plan(annotate(index, copies, "host"))) == is_broadcast
+    assert "Broadcast" not in executed_plan(annotate(index, copies.distinct(), "host"))
 
 
 def nested_loop_join(left, right, how):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from webgloss.functions.delimited import Layout, has_bad_number, typed_columns
 from webgloss.functions.text import look_up
 from webgloss.operators.annotate import annotate
 from webgloss.operators.columns import computed, with_host_key
+from webgloss.session import run_together
 from webgloss.workspace import Workspace, job
 
 SITE_FILES, CATEGORY_FILES = "-c.tsv", "-s.tsv"
@@ -144,10 +146,11 @@ def build_directory(
 
     def describe(stored: DataFrame) -> dict:
         unmapped = with_unmapped_language(stored).groupBy("lang").agg(F.count("*").alias("entries"))
-        return {
-            "domains": stored.select("domain").distinct().count(),
-            "unmapped_languages": work.side_table("unmapped_languages", unmapped),
+        figures = {
+            "domains": stored.select("domain").distinct().count,
+            "unmapped_languages": partial(work.side_table, "unmapped_languages", unmapped),
         }
+        return dict(zip(figures, run_together(spark, figures.values())))
 
     work = Workspace(spark, data_dir, output)
     annotation = directory(work.table("directory_lines"), work.settings.languages)

@@ -72,15 +72,18 @@ def curated_sites(tree: TopicTree, international: bool) -> DataFrame:
 
 
 def _publish(work: Workspace, name: str, sites: DataFrame, copies: Sequence[str]) -> DataFrame:
-    def describe(stored: DataFrame) -> dict:
-        figures = {"unreadable_bodies": unreadable_answers(work.table("wiki_responses")).count()}
-        if "wiki_langs" in stored.columns:
-            found = stored.select(F.explode(F.split("wiki_langs", SEPARATOR)).alias("wiki_lang"))
-            hosts = found.groupBy("wiki_lang").agg(F.count("*").alias("hosts"))
-            figures["languages"] = work.side_table(f"{name}_hosts_per_language", hosts)
-        return figures
-
-    return work.publish_annotation(name, sites, describe=describe, copies=copies)
+    def languages(stored: DataFrame) -> dict:
+        found = stored.select(F.explode(F.split("wiki_langs", SEPARATOR)).alias("wiki_lang"))
+        hosts = found.groupBy("wiki_lang").agg(F.count("*").alias("hosts"))
+        return {"languages": work.side_table(f"{name}_hosts_per_language", hosts)}
+
+    def unreadable() -> dict:
+        return {"unreadable_bodies": unreadable_answers(work.table("wiki_responses")).count()}
+
+    describe = languages if "wiki_langs" in sites.columns else None
+    return work.publish_annotation(
+        name, sites, describe=describe, describe_input=unreadable, copies=copies
+    )
 
 
 def _without_flags(sites: DataFrame) -> DataFrame:

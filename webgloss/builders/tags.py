@@ -84,7 +84,7 @@ def build_url_tags(
         url_tags(documents),
         url_key="surt_url_key",
         copies=copies,
-        describe=lambda _: _skipped(documents),
+        describe_input=lambda: _skipped(documents),
     )
 
 
@@ -104,5 +104,5 @@ def build_host_tags(
     else:
         annotation = host_tags(documents)
     return work.publish_annotation(
-        "host_tags", annotation, copies=copies, describe=lambda _: _skipped(documents)
+        "host_tags", annotation, copies=copies, describe_input=lambda: _skipped(documents)
     )

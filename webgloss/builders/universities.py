@@ -182,5 +182,5 @@ def build_universities(
         annotation,
         counts=counts,
         copies=copies,
-        describe=lambda _: {"unreadable_bodies": unreadable.count()},
+        describe_input=lambda: {"unreadable_bodies": unreadable.count()},
     )

@@ -1,7 +1,8 @@
 """The equi-join behind ``annotate`` and ``merge``, prepared for a huge and skewed left side.
 
-Nothing is broadcast unless it has been measured. Inputs with few rows are simply shuffled. For all
-others, the right side is measured first, which costs little next to moving the left side:
+Nothing is broadcast unless its size in memory is known. For inputs with few rows, that is taken
+only from Parquet footers, and otherwise they are simply shuffled. For all other inputs the right
+side is measured first, which costs little next to moving the left side:
 
 1. If it is computed rather than just read, it is stored. It then reaches the join by a shuffle of
    its own, without which Spark won't split a skewed partition of the left side.
@@ -25,8 +26,14 @@ from webgloss.functions.text import all_of
 from webgloss.operators.columns import column
 from webgloss.operators.measuring import BYTES_PER_VALUE, measure, stored_and_measured
 from webgloss.operators.salting import Side, equal_keys, salted_join
-from webgloss.session import BROADCAST_BYTES, apply_defaults, is_small, threshold
-from webgloss.sources.storage import auto_broadcast_bytes, input_bytes, is_plain_scan, origin_of
+from webgloss.session import BROADCAST_BYTES, ROWS_PER_TASK, apply_defaults, is_small, threshold
+from webgloss.sources.storage import (
+    auto_broadcast_bytes,
+    footprint,
+    input_bytes,
+    is_plain_scan,
+    origin_of,
+)
 
 # A broadcast has to spare the shuffle of this many times its own size to be worth it.
 _BROADCAST_GAIN = 10
@@ -48,7 +55,11 @@ def equi_join(
     """
     apply_defaults(left.sparkSession)
     is_stream = left.isStreaming or right.isStreaming
-    if not prepare or is_stream or (is_small(left) and is_small(right)):
+    if not prepare or is_stream:
+        return salted_join(Side(left, left_keys), Side(right, right_keys), how)
+    if is_small(left) and is_small(right):
+        if how in ("inner", "left") and _is_proven_short(right):
+            return left.join(F.broadcast(right), equal_keys(left_keys, right_keys), how)
         return salted_join(Side(left, left_keys), Side(right, right_keys), how)
     if how in ("right", "full"):
         return salted_join(_with_hot_keys(left, left_keys), _with_hot_keys(right, right_keys), how)
@@ -76,6 +87,13 @@ def thinned_for(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     return _possible_matches(table, keys, wanted, keys)
 
 
+def _is_proven_short(table: DataFrame) -> bool:
+    """Whether the footers show that the table has no hot key, and that it may be broadcast."""
+    spark, (rows, size) = table.sparkSession, footprint(table)
+    fits = rows <= threshold(spark, ROWS_PER_TASK) and size <= threshold(spark, BROADCAST_BYTES)
+    return fits and is_plain_scan(table)
+
+
 def _with_hot_keys(table: DataFrame, keys: Sequence[str]) -> Side:
     """Find a side's hot keys from its key columns alone, where they were read if that can be told.
 

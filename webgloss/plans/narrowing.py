@@ -44,9 +44,11 @@ class RowFilter:
         present = {name.lower() for name in table.columns}
         own_names = {name: name for name in table.columns} if own_names is None else own_names
         renamed = (column(own).alias(it) for it, own in own_names.items() if own.lower() in present)
-        as_joined = table.select(*renamed, F.struct("*").alias("_own"))
-        condition = self._condition_on(as_joined)
-        return table if condition is None else as_joined.where(condition).select("_own.*")
+        hidden = {f"_own{place}": name for place, name in enumerate(table.columns)}
+        as_joined = table.select(*renamed, *(column(own).alias(it) for it, own in hidden.items()))
+        if (condition := self._condition_on(as_joined)) is None:
+            return table
+        return as_joined.where(condition).select(*hidden).toDF(*table.columns)
 
     def drops_unmatched(self, added: DataFrame) -> bool:
         """Whether no row can be wanted in which all these columns are null."""

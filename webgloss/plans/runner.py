@@ -84,6 +84,29 @@ def _in_wanted_folders(spark: SparkSession, urls: list[str], narrow: Narrowing)
     return [row[0] for row in allowed.select("_url").collect()] or urls[:1]
 
 
+class _Input:
+    """One table of a query. ``prefixes`` name the hosts and crawls that it is limited to."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        columns: Iterable[str] | None,
+        prefixes: remote.Prefixes,
+        own_keys: Mapping[str, str],
+    ):
+        own_prefixes = {own_keys[key]: prefixes[key] for key in prefixes.keys() & own_keys.keys()}
+        self._open = partial(open_table, spark, spec, columns, own_prefixes)
+        self._is_remote = spec.kind == "web_prefix"
+        crawl = own_keys.get("crawl")
+        self._in_crawls = column(crawl).isin(*prefixes["crawl"]) if crawl in own_prefixes else None
+        self.whole = self._open()
+
+    def part(self, narrow: Narrowing) -> DataFrame:
+        table = narrow(self._open(narrow) if self._is_remote else self.whole)
+        return table if self._in_crawls is None else table.where(self._in_crawls)
+
+
 def join_all(
     spark: SparkSession,
     index: TableSpec,
@@ -95,43 +118,26 @@ def join_all(
     crawls = action.crawls_for(arguments)
     hosts = argument_keys(spark, arguments) if action.is_host_lookup else []
     limits = {key: values for key, values in zip(HOST_CRAWL_KEY, (hosts, crawls)) if values}
-
-    def open_part(
-        spec: TableSpec,
-        columns: Iterable[str] | None,
-        own_key: Mapping[str, str],
-    ) -> tuple[DataFrame, Callable[[Narrowing], DataFrame]]:
-        """A table, and a function that gives the wanted part of it."""
-        prefixes = {own_key[key]: values for key, values in limits.items() if key in own_key}
-        whole = open_table(spark, spec, columns, prefixes)
-
-        def part(narrow: Narrowing) -> DataFrame:
-            is_remote = spec.kind == "web_prefix"
-            table = open_table(spark, spec, columns, prefixes, narrow) if is_remote else whole
-            table = narrow(table)
-            is_limited = crawls and "crawl" in own_key
-            return table.where(column(own_key["crawl"]).isin(*crawls)) if is_limited else table
-
-        return whole, part
+    rows = _Input(spark, index, _index_columns(action, joins), limits, {it: it for it in limits})
 
     # The outline is never run. It tells which of the action's columns each table supplies.
-    outline, index_part = open_part(index, _index_columns(action, joins), {it: it for it in limits})
-    steps = []
+    outline, steps = rows.whole, []
     for join in joins:
-        whole, part = open_part(join.table, [*join.annotation_keys, *join.columns], join.own_keys)
-        before, outline = outline, _joined_on(outline, whole, join, prepare=False)
+        columns = [*join.annotation_keys, *join.columns]
+        annotation = _Input(spark, join.table, columns, limits, join.own_keys)
+        before, outline = outline, _joined_on(outline, annotation.whole, join, prepare=False)
         added = outline.select(*map(column, outline.columns[len(before.columns) :]))
-        steps.append((join, part, _keys_of_equal_type(before, whole, join), added))
+        steps.append((join, annotation, _keys_of_equal_type(before, annotation.whole, join), added))
 
     wanted = RowFilter(outline, action, arguments)
-    joined = index_part(wanted.narrow)
-    for join, part, keys, added in steps:
+    # A lookup that can't be narrowed reads a sliver all the same, while measuring would read all.
+    prepare = action.is_plain_select or not action.keys_arguments
+    joined = rows.part(wanted.narrow)
+    for join, annotation, keys, added in steps:
         join = replace(join, required=join.required or wanted.drops_unmatched(added))
         own_names = keys | (dict(zip(added.columns, join.columns)) if join.required else {})
-        # A lookup that can't be narrowed reads a sliver all the same, and measuring would read all.
-        prepare = action.is_plain_select or not action.keys_arguments
-        annotation = part(partial(wanted.narrow, own_names=own_names))
-        joined = _joined_on(joined, annotation, join, prepare)
+        part = annotation.part(partial(wanted.narrow, own_names=own_names))
+        joined = _joined_on(joined, part, join, prepare)
     return wanted.narrow(joined)
 
 

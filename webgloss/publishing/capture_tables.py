@@ -17,7 +17,7 @@ from webgloss.operators.captures import (
     fetched_pages,
 )
 from webgloss.operators.columns import computed
-from webgloss.session import reusable
+from webgloss.session import is_small, materialise
 from webgloss.sources.catalog import CAPTURE_KEY, HOST_CRAWL_KEY, REGISTERED_DOMAIN
 from webgloss.workspace import Workspace, job
 
@@ -27,16 +27,22 @@ def joined_url_index(
 ) -> DataFrame:
     """Every index row with its domain's rank, its host's in-links and its own science score.
 
-    Ranks and degrees are first joined onto the distinct hosts of each crawl. So the index is
-    shuffled at most twice, by host and by capture, however large the annotations are.
+    For a large index, ranks and degrees are first joined onto the distinct hosts of each crawl. So
+    it is shuffled at most twice, by host and by capture, however large the annotations are.
     """
+
+    def with_site_values(sites: DataFrame) -> DataFrame:
+        ranked = annotate(sites, ranks, REGISTERED_DOMAIN, "popularity_rank")
+        return annotate(ranked, degrees, HOST_CRAWL_KEY, "webgraph_indegree")
+
     # A null domain has no rank, but its host still has degrees. This spelling of it can be a key.
     domain = F.coalesce(F.concat(F.lit("."), REGISTERED_DOMAIN), F.lit("")).alias("domain_key")
     rows, site = url_index.select("*", capture_host(), domain), (*HOST_CRAWL_KEY, "domain_key")
-    sites = reusable(rows.select(*site, REGISTERED_DOMAIN).distinct(), "crawled-sites")
-    sites = annotate(sites, ranks, REGISTERED_DOMAIN, "popularity_rank")
-    sites = annotate(sites, degrees, HOST_CRAWL_KEY, "webgraph_indegree")
-    rows = annotate(rows, sites, site, ["popularity_rank", "webgraph_indegree"])
+    if is_small(url_index):
+        rows = with_site_values(rows)
+    else:
+        sites = materialise(rows.select(*site, REGISTERED_DOMAIN).distinct(), "crawled-sites")
+        rows = annotate(rows, with_site_values(sites).drop(REGISTERED_DOMAIN), site)
     rows = annotate(rows, scores, CAPTURE_KEY, "topic_science")
     return rows.select(*url_index.columns, "popularity_rank", "webgraph_indegree", "topic_science")
 
@@ -49,7 +55,7 @@ def publish_joined_url_index(
     work = Workspace(spark, data_dir, output)
     joined = joined_url_index(
         work.table("url_index"),
-        popularity_ranks(work.table("list_lines")),
+        materialise(popularity_ranks(work.table("list_lines")), "popularity-ranks"),
         work.table("link_degrees"),
         work.table("capture_scores"),
     )

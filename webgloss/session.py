@@ -108,7 +108,7 @@ def is_small(table: DataFrame) -> bool:
     """Whether one task could read all of the table's inputs. A small file can hold many rows."""
     spark = table.sparkSession
     has_small_files = storage.input_bytes(table) < threshold(spark, SMALL_BYTES)
-    return has_small_files and storage.input_rows(table) < threshold(spark, SMALL_ROWS)
+    return has_small_files and storage.footprint(table).rows < threshold(spark, SMALL_ROWS)
 
 
 def scratch_root(spark: SparkSession) -> str:

@@ -12,7 +12,9 @@ import math
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -27,7 +29,8 @@ _UNSAFE_IN_FOLDER_NAME = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _HIDING_PREFIX = re.compile(r"^[._]")
 _PLAIN_STEPS = ("Filter", "Project", "SubqueryAlias", "Union")
 _STEPS_THAT_PASS_COLUMNS_ON = ("Filter", "Project", "SubqueryAlias", "Join", "Deduplicate")
-_MAX_FOOTERS = 256
+_MAX_FOOTERS = 64
+_BYTES_PER_VALUE = 16
 
 
 def join(folder: str, *names: str) -> str:
@@ -161,37 +164,54 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(str(leaf.stats().sizeInBytes())) for leaf in leaves)
 
 
-def input_rows(table: DataFrame) -> float:
-    """The number of rows that ``table`` reads; infinite unless a few Parquet footers tell it."""
+class Footprint(NamedTuple):
+    """Rows, and their bytes once decoded. What the footers don't tell is infinite."""
 
-    def rows_of(leaf) -> float:
-        if leaf.nodeName() == "LocalRelation":
-            return leaf.data().size()
-        if leaf.nodeName() == "Range":
-            return int(str(leaf.numElements()))
-        if leaf.nodeName() != "LogicalRelation" or leaf.relation().toString() != "parquet":
-            return math.inf
-        files, size = leaf.relation().inputFiles(), leaf.relation().sizeInBytes()
-        if len(files) > _MAX_FOOTERS:
-            return math.inf
-        return _footer_rows(table.sparkSession, tuple(files), size)
+    rows: float
+    bytes: float = math.inf
 
-    return sum(map(rows_of, _members(_plan(table).collectLeaves())))
+
+def footprint(table: DataFrame) -> Footprint:
+    """The size of everything that ``table`` reads, as far as a few Parquet footers give it."""
+
+    def of_leaf(leaf) -> Footprint:
+        kind = leaf.nodeName()
+        if kind == "LocalRelation":
+            return Footprint(leaf.data().size())
+        if kind == "Range":
+            return Footprint(int(str(leaf.numElements())))
+        if kind != "LogicalRelation" or (relation := leaf.relation()).toString() != "parquet":
+            return Footprint(math.inf)
+        if len(files := relation.inputFiles()) > _MAX_FOOTERS:
+            return Footprint(math.inf)
+        return _read_footers(table.sparkSession, tuple(files), relation.sizeInBytes())
+
+    return Footprint(*map(sum, zip(*map(of_leaf, _members(_plan(table).collectLeaves())))))
 
 
 @lru_cache(maxsize=1024)
-def _footer_rows(spark: SparkSession, uris: tuple[str, ...], stored_bytes: int) -> int:
-    """The rows of some Parquet files. Their size is passed so that rewritten ones are read anew."""
+def _read_footers(spark: SparkSession, uris: tuple[str, ...], stored_bytes: int) -> Footprint:
+    """The files' stored size is passed only so that rewritten ones are read anew."""
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     path_class, parquet = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.parquet.hadoop
-    reader_class, input_class, rows = parquet.ParquetFileReader, parquet.util.HadoopInputFile, 0
-    for uri in uris:
-        reader = reader_class.open(input_class.fromPath(path_class(jvm.java.net.URI(uri)), conf))
-        try:
-            rows += reader.getRecordCount()
-        finally:
-            reader.close()
-    return rows
+    reader_class, input_class = parquet.ParquetFileReader, parquet.util.HadoopInputFile
+    rows = size = 0
+    for uri in map(jvm.java.net.URI, uris):
+        with closing(reader_class.open(input_class.fromPath(path_class(uri), conf))) as reader:
+            for group in reader.getRowGroups().toArray():
+                rows += group.getRowCount()
+                size += sum(map(_decoded_bytes, group.getColumns().toArray()))
+    return Footprint(rows, size)
+
+
+def _decoded_bytes(chunk) -> float:
+    """A chunk's "uncompressed" size is no bound, since it counts a repeated text only once."""
+    fixed, kind = _BYTES_PER_VALUE * chunk.getValueCount(), chunk.getPrimitiveType()
+    if kind.getPrimitiveTypeName().name() != "BINARY":
+        return fixed + kind.getTypeLength() * chunk.getValueCount()
+    sizes = chunk.getSizeStatistics()
+    texts = sizes and sizes.getUnencodedByteArrayDataBytes().orElse(None)
+    return fixed + (texts or math.inf)
 
 
 def is_plain_scan(table: DataFrame) -> bool:

@@ -71,6 +71,7 @@ class Workspace:
         *,
         copies: str | Sequence[str] = (),
         describe: Callable[[DataFrame], Mapping[str, Any]] | None = None,
+        describe_input: Callable[[], Mapping[str, Any]] = dict,
         **layout: Any,
     ) -> DataFrame:
         """Write ``<name>.parquet`` and then its report, and return the table as read back.
@@ -80,19 +81,21 @@ class Workspace:
         Args:
             copies: further formats to export: ``csv``, ``tsv`` or ``json``.
             describe: gives more figures for the report, from the stored table.
+            describe_input: gives figures that don't need the table, while it is being written.
             layout: passed to :func:`webgloss.sources.sinks.write_parquet`.
         """
         unknown = set(as_names(copies)) - set(sinks.TEXT_FORMATS)
         if unknown:
             raise ValueError(f"cannot write a copy as {', '.join(sorted(unknown))}")
         path = self.path(f"{name}.parquet")
-        stored, figures = sinks.write_parquet(table, path, **layout)
+        write = partial(sinks.write_parquet, table, path, **layout)
+        (stored, figures), of_input = run_together(self.spark, [write, describe_input])
         log.info("wrote %s", path)
         if folders := layout.get("partition_by"):
             files = sinks.relative_paths(stored, folders)
             sinks.write_manifest(self.spark, files, self.path(f"{name}.paths.gz"))
         self.copy(name, stored, as_names(copies))
-        self.report(name, {**figures, **(describe(stored) if describe else {})})
+        self.report(name, {**figures, **of_input, **(describe(stored) if describe else {})})
         return stored
 
     def publish_annotation(
