@@ -43,8 +43,11 @@ from webgloss.llm.skew import shuffle_partitions
 from webgloss.llm.words import Words, phrase_hashes
 
 WINDOW_WORDS = 20
-CROWDED_WINDOWS = 16_384
 
+# An anchor is crowded once it has one window for so many bytes of an average partition, which is
+# about a hundredth of its windows. The bounds keep plain copies whole, and every automaton small.
+_PARTITION_BYTES_PER_WINDOW = 600
+_CROWDED_WINDOWS = (1024, 16_384)
 _BLOCK_BYTES = 4 * 2**20
 _LEAST_BLOCK_BYTES = 64 * 2**10
 _BYTES_PER_ROW = 100
@@ -62,7 +65,7 @@ _OUTCOME = pa.schema(
 
 
 def find_repeated_passages(
-    docs: DataFrame, *, window: int = WINDOW_WORDS, crowded_windows: int = CROWDED_WINDOWS
+    docs: DataFrame, *, window: int = WINDOW_WORDS, crowded_windows: int | None = None
 ) -> DataFrame:
     """Remove each word within ``window`` consecutive words that also start at an earlier place.
 
@@ -73,7 +76,8 @@ def find_repeated_passages(
     the order of their texts, so a repeated row is a later copy. Rows without one take no part.
 
     Args:
-        crowded_windows: an anchor of more windows than this is spread over many shards.
+        crowded_windows: an anchor of more windows than this is spread over many shards. By default
+            it follows the size of a partition. It never changes the result.
 
     Returns:
         ``doc_id``; the remaining ``text``, in which each kept word is followed by its own white
@@ -85,14 +89,19 @@ def find_repeated_passages(
 def cut_repeated_passages(docs: DataFrame, *, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows with all their columns, and the texts that ``find_repeated_passages`` leaves."""
     rows = identified(docs)
-    return _with_repeats_cut(rows, window, CROWDED_WINDOWS).select(rows.columns).toDF(*docs.columns)
+    return _with_repeats_cut(rows, window, None).select(rows.columns).toDF(*docs.columns)
 
 
-def _with_repeats_cut(rows: DataFrame, window: int, crowded_windows: int) -> DataFrame:
+def _with_repeats_cut(rows: DataFrame, window: int, crowded_windows: int | None) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     prepare_workers(rows.sparkSession)
-    block = _block_number(rows)
+    size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 0
+    partitions = shuffle_partitions(rows)
+    by_partition = size // (partitions * _PARTITION_BYTES_PER_WINDOW)
+    crowded_windows = crowded_windows or int(np.clip(by_partition, *_CROWDED_WINDOWS))
+
+    block = _block_number(size, partitions)
     # All three passes over the blocks read this one shuffle.
     blocks = rows.withColumn("block", block).repartition("block").groupBy("block")
     anchors = _recurring_anchors(blocks, window, crowded_windows)
@@ -104,10 +113,9 @@ def _with_repeats_cut(rows: DataFrame, window: int, crowded_windows: int) -> Dat
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(_without, schema)
 
 
-def _block_number(rows: DataFrame) -> Column:
-    """Deal the documents into blocks that fit a task's memory and fill its partitions evenly."""
-    size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 0
-    for_balance = min(4 * shuffle_partitions(rows), size // _LEAST_BLOCK_BYTES)
+def _block_number(size: int, partitions: int) -> Column:
+    """Deal so many bytes into blocks that fit a task's memory and fill the partitions evenly."""
+    for_balance = min(4 * partitions, size // _LEAST_BLOCK_BYTES)
     count = max(math.ceil(size / _BLOCK_BYTES), for_balance, 1)
     return F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
 
