@@ -29,6 +29,7 @@ ADDRESSED, REPORTED, QUOTED = 2.0, 0.4, 0.1
 CUE_WINDOW = 5
 QUOTE_WINDOW = 25
 
+_CACHE_BYTES = 32 * 2**20
 _OPENING, _CLOSING = "«", "»"
 _OPENING_MARK = re.compile(r"""["'“„‘‚»](?<![^\s(\[:].)(?=\w)""")
 _CLOSING_MARK = re.compile(r"""["'”“’‘«](?<=\S.)(?!\w)""")
@@ -68,7 +69,7 @@ class TermFinder:
 
     def __init__(self, terms: Sequence[str]):
         self._lexicon, self._terms = FuzzyLexicon(terms), len(terms)
-        self._cache = WordCache(partial(map, self._codes_of), word_borders(".,;:?"))
+        self._cache = WordCache(partial(map, self._codes_of), word_borders(".,;:?"), _CACHE_BYTES)
 
     def find(self, texts: Sequence[bytes]) -> Hits:
         packed = self._cache.encode([text.lower() for text in texts])
