@@ -3,6 +3,8 @@
 import random
 from itertools import combinations, pairwise
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -30,12 +32,15 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
-def test_the_samples_are_grouped_as_by_all_pairs(spark, corpus):
-    prints = {doc_id: bit_by_bit(text) for doc_id, text in texts_in(corpus).items()}
+def test_the_samples_and_variants_of_them_are_grouped_as_by_all_pairs(spark, tiny, tmp_path):
+    texts = [text + ending for text in texts_in(tiny).values() for ending in ("", " and so on")]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    prints = dict(enumerate(map(bit_by_bit, texts)))
     groups = by_all_pairs(prints)
     assert len(set(groups.values())) < len(set(prints.values()))
     expected = [(doc_id, f"{prints[doc_id]:016x}", group) for doc_id, group in groups.items()]
-    assert_rows(queries.near_duplicate_groups(spark, corpus), expected)
+    assert_rows(queries.near_duplicate_groups(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize(
