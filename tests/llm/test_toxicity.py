@@ -87,6 +87,24 @@ def test_misspelt_abuse_is_caught_and_quotation_is_not(cluttered, model):
     assert [(doc_id, score >= 0.3) for doc_id, score in scores] == expected
 
 
+def test_a_word_is_matched_before_its_stem():
+    hits = TermFinder(["grunk-", "grunkel"]).find([b"grunkel", b"grunkal", b"grunkheiten", b"grun"])
+    assert list(zip(hits.text, hits.edits, hits.term)) == [(0, 0, 1), (1, 1, 1), (2, 0, 0)]
+
+
+def test_unseen_forms_of_an_inflected_insult_are_caught(documents, frame):
+    rng, texts = random.Random(11), []
+    for number in range(200):
+        stem = "grunk" if number % 10 == 0 else "trunk"
+        forms = [stem + "".join(rng.choices("aeinrst", k=6)) for _ in range(3)]
+        texts.append(" ".join([*random_words(rng, 40, vocabulary=300), *forms]))
+    labels = frame([(number, int(number % 10 == 0)) for number in range(200)], LABELS)
+    model = toxicity.fit_toxicity_model(documents(texts), labels)
+    unseen = documents(["grunkological, grunkful", "trunkological, trunkful"])
+    abusive, harmless = toxicity.score_toxicity(unseen, model).collect()
+    assert abusive.score > 0.3 > harmless.score
+
+
 def test_without_labels_the_seed_terms_decide(documents, frame):
     model = toxicity.fit_toxicity_model(documents([]), frame([], LABELS))
     abusive, kind = toxicity.score_toxicity(documents(["you moron", "thank you"]), model).collect()

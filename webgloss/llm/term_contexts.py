@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from webgloss.llm.fuzzy_lexicon import FuzzyLexicon
+from webgloss.llm.fuzzy_lexicon import FuzzyLexicon, Match
 from webgloss.llm.vocabularies import WordCache, word_borders
 
 # Words that turn a nearby term against the reader, and words that mark it as someone else's speech
@@ -29,6 +30,9 @@ ADDRESSED, REPORTED, QUOTED = 2.0, 0.4, 0.1
 CUE_WINDOW = 5
 QUOTE_WINDOW = 25
 
+# A term of so many letters and this mark is a stem, which stands for all words that begin alike.
+STEM_LETTERS, STEM_MARK = 5, "-"
+
 _CACHE_BYTES = 32 * 2**20
 _OPENING, _CLOSING = "«", "»"
 _OPENING_MARK = re.compile(r"""["'“„‘‚»](?<![^\s(\[:].)(?=\w)""")
@@ -60,15 +64,24 @@ class Hits(NamedTuple):
     strength: np.ndarray
 
 
-def words_of(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode(errors="replace").lower())
+def possible_terms(text: bytes) -> list[str]:
+    """The text's distinct words, and the stems that it has in several forms."""
+    words = set(_WORD.findall(text.decode(errors="replace").lower()))
+    return [*words, *(stem for stem, forms in Counter(map(_stem_of, words)).items() if forms > 1)]
+
+
+def _stem_of(word: str) -> str:
+    return word[:STEM_LETTERS] + STEM_MARK
 
 
 class TermFinder:
-    """Finds terms and their misspellings, and looks each distinct word up just once."""
+    """Finds terms and their misspellings, or else stems. It looks each distinct word up once."""
 
     def __init__(self, terms: Sequence[str]):
-        self._lexicon, self._terms = FuzzyLexicon(terms), len(terms)
+        self._terms = len(terms)
+        self._stems = {it: number for number, it in enumerate(terms) if it.endswith(STEM_MARK)}
+        self._words = [number for number, it in enumerate(terms) if it not in self._stems]
+        self._lexicon = FuzzyLexicon([terms[number] for number in self._words])
         self._cache = WordCache(partial(map, self._codes_of), word_borders(".,;:?"), _CACHE_BYTES)
 
     def find(self, texts: Sequence[bytes]) -> Hits:
@@ -92,10 +105,16 @@ class TermFinder:
         return array("i", map(self._code_of, _WORD_OR_MARK.findall(marked))).tobytes()
 
     def _code_of(self, token: str) -> int:
-        if token in _CODES or not (match := self._lexicon.match(token)):
+        if token in _CODES or not (match := self._match(token)):
             return _CODES.get(token, _PLAIN)
         return _FIRST_MATCH + match.edits * self._terms + match.term
 
+    def _match(self, word: str) -> Match | None:
+        if match := self._lexicon.match(word):
+            return Match(match.edits, self._words[match.term])
+        stem = self._stems.get(_stem_of(word))
+        return None if stem is None else Match(0, stem)
+
 
 def _context_scores(
     codes: np.ndarray, places: np.ndarray, text_starts: np.ndarray, text_ends: np.ndarray

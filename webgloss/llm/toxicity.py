@@ -1,6 +1,7 @@
 """Scoring documents for abuse, by a lexicon that forgives misspellings and heeds quotation.
 
-1. The lexicon is a few common insults, plus the most telling words of each toxic training text.
+1. The lexicon is a few common insults, plus the most telling words and stems of each toxic training
+   text. A stem also covers those forms of an inflected word that no training text has.
 2. Every word of a text is matched against it; see :mod:`webgloss.llm.fuzzy_lexicon`. Each match is
    weighed by its context window; see :mod:`webgloss.llm.term_contexts`.
 3. The training texts show how far each term can be relied on, at each number of edits. Where a
@@ -24,7 +25,7 @@ from webgloss.llm.batches import map_batches, texts_of
 from webgloss.llm.corpus import ids_and_texts, labelled_sample
 from webgloss.llm.fuzzy_lexicon import LETTERS_FOR_EDITS
 from webgloss.llm.learning import fit_logistic, sigmoid
-from webgloss.llm.term_contexts import Hits, TermFinder, words_of
+from webgloss.llm.term_contexts import Hits, TermFinder, possible_terms
 from webgloss.session import materialise
 
 THRESHOLD = 0.3
@@ -121,7 +122,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _telling_words(sample: DataFrame, toxic_share: float, count: int) -> list[str]:
-    """The words that most surely go with toxic texts, by their likelihood ratio.
+    """The words and stems that most surely go with toxic texts, by their likelihood ratio.
 
     Each toxic text names only its best few. Otherwise, the near copies of a single one would fill
     the lexicon with its harmless rare words.
@@ -166,7 +167,7 @@ def _features(hits: Hits, reliability: np.ndarray) -> np.ndarray:
 
 
 def _vocabularies(batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = [list(set(words_of(text))) for text in texts_of(batch)]
+    words = [possible_terms(text) for text in texts_of(batch)]
     return pa.record_batch([batch["doc_id"], batch["label"], words], schema=_VOCABULARIES)
 
 
