@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from webgloss.llm.fuzzy_lexicon import FuzzyLexicon, Match
+from webgloss.llm.fuzzy_lexicon import FuzzyLexicon
 from webgloss.llm.vocabularies import WordCache, word_borders
 
 # Words that turn a nearby term against the reader, and words that mark it as someone else's speech
@@ -67,11 +67,8 @@ class Hits(NamedTuple):
 def possible_terms(text: bytes) -> list[str]:
     """The text's distinct words, and the stems that it has in several forms."""
     words = set(_WORD.findall(text.decode(errors="replace").lower()))
-    return [*words, *(stem for stem, forms in Counter(map(_stem_of, words)).items() if forms > 1)]
-
-
-def _stem_of(word: str) -> str:
-    return word[:STEM_LETTERS] + STEM_MARK
+    forms = Counter([word[:STEM_LETTERS] for word in words])
+    return [*words, *(stem + STEM_MARK for stem, count in forms.items() if count > 1)]
 
 
 class TermFinder:
@@ -79,8 +76,8 @@ class TermFinder:
 
     def __init__(self, terms: Sequence[str]):
         self._terms = len(terms)
-        self._stems = {it: number for number, it in enumerate(terms) if it.endswith(STEM_MARK)}
-        self._words = [number for number, it in enumerate(terms) if it not in self._stems]
+        self._stems = {it[:-1]: number for number, it in enumerate(terms) if it.endswith(STEM_MARK)}
+        self._words = [number for number, it in enumerate(terms) if not it.endswith(STEM_MARK)]
         self._lexicon = FuzzyLexicon([terms[number] for number in self._words])
         self._cache = WordCache(partial(map, self._codes_of), word_borders(".,;:?"), _CACHE_BYTES)
 
@@ -105,15 +102,12 @@ class TermFinder:
         return array("i", map(self._code_of, _WORD_OR_MARK.findall(marked))).tobytes()
 
     def _code_of(self, token: str) -> int:
-        if token in _CODES or not (match := self._match(token)):
-            return _CODES.get(token, _PLAIN)
-        return _FIRST_MATCH + match.edits * self._terms + match.term
-
-    def _match(self, word: str) -> Match | None:
-        if match := self._lexicon.match(word):
-            return Match(match.edits, self._words[match.term])
-        stem = self._stems.get(_stem_of(word))
-        return None if stem is None else Match(0, stem)
+        if token in _CODES:
+            return _CODES[token]
+        if match := self._lexicon.match(token):
+            return _FIRST_MATCH + match.edits * self._terms + self._words[match.term]
+        stem = self._stems.get(token[:STEM_LETTERS])
+        return _PLAIN if stem is None else _FIRST_MATCH + stem
 
 
 def _context_scores(
