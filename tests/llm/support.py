@@ -1,5 +1,7 @@
 """Helpers for the tests of the training-data operators."""
 
+import re
+
 from tests.support import run_sql
 
 
@@ -11,6 +13,12 @@ def texts_in(data_dir):
     return dict(run_sql(data_dir, "SELECT doc_id, text FROM documents")[1])
 
 
+def broadcast_joins(plans):
+    """The types of the joins, such as ``Inner``, that broadcast a side in any of these plans."""
+    assert any("Join" in plan for plan in plans)
+    return set(re.findall(r"Broadcast\w+Join (\w+) Build", "\n".join(plans)))
+
+
 def smallest_connected(nodes, links):
     """The smallest node that each node reaches, by plain union-find."""
     parents = {node: node for node in nodes}

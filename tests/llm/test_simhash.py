@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 import xxhash
 
-from tests.llm.support import smallest_connected, texts_in
-from tests.support import assert_rows
+from tests.llm.support import broadcast_joins, smallest_connected, texts_in
+from tests.support import assert_rows, executed_plans
 from webgloss.llm import queries, simhash
 from webgloss.llm.components import connected_components
 
@@ -65,6 +65,27 @@ def test_crowded_buckets_lose_no_link(frame, max_distance, bucket_size):
     assert_rows(found.drop("fingerprint"), by_all_pairs(prints, max_distance).items())
 
 
+def test_grouping_a_corpus_broadcasts_neither_lookups_nor_fingerprints(spark, tmp_path):
+    table = pa.table({"doc_id": range(200), "text": [f"text {n % 50}" for n in range(200)]})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    with executed_plans(spark) as plans:
+        groups = queries.near_duplicate_groups(spark, str(tmp_path))
+        assert_rows(groups.drop("fingerprint"), [(n, n % 50) for n in range(200)])
+    assert broadcast_joins(plans) == set()
+
+
+def test_a_crowded_chain_broadcasts_only_the_list_of_its_buckets(spark, frame, settings):
+    nodes = random.Random(4).sample(range(24), 24)
+    chain = [(node, 2**bits - 1) for bits, node in enumerate(nodes)]
+    table = frame(chain, "doc_id bigint, fingerprint bigint")
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(apart), executed_plans(spark) as plans:
+        groups = simhash.group_fingerprints(table, max_distance=1, bucket_size=20)
+        assert_rows(groups.drop("fingerprint"), [(node, 0) for node in nodes])
+    assert any("coalesce(least_parent" in plan for plan in plans)
+    assert broadcast_joins(plans) == {"LeftAnti", "LeftSemi"}
+
+
 def test_odd_rows_and_columns(cluttered):
     rows = [(4, None), (3, ""), (5, " "), (7, "a b c d"), (7, "a b c d"), (8, "A  b c D"), (9, "e")]
     docs = cluttered([*rows, (None, "e")])

@@ -40,7 +40,8 @@ def connected_components(adjacency: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             return stars.withColumnRenamed("parent", "component")
         shortcuts = once_per_salt(unsettled).withColumnRenamed("node", "parent")
-        moved = dealt.join(shortcuts, ["parent", "salt"], "left")
+        # Spark's size estimate leaves out the repeats per salt, and would allow a broadcast.
+        moved = dealt.join(shortcuts.hint("merge"), ["parent", "salt"], "left")
         links = moved.select("node", F.coalesce("least_parent", "parent").alias("parent"))
 
 

@@ -8,6 +8,10 @@ with Multi-Index Hashing", 2012).
 Only distinct fingerprints are indexed. A bucket that is crowded all the same, as by the many
 variants of one template, gets tables of its own over the two halves of its remaining bits. No link
 is lost, and no lookup fetches more than ``bucket_size`` fingerprints.
+
+Tables with rows for every document or fingerprint are joined by sort-merge. Spark judges a table by
+its compressed files and overlooks the rows that ``explode`` adds, so left to itself it broadcasts
+millions of lookups. Only the stored list of crowded buckets may be broadcast.
 """
 
 from __future__ import annotations
@@ -98,8 +102,8 @@ def group_fingerprints(
     distinct = dealt.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), salts_in_use())
     distinct = materialise(distinct, "distinct-fingerprints")
     components = connected_components(_neighbours(distinct, max_distance, bucket_size))
-    groups = once_per_salt(distinct.join(components, "node", "left"))
-    return dealt.join(groups, ["fingerprint", "salt"]).select(
+    groups = once_per_salt(distinct.join(components.hint("merge"), "node", "left"))
+    return dealt.join(groups.hint("merge"), ["fingerprint", "salt"]).select(
         "doc_id", "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
 
@@ -164,7 +168,7 @@ def _verified_matches(lookups: DataFrame, entries: DataFrame, max_distance: int)
         return _distance(member["fingerprint"], F.col("fingerprint")).between(1, max_distance)
 
     neighbours = F.filter("members", is_neighbour)["node"].alias("neighbours")
-    return lookups.join(table, "bucket").select("node", neighbours)
+    return lookups.join(table.hint("merge"), "bucket").select("node", neighbours)
 
 
 def _distance(one: Column, other: Column) -> Column:
