@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.support import run_sql
+from tests.llm.support import broadcast_joins
+from tests.support import assert_rows, executed_plans, run_sql
 from webgloss.llm.corpus import read_table
 from webgloss.session import materialise
 
@@ -58,6 +59,14 @@ def test_a_repeated_passage_is_cut_from_the_later_text(stages):
     assert sum(row == dissimilar[doc_id] for doc_id, row in cut.items()) > 0.7 * len(cut)
 
 
+def test_near_copies_are_dropped_without_a_broadcast(spark, documents, tmp_path):
+    rows = [(n, f"text {n % 50}") for n in range(200)]
+    docs = materialise(documents(rows), "documents")
+    with executed_plans(spark) as plans:
+        assert_rows(corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)), rows[:50])
+    assert broadcast_joins(plans) == set()
+
+
 def test_an_empty_corpus_stays_empty(spark, tiny, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{tiny}/{name}").empty_table(), tmp_path / name)

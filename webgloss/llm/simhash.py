@@ -68,7 +68,7 @@ def drop_near_copies(
     """One unchanged row of each group of ``find_near_copies``: that with the smallest id."""
     groups = find_near_copies(docs, shingle_words=shingle_words, max_distance=max_distance)
     rows = identified(docs)
-    leading = rows.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    leading = rows.join(groups.where("doc_id = component_id").hint("merge"), "doc_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     single = leading.withColumn("place", place).where("place = 1")
     return single.select(rows.columns).toDF(*docs.columns)
